@@ -36,6 +36,14 @@ def rounded(number: Column | str, places: int = 2, digits: int = 10) -> Column:
     return F.round(number, places).cast(f"decimal({digits},{places})")
 
 
+def rounded_quotient(total: Column, divisor: Column) -> Column:
+    """The whole number nearest to `total / divisor`, halves away from zero, in integer arithmetic.
+
+    Where there is a mean for nearly every reading, this is several times faster than decimals.
+    """
+    return F.call_function("div", total * 2 + F.when(total < 0, -divisor).otherwise(divisor), divisor * 2)
+
+
 def parse_number(text: Column) -> Column:
     """The double that `text` spells in decimal notation, else null. A bare cast would accept '7d'."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))

@@ -27,13 +27,13 @@ def scan_station_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """One row per reading record of all good fetches, typed, with the reason if it cannot be loaded."""
-    checked = readings.check_readings(readings.decode_reading_pages(Dataset(spark, folder).measurement_pages))
+    checked = readings.parse_readings(Dataset(spark, folder).measurement_pages).records
     return checked.select("sensor_id", *readings.DELIVERY_ORDER, "measurement_timestamp", "value", "reason").distinct()
 
 
 def clean_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """One typed, valid reading per sensor and instant."""
-    return readings.clean_readings(readings.decode_reading_pages(Dataset(spark, folder).measurement_pages))
+    return readings.one_per_instant(readings.parse_readings(Dataset(spark, folder).measurement_pages).passing)
 
 
 def check_station_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,5 +70,4 @@ def monitored_sensors(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_ranges(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The time range to request for every monitored sensor of a stored station."""
     data = Dataset(spark, folder)
-    stored_sensors = sensors.station_sensors(monitored_sensors(spark, folder), data.stations)
-    return sensors.fetch_ranges(stored_sensors, data.watermarks, run_time)
+    return sensors.plan_ranges(data.sensor_pages, data.parameters, data.stations, data.watermarks, run_time)

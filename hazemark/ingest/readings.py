@@ -1,5 +1,7 @@
 """Sensor readings from landed pages: typing and checking them, and choosing one per key."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,67 +10,79 @@ from hazemark.functions.times import parse_instant
 from hazemark.operators.joins import join_lookup
 from hazemark.operators.merge import last_per_key
 from hazemark.schema import FACTS
-from hazemark.sources.pages import decode_pages, good_records
+from hazemark.session import materialize
+from hazemark.sources.pages import decode_pages, of_good_fetches, page_records
 
 # `value` is read as text: as a double, the parser would turn the numeric string "12.5" into null.
 _RECORD = "struct<value: string, period: struct<datetimeFrom: struct<utc: string>>>"
 
-# The text, quotes included, that the JSON parser makes of a number too large for a double.
-_OVERFLOWED = ('"Infinity"', '"-Infinity"')
+# Of a JSON number too large for a double, the parser makes the text "Infinity" with its quotes.
+_REASON = """case when value_text is null then 'value_missing'
+                  when number is null and value_text not in ('"Infinity"', '"-Infinity"') then 'value_not_numeric'
+                  when value is null then 'value_out_of_range'
+                  when time_text is null or time_text = '' then 'time_missing'
+                  when measurement_timestamp is null then 'time_invalid' end"""
 
 DELIVERY_ORDER = ["fetched_at", "page", "record_index"]
 
 
-def decode_reading_pages(pages: DataFrame) -> DataFrame:
-    return decode_pages(pages, _RECORD)
+@dataclass(frozen=True)
+class ParsedReadings:
+    """What a set of measurement pages holds.
 
+    `records` has every record of the good fetches, typed; one that cannot be loaded has a `reason`
+    and keeps its texts. `pages` has at least one row per page, telling whether it `failed`.
+    """
 
-def check_readings(decoded: DataFrame) -> DataFrame:
-    """Every record of the good fetches, typed, with the `reason` why it cannot be loaded, if any."""
-    texts = good_records(decoded).selectExpr(
-        "sensor_id", *DELIVERY_ORDER, "record.value as value_text", "record.period.datetimeFrom.utc as time_text"
-    )
-    value_text, time_text = F.col("value_text"), F.col("time_text")
-    # Filters cannot be pushed through `inline`, so each text is parsed once however its result is used.
-    parsed = F.struct(
-        parse_number(value_text).alias("number"), parse_instant(time_text).alias("measurement_timestamp")
-    )
-    reason = (
-        F.when(F.isnull(value_text), "value_missing")
-        .when(F.isnull("number") & ~value_text.isin(*_OVERFLOWED), "value_not_numeric")
-        .when(F.isnull("value"), "value_out_of_range")
-        .when(F.isnull(time_text) | (time_text == ""), "time_missing")
-        .when(F.isnull("measurement_timestamp"), "time_invalid")
-    )
-    return (
-        texts.select("*", F.inline(F.array(parsed)))
-        .withColumn("value", to_stored_value(F.col("number")))
-        .withColumn("reason", reason)
-        .drop("number")
-    )
+    records: DataFrame
+    pages: DataFrame
 
+    @property
+    def passing(self) -> DataFrame:
+        """The records that can be loaded, repeats and revisions included."""
+        passing = self.records.where("reason is null")
+        return passing.select("sensor_id", "measurement_timestamp", "value", *DELIVERY_ORDER)
 
-def passing_readings(decoded: DataFrame) -> DataFrame:
-    """The records that can be loaded, repeats and revisions included."""
-    passing = check_readings(decoded).where("value is not null and measurement_timestamp is not null")
-    return passing.select("sensor_id", "measurement_timestamp", "value", *DELIVERY_ORDER)
+    @property
+    def rejected(self) -> DataFrame:
+        """The records that cannot be loaded, each once."""
+        rejected = self.records.where("reason is not null")
+        return rejected.select("sensor_id", *DELIVERY_ORDER, "reason", "value_text", "time_text").distinct()
 
 
-def rejected_readings(decoded: DataFrame) -> DataFrame:
-    """The records that cannot be loaded, each once, with their origin, texts and `reason`."""
-    rejected = check_readings(decoded).where("value is null or measurement_timestamp is null")
-    return rejected.select("sensor_id", *DELIVERY_ORDER, "reason", "value_text", "time_text").distinct()
+def parse_readings(pages: DataFrame) -> ParsedReadings:
+    """Decode, type and check measurement pages in one pass, into scratch space."""
+    checked = (
+        page_records(decode_pages(pages, _RECORD))
+        .selectExpr("*", "record.value as value_text", "record.period.datetimeFrom.utc as time_text")
+        .withColumn("number", parse_number(F.col("value_text")))
+        .withColumn("value", to_stored_value(F.col("number")))
+        .withColumn("measurement_timestamp", parse_instant(F.col("time_text")))
+        .withColumn("reason", F.expr(_REASON))
+        .selectExpr(
+            "sensor_id",
+            *DELIVERY_ORDER,
+            "failed",
+            "measurement_timestamp",
+            "value",
+            "reason",
+            "nvl2(reason, value_text, null) as value_text",
+            "nvl2(reason, time_text, null) as time_text",
+        )
+    )
+    stored = materialize(checked, "reading-records")
+    return ParsedReadings(of_good_fetches(stored), stored.select("sensor_id", "fetched_at", "page", "failed"))
 
 
-def clean_readings(decoded: DataFrame) -> DataFrame:
+def one_per_instant(passing: DataFrame) -> DataFrame:
     """One reading per sensor and instant: the passing record that was delivered last."""
-    latest = last_per_key(passing_readings(decoded), ["sensor_id", "measurement_timestamp"], DELIVERY_ORDER)
+    latest = last_per_key(passing, ["sensor_id", "measurement_timestamp"], DELIVERY_ORDER)
     return latest.select("sensor_id", "measurement_timestamp", "value", "fetched_at")
 
 
-def label_readings(decoded: DataFrame, sensors: DataFrame) -> DataFrame:
+def label_readings(passing: DataFrame, sensors: DataFrame) -> DataFrame:
     """The passing readings of the given sensors, with all columns of their sensor."""
-    return join_lookup(passing_readings(decoded), sensors, ["sensor_id"], DELIVERY_ORDER)
+    return join_lookup(passing, sensors, ["sensor_id"], DELIVERY_ORDER)
 
 
 def one_per_fact(labelled: DataFrame) -> DataFrame:
@@ -77,7 +91,7 @@ def one_per_fact(labelled: DataFrame) -> DataFrame:
     return last_per_key(labelled.select(columns), FACTS.key, [-F.col("list_index"), *DELIVERY_ORDER])
 
 
-def due_readings(decoded: DataFrame, ranges: DataFrame) -> DataFrame:
+def due_readings(passing: DataFrame, ranges: DataFrame) -> DataFrame:
     """What an incremental load stores: one reading per fact key inside each sensor's range."""
-    labelled = label_readings(decoded, ranges)
+    labelled = label_readings(passing, ranges)
     return one_per_fact(labelled.where("measurement_timestamp between range_start and range_end"))

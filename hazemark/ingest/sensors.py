@@ -62,6 +62,14 @@ def station_sensors(monitored: DataFrame, stations: DataFrame) -> DataFrame:
     return monitored.join(stations.select("station_id", "station_sk"), "station_id").select(SENSOR_LABELS)
 
 
+def plan_ranges(
+    sensor_pages: DataFrame, parameters: DataFrame, stations: DataFrame, watermarks: DataFrame, run_time: datetime
+) -> DataFrame:
+    """The `fetch_ranges` of all monitored sensors at `stations`, straight from the landed sensor lists."""
+    monitored = monitored_sensors(scan_station_sensors(sensor_pages), parameters)
+    return fetch_ranges(station_sensors(monitored, stations), watermarks, run_time)
+
+
 def fetch_ranges(
     sensors: DataFrame, watermarks: DataFrame, run_time: datetime, first_period: timedelta = FIRST_LOAD_PERIOD
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from hazemark.operators.joins import join_lookup
 from hazemark.operators.merge import last_per_key
 from hazemark.schema import MAX_LENGTH
 from hazemark.session import materialize
-from hazemark.sources.pages import decode_pages, good_records
+from hazemark.sources.pages import decode_pages, of_good_fetches, page_records
 
 _RECORD = """struct<id: bigint, name: string, locality: string, provider: struct<name: string>,
                     coordinates: struct<latitude: double, longitude: double>>"""
@@ -41,8 +41,9 @@ def station_rules() -> dict[str, Column]:
 
 def station_records(pages: DataFrame) -> DataFrame:
     """Every station record of every good fetch, flattened and unchecked; a page landed twice gives copies."""
-    return good_records(decode_pages(pages, _RECORD)).selectExpr(
+    flat = page_records(decode_pages(pages, _RECORD)).selectExpr(
         *_ORIGIN,
+        "failed",
         "record.id as station_id",
         "record.name as station_name",
         "record.locality as locality",
@@ -50,6 +51,7 @@ def station_records(pages: DataFrame) -> DataFrame:
         "record.coordinates.latitude as latitude",
         "record.coordinates.longitude as longitude",
     )
+    return of_good_fetches(materialize(flat, "station-records"))
 
 
 def rejected_stations(records: DataFrame) -> DataFrame:
@@ -72,8 +74,7 @@ def current_stations(records: DataFrame) -> DataFrame:
 
 def match_targets(current: DataFrame, resolved_targets: DataFrame) -> DataFrame:
     """One row per target and current station in its place."""
-    places = materialize(resolved_targets.select("target_id", *PLACE), "target-places")
-    matched = join_lookup(current, places, PLACE, ["station_id"])
+    matched = join_lookup(current, resolved_targets.select("target_id", *PLACE), PLACE, ["station_id"])
     return matched.select("target_id", "station_id", "country_id", *STATION_DETAILS, "valid")
 
 

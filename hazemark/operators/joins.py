@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemark.session import materialize
+
 ROWS_PER_SALT = 250_000
 
 # Only this many of the largest keys are salted, which bounds the list that is broadcast. Any other
@@ -21,10 +23,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many `rows` with a `lookup` that has few rows per key: broadcast if it fits, else salted."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    """Join many `rows` with a `lookup` that has few rows per key: broadcast if it fits, else salted.
+
+    Spark takes a filtered or aggregated table to be as large as its input. So a lookup that seems
+    too large is first written out and measured, which costs far less than shuffling `rows` in vain.
+    """
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup, "lookup")
+        if not fits_broadcast(lookup):
+            return salted_join(rows, lookup, on, spread_by, how)
+    return rows.join(F.broadcast(lookup), list(on), how)
 
 
 def salted_join(

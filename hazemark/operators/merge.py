@@ -39,9 +39,14 @@ def _pick(choose, rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return picked.select(*[column if column in key else f"_picked.{column}" for column in rows.columns])
 
 
+def _shuffled(stored: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting the stored side: its files look small, but it grows with all history."""
+    return stored.hint("merge")
+
+
 def absent_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored."""
-    return incoming.join(stored.select(*key), list(key), "left_anti").select(*incoming.columns)
+    return incoming.join(_shuffled(stored.select(*key)), list(key), "left_anti").select(*incoming.columns)
 
 
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,7 +58,7 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
 def clashing_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every incoming key with its `row_count`, and whether it `clashes` by being repeated or stored."""
     counted = incoming.groupBy(*key).agg(F.count("*").alias("row_count"))
-    marked = counted.join(stored.select(*key, F.lit(True).alias("_stored")), list(key), "left")
+    marked = counted.join(_shuffled(stored.selectExpr(*key, "true as _stored")), list(key), "left")
     return marked.selectExpr(*key, "row_count", "row_count > 1 or _stored is not null as clashes")
 
 
@@ -67,7 +72,7 @@ def append_strictly(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
 
 def replace_matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert whole rows. The stored side needs no shuffle when the incoming keys can be broadcast."""
-    return absent_rows(incoming, stored, key).unionByName(incoming)
+    return incoming.unionByName(stored.join(incoming.select(*key), list(key), "left_anti"))
 
 
 def update_matching(
@@ -113,7 +118,7 @@ def affected_rows(
     """The rows that an upsert touches, with `old_<column>` per updated column, `action` and `changed`."""
     before = stored.selectExpr(*key, *[f"{column} as old_{column}" for column in update], "true as _stored")
     unchanged = " and ".join(["_stored is not null", *[f"{column} <=> old_{column}" for column in update]])
-    return incoming.join(before, list(key), "left").selectExpr(
+    return incoming.join(_shuffled(before), list(key), "left").selectExpr(
         *incoming.columns,
         *[f"old_{column}" for column in update],
         f"if(_stored is null, '{INSERTED}', '{UPDATED}') as action",

@@ -7,7 +7,7 @@ crosses block borders is worked out from one summary row per block.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemark.functions.times import DAY_US, day_number
@@ -106,25 +106,16 @@ def equal_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, min_
     Returns the keys, the first `BLOCK`, `value`, `run_start`, `run_end` and `row_count`. Only a block's
     first and last run can continue in a neighbouring block, so only those are looked at across blocks.
     """
-    within_block = Window.partitionBy(*keys, BLOCK).orderBy(time)
-    at_border = F.lag(time).over(within_block).isNull() | F.lead(time).over(within_block).isNull()
-    pieces = materialize(
-        _number_runs(rows.withColumn("_at_border", at_border), within_block, _changes(value, within_block))
-        .groupBy(*keys, BLOCK, "_run", value)
-        .agg(
-            F.min(time).alias("run_start"),
-            F.max(time).alias("run_end"),
-            F.count("*").alias("row_count"),
-            F.bool_or("_at_border").alias("_at_border"),
-        )
-        .where(f"_at_border or row_count >= {min_rows}"),
-        "run-pieces",
-    )
-    # The first and last run of one block stay apart even if equal: another value lies between them.
+    pieces = materialize(_runs_within_blocks(rows, keys, time, value, min_rows), "run-pieces")
     across_blocks = Window.partitionBy(*keys).orderBy("run_start")
-    starts_run = _changes(value, across_blocks) | ~_changes(BLOCK, across_blocks)
+    # The first and last run of one block stay apart even if equal: another value lies between them.
+    continues = F.col(value).eqNullSafe(F.lag(value).over(across_blocks)) & (
+        F.col(BLOCK) != F.lag(BLOCK).over(across_blocks)
+    )
     stitched = (
-        _number_runs(pieces.where("_at_border"), across_blocks, starts_run)
+        pieces.where("_at_border")
+        .withColumn("_starts", ~continues)
+        .withColumn("_run", F.count_if("_starts").over(across_blocks))
         .groupBy(*keys, "_run", value)
         .agg(
             F.min(BLOCK).alias(BLOCK),
@@ -134,17 +125,40 @@ def equal_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, min_
         )
         .where(f"row_count >= {min_rows}")
     )
-    columns = [*keys, BLOCK, value, "run_start", "run_end", "row_count"]
-    return pieces.where("not _at_border").select(columns).unionByName(stitched.select(columns))
+    return pieces.where("not _at_border").drop("_at_border").unionByName(stitched.drop("_run"))
 
 
-def _changes(column: str, window: WindowSpec) -> Column:
-    return ~F.col(column).eqNullSafe(F.lag(column).over(window))
+def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], time: str, value: str, min_rows: int) -> DataFrame:
+    """The runs of each block that are long enough or lie `_at_border`, found from their first and last rows."""
+    within_block = Window.partitionBy(*keys, BLOCK).orderBy(time)
+    is_first, is_last = F.row_number().over(within_block) == 1, F.lead(time).over(within_block).isNull()
+    run_limits = (
+        rows.withColumns(
+            {
+                "_place": F.row_number().over(within_block),
+                "_at_border": is_first | is_last,
+                "_starts": is_first | ~F.col(value).eqNullSafe(F.lag(value).over(within_block)),
+                "_ends": is_last | ~F.col(value).eqNullSafe(F.lead(value).over(within_block)),
+            }
+        )
+        .where("_starts or _ends")
+        .where(f"_starts != _ends or _at_border or {min_rows} <= 1")
+    )
 
+    def at_run_end(column: str) -> Column:
+        return F.when(F.col("_ends"), F.col(column)).otherwise(F.lead(column).over(within_block))
 
-def _number_runs(rows: DataFrame, window: WindowSpec, starts_run: Column) -> DataFrame:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("_starts", starts_run).withColumn("_run", F.count_if("_starts").over(so_far))
+    return (
+        run_limits.withColumns(
+            {
+                "run_end": at_run_end(time),
+                "row_count": (at_run_end("_place") - F.col("_place") + 1).cast("bigint"),
+                "_at_border": F.col("_at_border") | at_run_end("_at_border"),
+            }
+        )
+        .where(f"_starts and (_at_border or row_count >= {min_rows})")
+        .selectExpr(*keys, BLOCK, value, f"{time} as run_start", "run_end", "row_count", "_at_border")
+    )
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, into: str) -> DataFrame:
@@ -158,4 +172,5 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, into: str)
         .withColumns({"_descending": -F.col(value), BLOCK: F.floor(-F.col(value))})
     )
     ranks = sum_before(levels, keys, ["_descending"], F.col("_ties"), "_higher")
-    return rows.join(ranks.selectExpr(*keys, value, f"int(_higher + 1) as {into}"), [*keys, value])
+    ranks = ranks.selectExpr(*keys, value, f"int(_higher + 1) as {into}")
+    return join_lookup(rows, ranks, [*keys, value], rows.columns)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from hazemark.ingest import countries, sensors, stations
 from hazemark.ingest.stations import PLACE
 from hazemark.operators.joins import join_lookup
-from hazemark.plans.measurements import sensors_to_load
 from hazemark.schema import COUNTRY_PAGES, LOCATION_PAGES, MEASUREMENT_PAGES, SENSOR_PAGES
 from hazemark.session import materialize
 from hazemark.sources import fetch
@@ -35,5 +34,5 @@ def fetch_targets(fetcher: Fetcher, tables: Dataset, targets: DataFrame, run_tim
 
     # A station that is not stored yet has no key and so no watermark: it gets the range of a first load.
     keyed = wanted.join(tables.stations, "station_id", "left")
-    ranges = sensors.fetch_ranges(sensors_to_load(landing, keyed, tables.parameters), tables.watermarks, run_time)
+    ranges = sensors.plan_ranges(landing.sensor_pages, tables.parameters, keyed, tables.watermarks, run_time)
     fetcher.land(fetch.measurement_requests(ranges), MEASUREMENT_PAGES, run_time)

@@ -70,7 +70,7 @@ def prepare_listing(warehouse: Warehouse, targets: DataFrame, landing: Dataset)
     spark = warehouse.spark
 
     def list_stations() -> DataFrame:
-        records = materialize(stations.station_records(landing.location_pages), "station-records")
+        records = stations.station_records(landing.location_pages)
         quarantine.set_aside_stations(warehouse, records)
         return materialize(stations.current_stations(records), "listed-stations")
 
@@ -106,7 +106,7 @@ def load_stations(warehouse: Warehouse, listing: Listing) -> DataFrame:
     """
     localities = load_localities(warehouse, listing).select(*LOCALITY_IDENTITY, "locality_sk")
     places = listing.targets.select("country_id", *LOCALITY_IDENTITY).distinct().join(localities, LOCALITY_IDENTITY)
-    wanted = join_lookup(listing.stations.where("valid"), materialize(places, "places"), PLACE, ["station_id"])
+    wanted = join_lookup(listing.stations.where("valid"), places, PLACE, ["station_id"])
     stored = warehouse.stations
     members = wanted.select("station_id", *STATION_DETAILS, "locality_sk")
     loaded = assign_keys(members, stored, ["station_id"], "station_sk")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hazemark.functions.times import as_utc
 from hazemark.ingest import readings, sensors
+from hazemark.ingest.readings import ParsedReadings
 from hazemark.operators import merge
+from hazemark.operators.joins import join_lookup
 from hazemark.plans import quarantine, watermarks
 from hazemark.schema import FACTS, WATERMARKS
 from hazemark.session import concurrently, materialize
@@ -20,6 +22,14 @@ from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.pages import latest_fetches
 
 
+@dataclass(frozen=True)
+class Intake:
+    """The landed pages, parsed: the `monitored` sensors of all stations and all `readings`."""
+
+    monitored: DataFrame
+    readings: ParsedReadings
+
+
 @dataclass(frozen=True)
 class Batch:
     """The `readings` to store, one per fact key, and the `held` series whose watermark must not move."""
@@ -28,44 +38,38 @@ class Batch:
     held: DataFrame
 
 
-def sensors_to_load(landing: Dataset, stations: DataFrame, parameters: DataFrame) -> DataFrame:
-    """The sensors at `stations` that measure one of `parameters`, by the landed sensor lists."""
+def accept_pages(warehouse: Warehouse, pages: DataFrame) -> ParsedReadings:
+    """Parse measurement pages, setting aside their failed fetches and rejected readings."""
+    parsed = readings.parse_readings(pages)
+    quarantine.set_aside_readings(warehouse, parsed)
+    return parsed
+
+
+def take_in(warehouse: Warehouse, landing: Dataset, parameters: DataFrame) -> Intake:
+    """Parse the landed sensor and measurement pages. This needs no dimension, so it can run beside their load."""
     monitored = sensors.monitored_sensors(sensors.scan_station_sensors(landing.sensor_pages), parameters)
-    return sensors.station_sensors(monitored, stations)
+    return Intake(
+        *concurrently(
+            warehouse.spark,
+            lambda: materialize(monitored, "sensors"),
+            lambda: accept_pages(warehouse, landing.measurement_pages),
+        )
+    )
 
 
 def series_with_failures(ranges: DataFrame, latest: DataFrame) -> DataFrame:
     """The series with a sensor whose `latest` fetch failed. Moving on would skip that sensor's readings."""
-    return ranges.join(latest.where("failed"), "sensor_id", "left_semi").select(*WATERMARKS.key)
+    failing = join_lookup(ranges, latest.where("failed"), ["sensor_id"], ["station_sk"], "left_semi")
+    return failing.select(*WATERMARKS.key)
 
 
-def decode_once(pages: DataFrame) -> DataFrame:
-    """Parse measurement pages into scratch space; JSON parsing is the dearest step of a load."""
-    return materialize(readings.decode_reading_pages(pages), "decoded-pages")
-
-
-def stage_readings(warehouse: Warehouse, decoded: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Materialize the `wanted` readings of the decoded pages while their rejects go to quarantine."""
-    staged, *_ = concurrently(
-        warehouse.spark,
-        lambda: materialize(wanted, "readings"),
-        lambda: quarantine.set_aside_readings(warehouse, decoded),
-        lambda: quarantine.note_failed_fetches(warehouse, decoded),
-    )
-    return staged
-
-
-def prepare_batch(
-    warehouse: Warehouse, landing: Dataset, run_time: datetime, stations: DataFrame, parameters: DataFrame
-) -> Batch:
-    """Work out what is due for `stations` and `parameters` from their watermarks on."""
-    due = sensors.fetch_ranges(sensors_to_load(landing, stations, parameters), warehouse.watermarks, run_time)
-    ranges, decoded = concurrently(
-        warehouse.spark, lambda: materialize(due, "ranges"), lambda: decode_once(landing.measurement_pages)
-    )
+def prepare_batch(warehouse: Warehouse, intake: Intake, stations: DataFrame, run_time: datetime) -> Batch:
+    """Work out what is due for `stations` from their watermarks on."""
+    due = sensors.fetch_ranges(sensors.station_sensors(intake.monitored, stations), warehouse.watermarks, run_time)
+    ranges = materialize(due, "ranges")
     return Batch(
-        stage_readings(warehouse, decoded, readings.due_readings(decoded, ranges)),
-        series_with_failures(ranges, latest_fetches(decoded, "sensor_id")),
+        materialize(readings.due_readings(intake.readings.passing, ranges), "readings"),
+        series_with_failures(ranges, latest_fetches(intake.readings.pages, "sensor_id")),
     )
 
 
@@ -75,14 +79,12 @@ def write_facts(warehouse: Warehouse, batch: Batch) -> None:
 
 def write_watermarks(warehouse: Warehouse, batch: Batch) -> None:
     loaded = watermarks.batch_statistics(batch.readings)
-    watermarks.advance_watermarks(warehouse, merge.absent_rows(batch.held, loaded, WATERMARKS.key))
+    watermarks.advance_watermarks(warehouse, loaded.join(batch.held, list(WATERMARKS.key), "left_anti"))
 
 
-def load_readings(
-    warehouse: Warehouse, landing: Dataset, run_time: datetime, stations: DataFrame, parameters: DataFrame
-) -> None:
-    """Upsert what is due for `stations` and `parameters`, then advance their watermarks."""
-    batch = prepare_batch(warehouse, landing, run_time, stations, parameters)
+def load_readings(warehouse: Warehouse, intake: Intake, stations: DataFrame, run_time: datetime) -> None:
+    """Upsert what is due for `stations`, then advance their watermarks."""
+    batch = prepare_batch(warehouse, intake, stations, run_time)
     write_facts(warehouse, batch)
     write_watermarks(warehouse, batch)
 
@@ -93,12 +95,11 @@ def backfill_readings(warehouse: Warehouse, landing: Dataset, run_time: datetime
     This picks up the late and revised readings that incremental loads skip. Only dates with a real
     change are rewritten.
     """
-    stored_sensors = sensors_to_load(landing, warehouse.stations, warehouse.parameters)
-    labels, decoded = concurrently(
-        warehouse.spark, lambda: materialize(stored_sensors, "sensors"), lambda: decode_once(landing.measurement_pages)
-    )
-    labelled = readings.label_readings(decoded, labels).where(F.col("measurement_timestamp") <= as_utc(run_time))
-    landed = stage_readings(warehouse, decoded, readings.one_per_fact(labelled).select(FACTS.columns))
+    intake = take_in(warehouse, landing, warehouse.parameters)
+    stored_sensors = sensors.station_sensors(intake.monitored, warehouse.stations)
+    up_to_now = intake.readings.passing.where(F.col("measurement_timestamp") <= as_utc(run_time))
+    landed = readings.one_per_fact(readings.label_readings(up_to_now, stored_sensors))
+    landed = materialize(landed.select(FACTS.columns), "readings")
     facts = warehouse.table(FACTS)
     touched = merge.affected_rows(facts.read_alongside(landed), landed, FACTS.key, ["value", "unit"])
     changes = materialize(touched.where("changed"), "changes")

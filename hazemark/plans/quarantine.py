@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from hazemark.ingest import feed, readings, stations
+from hazemark.ingest import feed, stations
+from hazemark.ingest.readings import ParsedReadings
 from hazemark.ingest.stations import PLACE
 from hazemark.operators.joins import join_lookup
 from hazemark.schema import FEED, TARGETS, Table
+from hazemark.session import concurrently
 from hazemark.sources.dataset import Warehouse
 
 _RECORD_ORIGIN = {"fetched_at": "timestamp", "page": "int", "record_index": "int"}
@@ -51,13 +53,14 @@ def set_aside_stations(warehouse: Warehouse, records: DataFrame) -> None:
     warehouse.table(REJECTED_STATIONS).append_absent(stations.rejected_stations(records))
 
 
-def set_aside_readings(warehouse: Warehouse, decoded_pages: DataFrame) -> None:
-    warehouse.table(REJECTED_READINGS).append_absent(readings.rejected_readings(decoded_pages))
-
-
-def note_failed_fetches(warehouse: Warehouse, decoded_pages: DataFrame) -> None:
-    failed = decoded_pages.where("failed").select(FAILED_FETCHES.columns).distinct()
-    warehouse.table(FAILED_FETCHES).append_absent(failed)
+def set_aside_readings(warehouse: Warehouse, parsed: ParsedReadings) -> None:
+    """Record the rejected readings of the good fetches, and the fetches that failed."""
+    failed = parsed.pages.where("failed").select(FAILED_FETCHES.columns).distinct()
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(REJECTED_READINGS).append_absent(parsed.rejected),
+        lambda: warehouse.table(FAILED_FETCHES).append_absent(failed),
+    )
 
 
 def set_aside_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:

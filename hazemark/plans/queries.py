@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from hazemark.defaults import MICROGRAMS_PER_M3, RUN_TIME, Parameter
 from hazemark.ingest.countries import COUNTRY_COLUMNS
 from hazemark.ingest.feed import latest_deliveries, valid_deliveries
-from hazemark.ingest.readings import decode_reading_pages
 from hazemark.ingest.stations import STATION_DETAILS
 from hazemark.operators import merge
 from hazemark.operators.joins import join_lookup
@@ -42,12 +41,10 @@ def _with_action(dimension: DataFrame, loaded: DataFrame, key: str) -> DataFrame
 
 def _with_fact_totals(series: DataFrame, parameters: DataFrame, facts: DataFrame) -> DataFrame:
     """Add `fact_count` and `value_sum` to rows that have a `station_sk` and a `parameter_sk`."""
-    names = parameters.selectExpr("parameter_sk", "parameter_name as parameter")
     totals = facts.groupBy(*SERIES).agg(
         F.count("*").alias("fact_count"), F.sum("value").cast(VALUE_SUM).alias("value_sum")
     )
-    named = join_lookup(series, names, ["parameter_sk"], ["station_sk"], "left")
-    return named.join(totals, list(SERIES), "left").fillna(0, "fact_count")
+    return watermarks.with_parameter_name(series, parameters).join(totals, list(SERIES), "left").fillna(0, "fact_count")
 
 
 def _before_and_after(data: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -118,7 +115,8 @@ def incremental_load(spark: SparkSession, folder: str, run_time: datetime = RUN_
 def load_restart(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each series' state after a load stopped between facts and watermarks and was started again."""
     data, interrupted = _working_copy(spark, folder)
-    batch = measurements.prepare_batch(interrupted, data, run_time, interrupted.stations, interrupted.parameters)
+    intake = measurements.take_in(interrupted, data, interrupted.parameters)
+    batch = measurements.prepare_batch(interrupted, intake, interrupted.stations, run_time)
     measurements.write_facts(interrupted, batch)
 
     warehouse = Warehouse(spark, interrupted.folder, origin=data)
@@ -153,7 +151,7 @@ def backfill_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
 def rejected_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """The landed readings that go to quarantine, with their origin and reason."""
     data, warehouse = _working_copy(spark, folder)
-    quarantine.set_aside_readings(warehouse, decode_reading_pages(data.measurement_pages))
+    measurements.accept_pages(warehouse, data.measurement_pages)
     return warehouse.read(quarantine.REJECTED_READINGS).select(*quarantine.REJECTED_READINGS.key, "reason")
 
 
@@ -176,6 +174,13 @@ def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rebuild_watermarks(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every watermark before and after the load state is rebuilt from the stored facts."""
+    data, warehouse = _working_copy(spark, folder)
+    watermarks.rebuild_watermarks(warehouse, run_time)
+    return _before_and_after(data, warehouse).select(*WATERMARKS.key, "previous_watermark", "last_updated_at")
+
+
 def check_feed_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's rejected deliveries with all their reasons, after it is split into accepted and rejected."""
     data, warehouse = _working_copy(spark, folder)

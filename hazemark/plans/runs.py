@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazemark.defaults import DEFAULT_PARAMETERS, Parameter
 from hazemark.plans import dimensions, measurements, watermarks
 from hazemark.reports.insights import insights
-from hazemark.session import materialize
+from hazemark.session import concurrently, materialize
 from hazemark.sources.dataset import Dataset, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,9 +26,15 @@ def load_targets(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run
 
     Returns the targets for which a station was loaded. The others go to quarantine and stop no one.
     """
-    listing = dimensions.prepare_listing(warehouse, targets, landing)
-    loaded_stations = dimensions.load_stations(warehouse, listing)
-    measurements.load_readings(warehouse, landing, run_time, loaded_stations, warehouse.parameters)
+
+    def load_dimensions() -> tuple[dimensions.Listing, DataFrame]:
+        listing = dimensions.prepare_listing(warehouse, targets, landing)
+        return listing, dimensions.load_stations(warehouse, listing)
+
+    (listing, loaded_stations), intake = concurrently(
+        warehouse.spark, load_dimensions, lambda: measurements.take_in(warehouse, landing, warehouse.parameters)
+    )
+    measurements.load_readings(warehouse, intake, loaded_stations, run_time)
     return listing.targets_with_stations(valid_only=True).select(targets.columns)
 
 
@@ -47,7 +53,8 @@ def full_run(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run_tim
 
 def incremental_load(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> None:
     """Load the new readings of every stored station."""
-    measurements.load_readings(warehouse, landing, run_time, warehouse.stations, warehouse.parameters)
+    intake = measurements.take_in(warehouse, landing, warehouse.parameters)
+    measurements.load_readings(warehouse, intake, warehouse.stations, run_time)
 
 
 def start_monitoring(warehouse: Warehouse, landing: Dataset, parameter: Parameter, run_time: datetime) -> DataFrame:
@@ -55,5 +62,6 @@ def start_monitoring(warehouse: Warehouse, landing: Dataset, parameter: Paramete
     dimensions.add_parameters(warehouse, [parameter])
     configured = warehouse.parameters.where(F.col("parameter_id") == parameter.parameter_id)
     watermarks.seed_watermarks(warehouse, warehouse.stations, configured)
-    measurements.load_readings(warehouse, landing, run_time, warehouse.stations, configured)
+    intake = measurements.take_in(warehouse, landing, configured)
+    measurements.load_readings(warehouse, intake, warehouse.stations, run_time)
     return configured

@@ -1,9 +1,14 @@
 """How far each series is loaded. These marks are rows of a table, not Spark's streaming watermarks."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hazemark.schema import WATERMARKS
+from hazemark.functions.times import as_utc
+from hazemark.operators.joins import join_lookup
+from hazemark.schema import SERIES, WATERMARKS
+from hazemark.session import materialize
 from hazemark.sources.dataset import Warehouse
 
 MAX_PARAMETERS = 1_000
@@ -23,6 +28,12 @@ def series_grid(stations: DataFrame, parameters: DataFrame) -> DataFrame:
     return stations.select("station_sk", F.explode(keys).alias("parameter_sk"))
 
 
+def with_parameter_name(series: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Add `parameter`, by which facts name what watermarks know as `parameter_sk`; null if that is unknown."""
+    names = parameters.selectExpr("parameter_sk", "parameter_name as parameter")
+    return join_lookup(series, names, ["parameter_sk"], ["station_sk"], "left")
+
+
 def seed_watermarks(warehouse: Warehouse, stations: DataFrame, parameters: DataFrame) -> DataFrame:
     """Store a null watermark for each of these series that has no row, and return the added rows."""
     never_loaded = series_grid(stations, parameters).selectExpr("*", "timestamp(null) as last_updated_at")
@@ -42,3 +53,19 @@ def advance_watermarks(warehouse: Warehouse, statistics: DataFrame) -> None:
     warehouse.table(WATERMARKS).replace(
         marks.withColumn("last_updated_at", F.greatest("last_updated_at", "batch_latest"))
     )
+
+
+def rebuild_watermarks(warehouse: Warehouse, run_time: datetime) -> None:
+    """Set the watermark of every monitored series to its latest fact up to `run_time`, null without one.
+
+    This repairs lost or wrong load state, and is the only step that may move a watermark back.
+    Facts dated in the future are left out, since a mark there would stop a series from loading.
+    """
+    parameters = warehouse.parameters
+    latest = (
+        warehouse.facts.where(F.col("measurement_timestamp") <= as_utc(run_time))
+        .groupBy(*SERIES)
+        .agg(F.max("measurement_timestamp").alias("last_updated_at"))
+    )
+    series = with_parameter_name(series_grid(warehouse.stations, parameters), parameters)
+    warehouse.table(WATERMARKS).upsert(materialize(series.join(latest, list(SERIES), "left"), "watermarks"))

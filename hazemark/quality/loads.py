@@ -51,8 +51,7 @@ def _sensor_counts(sensors: DataFrame, parameters: DataFrame, per_sensor: DataFr
     sensors = materialize(sensors, "sensors")
     found = sensors.groupBy("station_id").agg(F.count("*").alias("sensors_found"))
     relevant = (
-        monitored_sensors(sensors, parameters)
-        .join(per_sensor, "sensor_id", "left")
+        join_lookup(monitored_sensors(sensors, parameters), per_sensor, ["sensor_id"], ["station_id"], "left")
         .groupBy("station_id")
         .agg(F.count("*").alias("sensors_relevant"), measure)
     )
@@ -108,7 +107,7 @@ def coverage_counts(
             *[F.expr(f"sum({count}) filter (where valid) as {count}") for count in of_loaded],
         )
     )
-    counted = join_lookup(resolved_targets, materialize(per_place, "coverage"), PLACE, ["target_id"], "left")
+    counted = join_lookup(resolved_targets, per_place, PLACE, ["target_id"], "left")
     return counted.select("target_id", "stations_matched", "stations_loaded", *of_loaded).fillna(0)
 
 
@@ -126,9 +125,28 @@ def parameter_reach(parameters: DataFrame, sensors: DataFrame) -> DataFrame:
     return parameters.select(PARAMETERS.columns).join(reach, "parameter_sk", "left").fillna(0)
 
 
-def late_readings_missed(decoded_pages: DataFrame, ranges: DataFrame, facts: DataFrame) -> DataFrame:
+def refetch_plan(ranges: DataFrame, measurement_pages: DataFrame) -> DataFrame:
+    """The due ranges to request again, because their sensor's latest fetch is missing, failed or stopped early."""
+    latest = merge.last_per_key(fetch_outcomes(_outlines(measurement_pages)), ["sensor_id"], ["fetched_at"])
+    return (
+        join_lookup(ranges.where("range_start <= range_end"), latest, ["sensor_id"], ["station_sk"], "left")
+        .selectExpr(
+            "station_sk",
+            "sensor_id",
+            "range_start",
+            "range_end",
+            "fetched_at as last_fetched_at",
+            """case when fetched_at is null then 'never_fetched'
+                    when failed then 'failed'
+                    when unfinished then 'unfinished' end as reason""",
+        )
+        .where("reason is not null")
+    )
+
+
+def late_readings_missed(passing: DataFrame, ranges: DataFrame, facts: DataFrame) -> DataFrame:
     """Per series, the landed readings before its watermark, and how many of them are new or revised."""
-    labelled = readings.label_readings(decoded_pages, materialize(ranges, "ranges"))
+    labelled = readings.label_readings(passing, ranges)
     skipped = readings.one_per_fact(labelled.where("measurement_timestamp < range_start"))
     skipped = materialize(skipped.select(*FACTS.key, "value"), "skipped")
     return (
@@ -143,11 +161,11 @@ def late_readings_missed(decoded_pages: DataFrame, ranges: DataFrame, facts: Dat
     )
 
 
-def sensor_agreement(monitored: DataFrame, decoded_pages: DataFrame) -> DataFrame:
+def sensor_agreement(monitored: DataFrame, measurement_pages: DataFrame) -> DataFrame:
     """How far apart the sensors are that measure one pollutant at one station.
 
     Pairs come from a single station's sensor list. Readings are joined on sensor and instant, where
-    each has at most one partner per pair, and only paired sensors' readings are shuffled at all.
+    each has at most one partner per pair, and only paired sensors' pages are parsed at all.
     """
     monitored = materialize(monitored, "sensors")
     series, pair = ["station_id", "parameter_sk"], ["first_sensor_id", "second_sensor_id"]
@@ -156,8 +174,8 @@ def sensor_agreement(monitored: DataFrame, decoded_pages: DataFrame) -> DataFram
     pairs = materialize(earlier.join(later, series).where("first_index < second_index"), "sensor-pairs")
 
     paired = pairs.select(F.explode(F.array(*pair)).alias("sensor_id"))
-    wanted_pages = join_lookup(decoded_pages, paired, ["sensor_id"], ["fetched_at", "page"], "left_semi")
-    clean = materialize(readings.clean_readings(wanted_pages), "paired-readings")
+    wanted_pages = join_lookup(measurement_pages, paired, ["sensor_id"], ["fetched_at", "page"], "left_semi")
+    clean = materialize(readings.one_per_instant(readings.parse_readings(wanted_pages).passing), "readings")
     first, second = (
         clean.selectExpr(f"sensor_id as {side}_sensor_id", "measurement_timestamp", f"value as {side}_value")
         for side in ("first", "second")

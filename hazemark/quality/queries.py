@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemark.defaults import RUN_TIME
 from hazemark.ingest import queries as ingested
 from hazemark.ingest.countries import resolve_targets, scan_countries
-from hazemark.ingest.readings import decode_reading_pages
+from hazemark.ingest.readings import parse_readings
 from hazemark.ingest.sensors import scan_station_sensors
 from hazemark.ingest.stations import current_stations, station_records
-from hazemark.quality import loads, tables
+from hazemark.quality import contents, loads, tables
 from hazemark.schema import PAGE_TABLES
 from hazemark.sources.dataset import Dataset
 
@@ -50,12 +50,18 @@ def late_readings_missed(spark: SparkSession, folder: str, run_time: datetime =
     """How many new or revised readings of each series the watermark rule skips."""
     data = Dataset(spark, folder)
     ranges = ingested.fetch_ranges(spark, folder, run_time)
-    return loads.late_readings_missed(decode_reading_pages(data.measurement_pages), ranges, data.facts)
+    return loads.late_readings_missed(parse_readings(data.measurement_pages).passing, ranges, data.facts)
+
+
+def refetch_plan(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The sensors and time ranges to request again, because their latest fetch did not deliver them."""
+    pages = Dataset(spark, folder).measurement_pages
+    return loads.refetch_plan(ingested.fetch_ranges(spark, folder, run_time), pages)
 
 
 def sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """The differences between sensors that measure the same pollutant at one station."""
-    pages = decode_reading_pages(Dataset(spark, folder).measurement_pages)
+    pages = Dataset(spark, folder).measurement_pages
     return loads.sensor_agreement(ingested.monitored_sensors(spark, folder), pages)
 
 
@@ -80,3 +86,20 @@ def provider_scorecard(spark: SparkSession, folder: str, run_time: datetime = RU
     """Each data provider by the reach, activity and soundness of its stations."""
     data = Dataset(spark, folder)
     return tables.provider_scorecard(data.stations, data.facts, run_time)
+
+
+def unit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The series with readings under another unit than the configured one."""
+    data = Dataset(spark, folder)
+    return contents.audit_units(data.facts, data.parameters)
+
+
+def duplicate_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The series that are an exact copy of another station's."""
+    return contents.duplicate_series(Dataset(spark, folder).facts)
+
+
+def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each provider's deliveries arrive, day by day."""
+    data = Dataset(spark, folder)
+    return contents.feed_latency(data.feed, data.stations)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from hazemark.defaults import PM25_PERIOD
 from hazemark.functions.times import as_utc
 from hazemark.operators.constraints import orphan_keys
-from hazemark.operators.joins import join_lookup
-from hazemark.plans.watermarks import series_grid
+from hazemark.plans.watermarks import series_grid, with_parameter_name
 from hazemark.reports.scope import on_dates_of
 from hazemark.schema import FACTS, FEED, LOCALITIES, PARAMETERS, SERIES, STATIONS, WATERMARKS, Table
 
@@ -55,10 +54,9 @@ def find_duplicate_keys(feed: DataFrame, facts: DataFrame) -> DataFrame:
 
 def audit_watermarks(stations: DataFrame, parameters: DataFrame, watermarks: DataFrame, facts: DataFrame) -> DataFrame:
     """Every series' watermark beside its latest fact. One that is ahead makes loads skip readings."""
-    names = parameters.selectExpr("parameter_sk", "parameter_name as parameter")
     latest = facts.groupBy(*SERIES).agg(F.max("measurement_timestamp").alias("latest_fact"))
     return (
-        join_lookup(series_grid(stations, parameters), names, ["parameter_sk"], ["station_sk"])
+        with_parameter_name(series_grid(stations, parameters), parameters)
         .join(watermarks.selectExpr("*", "true as has_row"), list(WATERMARKS.key), "left")
         .join(latest, list(SERIES), "left")
         .selectExpr(

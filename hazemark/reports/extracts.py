@@ -8,7 +8,6 @@ from hazemark.defaults import PM25_PERIOD
 from hazemark.operators.joins import join_lookup
 from hazemark.reports import scope
 from hazemark.schema import FACTS, LOCALITIES, STATIONS, Table
-from hazemark.session import materialize
 from hazemark.sources.dataset import Warehouse
 
 WIDE_MEASUREMENTS = Table(
@@ -35,11 +34,10 @@ def target_readings(
 ) -> DataFrame:
     """The recent readings of each target's place. Targets are matched to stations before any fact is touched."""
     asked = scope.target_places(targets).join(scope.with_place_key(localities), scope.PLACE_KEY)
-    asked = materialize(asked.select("target_id", "locality_sk"), "target-localities")
-    target_stations = join_lookup(stations, asked, ["locality_sk"], ["station_sk"])
+    target_stations = join_lookup(stations, asked.select("target_id", "locality_sk"), ["locality_sk"], ["station_sk"])
     return join_lookup(
         scope.recent(facts, parameter, run_time, period),
-        materialize(target_stations.select("target_id", "station_sk", "station_name"), "target-stations"),
+        target_stations.select("target_id", "station_sk", "station_name"),
         ["station_sk"],
         ["measurement_timestamp"],
     ).select("target_id", "station_sk", "station_name", "measurement_timestamp", "value", "unit")

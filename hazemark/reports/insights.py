@@ -3,12 +3,13 @@
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemark.defaults import NO2_PERIOD, PM25_LIMIT, PM25_PERIOD
 from hazemark.functions.numbers import exact_mean, pooled_sum_and_count, rounded, sum_and_count
 from hazemark.functions.times import utc_date
+from hazemark.operators.merge import first_per_key
 from hazemark.operators.ordered import rank_descending
 from hazemark.reports import scope
 from hazemark.reports.scope import NAMED_PLACE, PLACE_KEY
@@ -109,3 +110,22 @@ def insights(
     return wanted.join(found, [*PLACE_KEY, "report"], "left").selectExpr(
         "target_id", "report", "parameter is not null as has_data", *_REPORT_COLUMNS
     )
+
+
+def headlines(report_rows: DataFrame) -> DataFrame:
+    """One line per target from its `insights`. Of a report's several rows, the first by name and unit is shown."""
+    order = ["country_name", "locality_name", "station_name", "unit"]
+
+    def from_report(report: str, column: str, name: str) -> Column:
+        return F.max(F.when(F.col("report") == report, F.col(column))).alias(name)
+
+    return (
+        first_per_key(report_rows, ["target_id", "report"], order)
+        .groupBy("target_id")
+        .agg(
+            from_report("pm25_trailing_mean", "mean_value", "pm25_mean"),
+            from_report("pm25_exceedance_summary", "day_count", "exceedance_days"),
+            from_report("no2_top_stations", "station_name", "top_no2_station"),
+            from_report("no2_top_stations", "mean_value", "top_no2_mean"),
+        )
+    )

@@ -30,6 +30,12 @@ def no2_top_stations(spark: SparkSession, folder: str, run_time: datetime = RUN_
     return insights.top_stations(insights.station_means(*_facts_and_places(spark, folder), run_time))
 
 
+def target_headlines(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The three reports condensed to one line per target."""
+    data = Dataset(spark, folder)
+    return insights.headlines(insights.insights(data.targets, data.facts, data.stations, data.localities, run_time))
+
+
 def exceedance_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each day on which a locality's PM2.5 went above the limit, with how widely and how high."""
     return insights.exceedance_days(*_facts_and_places(spark, folder))

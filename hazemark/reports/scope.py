@@ -71,8 +71,8 @@ def with_place(per_station: DataFrame, stations: DataFrame, localities: DataFram
 
 def enrich(facts: DataFrame, stations: DataFrame, localities: DataFrame) -> DataFrame:
     """Every fact with all columns of its station and locality; facts that lack either drop out."""
-    spread = ["station_sk", "measurement_timestamp"]
-    return join_lookup(join_lookup(facts, stations, ["station_sk"], spread), localities, ["locality_sk"], spread)
+    places = join_lookup(stations, localities, ["locality_sk"], ["station_sk"])
+    return join_lookup(facts, places, ["station_sk"], ["measurement_timestamp"])
 
 
 def target_places(targets: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ row per hour, however often the station reports.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemark.defaults import PM25_LIMIT
-from hazemark.functions.numbers import exact_mean, rounded, sum_and_count
+from hazemark.functions.numbers import exact_mean, from_steps, rounded, rounded_quotient, sum_and_count, to_steps
 from hazemark.functions.times import day_number, hour_number, hour_start
 from hazemark.reports import scope
 from hazemark.schema import SERIES
@@ -19,8 +19,10 @@ POLLUTANTS = ("pm25", "no2", "pm10", "o3")
 
 
 def hourly_totals(facts: DataFrame) -> DataFrame:
-    """`value_sum` and `reading_count` per series and `hour`, counted from 1970."""
-    return facts.groupBy(*SERIES, hour_number().alias("hour")).agg(*sum_and_count())
+    """Per series and `hour`, counted from 1970: its `readings` and their `total` in ten-thousandths."""
+    return facts.groupBy(*SERIES, hour_number().alias("hour")).agg(
+        F.sum(to_steps(F.col("value"))).alias("total"), F.count("*").alias("readings")
+    )
 
 
 def rolling_mean(facts: DataFrame, hours: int = 24) -> DataFrame:
@@ -29,47 +31,60 @@ def rolling_mean(facts: DataFrame, hours: int = 24) -> DataFrame:
     A period's totals are the difference of two running totals, so its length costs nothing.
     """
     by_hour = Window.partitionBy(*SERIES).orderBy("hour")
-    so_far = by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    period = by_hour.rangeBetween(1 - hours, Window.currentRow)
-    running = hourly_totals(facts).withColumn("running_sum", F.sum("value_sum").over(so_far))
-    period_sum = F.col("running_sum") - F.first(F.col("running_sum") - F.col("value_sum")).over(period)
-    period_count = F.sum("reading_count").over(period)
-    return running.select(
-        *SERIES,
-        hour_start(F.col("hour")).alias("hour_start"),
-        period_count.alias("reading_count"),
-        F.count("*").over(period).cast("int").alias("hours_covered"),
-        rounded(exact_mean(period_sum, period_count)).alias("mean_value"),
+    up_to_now, before_period = (by_hour.rangeBetween(Window.unboundedPreceding, end) for end in (0, -hours))
+
+    def period_sum(value: Column | str) -> Column:
+        return F.sum(value).over(up_to_now) - F.zeroifnull(F.sum(value).over(before_period))
+
+    hundredths = rounded_quotient(F.col("total"), F.col("reading_count") * 100)
+    return (
+        hourly_totals(facts)
+        .select(
+            *SERIES,
+            hour_start(F.col("hour")).alias("hour_start"),
+            period_sum("readings").alias("reading_count"),
+            period_sum(F.lit(1)).cast("int").alias("hours_covered"),
+            period_sum("total").alias("total"),
+        )
+        .withColumn("mean_value", from_steps(hundredths * 100, "decimal(10,2)"))
+        .drop("total")
     )
 
 
 def fill_gaps(facts: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
     """Hourly means, with gaps of up to `longest_gap_hours` filled along a straight line."""
     by_hour = Window.partitionBy(*SERIES).orderBy("hour")
-    spans = (
+    to_next = F.lead("hour").over(by_hour) - F.col("hour")
+    on_line = rounded_quotient(F.expr("mean * (span - step) + next_mean * step"), F.col("span"))
+    return (
         hourly_totals(facts)
-        .select(*SERIES, "hour", rounded(exact_mean(), 4).alias("value"))
-        .withColumns({"next_value": F.lead("value").over(by_hour), "span": F.lead("hour").over(by_hour) - F.col("hour")})
-    )
-    steps = F.expr(f"sequence(0, if(span <= {longest_gap_hours + 1}, int(span) - 1, 0))")
-    on_line = exact_mean(F.expr("value * (int(span) - step) + next_value * step"), "span")
-    return spans.withColumn("step", F.explode(steps)).select(
-        *SERIES,
-        hour_start(F.col("hour") + F.col("step")).alias("hour_start"),
-        F.when(F.col("step") == 0, F.col("value")).otherwise(rounded(on_line, 4)).alias("value"),
-        (F.col("step") > 0).alias("is_filled"),
+        .select(*SERIES, "hour", rounded_quotient(F.col("total"), F.col("readings")).alias("mean"))
+        .withColumns(
+            {
+                "next_mean": F.lead("mean", default=0).over(by_hour),
+                "span": F.when(to_next <= longest_gap_hours + 1, to_next).otherwise(1),
+            }
+        )
+        .withColumn("step", F.expr("explode(sequence(0, span - 1))"))
+        .select(
+            *SERIES,
+            hour_start(F.expr("hour + step")).alias("hour_start"),
+            from_steps(on_line).alias("value"),
+            F.expr("step > 0 as is_filled"),
+        )
     )
 
 
 def pollutant_table(facts: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     """One row per station and hour, with each pollutant's hourly mean in a column of its own."""
 
-    def mean_of(pollutant: str):
-        value = F.when(F.col("parameter") == pollutant, F.col("value"))
-        return rounded(exact_mean(F.sum(value), F.count(value)), 4).alias(pollutant)
+    def mean_of(pollutant: str) -> Column:
+        steps = F.when(F.col("parameter") == pollutant, F.col("steps"))
+        return from_steps(rounded_quotient(F.sum(steps), F.nullifzero(F.count(steps)))).alias(pollutant)
 
     return (
         facts.where(F.col("parameter").isin(*pollutants))
+        .withColumn("steps", to_steps(F.col("value")))
         .groupBy("station_sk", hour_start(hour_number()).alias("hour_start"))
         .agg(*map(mean_of, pollutants))
     )

@@ -1,11 +1,12 @@
 """Readings far from their series' usual level, and that level without them.
 
-Both work on each series' histogram of values in whole ten-thousandths, so repeated values are
-counted before the shuffle and every comparison is exact.
+Values are handled in whole ten-thousandths, so every comparison is exact. Series are counted
+first. A short one is finished in one task after a single shuffle; a long one stays spread over the
+cluster as a histogram of its values and takes several aggregations. Both ways give the same result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,31 +14,41 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemark.functions.numbers import exact_mean, from_steps, rounded, to_steps
+from hazemark.functions.numbers import from_steps, rounded_quotient, to_steps
 from hazemark.operators.joins import join_lookup
 from hazemark.operators.medians import lower_median
 from hazemark.schema import FACTS, SERIES
 from hazemark.session import materialize
 
-# A series with at most this many distinct values is clipped inside one task.
-LOCAL_VALUES = 20_000
+# A series with at most this many readings is short.
+SHORT_SERIES = 100_000
 
-_LIMITS = "station_sk bigint, parameter string, rounds int, low bigint, high bigint"
+_SERIES_DDL = "station_sk bigint, parameter string"
 
 
-def _histogram(facts: DataFrame) -> DataFrame:
-    counted = facts.groupBy(*SERIES, to_steps(F.col("value")).alias("steps")).agg(F.count("*").alias("readings"))
-    return materialize(counted, "histogram")
-
-
-def spikes(facts: DataFrame, factor: int = 10) -> DataFrame:
+def _by_series_length(
+    facts: DataFrame,
+    short_series: int,
+    from_lists: Callable[[DataFrame], DataFrame],
+    from_histogram: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Summarise short series from a list of their `steps`, and long ones from rows of `steps` and `readings`."""
+    values = facts.select(*SERIES, to_steps(F.col("value")).alias("steps"))
+    long_series = materialize(facts.groupBy(*SERIES).count().where(F.col("count") > short_series), "long-series")
+    short_values = join_lookup(values, long_series, SERIES, ["steps"], "left_anti")
+    summaries = from_lists(short_values.groupBy(*SERIES).agg(F.collect_list("steps").alias("steps")))
+    if long_series.isEmpty():
+        return summaries
+    long_values = join_lookup(values, long_series, SERIES, ["steps"], "left_semi")
+    histogram = materialize(long_values.groupBy(*SERIES, "steps").agg(F.count("*").alias("readings")), "histogram")
+    return summaries.unionByName(from_histogram(histogram))
+
+
+def spikes(facts: DataFrame, factor: int = 10, short_series: int = SHORT_SERIES) -> DataFrame:
     """The readings that lie more than `factor` median absolute deviations from their series' median."""
-    histogram = _histogram(facts)
-    medians = materialize(lower_median(histogram, SERIES, "steps", "readings", "median"), "medians")
-    distances = join_lookup(histogram, medians, SERIES, ["steps"]).withColumn("distance", F.expr("abs(steps - median)"))
-    levels = lower_median(distances, [*SERIES, "median"], "distance", "readings", "deviation").where("deviation > 0")
+    levels = _by_series_length(facts, short_series, _levels_from_lists, _levels_from_histogram)
     return (
-        join_lookup(facts, materialize(levels, "levels"), SERIES, ["measurement_timestamp"])
+        join_lookup(facts, materialize(levels, "levels").where("deviation > 0"), SERIES, ["measurement_timestamp"])
         .where(F.abs(to_steps(F.col("value")) - F.col("median")) > F.col("deviation") * factor)
         .select(
             *FACTS.key,
@@ -48,96 +59,108 @@ def spikes(facts: DataFrame, factor: int = 10) -> DataFrame:
     )
 
 
+def _levels_from_lists(lists: DataFrame) -> DataFrame:
+    middle = "int((size(steps) - 1) / 2)"
+    return lists.selectExpr("*", f"sort_array(steps)[{middle}] as median").selectExpr(
+        *SERIES, "median", f"sort_array(transform(steps, step -> abs(step - median)))[{middle}] as deviation"
+    )
+
+
+def _levels_from_histogram(histogram: DataFrame) -> DataFrame:
+    medians = materialize(lower_median(histogram, SERIES, "steps", "readings", "median"), "medians")
+    distances = join_lookup(histogram, medians, SERIES, ["steps"]).selectExpr("*", "abs(steps - median) as distance")
+    return lower_median(distances, [*SERIES, "median"], "distance", "readings", "deviation")
+
+
 def clipped_baseline(
-    facts: DataFrame, deviations: int = 3, max_rounds: int = 10, local_values: int = LOCAL_VALUES
+    facts: DataFrame, deviations: int = 3, max_rounds: int = 10, short_series: int = SHORT_SERIES
 ) -> DataFrame:
-    """Each series' mean after repeatedly dropping the readings more than `deviations` standard deviations away.
-
-    What is kept is always an interval of values, so only its limits are iterated: in one task for a
-    series with few distinct values, and by one aggregation per round for the others.
-    """
-    histogram = _histogram(facts)
-    extents = histogram.groupBy(*SERIES).agg(
-        F.count("*").alias("distinct_values"), F.min("steps").alias("low"), F.max("steps").alias("high")
-    )
-    large = materialize(
-        extents.where(F.col("distinct_values") > local_values).selectExpr(*SERIES, "0 as rounds", "low", "high"),
-        "large-series",
-    )
-    small_limits = (
-        join_lookup(histogram, large, SERIES, ["steps"], "left_anti")
-        .groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("steps", "readings")).alias("bins"))
-        .select(*SERIES, "bins.steps", "bins.readings")
-        .mapInPandas(partial(_clip_whole_series, deviations=deviations, max_rounds=max_rounds), _LIMITS)
-    )
-    limits = small_limits.unionByName(_clip_in_rounds(histogram, large, deviations, max_rounds))
-    return (
-        join_lookup(histogram, materialize(limits, "limits"), SERIES, ["steps"])
-        .withColumn("kept", F.expr("if(steps between low and high, readings, 0)"))
-        .groupBy(*SERIES, "rounds")
-        .agg(
-            F.sum("kept").alias("kept_count"),
-            F.expr("sum(readings - kept) as dropped_count"),
-            rounded(exact_mean(F.sum(from_steps(F.col("steps")) * F.col("kept")), F.sum("kept")), 4).alias("baseline"),
-        )
+    """Each series' mean after repeatedly dropping the readings more than `deviations` standard deviations away."""
+
+    def from_lists(lists: DataFrame) -> DataFrame:
+        clip = partial(_clip_lists, deviations=deviations, max_rounds=max_rounds)
+        return lists.mapInPandas(clip, f"{_SERIES_DDL}, rounds int, readings bigint, kept_count bigint, total bigint")
+
+    from_histogram = partial(_clip_histogram, deviations=deviations, max_rounds=max_rounds)
+    return _by_series_length(facts, short_series, from_lists, from_histogram).select(
+        *SERIES,
+        "rounds",
+        "kept_count",
+        F.expr("readings - kept_count as dropped_count"),
+        from_steps(rounded_quotient(F.col("total"), F.col("kept_count"))).alias("baseline"),
     )
 
 
-def _kept_range(count: int, total: int, squares: int, low: int, high: int, deviations: int) -> tuple[int, int]:
-    """The part of `low`..`high` that is within `deviations` sample standard deviations of the mean."""
-    if count < 2:
-        return low, high
-    reach = math.isqrt(deviations**2 * count * (count * squares - total**2) // (count - 1))
-    return max(low, -((reach - total) // count)), min(high, (total + reach) // count)
+def _kept_range(count: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
+    """The least and greatest whole number within `deviations` sample standard deviations of the mean."""
+    reach = math.isqrt(deviations**2 * count * (count * squares - total**2) // max(count - 1, 1))
+    return -((reach - total) // count), (total + reach) // count
 
 
-def _clip_whole_series(batches: Iterator[pd.DataFrame], deviations: int, max_rounds: int) -> Iterator[pd.DataFrame]:
-    def limits(steps: np.ndarray, readings: np.ndarray) -> tuple[int, int, int]:
-        wide = steps.astype(object)
-        moments = np.stack([readings.astype(object), wide * readings, wide * wide * readings])
-        sums, rounds = moments.sum(axis=1), 0
+def _clip_lists(batches: Iterator[pd.DataFrame], deviations: int, max_rounds: int) -> Iterator[pd.DataFrame]:
+    def sum_of_squares(steps: np.ndarray) -> int:
+        unbounded = steps.astype(object)
+        return unbounded @ unbounded
+
+    def clip(steps: np.ndarray) -> tuple[int, int, int, int]:
+        kept, squares, rounds = steps, sum_of_squares(steps), 0
         while rounds < max_rounds:
-            low, high = _kept_range(*sums, steps.min(), steps.max(), deviations)
-            dropped = (steps < low) | (steps > high)
-            if not dropped.any():
+            low, high = _kept_range(len(kept), int(kept.sum()), squares, deviations)
+            outlying = (kept < low) | (kept > high)
+            if not outlying.any():
                 break
-            sums = sums - moments[:, dropped].sum(axis=1)
-            steps, moments, rounds = steps[~dropped], moments[:, ~dropped], rounds + 1
-        return rounds, steps.min(), steps.max()
+            kept, squares, rounds = kept[~outlying], squares - sum_of_squares(kept[outlying]), rounds + 1
+        return rounds, len(steps), len(kept), kept.sum()
 
     for batch in batches:
-        found = pd.DataFrame(map(limits, batch.steps, batch.readings), columns=["rounds", "low", "high"])
-        yield pd.concat([batch[list(SERIES)], found], axis=1)
+        clipped = pd.DataFrame(map(clip, batch.steps), columns=["rounds", "readings", "kept_count", "total"])
+        yield pd.concat([batch[list(SERIES)], clipped], axis=1)
 
 
-def _clip_in_rounds(histogram: DataFrame, moving: DataFrame, deviations: int, max_rounds: int) -> DataFrame:
+def _clip_histogram(histogram: DataFrame, deviations: int, max_rounds: int) -> DataFrame:
+    """What is kept is always an interval of values, so only its limits are iterated, never the readings."""
+    moving = histogram.groupBy(*SERIES).agg(
+        F.lit(0).alias("rounds"), F.min("steps").alias("low"), F.max("steps").alias("high")
+    )
     settled = moving.where("false")
-    for finished_rounds in range(max_rounds):
-        if moving.isEmpty():
-            break
+    for finished in range(max_rounds):
         moments = (
             join_lookup(histogram, moving, SERIES, ["steps"])
             .where("steps between low and high")
             .groupBy(*SERIES, "rounds")
             .agg(
-                F.sum("readings").alias("readings"),
+                F.sum("readings").alias("kept_count"),
                 F.expr("sum(cast(steps as decimal(11,0)) * readings) as total"),
                 F.expr("sum(cast(steps as decimal(11,0)) * steps * readings) as squares"),
-                F.min("steps").alias("low"),
-                F.max("steps").alias("high"),
+                F.min("steps").alias("least"),
+                F.max("steps").alias("greatest"),
             )
         )
-        clipped = materialize(moments.mapInPandas(partial(_clip_once, deviations=deviations), _LIMITS), "limits")
-        settled = settled.unionByName(clipped.where(F.col("rounds") == finished_rounds))
-        moving = clipped.where(F.col("rounds") > finished_rounds)
-    return settled.unionByName(moving)
+        limits = moments.mapInPandas(
+            partial(_narrow_limits, deviations=deviations), f"{_SERIES_DDL}, rounds int, low bigint, high bigint"
+        )
+        limits = materialize(limits, "limits")
+        settled = settled.unionByName(limits.where(F.col("rounds") == finished))
+        moving = limits.where(F.col("rounds") > finished)
+        if moving.isEmpty():
+            break
+    return (
+        join_lookup(histogram, settled.unionByName(moving), SERIES, ["steps"])
+        .withColumn("kept", F.expr("if(steps between low and high, readings, 0)"))
+        .groupBy(*SERIES, "rounds")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("kept").alias("kept_count"),
+            F.expr("sum(cast(steps as decimal(11,0)) * kept) as total"),
+        )
+    )
 
 
-def _clip_once(batches: Iterator[pd.DataFrame], deviations: int) -> Iterator[pd.DataFrame]:
-    def clipped(row) -> tuple:
-        kept = _kept_range(row.readings, int(row.total), int(row.squares), row.low, row.high, deviations)
-        return row.station_sk, row.parameter, row.rounds + (kept != (row.low, row.high)), *kept
+def _narrow_limits(batches: Iterator[pd.DataFrame], deviations: int) -> Iterator[pd.DataFrame]:
+    def narrowed(row) -> tuple:
+        low, high = _kept_range(row.kept_count, int(row.total), int(row.squares), deviations)
+        drops_some = low > row.least or high < row.greatest
+        return row.station_sk, row.parameter, row.rounds + drops_some, max(low, row.least), min(high, row.greatest)
 
     for batch in batches:
-        yield pd.DataFrame(map(clipped, batch.itertuples()), columns=[*SERIES, "rounds", "low", "high"])
+        yield pd.DataFrame(map(narrowed, batch.itertuples()), columns=[*SERIES, "rounds", "low", "high"])

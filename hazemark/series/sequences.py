@@ -19,7 +19,9 @@ _TIME = "measurement_timestamp"
 
 def latest_readings(facts: DataFrame, run_time: datetime, stale_after: timedelta = PM25_PERIOD) -> DataFrame:
     """Each series' latest reading, and whether that is more than `stale_after` before the run."""
-    latest = last_per_key(facts.select(FACTS.columns), SERIES, [_TIME])
+    # With the unit among the keys, all aggregates have a fixed width and the facts need no sorting.
+    per_unit = facts.groupBy(*SERIES, "unit").agg(F.max(_TIME).alias(_TIME), F.max_by("value", _TIME).alias("value"))
+    latest = last_per_key(per_unit.select(FACTS.columns), SERIES, [_TIME])
     return latest.withColumn("is_stale", F.col(_TIME) < as_utc(run_time) - stale_after)
 
 
@@ -34,7 +36,7 @@ def gaps(facts: DataFrame, factor: int = 3) -> DataFrame:
         .agg(F.expr("min_by(spacing_us, struct(-count, spacing_us)) as usual_spacing_us"))
     )
     return (
-        join_lookup(spacings, materialize(usual, "usual-spacings"), SERIES, ["since"])
+        join_lookup(spacings, usual, SERIES, ["since"])
         .where(F.col("spacing_us") > F.col("usual_spacing_us") * factor)
         .selectExpr(
             *SERIES,
@@ -61,7 +63,8 @@ def no2_at_exceedances(
     Both pollutants are merged into one timeline and NO2 is carried forward, so no pairs are formed.
     At a shared instant NO2 sorts first and therefore counts.
     """
-    both = scope.exceedances(facts, "pm25", limit).unionByName(scope.of_parameter(facts, "no2"))
+    parameter = F.col("parameter")
+    both = facts.where((parameter == "no2") | ((parameter == "pm25") & (F.col("value") > scope.stored_value(limit))))
     timeline = both.selectExpr("station_sk", _TIME, "value", "parameter = 'pm25' as is_exceedance")
     no2 = F.when(~F.col("is_exceedance"), F.struct(F.col(_TIME).alias("time"), "value"))
     blocks = ordered.in_time_blocks(timeline, ["station_sk"], _TIME)

@@ -32,6 +32,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can be chosen only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column costs more than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs several hundred generated classes; a stream would compile them anew in every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,12 +56,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without `master`, the one given to spark-submit applies."""
-    builder = (
-        SparkSession.builder.appName("hazemark")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("hazemark").config(map=STARTUP_SETTINGS | (settings or {}))
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

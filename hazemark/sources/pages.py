@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.defaults import PAGE_SIZE
+from hazemark.operators.joins import join_lookup
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -51,24 +52,28 @@ def decode_pages(pages: DataFrame, record_type: str) -> DataFrame:
     )
 
 
-def good_records(decoded: DataFrame) -> DataFrame:
-    """One row per `record` of the fetches that did not fail, with its `record_index` in its page.
+def page_records(decoded: DataFrame) -> DataFrame:
+    """One row per `record`, with its `record_index` in its page. A page without records keeps one row of nulls.
 
     A page that was landed twice gives its records twice; callers that reduce to one row per key
     lose the copies for free.
     """
-    fetch = fetch_key(decoded)
-    failed_fetches = decoded.groupBy(*fetch).agg(F.bool_or("failed").alias("_failed")).where("_failed")
-    # An outer join and an outer explode keep the optimizer from moving either below the parsing,
-    # where it would shuffle raw JSON or parse it twice.
-    return (
-        decoded.join(failed_fetches, fetch, "left")
-        .where("_failed is null")
-        .select(*fetch, "page", F.posexplode_outer("records").alias("record_index", "record"))
-        .where("record_index is not null")
+    return decoded.selectExpr(
+        *fetch_key(decoded), "page", "failed", "posexplode_outer(records) as (record_index, record)"
     )
 
 
+def of_good_fetches(records: DataFrame) -> DataFrame:
+    """The real records among `page_records` whose fetch did not fail.
+
+    This reads `records` twice, so they should be materialized: parsing is the dearest step of a load.
+    """
+    fetch = fetch_key(records)
+    failed_fetches = records.where("failed").select(fetch).distinct()
+    real = records.where("record_index is not null").drop("failed")
+    return join_lookup(real, failed_fetches, fetch, ["page", "record_index"], "left_anti")
+
+
 def fetch_outcomes(decoded: DataFrame) -> DataFrame:
     """One row per fetch: `failed`, `page_count`, `record_count`, and `unfinished` if its last page is full."""
     fetch = fetch_key(decoded)

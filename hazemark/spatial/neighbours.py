@@ -1,4 +1,4 @@
-"""Each station's nearest neighbours, exactly, at a cost that does not grow with how crowded a place is."""
+"""Each station's nearest neighbours, exactly, without pairing all stations of a crowded place."""
 
 import math
 
@@ -13,63 +13,86 @@ from hazemark.spatial.cubes import CUBE
 
 _SPOT = ["latitude", "longitude"]
 
+# Any two points in a cube of this side are less than half a metre apart, which rounds to 0.
+_FINEST_SIDE_M = 0.25
+
 
 def nearest_stations(stations: DataFrame, count: int = 3, radius_m: int = 10_000) -> DataFrame:
     """The `count` nearest other stations within `radius_m`, by distance in whole metres and then by key.
 
     Stations on one spot share their search, and only the lowest keys of a spot can be anyone's
-    neighbour. Each spot then searches no farther than it must, in a grid as fine as that distance.
+    neighbour. A spot's shortlist has one place more than `count`, since it may hold the asking station.
     """
     wanted = count + 1
     placed = stations.where(has_position()).select("station_sk", *_SPOT)
     candidates = materialize(
         placed.withColumn("place", F.row_number().over(Window.partitionBy(_SPOT).orderBy("station_sk")))
         .where(F.col("place") <= wanted)
-        .withColumn("point", F.struct(*cartesian())),
+        .select(F.col("station_sk").alias("neighbour_sk"), *_SPOT, "place", F.struct(*cartesian()).alias("point")),
         "candidates",
     )
-    sides = [2.0**level for level in range(-2, math.ceil(math.log2(radius_m + 1)) + 1)]
-    gridded = candidates.withColumn("side", F.explode(F.lit(sides)))
-    gridded = gridded.select("*", *cubes.cube_of("point", F.col("side")))
-
-    searches = _search_reaches(gridded, wanted, radius_m).withColumn(
-        "side", F.array_min(F.filter(F.lit(sides), lambda side: side >= F.col("reach")))
-    )
-    probes = cubes.with_cubes_near(searches, "centre", "centre", F.col("reach"), F.col("side"))
-    found = salted_join(
-        gridded.selectExpr("station_sk as neighbour_sk", "point", "side", *CUBE), probes, ["side", *CUBE], ["neighbour_sk"]
-    ).select(*_SPOT, "neighbour_sk", F.round(arc_of(cubes.distance("point", "centre"))).cast("int").alias("distance_m"))
-
-    closest_first = Window.partitionBy(_SPOT).orderBy("distance_m", "neighbour_sk")
+    found = _search_by_distance(candidates, wanted, radius_m).unionByName(_search_by_key(candidates, wanted))
     shortlists = (
-        found.where(F.col("distance_m") <= radius_m)
-        .withColumn("place", F.row_number().over(closest_first))
+        found.withColumn("distance_m", F.round(arc_of(cubes.distance("point", "centre"))).cast("int"))
+        .where(F.col("distance_m") <= radius_m)
+        .withColumn("place", F.row_number().over(Window.partitionBy(_SPOT).orderBy("distance_m", "neighbour_sk")))
         .where(F.col("place") <= wanted)
         .groupBy(_SPOT)
         .agg(F.array_sort(F.collect_list(F.struct("distance_m", "neighbour_sk"))).alias("shortlist"))
     )
     others = f"slice(filter(shortlist, entry -> entry.neighbour_sk != station_sk), 1, {count})"
     return (
-        join_lookup(placed, materialize(shortlists, "shortlists"), _SPOT, ["station_sk"])
+        join_lookup(placed, shortlists, _SPOT, ["station_sk"])
         .selectExpr("station_sk", f"posexplode({others}) as (place, entry)")
         .selectExpr("station_sk", "place + 1 as neighbour_rank", "entry.neighbour_sk", "entry.distance_m")
     )
 
 
-def _search_reaches(gridded: DataFrame, wanted: int, radius_m: int) -> DataFrame:
-    """Each spot's `centre` and a `reach` that is sure to hold its `wanted` nearest candidates.
+def _search_by_distance(candidates: DataFrame, wanted: int, radius_m: int) -> DataFrame:
+    """The candidates worth measuring for each spot whose finest cube holds fewer than `wanted`.
 
-    Any cube around the spot with that many candidates gives such a bound. One more metre takes in
-    all that could tie with them once distances are rounded.
+    Any cube around the spot that does hold so many bounds how far to look. The spot searches a
+    grid as fine as that reach, so the denser a place is, the smaller the cubes in which it is joined.
     """
+    sides = [_FINEST_SIDE_M * 2**level for level in range(math.ceil(math.log2((radius_m + 1) / _FINEST_SIDE_M)) + 1)]
+    gridded = candidates.withColumn("side", F.explode(F.lit(sides))).select("*", *cubes.cube_of("point", F.col("side")))
     full_cubes = (
         gridded.groupBy("side", *CUBE)
         .agg(F.count("*").alias("held"), cubes.bounding_box("point").alias("box"))
         .where(F.col("held") >= wanted)
     )
     spots = gridded.where("place = 1").withColumnRenamed("point", "centre")
-    return (
-        join_lookup(spots, materialize(full_cubes, "full-cubes"), ["side", *CUBE], ["station_sk"], "left")
+    # One more metre takes in all that could tie once distances are rounded.
+    reach = F.least(F.min(arc_of(cubes.farthest("centre", "box"))), F.lit(radius_m)) + 1
+    searches = (
+        join_lookup(spots, materialize(full_cubes, "full-cubes"), ["side", *CUBE], ["neighbour_sk"], "left")
         .groupBy(*_SPOT, "centre")
-        .agg((F.least(F.min(arc_of(cubes.farthest("centre", "box"))), F.lit(radius_m)) + 1).alias("reach"))
+        .agg(reach.alias("reach"), F.expr(f"bool_or(side = {_FINEST_SIDE_M} and held is not null) as crowded"))
+        .where("not crowded")
+        .withColumn("side", F.array_min(F.filter(F.lit(sides), lambda side: side >= F.col("reach"))))
+    )
+    probes = cubes.with_cubes_near(searches, "centre", "centre", F.col("reach"), F.col("side"))
+    met = salted_join(gridded.drop(*_SPOT), probes, ["side", *CUBE], ["neighbour_sk"])
+    return met.select(*_SPOT, "centre", "neighbour_sk", "point")
+
+
+def _search_by_key(candidates: DataFrame, wanted: int) -> DataFrame:
+    """The candidates worth measuring for each spot whose finest cube holds `wanted` or more.
+
+    These fill its shortlist at distance 0, so only keys up to the cube's `wanted`-th lowest, within
+    a metre, can get on it. They are found once per cube, however many spots it holds.
+    """
+    homed = candidates.withColumn("home", F.struct(*cubes.cube_of("point", _FINEST_SIDE_M)))
+    crowds = (
+        homed.withColumn("place", F.row_number().over(Window.partitionBy("home").orderBy("neighbour_sk")))
+        .where(F.col("place") == wanted)
+        .selectExpr("home", "point as member", "neighbour_sk as highest_key")
     )
+    rivals = salted_join(
+        candidates.select("neighbour_sk", "point", *cubes.cube_of("point", 1.0)),
+        cubes.with_cubes_near(crowds, "member", "member", 1.0, 1.0),
+        CUBE,
+        ["neighbour_sk"],
+    ).where("neighbour_sk <= highest_key")
+    spots = homed.where("place = 1").selectExpr(*_SPOT, "home", "point as centre")
+    return join_lookup(spots, rivals.select("home", "neighbour_sk", "point"), ["home"], _SPOT).drop("home")

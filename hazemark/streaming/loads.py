@@ -68,15 +68,18 @@ def load_pages(
     """
     stored_ranges, fetches = job.state.table(_RANGES), job.state.table(_LATEST_FETCHES)
     if not stored_ranges.is_written():
-        stored_sensors = measurements.sensors_to_load(landing, warehouse.stations, warehouse.parameters)
-        stored_ranges.replace(sensors.fetch_ranges(stored_sensors, warehouse.watermarks, run_time))
+        stored_ranges.replace(
+            sensors.plan_ranges(
+                landing.sensor_pages, warehouse.parameters, warehouse.stations, warehouse.watermarks, run_time
+            )
+        )
     ranges = stored_ranges.read()
 
     def apply(batch: DataFrame) -> None:
-        decoded = measurements.decode_once(batch)
-        staged = measurements.stage_readings(warehouse, decoded, readings.due_readings(decoded, ranges))
+        parsed = measurements.accept_pages(warehouse, batch)
+        staged = materialize(readings.due_readings(parsed.passing, ranges), "readings")
         rivals = journal_batch(job.state.table(_READING_JOURNAL), staged, FACTS.key)
-        fetches.replace(latest_fetches(decoded.select(_LATEST_FETCHES.columns).unionByName(fetches.read()), "sensor_id"))
+        fetches.replace(latest_fetches(parsed.pages.drop("page").unionByName(fetches.read()), "sensor_id"))
         winners = measurements.Batch(
             materialize(readings.one_per_fact(rivals), "winners"),
             measurements.series_with_failures(ranges, fetches.read()),

@@ -59,9 +59,10 @@ def journal_batch(
     Only the batch's own dates, or the given `dates`, are read. A repeated batch is appended twice,
     which is harmless to callers because copies of a row never change their result.
     """
-    earlier = (journal.read_alongside(batch) if dates is None else journal.read(dates)) if journal.is_written() else None
-    journal.append(batch)
-    if earlier is None:
+    if not journal.is_written():
+        journal.append(batch)
         return batch
+    earlier = journal.read_alongside(batch) if dates is None else journal.read(dates)
+    journal.append(batch)
     touched = join_lookup(earlier, batch.select(*group).distinct(), group, journal.table.key, "left_semi")
     return touched.select(batch.columns).unionByName(batch)
