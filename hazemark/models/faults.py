@@ -18,6 +18,11 @@ from hazemark.reports import scope
 from hazemark.schema import SERIES
 from hazemark.session import materialize
 
+_SIGNS = ("error_code", "stuck", "spike", "offset")
+
+# A day that varies by this share of the usual, or more, is not stuck at all.
+_LIVELY_SHARE = 0.25
+
 # A healthy sensor reads a little below zero in clean air.
 _LOWEST_HEALTHY = -10
 
@@ -25,7 +30,7 @@ _LOWEST_HEALTHY = -10
 _MIN_READINGS = 6
 
 # From this many stations on, their median stands for a locality and one faulty member cannot move it.
-_MEDIAN_STATIONS = 5
+_MEDIAN_STATIONS = 3
 
 # Evidence is even at this many robust standard deviations. Their floor is a tenth, on the log scale.
 _SUSPICIOUS_DEVIATIONS = 5
@@ -39,21 +44,10 @@ def fault_scores(facts: DataFrame, stations: DataFrame) -> DataFrame:
     The signs are 'error_code', 'stuck' (far less variation than usual), 'spike' (a peak far above
     the rest of the day) and 'offset' (a level that neither its history nor its neighbours explain).
     """
-    days = _with_neighbours(materialize(_series_days(facts, stations), "series-days"))
-    # A departure counts only as far as it is one both from the series' past and from its neighbours.
-    unexplained = F.least(F.abs("anomaly"), F.abs("residual"))
-    usual_residual = F.when(F.isnull("residual"), _usual(F.abs("anomaly"))).otherwise(_usual(F.abs("residual")))
-    excess_peak = F.col("peak") - F.col("usual_peak")
-    signs = {
-        "error_code": 1 - F.pow(F.lit(0.2), "error_codes"),
-        "stuck": F.expr("1 - least(try_divide(spread, usual_spread) * 4, 1)"),
-        "spike": _evidence(excess_peak, _usual(F.abs(excess_peak))),
-        "offset": _evidence(unexplained, usual_residual),
-    }
-    weighed = days.withColumns({name: F.coalesce(sign, F.lit(0.0)) for name, sign in signs.items()})
-    score = 1 - reduce(mul, [1 - F.col(name) for name in signs])
-    strongest = F.array_max(F.array(*[F.expr(f"struct({name} as weight, '{name}' as name)") for name in signs]))
-    return weighed.select(
+    days = _with_offset_sign(materialize(_days_with_own_signs(facts, stations), "series-days"))
+    score = 1 - reduce(mul, [1 - F.col(sign) for sign in _SIGNS])
+    strongest = F.array_max(F.array(*[F.expr(f"struct({sign} as weight, '{sign}' as name)") for sign in _SIGNS]))
+    return days.select(
         *SERIES,
         "measurement_date",
         "reading_count",
@@ -70,10 +64,11 @@ def _usual(value: Column | str) -> Column:
 
 def _evidence(departure: Column, usual_departure: Column) -> Column:
     deviations = departure / F.greatest(usual_departure * _MAD_TO_DEVIATION, F.lit(_MIN_DEVIATION))
-    return 1 / (1 + F.exp(2 * (_SUSPICIOUS_DEVIATIONS - deviations)))
+    return F.zeroifnull(1 / (1 + F.exp(2 * (_SUSPICIOUS_DEVIATIONS - deviations))))
 
 
-def _series_days(facts: DataFrame, stations: DataFrame) -> DataFrame:
+def _days_with_own_signs(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each series' days with the `anomaly` of their level, and the signs that need no neighbour."""
     value = F.col("value").cast("double")
     healthy = value.between(_LOWEST_HEALTHY, PLAUSIBLE_RANGE[1])
     log_value = F.when(healthy, F.log1p(F.greatest(value, F.lit(0.0))))
@@ -85,22 +80,44 @@ def _series_days(facts: DataFrame, stations: DataFrame) -> DataFrame:
         F.when(is_full_day, F.stddev_pop(log_value)).alias("spread"),
         F.when(is_full_day, F.max(log_value) - F.avg(log_value)).alias("peak"),
     )
-    return scope.with_station(days, stations, "locality_sk").withColumns(
-        {"anomaly": F.col("level") - _usual("level"), "usual_spread": _usual("spread"), "usual_peak": _usual("peak")}
+    return (
+        scope.with_station(days, stations, "locality_sk")
+        .withColumn("excess_peak", F.col("peak") - _usual("peak"))
+        .select(
+            *SERIES,
+            "measurement_date",
+            "locality_sk",
+            "reading_count",
+            (F.col("level") - _usual("level")).alias("anomaly"),
+            F.expr("1 - pow(0.2, error_codes) as error_code"),
+            (1 - F.least(F.try_divide("spread", _usual("spread") * _LIVELY_SHARE), F.lit(1.0))).alias("stuck"),
+            _evidence(F.col("excess_peak"), _usual(F.abs("excess_peak"))).alias("spike"),
+        )
     )
 
 
-def _with_neighbours(days: DataFrame) -> DataFrame:
-    """Add the `residual`: the part of a day's anomaly that the locality's other stations do not share."""
+def _with_offset_sign(days: DataFrame) -> DataFrame:
+    """Weigh the part of each day's anomaly that the locality's other stations do not share.
+
+    Days that look faulty by themselves are no witnesses for their neighbours.
+    """
     place_day = ["locality_sk", "parameter", "measurement_date"]
-    shared = days.groupBy(place_day).agg(
-        F.count("anomaly").alias("stations"),
-        F.sum("anomaly").alias("anomaly_sum"),
-        F.percentile_approx("anomaly", 0.5, 1000).alias("median_anomaly"),
+    days = days.selectExpr("*", "if(greatest(stuck, spike) < 0.5, anomaly, null) as witnessed")
+    witnesses = days.groupBy(place_day).agg(
+        F.count("witnessed").alias("witnesses"),
+        F.sum("witnessed").alias("witnessed_sum"),
+        F.percentile_approx("witnessed", 0.5, 1000).alias("witnessed_median"),
+    )
+    shared = F.expr(
+        f"""if(witnesses >= {_MEDIAN_STATIONS}, witnessed_median,
+               try_divide(witnessed_sum - coalesce(witnessed, 0), neighbour_count))"""
     )
-    return join_lookup(days, shared, place_day, ["station_sk"]).selectExpr(
-        *days.columns,
-        "stations - int(anomaly is not null) as neighbour_count",
-        f"""anomaly - if(stations >= {_MEDIAN_STATIONS}, median_anomaly,
-                         try_divide(anomaly_sum - anomaly, stations - 1)) as residual""",
+    # A departure counts only as far as it is one both from the series' past and from its neighbours.
+    unexplained = F.least(F.abs("anomaly"), F.abs("residual"))
+    usual = F.when(F.isnull("residual"), _usual(F.abs("anomaly"))).otherwise(_usual(F.abs("residual")))
+    return (
+        join_lookup(days, witnesses, place_day, ["station_sk"])
+        .withColumn("neighbour_count", F.expr("witnesses - int(witnessed is not null)"))
+        .withColumn("residual", F.col("anomaly") - shared)
+        .withColumn("offset", _evidence(unexplained, usual))
     )

@@ -45,13 +45,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     if profiles.isEmpty():
         return profiles.selectExpr("station_sk", "0 as cluster_id", "0D as centre_distance")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    attempts = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id") for seed in range(starts)]
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    attempts = [
+        KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster_id") for seed in range(starts)
+    ]
     models = concurrently(profiles.sparkSession, *[partial(attempt.fit, vectors) for attempt in attempts])
     assigned = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(vectors)
     centres = assigned.groupBy("cluster_id").agg(
         F.array(*[F.expr(f"avg(profile[{hour}])") for hour in range(HOURS)]).alias("centre")
     )
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return join_lookup(assigned, materialize(centres, "centres"), ["cluster_id"], ["station_sk"]).selectExpr(
+    return join_lookup(assigned, centres, ["cluster_id"], ["station_sk"]).selectExpr(
         "station_sk", "cluster_id", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) as centre_distance"
     )

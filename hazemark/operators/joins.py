@@ -51,7 +51,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows cannot be joined as {how!r}")
     # Keys are listed by their hash, so that the list has a fixed width and can hold the null key.
-    key_hash = F.xxhash64(*on)
+    # Equal keys hash alike only if both sides give them the same type.
+    key_hash = F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
     large_keys = (
         rows.groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))

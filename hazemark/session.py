@@ -86,8 +86,8 @@ def _scratch_root(spark: SparkSession) -> str:
     if not shared:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="hazemark-")
-        context.setCheckpointDir(shared)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazemark-"))
+        shared = context.getCheckpointDir()
     return filesystem.application_folder(spark, shared)
 
 

@@ -6,12 +6,12 @@ page twice.
 """
 
 import json
-import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 from itertools import islice
+from time import sleep
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,7 +156,7 @@ def request_with_retries(
     error = None
     for attempt in range(policy.attempts):
         if attempt:
-            time.sleep(policy.first_wait_s * 2 ** (attempt - 1))
+            sleep(policy.first_wait_s * 2 ** (attempt - 1))
         try:
             return transport.get(path, parameters, policy.timeout_s), None
         except SourceError as failure:

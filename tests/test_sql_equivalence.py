@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns the same columns, types and rows as its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hazemark.catalogue import named_queries
@@ -9,9 +11,22 @@ from tests.comparison import assert_matches_sql
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder):
+    """The selected comparisons, several running at a time: one query on so few rows cannot fill the cores."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, sample_folder), sql_for(name), sample_folder)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), sql_for(name), sample_folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_and_learned_models_lack_sql():
