@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemark.operators.constraints import broken_rules, is_missing, keeps_rules, longer_than
+from hazemark.operators.constraints import broken_rules, is_missing, keeps_rules, longer_than, orphan_keys
 from hazemark.operators.joins import join_lookup
 from hazemark.operators.merge import last_per_key
 from hazemark.schema import FACTS, FEED, MAX_LENGTH
@@ -18,13 +18,14 @@ def _rules() -> dict[str, Column]:
         "unit_missing": is_missing("unit"),
         "parameter_too_long": longer_than("parameter", MAX_LENGTH["parameter"]),
         "unit_too_long": longer_than("unit", MAX_LENGTH["unit"]),
-        "station_unknown": F.expr("station_sk is not null and _station_known is null"),
+        "station_unknown": F.col("_unknown"),
     }
 
 
 def _with_station_marker(feed: DataFrame, stations: DataFrame) -> DataFrame:
-    known = stations.selectExpr("station_sk", "true as _station_known")
-    return join_lookup(feed, known, ["station_sk"], ["delivery_id"], "left")
+    """Mark the rows of unknown stations. Those stations are few, so the feed itself is rarely shuffled."""
+    unknown = orphan_keys(feed, stations, "station_sk").selectExpr("missing_key as station_sk", "true as _unknown")
+    return join_lookup(feed, unknown, ["station_sk"], ["delivery_id"], "left")
 
 
 def valid_deliveries(feed: DataFrame, stations: DataFrame) -> DataFrame:

@@ -47,6 +47,12 @@ def _cases(days: DataFrame, place: str, outcome: str, features: dict[str, Column
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(materialize(cases, "cases"))
 
 
+def _split(cases: DataFrame, split_date: date, label: Column) -> tuple[DataFrame, DataFrame]:
+    """The labelled cases to learn from, and those to forecast."""
+    is_earlier = F.col("forecast_date") < split_date
+    return cases.where(is_earlier).withColumn("label", label), cases.where(~is_earlier)
+
+
 def next_day_means(facts: DataFrame, split_date: date, parameter: str = "pm25") -> DataFrame:
     """Forecast each station's daily mean from `split_date` on, beside the actual and the previous mean.
 
@@ -70,8 +76,7 @@ def next_day_means(facts: DataFrame, split_date: date, parameter: str = "pm25")
         "closing_anomaly": F.col("closing") - _usual("closing", "station_sk"),
     }
     cases = _cases(days, "station_sk", "previous_mean", features)
-    training = cases.where(F.col("forecast_date") < split_date).withColumn("label", F.expr("log1p(outcome) - usual_level"))
-    later = cases.where(F.col("forecast_date") >= split_date)
+    training, later = _split(cases, split_date, label=F.expr("log1p(outcome) - usual_level"))
     if training.isEmpty():
         scored = later.withColumn("prediction", F.col("mean_anomaly"))
     else:
@@ -106,8 +111,7 @@ def exceedance_risk(
         "closing_anomaly": F.col("closing") - _usual("closing", "locality_sk"),
     }
     cases = _cases(days, "locality_sk", "exceeded", features)
-    training = cases.where(F.col("forecast_date") < split_date).withColumn("label", F.col("outcome").cast("double"))
-    later = cases.where(F.col("forecast_date") >= split_date)
+    training, later = _split(cases, split_date, label=F.col("outcome").cast("double"))
     if training.isEmpty():
         scored = later.withColumn("probability", F.col("usual_share"))
     else:

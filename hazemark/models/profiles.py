@@ -55,6 +55,6 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
         F.array(*[F.expr(f"avg(profile[{hour}])") for hour in range(HOURS)]).alias("centre")
     )
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return join_lookup(assigned, centres, ["cluster_id"], ["station_sk"]).selectExpr(
-        "station_sk", "cluster_id", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) as centre_distance"
-    )
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) as centre_distance"
+    centred = join_lookup(assigned, centres, ["cluster_id"], ["station_sk"])
+    return centred.selectExpr("station_sk", "cluster_id", distance)

@@ -29,7 +29,8 @@ def fetch_targets(fetcher: Fetcher, tables: Dataset, targets: DataFrame, run_tim
     fetcher.land(fetch.location_requests(places), LOCATION_PAGES, run_time)
 
     listed = stations.current_stations(stations.station_records(landing.location_pages)).where("valid")
-    wanted = materialize(join_lookup(listed, places, PLACE, ["station_id"], "left_semi").select("station_id"), "stations")
+    in_places = join_lookup(listed, places, PLACE, ["station_id"], "left_semi")
+    wanted = materialize(in_places.select("station_id"), "stations")
     fetcher.land(fetch.sensor_requests(wanted), SENSOR_PAGES, run_time)
 
     # A station that is not stored yet has no key and so no watermark: it gets the range of a first load.

@@ -61,7 +61,8 @@ def load_countries(warehouse: Warehouse, targets: DataFrame, landing: Dataset) -
     resolved = materialize(countries.resolve_targets(targets, warehouse.countries, listed), "targets")
     new = resolved.where("status = 'inserted'").select(countries.COUNTRY_COLUMNS)
     if not new.isEmpty():
-        warehouse.table(COUNTRIES).append(assign_keys(new.distinct(), warehouse.countries, ["country_id"], "country_sk"))
+        keyed = assign_keys(new.distinct(), warehouse.countries, ["country_id"], "country_sk")
+        warehouse.table(COUNTRIES).append(keyed)
     return resolved
 
 

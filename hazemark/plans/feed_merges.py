@@ -56,14 +56,13 @@ def insert_absent_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def correct_values(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Overwrite the value, never the unit, of stored facts and insert nothing. Returns the corrected facts."""
+    """Overwrite the value, never the unit, of stored facts and insert nothing. Returns the corrections offered."""
     usable = feed.select("delivery_id", *FACTS.key, "value").dropna()
     corrections = materialize(latest_deliveries(usable), "corrections")
-    facts = warehouse.table(FACTS)
-    updated = merge.update_matching(facts.read_alongside(corrections), corrections, FACTS.key, ["value"])
-    corrected = materialize(updated.where(F.col("action") == merge.UPDATED).select(FACTS.columns), "corrected")
-    facts.upsert(corrected)
-    return corrected
+    warehouse.table(FACTS).rewrite_alongside(
+        corrections, lambda stored: merge.update_matching(stored, corrections, FACTS.key, ["value"])
+    )
+    return corrections
 
 
 def append_clean_batches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ WITH taken AS (
         PARTITION BY station_id ORDER BY fetched_at DESC, page DESC, record_index DESC, country_id DESC) = 1
 ), matched AS (
     SELECT s.*, t.country_code,
-           first_value(t.locality) OVER (PARTITION BY country_code, lower(t.locality) ORDER BY target_id) AS locality_name
+           first_value(t.locality) OVER (PARTITION BY country_code, lower(t.locality) ORDER BY target_id)
+               AS locality_name
     FROM resolved t
     JOIN latest s
       ON s.country_id = t.country_id

@@ -14,7 +14,8 @@ WITH loaded AS (
     SELECT *, timezone('UTC', measurement_timestamp)::DATE AS day
     FROM (SELECT * FROM loaded
           UNION ALL
-          SELECT * FROM fact_air_quality_measurement ANTI JOIN loaded USING (station_sk, parameter, measurement_timestamp))
+          SELECT * FROM fact_air_quality_measurement
+          ANTI JOIN loaded USING (station_sk, parameter, measurement_timestamp))
     JOIN (SELECT station_sk, station_name, locality_sk FROM stations_after_load) USING (station_sk)
     JOIN load_localities USING (locality_sk)
 ), found AS (
@@ -30,7 +31,8 @@ WITH loaded AS (
            (round((sum(value) * 10000)::BIGINT / (100 * count(*))) / 100)::DECIMAL(10, 2) AS mean_value
     FROM facts WHERE parameter = 'no2' AND measurement_timestamp >= TIMESTAMPTZ '2024-01-28 00:00:00Z'
     GROUP BY locality_name, country_name, station_name, parameter, unit
-    QUALIFY rank() OVER (PARTITION BY locality_name, country_name ORDER BY (sum(value) * 10000)::BIGINT / count(*) DESC) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY locality_name, country_name ORDER BY (sum(value) * 10000)::BIGINT / count(*) DESC) = 1
 )
 SELECT target_id, wanted.report, found.report IS NOT NULL AS has_data, locality_name, country_name, station_name,
        parameter, unit, mean_value, exceedance_dates, day_count

@@ -2,7 +2,8 @@ WITH RECURSIVE kept AS (
     SELECT station_sk, parameter, (value * 10000)::HUGEINT AS steps, 0 AS pass FROM fact_air_quality_measurement
     UNION ALL
     SELECT station_sk, parameter, steps, pass + 1
-    FROM (SELECT *, count(*) OVER series AS n, sum(steps) OVER series AS total, sum(steps * steps) OVER series AS squares
+    FROM (SELECT *, count(*) OVER series AS n, sum(steps) OVER series AS total,
+                 sum(steps * steps) OVER series AS squares
           FROM kept WHERE pass < 10 WINDOW series AS (PARTITION BY station_sk, parameter))
     WHERE (n * steps - total) * (n * steps - total) * (n - 1) <= 9 * n * (n * squares - total * total)
 ), passes AS (

@@ -1,6 +1,7 @@
 WITH spacings AS (
     SELECT station_sk, parameter,
-           lag(measurement_timestamp) OVER (PARTITION BY station_sk, parameter ORDER BY measurement_timestamp) AS gap_start,
+           lag(measurement_timestamp) OVER (PARTITION BY station_sk, parameter ORDER BY measurement_timestamp)
+               AS gap_start,
            measurement_timestamp AS gap_end, epoch_us(gap_end) - epoch_us(gap_start) AS spacing_us
     FROM fact_air_quality_measurement
     QUALIFY gap_start IS NOT NULL

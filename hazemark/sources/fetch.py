@@ -92,7 +92,7 @@ class Fetcher:
     policy: FetchPolicy = FetchPolicy()
 
     def land(self, requests: DataFrame, table: Table, fetched_at: datetime) -> None:
-        """Fetch all pages of each request and append them to `table`. A request that keeps failing gives an error page."""
+        """Append all pages of each request to `table`. A request that keeps failing gives an error page."""
         pages = self._fetch(requests, paged=table is not SENSOR_PAGES)
         stamped = pages.withColumn("fetched_at", F.lit(as_utc(fetched_at)))
         columns = [name if name in stamped.columns else f"requested_id as {name}" for name in table.columns]

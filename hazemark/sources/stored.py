@@ -10,7 +10,7 @@ write adds rows. So a job that dies half-way changes nothing, a merge may read t
 replaces, and DataFrames read earlier stay valid. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,17 +80,21 @@ class StoredTable:
         self.append(rows)
         return rows
 
-    def upsert(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-        """Store `rows` in place of all rows with their key, rewriting only the dates they fall on."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Store `rows`, one per key, in place of the rows with their key."""
         rows = self._conform(rows)
+        self.rewrite_alongside(rows, lambda stored: merge.replace_matching(stored, rows, self.table.key))
+
+    def rewrite_alongside(self, rows: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows on the dates of `rows` by their `rewrite`, which must not empty a date."""
         dates = self._dates_of(rows)
-        merged = merge.replace_matching(self.read(dates), rows, key or self.table.key)
+        rewritten = self._conform(rewrite(self.read(dates)))
         if dates is None:
-            self.replace(merged)
+            self.replace(rewritten)
         elif self._shows_origin():
-            self.replace(self.read().where(~F.col(self.table.date_column).isin(dates)).unionByName(merged))
+            self.replace(self.read().where(~F.col(self.table.date_column).isin(dates)).unionByName(rewritten))
         elif dates:
-            self._write(merged, "dates")
+            self._write(rewritten, "dates")
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with `rows`: those on the same dates."""

@@ -62,8 +62,8 @@ def _search_by_distance(candidates: DataFrame, wanted: int, radius_m: int) -> Da
         .where(F.col("held") >= wanted)
     )
     spots = gridded.where("place = 1").withColumnRenamed("point", "centre")
-    # One more metre takes in all that could tie once distances are rounded.
-    reach = F.least(F.min(arc_of(cubes.farthest("centre", "box"))), F.lit(radius_m)) + 1
+    # The reach takes in all that could tie with the bound once distances are rounded.
+    reach = F.round(F.least(F.min(arc_of(cubes.farthest("centre", "box"))), F.lit(radius_m))) + 0.501
     searches = (
         join_lookup(spots, materialize(full_cubes, "full-cubes"), ["side", *CUBE], ["neighbour_sk"], "left")
         .groupBy(*_SPOT, "centre")
@@ -73,7 +73,8 @@ def _search_by_distance(candidates: DataFrame, wanted: int, radius_m: int) -> Da
     )
     probes = cubes.with_cubes_near(searches, "centre", "centre", F.col("reach"), F.col("side"))
     met = salted_join(gridded.drop(*_SPOT), probes, ["side", *CUBE], ["neighbour_sk"])
-    return met.select(*_SPOT, "centre", "neighbour_sk", "point")
+    within_reach = met.where(cubes.distance("point", "centre") <= F.col("reach"))
+    return within_reach.select(*_SPOT, "centre", "neighbour_sk", "point")
 
 
 def _search_by_key(candidates: DataFrame, wanted: int) -> DataFrame:

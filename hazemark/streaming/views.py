@@ -7,7 +7,7 @@ and recomputes only the groups that it falls in.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from hazemark.operators.joins import join_lookup
 from hazemark.reports import scope
 from hazemark.schema import FACTS, FEED, VALUE, Table
 from hazemark.session import materialize
-from hazemark.sources.stored import dates_in
+from hazemark.sources.stored import StoredTable, dates_in
 from hazemark.streaming.runner import Job, journal_batch
 
 ARCHIVE = Table("feed_archive", FEED.types, FEED.key, dated_by="received_at", date_column="received_date")
@@ -78,7 +78,7 @@ POLLUTANT_PAIRS = Table(
 _READING = ["delivery_id", *FACTS.key, "value"]
 
 
-def _journal(job: Job, batch: DataFrame):
+def _journal(job: Job, batch: DataFrame) -> StoredTable:
     return job.state.table(Table("journal", dict(batch.dtypes), ("station_sk", "delivery_id"), FACTS.dated_by))
 
 
@@ -86,7 +86,7 @@ def _with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour_start", hour_start(hour_number()))
 
 
-def _count_and_mean() -> list:
+def _count_and_mean() -> list[Column]:
     return [F.count("*").alias("reading_count"), rounded(exact_mean(F.sum("value"), F.count("*"))).alias("mean_value")]
 
 
@@ -103,8 +103,8 @@ def keep_hourly_means(feed: DataFrame, stations: DataFrame, job: Job) -> Streami
     localities = stations.select("station_sk", "locality_sk")
 
     def apply(batch: DataFrame) -> None:
-        located = join_lookup(batch, localities, ["station_sk"], ["delivery_id"])
-        arrived = materialize(latest_deliveries(located), "arrived")
+        located = join_lookup(latest_deliveries(batch), localities, ["station_sk"], ["delivery_id"])
+        arrived = materialize(located, "arrived")
         current = latest_deliveries(journal_batch(_journal(job, arrived), arrived, HOURLY_MEANS.key))
         means = current.groupBy(*HOURLY_MEANS.key).agg(*_count_and_mean(), F.max("value").alias("max_value"))
         job.state.table(HOURLY_MEANS).upsert(materialize(means, "means"))

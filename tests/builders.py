@@ -82,7 +82,8 @@ def location_record(station_id: int | None, locality: str | None, name: str | No
 
 def sensor_list(*sensors: tuple) -> list[dict]:
     """The records of a station's detail page, from pairs of sensor id and parameter id."""
-    return [{"sensors": [{"id": sensor, "parameter": {"id": parameter, "units": UNIT}} for sensor, parameter in sensors]}]
+    entries = [{"id": sensor, "parameter": {"id": parameter, "units": UNIT}} for sensor, parameter in sensors]
+    return [{"sensors": entries}]
 
 
 def land(folder: Path | str, table: Table, rows: Iterable[tuple]) -> None:

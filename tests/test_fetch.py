@@ -61,7 +61,8 @@ def landed_pages(spark, folder, sensors: list[int], **policy) -> list[tuple]:
         frame(spark, "sensor_id bigint, range_start timestamp, range_end timestamp", ranges)
     )
     landing = Dataset(spark, str(folder))
-    Fetcher(CountingSource(), landing, FetchPolicy(first_wait_s=0, **policy)).land(requested, MEASUREMENT_PAGES, RUN_TIME)
+    fetcher = Fetcher(CountingSource(), landing, FetchPolicy(first_wait_s=0, **policy))
+    fetcher.land(requested, MEASUREMENT_PAGES, RUN_TIME)
     return rows_of(landing.measurement_pages)
 
 

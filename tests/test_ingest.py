@@ -43,7 +43,8 @@ class TestPages:
         broken += ['{"results":[{"id":1}', '{"results":[{"id":NaN}]}', "{'results':[]}", '{"meta":oops,"results":[]}']
         whole = ["{}", ' {"results":null}\n', '{"results":"none"}', '{"results":{"id":1}}', '{"results":[]}']
         pages = frame(spark, MEASUREMENT_PAGES, [page(place, body) for place, body in enumerate(broken + whole)])
-        outcomes = rows_of(fetch_outcomes(decode_pages(pages, "struct<id: int>")), "sensor_id", "failed", "record_count")
+        decoded = decode_pages(pages, "struct<id: int>")
+        outcomes = rows_of(fetch_outcomes(decoded), "sensor_id", "failed", "record_count")
         assert [failed for _, failed, _ in outcomes] == [True] * len(broken) + [False] * len(whole)
         assert [records for _, failed, records in outcomes if not failed] == [0] * len(whole)
 

@@ -79,7 +79,8 @@ class TestOutliers:
         for key, values in series.items():
             median = statistics.median_low(values)
             deviation = statistics.median_low(abs(value - median) for value in values)
-            expected += [(key, value, median, deviation) for value in values if 0 < deviation * 10 < abs(value - median)]
+            far_out = [value for value in values if 0 < deviation * 10 < abs(value - median)]
+            expected += [(key, value, median, deviation) for value in far_out]
         spikes = outliers.spikes(facts, short_series=short_series)
         assert rows_of(spikes, "station_sk", "value", "median_value", "median_deviation") == sorted(expected)
 

@@ -40,7 +40,10 @@ FEED_JOBS = {
         lambda feed, tables, job: views.keep_hourly_means(feed, tables.stations, job),
         table_of(views.HOURLY_MEANS),
     ),
-    "stream_sliding_no2_means": (lambda feed, _, job: views.keep_sliding_means(feed, job), table_of(views.SLIDING_MEANS)),
+    "stream_sliding_no2_means": (
+        lambda feed, _, job: views.keep_sliding_means(feed, job),
+        table_of(views.SLIDING_MEANS),
+    ),
     "stream_exceedance_sessions": (
         lambda feed, _, job: views.track_high_hours(feed, job),
         lambda _, job: views.spells(job.state.read(views.HIGH_HOURS)),
@@ -75,7 +78,8 @@ def messy_feed() -> list[tuple]:
     rows = []
     for delivery_id in range(700):
         time = at("2024-01-25", days=generator.randrange(6), minutes=30 * generator.randrange(-8, 8))
-        reading = (generator.choice([1, 2, 3, 4, 404]), time, generator.randint(-5, 60), generator.choice(["pm25", "no2"]))
+        station_sk, parameter = generator.choice([1, 2, 3, 4, 404]), generator.choice(["pm25", "no2"])
+        reading = (station_sk, time, generator.randint(-5, 60), parameter)
         received_at = at(time.isoformat(), minutes=generator.choice([-10, 60, 61, 3000]))
         rows.append(delivery(delivery_id, *map(sometimes_null, (*reading, UNIT)), received_at=received_at))
     rows += generator.choices(rows, k=200)
