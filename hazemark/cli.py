@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazemark.catalogue import named_queries
 from hazemark.defaults import MICROGRAMS_PER_M3, Parameter
 from hazemark.plans import acquisition, feed_merges, measurements, runs
-from hazemark.schema import FEED, MEASUREMENT_PAGES, TARGETS
+from hazemark.schema import FEED, MEASUREMENT_PAGES, PARAMETERS, STORED_TABLES, TARGETS
 from hazemark.session import build_session
 from hazemark.sources.database import Database
 from hazemark.sources.dataset import Dataset, Warehouse
@@ -50,7 +50,10 @@ def _targets(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _folders(spark: SparkSession, arguments: Arguments) -> tuple[Warehouse, Dataset]:
-    return Warehouse(spark, arguments.warehouse), Dataset(spark, arguments.landing)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if not warehouse.table(PARAMETERS).is_written():
+        raise SystemExit(f"{arguments.warehouse} is no warehouse; create it with the init command")
+    return warehouse, Dataset(spark, arguments.landing)
 
 
 def init(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -120,6 +123,14 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
     Database(spark, arguments.jdbc_url, login).publish(Dataset(spark, arguments.warehouse))
 
 
+def compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite each stored table as a whole, and print the folders that are no longer needed."""
+    for stored in map(Warehouse(spark, arguments.warehouse).table, STORED_TABLES):
+        if stored.is_written():
+            stored.compact()
+            print(*stored.superseded_folders(), sep="\n")
+
+
 def query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a named query on a folder of tables, which it leaves unchanged."""
     function = named_queries()[arguments.name]
@@ -167,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", help='such as "5 minutes"; default: stop when all is read')
     streaming.add_argument("--files-per-batch", type=int, help="feed files per micro-batch; default: all")
     add(publish, warehouse).add_argument("--jdbc-url", required=True)
+    add(compact, warehouse)
     querying = add(query)
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     querying.add_argument("--folder", required=True)

@@ -12,7 +12,9 @@ from hazemark.operators.merge import last_per_key
 from hazemark.schema import WATERMARKS
 from hazemark.sources.pages import decode_pages
 
-_RECORD = "struct<sensors: array<struct<id: bigint, parameter: struct<id: bigint, units: string>>>>"
+# Entries are parsed one by one, so that one of the wrong shape does not take the list with it.
+_RECORD = "struct<sensors: array<string>>"
+_ENTRY = "id bigint, parameter struct<id: bigint, units: string>"
 
 # What a load needs to know about a sensor in order to turn its readings into facts.
 SENSOR_LABELS = ["station_sk", "sensor_id", "list_index", "parameter_sk", "parameter", "unit"]
@@ -27,7 +29,8 @@ def scan_station_sensors(pages: DataFrame) -> DataFrame:
         .where("not failed")
         .groupBy("station_id")
         .agg(F.max_by("sensors", "fetched_at").alias("sensors"))
-        .selectExpr("station_id", "posexplode(sensors) as (list_index, sensor)")
+        .selectExpr("station_id", "posexplode(sensors) as (list_index, entry)")
+        .withColumn("sensor", F.from_json("entry", _ENTRY))
         .selectExpr(
             "station_id",
             "list_index",

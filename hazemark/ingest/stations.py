@@ -8,7 +8,7 @@ from hazemark.operators import ordered
 from hazemark.operators.constraints import broken_rules, is_missing, keeps_rules, longer_than, outside
 from hazemark.operators.joins import join_lookup
 from hazemark.operators.merge import last_per_key
-from hazemark.schema import MAX_LENGTH
+from hazemark.schema import BOUNDS, MAX_LENGTH
 from hazemark.session import materialize
 from hazemark.sources.pages import decode_pages, of_good_fetches, page_records
 
@@ -34,8 +34,8 @@ def station_rules() -> dict[str, Column]:
         "name_missing": is_missing("station_name"),
         "name_too_long": longer_than("station_name", MAX_LENGTH["station_name"]),
         "provider_too_long": longer_than("provider_name", MAX_LENGTH["provider_name"]),
-        "latitude_out_of_range": outside("latitude", -90, 90),
-        "longitude_out_of_range": outside("longitude", -180, 180),
+        "latitude_out_of_range": outside("latitude", *BOUNDS["latitude"]),
+        "longitude_out_of_range": outside("longitude", *BOUNDS["longitude"]),
     }
 
 

@@ -41,10 +41,10 @@ _MAD_TO_DEVIATION = 1.4826
 def fault_scores(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Score every series' days from 0 to 1 for being a fault, naming the `likely_fault` from 0.5 on.
 
-    The signs are 'error_code', 'stuck' (far less variation than usual), 'spike' (a peak far above
-    the rest of the day) and 'offset' (a level that neither its history nor its neighbours explain).
+    The signs are 'error_code', 'stuck' (far less variation than usual), 'spike' and 'offset' (a peak,
+    or a whole day's level, that neither the series' history nor its neighbours explain).
     """
-    days = _with_offset_sign(materialize(_days_with_own_signs(facts, stations), "series-days"))
+    days = _with_neighbour_signs(materialize(_days_with_own_signs(facts, stations), "series-days"))
     score = 1 - reduce(mul, [1 - F.col(sign) for sign in _SIGNS])
     strongest = F.array_max(F.array(*[F.expr(f"struct({sign} as weight, '{sign}' as name)") for sign in _SIGNS]))
     return days.select(
@@ -68,7 +68,7 @@ def _evidence(departure: Column, usual_departure: Column) -> Column:
 
 
 def _days_with_own_signs(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each series' days with the `anomaly` of their level, and the signs that need no neighbour."""
+    """Each series' days with the `anomaly` of their level, their `excess_peak`, and the signs that need no neighbour."""
     value = F.col("value").cast("double")
     healthy = value.between(_LOWEST_HEALTHY, PLAUSIBLE_RANGE[1])
     log_value = F.when(healthy, F.log1p(F.greatest(value, F.lit(0.0))))
@@ -80,44 +80,49 @@ def _days_with_own_signs(facts: DataFrame, stations: DataFrame) -> DataFrame:
         F.when(is_full_day, F.stddev_pop(log_value)).alias("spread"),
         F.when(is_full_day, F.max(log_value) - F.avg(log_value)).alias("peak"),
     )
-    return (
-        scope.with_station(days, stations, "locality_sk")
-        .withColumn("excess_peak", F.col("peak") - _usual("peak"))
-        .select(
-            *SERIES,
-            "measurement_date",
-            "locality_sk",
-            "reading_count",
-            (F.col("level") - _usual("level")).alias("anomaly"),
-            F.expr("1 - pow(0.2, error_codes) as error_code"),
-            (1 - F.least(F.try_divide("spread", _usual("spread") * _LIVELY_SHARE), F.lit(1.0))).alias("stuck"),
-            _evidence(F.col("excess_peak"), _usual(F.abs("excess_peak"))).alias("spike"),
-        )
+    return scope.with_station(days, stations, "locality_sk").select(
+        *SERIES,
+        "measurement_date",
+        "locality_sk",
+        "reading_count",
+        (F.col("level") - _usual("level")).alias("anomaly"),
+        (F.col("peak") - _usual("peak")).alias("excess_peak"),
+        F.expr("1 - pow(0.2, error_codes) as error_code"),
+        (1 - F.least(F.try_divide("spread", _usual("spread") * _LIVELY_SHARE), F.lit(1.0))).alias("stuck"),
     )
 
 
-def _with_offset_sign(days: DataFrame) -> DataFrame:
-    """Weigh the part of each day's anomaly that the locality's other stations do not share.
+def _with_neighbour_signs(days: DataFrame) -> DataFrame:
+    """Weigh the parts of each day's peak and level that the locality's other stations do not share."""
+    days = _with_shared(days, ["excess_peak", "anomaly"]).withColumn("residual", F.expr("anomaly - shared_anomaly"))
+    own_peak = F.expr("excess_peak - greatest(shared_excess_peak, 0)")
+    # A level counts only as far as it departs both from the series' past and from its neighbours.
+    own_level = F.least(F.abs("anomaly"), F.abs("residual"))
+    usual_level = F.when(F.isnull("residual"), _usual(F.abs("anomaly"))).otherwise(_usual(F.abs("residual")))
+    return days.withColumns(
+        {"spike": _evidence(own_peak, _usual(F.abs("excess_peak"))), "offset": _evidence(own_level, usual_level)}
+    )
 
-    Days that look faulty by themselves are no witnesses for their neighbours.
-    """
+
+def _with_shared(days: DataFrame, columns: list[str]) -> DataFrame:
+    """Add `shared_<column>`, what the locality's other stations show on that day. Stuck ones do not count."""
     place_day = ["locality_sk", "parameter", "measurement_date"]
-    days = days.selectExpr("*", "if(greatest(stuck, spike) < 0.5, anomaly, null) as witnessed")
-    witnesses = days.groupBy(place_day).agg(
-        F.count("witnessed").alias("witnesses"),
-        F.sum("witnessed").alias("witnessed_sum"),
-        F.percentile_approx("witnessed", 0.5, 1000).alias("witnessed_median"),
-    )
-    shared = F.expr(
-        f"""if(witnesses >= {_MEDIAN_STATIONS}, witnessed_median,
-               try_divide(witnessed_sum - coalesce(witnessed, 0), neighbour_count))"""
+    witnessed = {column: f"if(stuck < 0.5, {column}, null)" for column in columns}
+    summaries = days.groupBy(place_day).agg(
+        *[
+            F.expr(
+                f"struct(count({value}) as n, sum({value}) as total, percentile_approx({value}, 0.5, 1000) as median)"
+            ).alias(f"all_{column}")
+            for column, value in witnessed.items()
+        ]
     )
-    # A departure counts only as far as it is one both from the series' past and from its neighbours.
-    unexplained = F.least(F.abs("anomaly"), F.abs("residual"))
-    usual = F.when(F.isnull("residual"), _usual(F.abs("anomaly"))).otherwise(_usual(F.abs("residual")))
-    return (
-        join_lookup(days, witnesses, place_day, ["station_sk"])
-        .withColumn("neighbour_count", F.expr("witnesses - int(witnessed is not null)"))
-        .withColumn("residual", F.col("anomaly") - shared)
-        .withColumn("offset", _evidence(unexplained, usual))
+    others = {column: f"all_{column}.n - int({value} is not null)" for column, value in witnessed.items()}
+    return join_lookup(days, summaries, place_day, ["station_sk"]).selectExpr(
+        *days.columns,
+        f"greatest({', '.join(others.values())}) as neighbour_count",
+        *[
+            f"""if(all_{column}.n >= {_MEDIAN_STATIONS}, all_{column}.median,
+                   try_divide(all_{column}.total - coalesce({value}, 0), {others[column]})) as shared_{column}"""
+            for column, value in witnessed.items()
+        ],
     )

@@ -1,6 +1,6 @@
 """Column and foreign-key constraints, reported row by row instead of failing a whole write."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,17 @@ def keeps_rules(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(broken, False) for broken in rules.values()], F.lit(True))
 
 
+def count_violations(rows: DataFrame, rules: Mapping[str, Column], keys: Sequence[Sequence[str]]) -> DataFrame:
+    """For each `rule`, and each of the `keys` that should be unique, the `row_count` that breaks it."""
+    counts = rows.agg(*[F.count_if(broken).alias(name) for name, broken in rules.items()])
+    violations = counts.unpivot([], list(rules), "rule", "row_count")
+    for key in keys:
+        repeated = rows.groupBy(*key).count().where("count > 1")
+        rule = F.lit(f"{'_'.join(key)}_repeated")
+        violations = violations.union(repeated.agg(rule, F.zeroifnull(F.sum("count"))))
+    return violations
+
+
 def orphan_keys(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """Each non-null `missing_key` that `children` hold in `column` and `parents` lack, with its `row_count`."""
     counted = children.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))

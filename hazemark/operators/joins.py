@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.session import materialize
 
 ROWS_PER_SALT = 250_000
 
-# Only this many of the largest keys are salted, which bounds the list that is broadcast. Any other
-# key holds less than a ten-thousandth of the rows and is joined as it is.
+# A key is salted only if it holds more than one in this many rows. So fewer keys than this are
+# salted, which bounds the list of them that is broadcast.
 _SALTED_KEYS = 10_000
 
 
@@ -53,15 +53,13 @@ def salted_join(
     # Keys are listed by their hash, so that the list has a fixed width and can hold the null key.
     # Equal keys hash alike only if both sides give them the same type.
     key_hash = F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
-    large_keys = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(_SALTED_KEYS)
+    sizes = rows.groupBy(key_hash.alias("_key")).count()
+    fair_share = sizes.agg(F.sum("count")).scalar() / _SALTED_KEYS
+    large_keys = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(rows_per_salt))).select(
+        "_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")
     )
 
-    def with_salt(side: DataFrame, salt) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.withColumn("_key", key_hash).join(F.broadcast(large_keys), "_key", "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 

@@ -4,7 +4,7 @@ Each returns the table as it should become and stores nothing. Key columns are n
 incoming rows have one row per key; `first_per_key` and `last_per_key` establish that.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return _pick(F.max_by, rows, key, order)
 
 
-def _pick(choose, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _pick(choose: Callable, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     others = [column for column in rows.columns if column not in key]
     picked = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
     return picked.select(*[column if column in key else f"_picked.{column}" for column in rows.columns])
@@ -89,9 +89,13 @@ def update_matching(
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:
     """Insert new keys, and overwrite only the `update` columns of stored ones, even with null.
 
-    `action` is 'inserted', 'updated' (also where nothing differs) or 'kept'.
+    `action` is 'inserted', 'updated' (also where nothing differs) or 'kept'. A key that comes in
+    twice fails the job, since it would be stored twice.
     """
-    return _merge(stored, incoming, key, update, "full")
+    is_single = F.assert_true(F.count("*") == 1, "An upsert got several rows for one key").isNull()
+    checked = incoming.groupBy(*key).agg(F.when(is_single, F.first(F.struct(*incoming.columns))).alias("_only"))
+    others = [f"_only.{column}" for column in incoming.columns if column not in key]
+    return _merge(stored, checked.select(*key, *others), key, update, "full")
 
 
 def _merge(

@@ -16,9 +16,10 @@ log = logging.getLogger(__name__)
 
 
 def initialise(warehouse: Warehouse) -> None:
-    """Create the six tables where they are absent and monitor the default pollutants."""
+    """Create the six tables where they are absent, and monitor the default pollutants unless others are chosen."""
     warehouse.create_tables()
-    dimensions.add_parameters(warehouse, DEFAULT_PARAMETERS)
+    if warehouse.parameters.isEmpty():
+        dimensions.add_parameters(warehouse, DEFAULT_PARAMETERS)
 
 
 def load_targets(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run_time: datetime) -> DataFrame:

@@ -70,6 +70,11 @@ def find_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return tables.find_orphans(Dataset(spark, folder).read)
 
 
+def check_table_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows break each column rule and unique key of the six stored tables."""
+    return tables.check_constraints(Dataset(spark, folder).read)
+
+
 def find_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys in the feed that would break the fact table's primary key."""
     data = Dataset(spark, folder)

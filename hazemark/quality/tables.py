@@ -4,12 +4,13 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemark import schema
 from hazemark.defaults import PM25_PERIOD
 from hazemark.functions.times import as_utc
-from hazemark.operators.constraints import orphan_keys
+from hazemark.operators import constraints
 from hazemark.plans.watermarks import series_grid, with_parameter_name
 from hazemark.reports.scope import on_dates_of
 from hazemark.schema import FACTS, FEED, LOCALITIES, PARAMETERS, SERIES, STATIONS, WATERMARKS, Table
@@ -27,7 +28,7 @@ FOREIGN_KEYS = (
 def find_orphans(read: Callable[[Table], DataFrame]) -> DataFrame:
     """For each of the `FOREIGN_KEYS`, the child values without a parent and how many rows hold them."""
     found = [
-        orphan_keys(read(child), read(parent), *parent.key).select(
+        constraints.orphan_keys(read(child), read(parent), *parent.key).select(
             F.lit(f"{child.name}.{parent.key[0]}").alias("relation"), "missing_key", "row_count"
         )
         for child, parent in FOREIGN_KEYS
@@ -35,6 +36,32 @@ def find_orphans(read: Callable[[Table], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def check_constraints(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """For every column rule and unique key of the six stored tables, how many rows break it.
+
+    Parquet enforces none of them, so tables that come from elsewhere should pass this before they are loaded into.
+    """
+    checked = [
+        constraints.count_violations(
+            read(table), _column_rules(table), [table.key, *schema.BUSINESS_KEYS.get(table, [])]
+        ).select(F.lit(table.name).alias("table_name"), "rule", "row_count")
+        for table in schema.STORED_TABLES
+    ]
+    return reduce(DataFrame.unionByName, checked)
+
+
+def _column_rules(table: Table) -> dict[str, Column]:
+    rules = {}
+    for column in table.columns:
+        if column not in schema.OPTIONAL_COLUMNS:
+            rules[f"{column}_missing"] = constraints.is_missing(column)
+        if column in schema.MAX_LENGTH:
+            rules[f"{column}_too_long"] = constraints.longer_than(column, schema.MAX_LENGTH[column])
+        if column in schema.BOUNDS:
+            rules[f"{column}_out_of_range"] = constraints.outside(column, *schema.BOUNDS[column])
+    return rules
+
+
 def find_duplicate_keys(feed: DataFrame, facts: DataFrame) -> DataFrame:
     """The fact keys that the feed repeats or that are stored already, and how many values compete for each."""
     keyed = feed.select(*FACTS.key, "delivery_id", "value").dropna(subset=FACTS.key)

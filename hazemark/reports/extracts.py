@@ -33,8 +33,7 @@ def target_readings(
     period: timedelta = PM25_PERIOD,
 ) -> DataFrame:
     """The recent readings of each target's place. Targets are matched to stations before any fact is touched."""
-    asked = scope.target_places(targets).join(scope.with_place_key(localities), scope.PLACE_KEY)
-    target_stations = join_lookup(stations, asked.select("target_id", "locality_sk"), ["locality_sk"], ["station_sk"])
+    target_stations = scope.target_stations(targets, stations, localities)
     return join_lookup(
         scope.recent(facts, parameter, run_time, period),
         target_stations.select("target_id", "station_sk", "station_name"),

@@ -99,6 +99,7 @@ def insights(
     targets: DataFrame, facts: DataFrame, stations: DataFrame, localities: DataFrame, run_time: datetime
 ) -> DataFrame:
     """The rows of all three reports for each target. A report without any gives one row with `has_data` false."""
+    facts = scope.narrow_to_targets(facts, targets, stations, localities)
     reports = {
         "pm25_trailing_mean": trailing_mean(facts, stations, localities, run_time),
         "pm25_exceedance_summary": exceedance_summary(exceedance_days(facts, stations, localities)),

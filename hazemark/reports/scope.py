@@ -20,6 +20,8 @@ from hazemark.sources.stored import dates_in, on_dates
 NAMED_PLACE = ["locality_name", "country_name"]
 PLACE_KEY = ["country_key", "locality_key"]
 
+_FEW_STATIONS = 200
+
 
 def stored_value(number: float | Decimal) -> Column:
     """A constant of the facts' own decimal type; comparisons with it reach the Parquet scan."""
@@ -85,3 +87,21 @@ def target_places(targets: DataFrame) -> DataFrame:
 def with_place_key(rows: DataFrame) -> DataFrame:
     """Add the `PLACE_KEY` of stored names, which are lower-cased but not stripped."""
     return rows.withColumns({"country_key": F.lower("country_name"), "locality_key": F.lower("locality_name")})
+
+
+def target_stations(targets: DataFrame, stations: DataFrame, localities: DataFrame) -> DataFrame:
+    """One row per `target_id` and stored station of its place."""
+    asked = target_places(targets).join(with_place_key(localities), PLACE_KEY)
+    return join_lookup(stations, asked.select("target_id", "locality_sk"), ["locality_sk"], ["station_sk"])
+
+
+def narrow_to_targets(facts: DataFrame, targets: DataFrame, stations: DataFrame, localities: DataFrame) -> DataFrame:
+    """Facts that include all those of the targets' stations.
+
+    A few stations become a filter on the scan, so that a report on one town skips nearly all of the
+    sorted fact files. For many, that would save nothing, and all facts are kept.
+    """
+    asked = with_place_key(localities).join(target_places(targets).select(PLACE_KEY).distinct(), PLACE_KEY, "left_semi")
+    wanted = join_lookup(stations, asked, ["locality_sk"], ["station_sk"], "left_semi")
+    keys = [row.station_sk for row in wanted.select("station_sk").take(_FEW_STATIONS + 1)]
+    return facts.where(F.col("station_sk").isin(keys)) if len(keys) <= _FEW_STATIONS else facts

@@ -3,6 +3,10 @@
 from dataclasses import dataclass
 
 
+def as_ddl(types: dict[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in types.items())
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, column types and key.
@@ -23,7 +27,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
+        return as_ddl(self.types)
 
 
 VALUE = "decimal(10,4)"
@@ -38,9 +42,14 @@ MAX_LENGTH = {
     "station_name": 300,
     "provider_name": 200,
     "parameter": 50,
+    "parameter_name": 50,
     "unit": 50,
 }
 
+# The inclusive bounds of numeric columns, and the only stored columns that may be null.
+BOUNDS = {"latitude": (-90, 90), "longitude": (-180, 180)}
+OPTIONAL_COLUMNS = ("provider_name", "latitude", "longitude", "last_updated_at")
+
 COUNTRIES = Table(
     "config_country",
     {"country_sk": "bigint", "country_id": "bigint", "country_code": "string", "country_name": "string"},
@@ -88,6 +97,14 @@ WATERMARKS = Table(
 )
 STORED_TABLES = (COUNTRIES, PARAMETERS, LOCALITIES, STATIONS, FACTS, WATERMARKS)
 
+# What identifies a member besides its surrogate key.
+BUSINESS_KEYS = {
+    COUNTRIES: [("country_id",), ("country_code",)],
+    PARAMETERS: [("parameter_id",), ("parameter_name",)],
+    LOCALITIES: [("locality_name", "country_code")],
+    STATIONS: [("station_id",)],
+}
+
 TARGETS = Table(
     "load_targets", {"target_id": "bigint", "country": "string", "locality": "string"}, key=("target_id",)
 )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hazemark import filesystem
 from hazemark.functions.times import midnight, utc_date
 from hazemark.operators import merge
-from hazemark.schema import Table
+from hazemark.schema import Table, as_ddl
 
 
 def dates_in(rows: DataFrame, time: str) -> list[date]:
@@ -47,6 +47,7 @@ class StoredTable:
         self.table = table
         self.folder = f"{root}/{table.name}"
         self._origin = origin
+        self._types = table.types | ({table.date_column: "date"} if table.dated_by else {})
 
     def is_written(self) -> bool:
         return bool(self._finished_writes())
@@ -60,7 +61,7 @@ class StoredTable:
         if not paths:
             nulls = [f"cast(null as {kind}) as {column}" for column, kind in self.table.types.items()]
             return self._conform(self.spark.sql(f"select {', '.join(nulls)} where false"))
-        reader = self.spark.read.schema(self._ddl).option("basePath", self.folder)
+        reader = self.spark.read.schema(as_ddl(self._types)).option("basePath", self.folder)
         return reader.parquet(*map(filesystem.escape_glob, paths)).select(*self._types)
 
     def replace(self, rows: DataFrame) -> None:
@@ -100,22 +101,17 @@ class StoredTable:
         """The stored rows that could share a key with `rows`: those on the same dates."""
         return self.read(self._dates_of(rows))
 
+    def compact(self) -> None:
+        """Gather the current rows into one write, after many small ones have made reading slow."""
+        self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows. The table's owner decides when they may go."""
         writes = self._finished_writes()
         current = set(self._current_parts(writes, None))
         partly_current = {part.split("/")[0] for part in current} - current
-        stale = [write for write in writes if write not in current | partly_current]
-        stale += [part for part in self._date_folders() if part.split("/")[0] in partly_current]
-        return [f"{self.folder}/{part}" for part in sorted(set(stale) - current)]
-
-    @property
-    def _types(self) -> dict[str, str]:
-        return self.table.types | ({self.table.date_column: "date"} if self.table.dated_by else {})
-
-    @property
-    def _ddl(self) -> str:
-        return ", ".join(f"{column} {kind}" for column, kind in self._types.items())
+        candidates = (set(writes) - partly_current) | set(self._date_folders(partly_current))
+        return [f"{self.folder}/{part}" for part in sorted(candidates - current)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         table = self.table
@@ -153,8 +149,12 @@ class StoredTable:
         markers = filesystem.find(self.spark, self.folder, "write=*/_SUCCESS")
         return sorted((marker.split("/")[0] for marker in markers), key=_write_number)
 
-    def _date_folders(self) -> list[str]:
-        return filesystem.find(self.spark, self.folder, f"write=*/{self.table.date_column}=*")
+    def _date_folders(self, writes: Collection[str], dates: Collection[date] | None = None) -> list[str]:
+        days = ["*"] if dates is None else [day.isoformat() for day in dates]
+        if not writes or not days:
+            return []
+        pattern = f"{{{','.join(writes)}}}/{self.table.date_column}={{{','.join(days)}}}"
+        return sorted(filesystem.find(self.spark, self.folder, pattern), key=_write_number)
 
     def _current_parts(self, writes: list[str], dates: Collection[date] | None) -> list[str]:
         """The write folders, or date folders inside them, that hold the current rows."""
@@ -162,13 +162,11 @@ class StoredTable:
         writes = writes[last_whole:]
         if dates is None and not any(write.endswith("-dates") for write in writes):
             return writes
-        wanted = None if dates is None else {day.isoformat() for day in dates}
         parts_by_date: dict[str, list[str]] = {}
-        for part in sorted(self._date_folders(), key=_write_number):
-            write, day = part.split("/")[0], part.rpartition("=")[2]
-            if write in writes and (wanted is None or day in wanted):
-                kept = parts_by_date.get(day, []) if write.endswith("-append") else []
-                parts_by_date[day] = [*kept, part]
+        for part in self._date_folders(writes, dates):
+            write, day = part.split("/")
+            kept = parts_by_date.get(day, []) if write.endswith("-append") else []
+            parts_by_date[day] = [*kept, part]
         return [part for parts in parts_by_date.values() for part in parts]
 
 

@@ -7,6 +7,7 @@ An older delivery that arrives late then loses against the journal instead of ov
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazemark.ingest import readings, sensors
@@ -16,6 +17,7 @@ from hazemark.schema import FACTS, Table
 from hazemark.session import materialize
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.pages import latest_fetches
+from hazemark.sources.stored import StoredTable
 from hazemark.streaming.runner import Job, journal_batch
 
 _DELIVERY_JOURNAL = Table(
@@ -58,22 +60,31 @@ def upsert_feed(feed: DataFrame, warehouse: Warehouse, job: Job) -> StreamingQue
     return job.for_each_batch(feed, apply)
 
 
+def _widen_ranges(stored: StoredTable, planned: DataFrame) -> DataFrame:
+    """Store and return the `planned` ranges, each at least as wide as at any earlier start of the job."""
+    sensor = ["station_sk", "sensor_id", "parameter_sk"]
+    earlier = stored.read().selectExpr(*sensor, "range_start as earlier_start", "range_end as earlier_end")
+    widest = {
+        "range_start": F.least("range_start", "earlier_start"),
+        "range_end": F.greatest("range_end", "earlier_end"),
+    }
+    stored.replace(planned.join(earlier, sensor, "left").withColumns(widest))
+    return stored.read()
+
+
 def load_pages(
     pages: DataFrame, warehouse: Warehouse, landing: Dataset, run_time: datetime, job: Job
 ) -> StreamingQuery:
-    """Load measurement pages as they land. All pages of a fetch must arrive in one batch.
+    """Load the readings up to `run_time` as their pages land. All pages of a fetch must arrive in one batch.
 
-    Each sensor's range is stored on the job's first start and never shrinks, so pages that land
-    after the watermark has passed them still load.
+    Each sensor's range is fixed when the job starts and never shrinks, so pages that land after the
+    watermark has passed them still load. A start with a later run time extends the ranges.
     """
-    stored_ranges, fetches = job.state.table(_RANGES), job.state.table(_LATEST_FETCHES)
-    if not stored_ranges.is_written():
-        stored_ranges.replace(
-            sensors.plan_ranges(
-                landing.sensor_pages, warehouse.parameters, warehouse.stations, warehouse.watermarks, run_time
-            )
-        )
-    ranges = stored_ranges.read()
+    planned = sensors.plan_ranges(
+        landing.sensor_pages, warehouse.parameters, warehouse.stations, warehouse.watermarks, run_time
+    )
+    ranges = _widen_ranges(job.state.table(_RANGES), planned)
+    fetches = job.state.table(_LATEST_FETCHES)
 
     def apply(batch: DataFrame) -> None:
         parsed = measurements.accept_pages(warehouse, batch)

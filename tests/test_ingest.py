@@ -192,6 +192,11 @@ class TestSensors:
         ]
         assert rows_of(sensors.scan_station_sensors(frame(spark, SENSOR_PAGES, pages)), "sensor_id") == [(11,)]
 
+    def test_an_entry_of_the_wrong_shape_keeps_its_place(self, spark):
+        pages = frame(spark, SENSOR_PAGES, [page(1, [{"sensors": [7, None, {"id": 11, "parameter": "pm25"}]}])])
+        listed = sensors.scan_station_sensors(pages)
+        assert rows_of(listed, "list_index", "sensor_id") == [(0, None), (1, None), (2, 11)]
+
     def test_a_sensor_counts_by_its_last_monitored_entry(self, spark):
         entries = [(11, 2, ""), (12, 2, None), (12, 5, "ppm"), (11, 99, "x"), (0, 2, None), (None, 2, None)]
         listed = frame(

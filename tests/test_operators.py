@@ -38,6 +38,10 @@ class TestMerge:
             (3, "three", "there", "inserted"),
         ]
 
+    def test_upsert_refuses_a_key_that_comes_in_twice(self, stored, incoming):
+        with pytest.raises(Exception, match="several rows for one key"):
+            merge.upsert(stored, incoming.union(incoming), ["id"], ["name"]).collect()
+
     def test_update_never_inserts_and_skips_columns_that_do_not_come_in(self, stored, incoming):
         updated = merge.update_matching(stored, incoming.drop("name"), ["id"], ["name", "place"])
         assert rows_of(updated) == [(1, "one", "here", "kept"), (2, "two", "there", "updated")]

@@ -32,6 +32,10 @@ def test_a_report_on_a_warehouse_reads_only_its_dates_and_pollutant(spark, tiny_
     assert_matches_sql(report, sql_for("pm25_trailing_mean"), tiny_folder)
 
 
+def test_a_report_on_a_few_stations_asks_the_scan_for_them_alone(spark, tiny_folder):
+    assert "In(station_sk" in fact_scan(final_plan(reports.target_headlines(spark, tiny_folder)))
+
+
 def test_the_limit_reaches_the_scan_and_unused_columns_are_not_read(spark, tiny_folder):
     scan = fact_scan(final_plan(reports.exceedance_episodes(spark, tiny_folder)))
     assert "GreaterThan(value,25.0000)" in scan and "unit:string" not in scan

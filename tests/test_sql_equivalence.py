@@ -29,10 +29,11 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_estimates_and_learned_models_lack_sql():
+def test_the_queries_without_sql_are_those_tested_on_hand_built_rows():
     assert {name for name in QUERIES if not has_sql(name)} == {
         "approx_active_stations",
         "approx_percentiles",
+        "check_table_constraints",
         "exceedance_risk",
         "pm25_next_day_forecast",
         "sensor_fault_scores",

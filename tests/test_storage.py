@@ -43,6 +43,12 @@ class TestStoredTable:
         table.upsert(facts_frame(spark, [(3, "2024-01-02", 50)]))
         assert values(table.read()) == [1, 3, 20, 50]
 
+    def test_compacting_keeps_the_rows_and_supersedes_all_earlier_writes(self, spark, table):
+        table.upsert(facts_frame(spark, [(1, "2024-01-02", 20)]))
+        table.compact()
+        assert values(table.read()) == [1, 3, 20]
+        assert [Path(path).name for path in table.superseded_folders()] == ["write=000001-all", "write=000002-dates"]
+
     def test_a_write_that_fails_changes_nothing(self, spark, table):
         failing = table.read().withColumn("value", F.expr("if(station_sk = 2, raise_error('made-up failure'), 0)"))
         with pytest.raises(Exception, match="made-up failure"):

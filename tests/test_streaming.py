@@ -1,6 +1,7 @@
 """Each job gets its input shuffled into several batches, is stopped and resumed, and must end as the SQL says."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -137,17 +138,17 @@ def test_pages_that_land_late_still_load_but_lose_to_better_deliveries(spark, tm
     data = dataset(spark, tmp_path, contents)
     warehouse, job = Warehouse.copy_of(data), Job(Warehouse.scratch(spark))
 
-    def run() -> None:
-        loads.load_pages(read_stream(data, MEASUREMENT_PAGES), warehouse, data, RUN_TIME, job).awaitTermination()
+    def run(run_time: datetime) -> None:
+        loads.load_pages(read_stream(data, MEASUREMENT_PAGES), warehouse, data, run_time, job).awaitTermination()
 
-    run()
+    run(at("2024-01-30"))
     late = [
         page(11, readings({25: 30, 26: 31, 27: "n/a", 28: 32, 29: 33}), "2024-01-30"),
-        page(12, readings({30: 40}), "2024-02-01"),
+        page(12, readings({30: 40, 31: 41}), "2024-02-01"),
         page(13, readings({27: 50}), "2024-01-30"),
     ]
     land(tmp_path, MEASUREMENT_PAGES, [*late, contents[MEASUREMENT_PAGES][1]])
-    run()
-    assert [value for (value,) in rows_of(warehouse.facts, "value")] == [1, 10, 11, 31, 32, 50]
+    run(RUN_TIME)
+    assert [value for (value,) in rows_of(warehouse.facts, "value")] == [1, 10, 11, 31, 32, 41, 50]
     assert_matches_sql(warehouse.facts.select(FACTS.columns), sql_for("incremental_load"), tmp_path)
-    assert rows_of(warehouse.watermarks) == [(1, 1, at("2024-01-30")), (1, 2, None)]
+    assert rows_of(warehouse.watermarks) == [(1, 1, RUN_TIME), (1, 2, None)]
