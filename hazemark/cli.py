@@ -144,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         "--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="ISO 8601; default: now"
     )
     common.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    common.add_argument("--verbose", action="store_true", help="log how much each step of a load took in")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     landing.add_argument("--landing", required=True, help="folder of the landed pages and the feed")
     either = targets.add_mutually_exclusive_group(required=True)
@@ -188,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
+    if arguments.verbose:
+        logging.getLogger("hazemark").setLevel(logging.INFO)
     result = arguments.command(spark or build_session(), arguments)
     if result is None:
         return

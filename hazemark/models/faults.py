@@ -68,7 +68,7 @@ def _evidence(departure: Column, usual_departure: Column) -> Column:
 
 
 def _days_with_own_signs(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each series' days with the `anomaly` of their level, their `excess_peak`, and the signs that need no neighbour."""
+    """Each series' days with their level's `anomaly`, their `excess_peak` and the signs that need no neighbour."""
     value = F.col("value").cast("double")
     healthy = value.between(_LOWEST_HEALTHY, PLAUSIBLE_RANGE[1])
     log_value = F.when(healthy, F.log1p(F.greatest(value, F.lit(0.0))))

@@ -3,6 +3,7 @@
 Every step can be repeated: members keep the key they were first given, and a rerun changes no row.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from hazemark.schema import COUNTRIES, LOCALITIES, MAX_LENGTH, PARAMETERS, STATI
 from hazemark.session import concurrently, materialize
 from hazemark.sources.dataset import Dataset, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Namesakes in two countries are two localities; spellings that differ in case or padding are one.
 LOCALITY_IDENTITY = ["country_code", "locality_key"]
 
@@ -113,6 +116,8 @@ def load_stations(warehouse: Warehouse, listing: Listing) -> DataFrame:
     loaded = assign_keys(members, stored, ["station_id"], "station_sk")
     warehouse.table(STATIONS).replace(merge.upsert(stored, loaded, STATIONS.key, STATION_DETAILS))
     watermarks.seed_watermarks(warehouse, loaded, warehouse.parameters)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Loaded %d stations, %d of them new", loaded.count(), loaded.where("is_new").count())
     return loaded
 
 

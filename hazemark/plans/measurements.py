@@ -4,6 +4,7 @@ Facts are always written before watermarks. A load that stops in between has mar
 loaded, so the next one takes the same readings again and the upsert absorbs them.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,6 +22,8 @@ from hazemark.session import concurrently, materialize
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.pages import latest_fetches
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -87,6 +90,13 @@ def load_readings(warehouse: Warehouse, intake: Intake, stations: DataFrame, run
     batch = prepare_batch(warehouse, intake, stations, run_time)
     write_facts(warehouse, batch)
     write_watermarks(warehouse, batch)
+    if log.isEnabledFor(logging.INFO):
+        log.info(
+            "Upserted %d readings and rejected %d; failed fetches hold back %d series",
+            batch.readings.count(),
+            intake.readings.rejected.count(),
+            batch.held.distinct().count(),
+        )
 
 
 def backfill_readings(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> DataFrame:

@@ -93,7 +93,7 @@ def pollutant_table(facts: DataFrame, pollutants: Sequence[str] = POLLUTANTS) ->
 def daily_compliance(
     facts: DataFrame, parameter: str = "pm25", limit: float = PM25_LIMIT, min_hours: int = 18
 ) -> DataFrame:
-    """Judge each station by its daily means, on the days that have readings in `min_hours` clock hours."""
+    """Assess each station by its daily means, on the days that have readings in `min_hours` clock hours."""
     hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(hour_number(), F.lit(24)).cast("int"))
     days = (
         scope.of_parameter(facts, parameter)

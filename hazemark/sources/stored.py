@@ -11,28 +11,30 @@ replaces, and DataFrames read earlier stay valid. A table has one writer at a ti
 """
 
 from collections.abc import Callable, Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemark import filesystem
-from hazemark.functions.times import midnight, utc_date
+from hazemark.functions.times import utc_date
 from hazemark.operators import merge
 from hazemark.schema import Table, as_ddl
 
 
-def dates_in(rows: DataFrame, time: str) -> list[date]:
-    """The distinct UTC dates of a date or timestamp column; the calendar bounds their number."""
+def dates_in(rows: DataFrame, time: str) -> list[str]:
+    """The distinct UTC dates of a date or timestamp column; the calendar bounds their number.
+
+    They stay ISO text, as in folder names: a junk timestamp can lie outside the years that Python knows.
+    """
     day = F.col(time) if dict(rows.dtypes)[time] == "date" else utc_date(time)
-    return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0])
+    return rows.agg(F.sort_array(F.collect_set(day)).cast("array<string>")).first()[0]
 
 
-def on_dates(rows: DataFrame, table: Table, dates: Collection[date]) -> DataFrame:
+def on_dates(rows: DataFrame, table: Table, dates: Collection[str]) -> DataFrame:
     """The rows of a dated table on `dates`, in terms that prune date folders and plain files alike."""
     day = F.col(table.date_column) if table.date_column in rows.columns else utc_date(table.dated_by)
-    rows = rows.where(day.isin(list(dates)))
-    return rows.where(F.col(table.dated_by) >= midnight(min(dates))) if dates else rows
+    day_before = F.date_sub(F.array_min(F.lit(list(dates)).cast("array<date>")), 1)
+    return rows.where(day.isin(list(dates)) & (F.col(table.dated_by) > day_before))
 
 
 class StoredTable:
@@ -52,8 +54,8 @@ class StoredTable:
     def is_written(self) -> bool:
         return bool(self._finished_writes())
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The current rows, of some `dates` only if given. A dated table includes its date column."""
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of some ISO `dates` only if given. A dated table includes its date column."""
         writes = self._finished_writes()
         if not writes and self._origin is not None:
             return self._origin_rows(dates)
@@ -120,13 +122,13 @@ class StoredTable:
             return rows.withColumn(table.date_column, utc_date(table.dated_by))
         return rows
 
-    def _dates_of(self, rows: DataFrame) -> list[date] | None:
+    def _dates_of(self, rows: DataFrame) -> list[str] | None:
         return dates_in(rows, self.table.dated_by) if self.table.dated_by else None
 
     def _shows_origin(self) -> bool:
         return self._origin is not None and not self.is_written()
 
-    def _origin_rows(self, dates: Collection[date] | None) -> DataFrame:
+    def _origin_rows(self, dates: Collection[str] | None) -> DataFrame:
         has_all_columns = set(self._types) <= set(self._origin.columns)
         rows = self._origin.select(*self._types) if has_all_columns else self._conform(self._origin)
         return rows if dates is None else on_dates(rows, self.table, dates)
@@ -149,14 +151,14 @@ class StoredTable:
         markers = filesystem.find(self.spark, self.folder, "write=*/_SUCCESS")
         return sorted((marker.split("/")[0] for marker in markers), key=_write_number)
 
-    def _date_folders(self, writes: Collection[str], dates: Collection[date] | None = None) -> list[str]:
-        days = ["*"] if dates is None else [day.isoformat() for day in dates]
+    def _date_folders(self, writes: Collection[str], dates: Collection[str] | None = None) -> list[str]:
+        days = ["*"] if dates is None else dates
         if not writes or not days:
             return []
         pattern = f"{{{','.join(writes)}}}/{self.table.date_column}={{{','.join(days)}}}"
         return sorted(filesystem.find(self.spark, self.folder, pattern), key=_write_number)
 
-    def _current_parts(self, writes: list[str], dates: Collection[date] | None) -> list[str]:
+    def _current_parts(self, writes: list[str], dates: Collection[str] | None) -> list[str]:
         """The write folders, or date folders inside them, that hold the current rows."""
         last_whole = max((place for place, write in enumerate(writes) if write.endswith("-all")), default=0)
         writes = writes[last_whole:]

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,7 +51,7 @@ class Job:
 
 
 def journal_batch(
-    journal: StoredTable, batch: DataFrame, group: Sequence[str], dates: Collection[date] | None = None
+    journal: StoredTable, batch: DataFrame, group: Sequence[str], dates: Collection[str] | None = None
 ) -> DataFrame:
     """Append a materialized `batch` to a dated journal, and return all rows so far of the groups it touches.
 

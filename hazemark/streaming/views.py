@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazemark.defaults import NO2_PERIOD, PM25_LIMIT
 from hazemark.functions.numbers import exact_mean, rounded
-from hazemark.functions.times import hour_number, hour_start
+from hazemark.functions.times import hour_number, hour_start, utc_date
 from hazemark.ingest.feed import latest_deliveries
 from hazemark.operators.joins import join_lookup
 from hazemark.reports import scope
@@ -125,8 +125,8 @@ def keep_sliding_means(
 
     def apply(batch: DataFrame) -> None:
         arrived = materialize(latest_deliveries(batch), "arrived")
-        shifts = [timedelta(days=shift) for shift in range(1 - days, days)]
-        sharing_a_period = {day + shift for day in dates_in(arrived, FACTS.dated_by) for shift in shifts}
+        nearby_days = F.sequence(F.date_sub(utc_date(), days - 1), F.date_add(utc_date(), days - 1))
+        sharing_a_period = dates_in(arrived.select(F.explode(nearby_days).alias("day")), "day")
         current = latest_deliveries(journal_batch(_journal(job, arrived), arrived, ["station_sk"], sharing_a_period))
         means = in_periods(current).groupBy(*SLIDING_MEANS.key, "period_end").agg(*_count_and_mean())
         touched = in_periods(arrived).select(*SLIDING_MEANS.key).distinct()

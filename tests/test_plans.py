@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from hazemark.catalogue import named_queries
 from hazemark.ingest.readings import parse_readings
 from hazemark.reports import queries as reports
 from hazemark.sources.dataset import Dataset, Warehouse
@@ -55,8 +54,3 @@ def test_top_lists_are_cut_in_every_task_before_their_shuffle(spark, tiny_folder
 def test_readings_are_read_from_scratch_space_not_parsed_again(spark, tiny_folder):
     plan = final_plan(parse_readings(Dataset(spark, tiny_folder).measurement_pages).passing)
     assert "from_json" not in plan and "Python" not in plan
-
-
-@pytest.mark.parametrize("name", ["incremental_load", "target_recent_readings", "spike_readings", "append_rows"])
-def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, tiny_folder, without_broadcasts, name):
-    assert_matches_sql(named_queries()[name](spark, tiny_folder), sql_for(name), tiny_folder)

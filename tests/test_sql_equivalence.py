@@ -6,27 +6,40 @@ import pytest
 
 from hazemark.catalogue import named_queries
 from hazemark.sql import has_sql, sql_for
+from tests.builders import dataset
 from tests.comparison import assert_matches_sql
+from tests.messy_world import messy_tables
 
 QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_folder):
-    """The selected comparisons, several running at a time: one query on so few rows cannot fill the cores."""
+def comparisons(request, spark, sample_folder, tmp_path_factory):
+    """The selected comparisons, several running at a time: one query on so few rows cannot fill the cores.
+
+    The messy tables are planned as on a large cluster, where no lookup is small enough to broadcast.
+    """
+    unbroadcast = spark.newSession()
+    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = {
+        "sample": (spark, sample_folder),
+        "messy": (unbroadcast, dataset(spark, tmp_path_factory.mktemp("messy"), messy_tables(seed=2)).folder),
+    }
 
-    def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, sample_folder), sql_for(name), sample_folder)
+    def compare(name: str, tables: str) -> None:
+        session, folder = inputs[tables]
+        assert_matches_sql(QUERIES[name](session, folder), sql_for(name), folder)
 
-    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in selected}
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_the_queries_without_sql_are_those_tested_on_hand_built_rows():

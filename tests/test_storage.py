@@ -1,4 +1,3 @@
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -26,11 +25,11 @@ class TestStoredTable:
         return table
 
     def test_an_upsert_rewrites_only_the_dates_it_touches(self, spark, table):
-        first_day = table.read([date(2024, 1, 1)]).inputFiles()
+        first_day = table.read(["2024-01-01"]).inputFiles()
         before = table.read()
         table.upsert(facts_frame(spark, [(1, "2024-01-02", 20), (1, "2024-01-03", 40)]))
         assert values(table.read()) == [1, 3, 20, 40]
-        assert table.read([date(2024, 1, 1)]).inputFiles() == first_day
+        assert table.read(["2024-01-01"]).inputFiles() == first_day
         assert values(before) == [1, 2, 3]
         assert table.superseded_folders() == [f"{table.folder}/write=000001-all/measurement_date=2024-01-02"]
 
@@ -43,6 +42,15 @@ class TestStoredTable:
         table.upsert(facts_frame(spark, [(3, "2024-01-02", 50)]))
         assert values(table.read()) == [1, 3, 20, 50]
 
+    def test_junk_years_are_dates_like_any_other(self, spark, table):
+        def junk(value: int):
+            times = "explode(array(timestamp'0000-12-31', timestamp'0001-01-01', timestamp'+12024-01-01'))"
+            return facts_frame(spark, [(1, None, value)]).withColumn("measurement_timestamp", F.expr(times))
+
+        table.upsert(junk(7))
+        table.upsert(junk(8))
+        assert values(table.read()) == [1, 2, 3, 8, 8, 8]
+
     def test_compacting_keeps_the_rows_and_supersedes_all_earlier_writes(self, spark, table):
         table.upsert(facts_frame(spark, [(1, "2024-01-02", 20)]))
         table.compact()
