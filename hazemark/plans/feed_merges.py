@@ -52,7 +52,10 @@ def insert_absent_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Insert the first delivery of each new key and leave stored facts alone. Returns the inserted rows."""
     valid = valid_deliveries(feed, warehouse.stations).drop("received_at")
     first = merge.first_per_key(valid, FACTS.key, ["delivery_id"]).select(FACTS.columns)
-    return warehouse.table(FACTS).append_absent(materialize(first, "deliveries"))
+    facts = warehouse.table(FACTS)
+    inserted = materialize(merge.absent_rows(facts.read_alongside(feed), first, FACTS.key), "inserted")
+    facts.append(inserted)
+    return inserted
 
 
 def correct_values(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

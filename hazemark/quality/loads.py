@@ -171,7 +171,8 @@ def sensor_agreement(monitored: DataFrame, measurement_pages: DataFrame) -> Data
     series, pair = ["station_id", "parameter_sk"], ["first_sensor_id", "second_sensor_id"]
     earlier = monitored.selectExpr(*series, "parameter", "sensor_id as first_sensor_id", "list_index as first_index")
     later = monitored.selectExpr(*series, "sensor_id as second_sensor_id", "list_index as second_index")
-    pairs = materialize(earlier.join(later, series).where("first_index < second_index"), "sensor-pairs")
+    pairs = join_lookup(earlier, later, series, ["first_sensor_id"]).where("first_index < second_index")
+    pairs = materialize(pairs, "sensor-pairs")
 
     paired = pairs.select(F.explode(F.array(*pair)).alias("sensor_id"))
     wanted_pages = join_lookup(measurement_pages, paired, ["sensor_id"], ["fetched_at", "page"], "left_semi")

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemark.defaults import PM25_LIMIT, PM25_PERIOD
@@ -13,7 +13,7 @@ from hazemark.reports.scope import NAMED_PLACE
 from hazemark.schema import SERIES
 
 
-def _mean_value():
+def _mean_value() -> Column:
     return rounded(exact_mean()).alias("mean_value")
 
 

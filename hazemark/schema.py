@@ -12,7 +12,7 @@ class Table:
     """A table's name, column types and key.
 
     A table with `dated_by` is stored in one folder per UTC date of that column; the date is named
-    `date_column`.
+    `date_column`. Its files are in the order of `sorted_by`, or else of the key.
     """
 
     name: str
@@ -20,6 +20,7 @@ class Table:
     key: tuple[str, ...]
     dated_by: str | None = None
     date_column: str = "measurement_date"
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -89,6 +90,7 @@ FACTS = Table(
     },
     key=(*SERIES, "measurement_timestamp"),
     dated_by="measurement_timestamp",
+    sorted_by=("parameter", "station_sk", "measurement_timestamp"),
 )
 WATERMARKS = Table(
     "ctrl_parameter_high_watermark",

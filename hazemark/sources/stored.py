@@ -139,9 +139,8 @@ class StoredTable:
         rows = self._conform(rows)
         if self.table.dated_by:
             # Rebalancing spreads a large date over many tasks. Sorting lets scans skip row groups.
-            day = self.table.date_column
-            layout = sorted(self.table.key, key=lambda column: column != "parameter")
-            writer = rows.hint("rebalance", day).sortWithinPartitions(day, *layout).write.partitionBy(day)
+            day, order = self.table.date_column, self.table.sorted_by or self.table.key
+            writer = rows.hint("rebalance", day).sortWithinPartitions(day, *order).write.partitionBy(day)
         else:
             writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

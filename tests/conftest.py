@@ -15,7 +15,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+    """A local session that, like a cluster, gives a failed task a second attempt."""
+    session = build_session("local[*, 2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

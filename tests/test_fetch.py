@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 import pytest
 import requests
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from hazemark import cli
 from hazemark.defaults import RUN_TIME
@@ -38,6 +38,15 @@ class CountingSource:
         return json.dumps({"results": list(range(sensor))[(page - 1) * limit : page * limit]})
 
 
+class DyingSource(CountingSource):
+    """Kills the first attempt of any task that gets as far as a second page, as losing its executor would."""
+
+    def get(self, path, parameters, timeout_s):
+        if parameters["page"] == "2" and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("made-up loss of a task")
+        return super().get(path, parameters, timeout_s)
+
+
 class SmallWorld:
     """One country with a station in each of two towns. A reading's page repeats the range that was asked for."""
 
@@ -55,13 +64,13 @@ class SmallWorld:
         return json.dumps({"asked": dict(parameters), "results": results})
 
 
-def landed_pages(spark, folder, sensors: list[int], **policy) -> list[tuple]:
+def landed_pages(spark, folder, sensors: list[int], source=CountingSource, **policy) -> list[tuple]:
     ranges = [(sensor, "2024-01-24", RUN_TIME) for sensor in sensors] + [(5, "2024-02-05", RUN_TIME)]
     requested = fetch.measurement_requests(
         frame(spark, "sensor_id bigint, range_start timestamp, range_end timestamp", ranges)
     )
     landing = Dataset(spark, str(folder))
-    fetcher = Fetcher(CountingSource(), landing, FetchPolicy(first_wait_s=0, **policy))
+    fetcher = Fetcher(source(), landing, FetchPolicy(first_wait_s=0, **policy))
     fetcher.land(requested, MEASUREMENT_PAGES, RUN_TIME)
     return rows_of(landing.measurement_pages)
 
@@ -88,6 +97,11 @@ def test_a_long_fetch_is_shared_out_among_tasks_with_the_same_pages(spark, tmp_p
     assert landed_pages(spark, tmp_path / "shared", sensors, pages_per_task=1) == alone
 
 
+def test_a_task_that_is_run_again_lands_its_pages_once(spark, tmp_path):
+    pages = landed_pages(spark, tmp_path, [*range(6, 126), 200], DyingSource, connections=1)
+    assert [(sensor, page) for sensor, _, page, *_ in pages] == [*[(n, 1) for n in range(6, 126)], (200, 1), (200, 2)]
+
+
 def test_five_attempts_are_made_with_doubling_waits(monkeypatch):
     waits, source = [], CountingSource()
     monkeypatch.setattr(fetch, "sleep", waits.append)

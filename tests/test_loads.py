@@ -26,6 +26,7 @@ from tests.builders import (
     sensor_list,
     station,
 )
+from tests.messy_world import messy_tables
 
 QUARANTINE = (
     quarantine.REJECTED_TARGETS,
@@ -188,6 +189,28 @@ class TestFullRun:
         assert rows_of(warehouse.localities)[1] == (8, "NEWPORT ", "AV", "Avalon")
 
 
+def test_a_run_on_messy_tables_loses_nothing_and_can_be_repeated(spark, tmp_path):
+    def run() -> dict:
+        runs.load_targets(warehouse, before, before.targets, RUN_TIME)
+        return {table: rows_of(warehouse.read(table)) for table in schema.STORED_TABLES}
+
+    before = dataset(spark, tmp_path, messy_tables(seed=5))
+    warehouse = Warehouse.copy_of(before)
+    first = run()
+    lasting = {
+        schema.COUNTRIES: schema.COUNTRIES.columns,
+        LOCALITIES: ["locality_sk", "locality_name", "country_code"],
+        STATIONS: ["station_sk", "station_id", "locality_sk"],
+        FACTS: FACTS.key,
+    }
+    for table, columns in lasting.items():
+        assert set(rows_of(before.read(table), *columns)) < set(rows_of(warehouse.read(table), *columns))
+        assert len(set(rows_of(warehouse.read(table), *table.key))) == len(first[table])
+    after = {(station_sk, parameter_sk): mark for station_sk, parameter_sk, mark in first[WATERMARKS]}
+    assert all(after[tuple(series)] >= mark for *series, mark in rows_of(before.watermarks) if mark)
+    assert run() == first
+
+
 def test_merging_localities_moves_stations_and_spares_namesakes(spark, tmp_path):
     names = [("Münden", "AV"), (" MÜNDEN", "AV"), ("Munden", "AV"), ("Münden", "BR")]
     contents = {
