@@ -10,31 +10,35 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemark.functions.times import DAY_US, day_number
 from hazemark.operators.joins import join_lookup
 from hazemark.session import materialize
 
 BLOCK = "_block"
 BLOCK_ROWS = 1_000_000
 
+# A day, twenty minutes, twenty seconds and a second. Each divides the one before it.
+_BLOCK_SECONDS = (86_400, 1_200, 20, 1)
+
 
 def in_time_blocks(rows: DataFrame, keys: Sequence[str], time: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add a `BLOCK` per key and UTC day, cutting a day with more than `block_rows` rows into slices."""
-    dated = rows.withColumn("_day", day_number(time))
-    crowded_days = (
-        dated.groupBy(*keys, "_day")
-        .agg(
-            F.count("*").alias("_rows"),
-            F.unix_micros(F.min(time)).alias("_from"),
-            F.unix_micros(F.max(time)).alias("_to"),
-        )
-        .where(f"_rows > {block_rows}")
-        .selectExpr(*keys, "_day", f"(_to - _from) div ceil(_rows / {block_rows}) + 1 as _slice_us")
-    )
-    sliced = join_lookup(dated, materialize(crowded_days, "crowded-days"), [*keys, "_day"], [time], "left")
-    day_start = f"_day * {DAY_US}"
-    slice_number = f"coalesce((unix_micros({time}) - {day_start}) div _slice_us, 0)"
-    return sliced.selectExpr(*rows.columns, f"{day_start} + {slice_number} as {BLOCK}")
+    """Add a `BLOCK` per key and UTC day, and cut any with more than `block_rows` rows into ever shorter ones.
+
+    The shortest lasts a second and so holds at most a million distinct times, however sharp a burst is.
+    """
+
+    def block_start(seconds: int) -> Column:
+        return F.floor(F.unix_seconds(time) / seconds) * seconds
+
+    blocked = rows.withColumn(BLOCK, block_start(_BLOCK_SECONDS[0]))
+    for seconds in _BLOCK_SECONDS[1:]:
+        sizes = blocked.groupBy(*keys, BLOCK).agg(F.count("*").alias("_rows"))
+        crowded = materialize(sizes.where(F.col("_rows") > block_rows), "crowded-blocks")
+        if crowded.isEmpty():
+            break
+        finer = F.when(F.isnull("_rows"), F.col(BLOCK)).otherwise(block_start(seconds))
+        marked = join_lookup(blocked, crowded, [*keys, BLOCK], [time], "left")
+        blocked = marked.select(*rows.columns, finer.alias(BLOCK))
+    return blocked
 
 
 def max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, into: str) -> DataFrame:
@@ -164,12 +168,12 @@ def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], time: str, value:
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, into: str) -> DataFrame:
     """Add 1 plus the number of the key's rows with a greater `value`, so that ties share a rank.
 
-    Ties are counted before anything is sorted, and the distinct values are blocked by whole numbers.
+    Ties are counted before anything is sorted, and the distinct values are blocked by hundredths.
     """
     levels = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("_ties"))
-        .withColumns({"_descending": -F.col(value), BLOCK: F.floor(-F.col(value))})
+        .withColumns({"_descending": -F.col(value), BLOCK: F.floor(F.col(value) * -100)})
     )
     ranks = sum_before(levels, keys, ["_descending"], F.col("_ties"), "_higher")
     ranks = ranks.selectExpr(*keys, value, f"int(_higher + 1) as {into}")

@@ -127,7 +127,7 @@ class TestJoins:
 class TestOrdered:
     @pytest.fixture
     def timelines(self) -> dict[int, list[tuple]]:
-        """A dense key with long runs, a sparse one with nulls, one that never changes and one with a single row."""
+        """Keys that are dense, sparse with nulls, unchanging, a single row, and a sharp burst on a quiet day."""
         generator = random.Random(3)
 
         def timeline(rows: int, span_s: int, values: list, change: float) -> list[tuple]:
@@ -142,6 +142,7 @@ class TestOrdered:
             2: timeline(80, 30 * 86400, [1, 2, None], 0.5),
             3: timeline(100, 86400, [1], 0),
             4: timeline(1, 10, [1], 0),
+            5: [*timeline(300, 400, [1, 2], 0.1), (at("1969-12-30T23:00"), 2)],
         }
 
     @pytest.fixture
@@ -149,8 +150,8 @@ class TestOrdered:
         rows = [(key, *row) for key, timeline in timelines.items() for row in timeline]
         return ordered.in_time_blocks(frame(spark, "key int, time timestamp, value int", rows), ["key"], "time", 20)
 
-    def test_crowded_days_are_cut_into_slices(self, blocks):
-        assert blocks.groupBy("key", ordered.BLOCK).count().agg(F.max("count")).first()[0] <= 40
+    def test_crowded_days_are_cut_until_every_block_is_small(self, blocks):
+        assert blocks.groupBy("key", ordered.BLOCK).count().agg(F.max("count")).first()[0] <= 20
 
     def test_running_values_cross_block_borders(self, blocks, timelines):
         result = ordered.sum_before(blocks, ["key"], ["time"], F.col("value"), "total")
