@@ -16,7 +16,7 @@ from hazemark.plans import acquisition, feed_merges, measurements, runs
 from hazemark.schema import FEED, MEASUREMENT_PAGES, PARAMETERS, STORED_TABLES, TARGETS
 from hazemark.session import build_session
 from hazemark.sources.database import Database
-from hazemark.sources.dataset import Dataset, Warehouse
+from hazemark.sources.dataset import Dataset, RecentLanding, Warehouse
 from hazemark.sources.fetch import Fetcher, FetchPolicy
 from hazemark.sources.http import HttpTransport
 from hazemark.streaming import loads, monitors, views
@@ -53,6 +53,8 @@ def _folders(spark: SparkSession, arguments: Arguments) -> tuple[Warehouse, Data
     warehouse = Warehouse(spark, arguments.warehouse)
     if not warehouse.table(PARAMETERS).is_written():
         raise SystemExit(f"{arguments.warehouse} is no warehouse; create it with the init command")
+    if arguments.fetched_since:
+        return warehouse, RecentLanding(spark, arguments.landing, arguments.fetched_since)
     return warehouse, Dataset(spark, arguments.landing)
 
 
@@ -68,7 +70,7 @@ def fetch(spark: SparkSession, arguments: Arguments) -> None:
     """Land the pages that the targets need. The key is read from HAZEMARK_API_KEY."""
     warehouse, landing = _folders(spark, arguments)
     transport = HttpTransport(arguments.source_url, os.environ.get("HAZEMARK_API_KEY"))
-    fetcher = Fetcher(transport, landing, FetchPolicy(connections=arguments.connections))
+    fetcher = Fetcher(transport, landing, FetchPolicy(connections=arguments.connections, pause_s=arguments.pause))
     acquisition.fetch_targets(fetcher, warehouse, _targets(spark, arguments), arguments.run_time)
 
 
@@ -139,7 +141,7 @@ def query(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, warehouse, landing, targets = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, warehouse, landing, recent, targets = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument(
         "--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="ISO 8601; default: now"
     )
@@ -147,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--verbose", action="store_true", help="log how much each step of a load took in")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     landing.add_argument("--landing", required=True, help="folder of the landed pages and the feed")
+    recent.add_argument("--fetched-since", type=datetime.fromisoformat, help="skip readings fetched before this time")
     either = targets.add_mutually_exclusive_group(required=True)
     either.add_argument("--place", nargs=2, action="append", metavar=("COUNTRY", "LOCALITY"), help="may be repeated")
     either.add_argument("--targets", help="Parquet with target_id, country and locality")
@@ -157,16 +160,17 @@ def _parser() -> argparse.ArgumentParser:
     def add(command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         summary = command.__doc__
         added = commands.add_parser(command.__name__, parents=[*options, common], help=summary, description=summary)
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, fetched_since=None)
         return added
 
     add(init, warehouse).add_argument("--copy-from", help="folder of tables to start from")
     fetching = add(fetch, warehouse, landing, targets)
     fetching.add_argument("--source-url", required=True, help="base address of the paged source")
     fetching.add_argument("--connections", type=int, help="requests at a time; default: one per core")
-    add(run, warehouse, landing, targets)
-    add(load, warehouse, landing)
-    add(backfill, warehouse, landing)
+    fetching.add_argument("--pause", type=float, default=0, help="seconds that a connection rests after each page")
+    add(run, warehouse, landing, recent, targets)
+    add(load, warehouse, landing, recent)
+    add(backfill, warehouse, landing, recent)
     monitoring = add(monitor, warehouse, landing)
     monitoring.add_argument("id", type=int, help="the source's id of the pollutant")
     monitoring.add_argument("name")

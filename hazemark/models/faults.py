@@ -107,22 +107,26 @@ def _with_neighbour_signs(days: DataFrame) -> DataFrame:
 def _with_shared(days: DataFrame, columns: list[str]) -> DataFrame:
     """Add `shared_<column>`, what the locality's other stations show on that day. Stuck ones do not count."""
     place_day = ["locality_sk", "parameter", "measurement_date"]
-    witnessed = {column: f"if(stuck < 0.5, {column}, null)" for column in columns}
-    summaries = days.groupBy(place_day).agg(
-        *[
-            F.expr(
-                f"struct(count({value}) as n, sum({value}) as total, percentile_approx({value}, 0.5, 1000) as median)"
-            ).alias(f"all_{column}")
-            for column, value in witnessed.items()
-        ]
-    )
-    others = {column: f"all_{column}.n - int({value} is not null)" for column, value in witnessed.items()}
-    return join_lookup(days, summaries, place_day, ["station_sk"]).selectExpr(
+
+    def own(column: str) -> Column:
+        return F.when(F.col("stuck") < 0.5, F.col(column))
+
+    def summary(column: str) -> Column:
+        value = own(column)
+        median = F.percentile_approx(value, 0.5, 1000)
+        return F.struct(F.count(value).alias("stations"), F.sum(value).alias("total"), median.alias("median"))
+
+    def others(column: str) -> Column:
+        return F.col(f"all_{column}.stations") - own(column).isNotNull().cast("int")
+
+    def shared(column: str) -> Column:
+        everyone = F.col(f"all_{column}")
+        mean_of_others = F.try_divide(everyone["total"] - F.zeroifnull(own(column)), others(column))
+        return F.when(everyone["stations"] >= _MEDIAN_STATIONS, everyone["median"]).otherwise(mean_of_others)
+
+    summaries = days.groupBy(place_day).agg(*[summary(column).alias(f"all_{column}") for column in columns])
+    return join_lookup(days, summaries, place_day, ["station_sk"]).select(
         *days.columns,
-        f"greatest({', '.join(others.values())}) as neighbour_count",
-        *[
-            f"""if(all_{column}.n >= {_MEDIAN_STATIONS}, all_{column}.median,
-                   try_divide(all_{column}.total - coalesce({value}, 0), {others[column]})) as shared_{column}"""
-            for column, value in witnessed.items()
-        ],
+        others("anomaly").alias("neighbour_count"),
+        *[shared(column).alias(f"shared_{column}") for column in columns],
     )

@@ -77,7 +77,22 @@ def prepare_batch(warehouse: Warehouse, intake: Intake, stations: DataFrame, run
 
 
 def write_facts(warehouse: Warehouse, batch: Batch) -> None:
-    warehouse.table(FACTS).upsert(batch.readings)
+    facts = warehouse.table(FACTS)
+    facts.upsert(_without_repeats(warehouse, batch.readings) if facts.is_written() else batch.readings)
+
+
+def _without_repeats(warehouse: Warehouse, due: DataFrame) -> DataFrame:
+    """Leave out the reading at each watermark, which every load gets again, unless it was revised.
+
+    Otherwise each station that closed long ago would have its last date rewritten by every run.
+    """
+    marks = warehouse.watermarks.withColumnRenamed("last_updated_at", "measurement_timestamp")
+    at_marks = materialize(due.join(marks, marks.columns, "left_semi").select(FACTS.columns), "repeats")
+    if at_marks.isEmpty():
+        return due
+    stored = warehouse.table(FACTS).read_alongside(at_marks)
+    unchanged = stored.join(at_marks, FACTS.columns, "left_semi")
+    return materialize(merge.absent_rows(unchanged, due, FACTS.key), "readings")
 
 
 def write_watermarks(warehouse: Warehouse, batch: Batch) -> None:

@@ -1,11 +1,13 @@
 """Folders of tables: a read-only `Dataset`, and the `Warehouse` that loads write to."""
 
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemark import filesystem, schema
+from hazemark.functions.times import as_utc
 from hazemark.schema import Table
 from hazemark.session import concurrently, configure, scratch_folder
 from hazemark.sources.stored import StoredTable
@@ -52,6 +54,21 @@ class Dataset:
     watermarks = _table(schema.WATERMARKS)
 
 
+class RecentLanding(Dataset):
+    """A landing folder without the measurement pages fetched before `start`, which earlier runs have loaded.
+
+    All pages of a landed file share their fetch time, so older files are skipped by their statistics.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, start: datetime):
+        super().__init__(spark, folder)
+        self.start = as_utc(start)
+
+    def read(self, table: Table) -> DataFrame:
+        rows = super().read(table)
+        return rows.where(F.col("fetched_at") >= self.start) if table is schema.MEASUREMENT_PAGES else rows
+
+
 class Warehouse(Dataset):
     """A folder of `StoredTable`s. A table that was never written is empty, or as it is in `origin`."""
 

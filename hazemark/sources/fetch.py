@@ -36,14 +36,16 @@ _WAVE_GROWTH = 3
 class FetchPolicy:
     """How hard to try, and how hard to press the source.
 
-    `connections` is the number of tasks that request at once; by default there is one per core. One
-    task follows a fetch for `pages_per_task` pages, and longer fetches are shared out.
+    `connections` is the number of tasks that request at once; by default there is one per core. Each
+    rests for `pause_s` after a page, which keeps all of them within a rate limit. One task follows a
+    fetch for `pages_per_task` pages, and longer fetches are shared out.
     """
 
     timeout_s: float = 30
     attempts: int = 5
     first_wait_s: float = 1
     connections: int | None = None
+    pause_s: float = 0
     pages_per_task: int = 200
 
 
@@ -141,6 +143,7 @@ def _fetch_task(
             body, error = request_with_retries(transport, span.path, dict(span.parameters) | paging, policy)
             is_last = not paged or _record_count(body) != PAGE_SIZE
             yield span.requested_id, page, body, error, is_last
+            sleep(policy.pause_s)
             if is_last:
                 return
 

@@ -9,7 +9,7 @@ from hazemark import schema
 from hazemark.defaults import RUN_TIME, Parameter
 from hazemark.plans import daily_summary, dimensions, feed_merges, measurements, quarantine, runs, watermarks
 from hazemark.schema import FACTS, FEED, LOCALITIES, MEASUREMENT_PAGES, PARAMETERS, SENSOR_PAGES, STATIONS, WATERMARKS
-from hazemark.sources.dataset import Warehouse
+from hazemark.sources.dataset import RecentLanding, Warehouse
 from tests.builders import (
     MONITORED,
     UNIT,
@@ -88,6 +88,22 @@ class TestIncrementalLoad:
         ]
         assert marks(warehouse) == [at("2024-01-30T06:00")]
 
+    def test_the_last_date_of_a_silent_series_is_not_rewritten_by_later_loads(self, one_station):
+        pages = [page(11, january({"25T00": 10})), page(12, january({"28T00": 20}))]
+        landing, warehouse = one_station([(11, 2), (12, 5)], pages, marks=[(1, 1, None), (1, 2, None)])
+        runs.incremental_load(warehouse, landing, RUN_TIME)
+        files = set(warehouse.facts.inputFiles())
+        land(landing.folder, MEASUREMENT_PAGES, [page(12, january({"30T00": 30}), "2024-01-31")])
+        runs.incremental_load(warehouse, landing, RUN_TIME)
+        assert loaded_values(warehouse) == {"25T00": 10, "28T00": 20, "30T00": 30}
+        assert files < set(warehouse.facts.inputFiles())
+
+    def test_older_measurement_pages_can_be_skipped_while_older_sensor_lists_count(self, spark, one_station):
+        pages = [page(11, january({"28T00": 10})), page(11, january({"29T00": 20}), "2024-01-31")]
+        landing, warehouse = one_station([(11, 2)], pages)
+        runs.incremental_load(warehouse, RecentLanding(spark, landing.folder, RUN_TIME), RUN_TIME)
+        assert loaded_values(warehouse) == {"29T00": 20}
+
     def test_the_first_listed_sensor_wins_and_a_failed_one_holds_the_watermark(self, one_station):
         pages = [
             page(12, january({"28T00": 1}), "2024-01-29"),
