@@ -15,7 +15,10 @@ _SALTED_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of `rows` is within the session's broadcast limit."""
+    """Whether Spark's estimate of the size of `rows` is within the session's broadcast limit.
+
+    The estimate ignores what an explode adds, so materialize exploded rows first.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemark.operators.joins import fits_broadcast
+
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
@@ -39,14 +41,20 @@ def _pick(choose: Callable, rows: DataFrame, key: Sequence[str], order: Sequence
     return picked.select(*[column if column in key else f"_picked.{column}" for column in rows.columns])
 
 
-def _shuffled(stored: DataFrame) -> DataFrame:
-    """Keep Spark from broadcasting the stored side: its files look small, but it grows with all history."""
-    return stored.hint("merge")
+def _join_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Look up incoming rows among the stored ones, which grow with all history and so are never broadcast.
+
+    The keys of a small batch filter the stored rows where they are read, and only matches are shuffled.
+    """
+    keys = incoming.select(*key)
+    if fits_broadcast(keys):
+        stored = stored.join(F.broadcast(keys), list(key), "left_semi")
+    return incoming.join(stored.hint("merge"), list(key), how)
 
 
 def absent_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored."""
-    return incoming.join(_shuffled(stored.select(*key)), list(key), "left_anti").select(*incoming.columns)
+    return _join_stored(incoming, stored.select(*key), key, "left_anti").select(*incoming.columns)
 
 
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,7 +66,7 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
 def clashing_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every incoming key with its `row_count`, and whether it `clashes` by being repeated or stored."""
     counted = incoming.groupBy(*key).agg(F.count("*").alias("row_count"))
-    marked = counted.join(_shuffled(stored.selectExpr(*key, "true as _stored")), list(key), "left")
+    marked = _join_stored(counted, stored.selectExpr(*key, "true as _stored"), key, "left")
     return marked.selectExpr(*key, "row_count", "row_count > 1 or _stored is not null as clashes")
 
 
@@ -122,7 +130,7 @@ def affected_rows(
     """The rows that an upsert touches, with `old_<column>` per updated column, `action` and `changed`."""
     before = stored.selectExpr(*key, *[f"{column} as old_{column}" for column in update], "true as _stored")
     unchanged = " and ".join(["_stored is not null", *[f"{column} <=> old_{column}" for column in update]])
-    return incoming.join(_shuffled(before), list(key), "left").selectExpr(
+    return _join_stored(incoming, before, key, "left").selectExpr(
         *incoming.columns,
         *[f"old_{column}" for column in update],
         f"if(_stored is null, '{INSERTED}', '{UPDATED}') as action",

@@ -37,7 +37,7 @@ def with_parameter_name(series: DataFrame, parameters: DataFrame) -> DataFrame:
 def seed_watermarks(warehouse: Warehouse, stations: DataFrame, parameters: DataFrame) -> DataFrame:
     """Store a null watermark for each of these series that has no row, and return the added rows."""
     never_loaded = series_grid(stations, parameters).selectExpr("*", "timestamp(null) as last_updated_at")
-    return warehouse.table(WATERMARKS).append_absent(never_loaded)
+    return warehouse.table(WATERMARKS).append_absent(materialize(never_loaded, "series"))
 
 
 def batch_statistics(readings: DataFrame) -> DataFrame:

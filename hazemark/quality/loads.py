@@ -174,7 +174,7 @@ def sensor_agreement(monitored: DataFrame, measurement_pages: DataFrame) -> Data
     pairs = join_lookup(earlier, later, series, ["first_sensor_id"]).where("first_index < second_index")
     pairs = materialize(pairs, "sensor-pairs")
 
-    paired = pairs.select(F.explode(F.array(*pair)).alias("sensor_id"))
+    paired = pairs.selectExpr("first_sensor_id as sensor_id").union(pairs.select("second_sensor_id")).distinct()
     wanted_pages = join_lookup(measurement_pages, paired, ["sensor_id"], ["fetched_at", "page"], "left_semi")
     clean = materialize(readings.one_per_instant(readings.parse_readings(wanted_pages).passing), "readings")
     first, second = (

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from hazemark.ingest.readings import parse_readings
+from hazemark.operators.merge import absent_rows
 from hazemark.reports import queries as reports
+from hazemark.schema import FACTS
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sql import sql_for
 from tests.builders import final_plan
@@ -21,6 +23,12 @@ def fact_scan(plan: str) -> str:
     return next(line for line in plan.splitlines() if "FileScan" in line and "fact_air_quality_measurement" in line)
 
 
+def after_fact_scan(plan: str) -> list[str]:
+    """The steps of a plan that follow the scan of the facts, nearest first."""
+    lines = plan.splitlines()
+    return lines[: lines.index(fact_scan(plan))][::-1]
+
+
 def test_a_report_on_a_warehouse_reads_only_its_dates_and_pollutant(spark, tiny_folder):
     warehouse = Warehouse.scratch(spark)
     warehouse.import_tables(Dataset(spark, tiny_folder))
@@ -41,9 +49,8 @@ def test_the_limit_reaches_the_scan_and_unused_columns_are_not_read(spark, tiny_
 
 
 def test_facts_are_reduced_before_they_are_shuffled_for_a_join(spark, tiny_folder, without_broadcasts):
-    lines = final_plan(reports.locality_daily_means(spark, tiny_folder)).splitlines()
-    above_scan = reversed(lines[: lines.index(fact_scan("\n".join(lines)))])
-    assert "partial_sum" in next(line for line in above_scan if "Aggregate" in line or "Exchange" in line)
+    steps = after_fact_scan(final_plan(reports.locality_daily_means(spark, tiny_folder)))
+    assert "partial_sum" in next(step for step in steps if "Aggregate" in step or "Exchange" in step)
 
 
 @pytest.mark.parametrize("query", [reports.no2_top_stations, reports.worst_localities])
@@ -51,6 +58,12 @@ def test_top_lists_are_cut_in_every_task_before_their_shuffle(spark, tiny_folder
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, tiny_folder)))
 
 
+def test_a_small_batch_filters_the_stored_rows_before_any_shuffle(spark, tiny_folder):
+    data = Dataset(spark, tiny_folder)
+    steps = after_fact_scan(final_plan(absent_rows(data.facts, data.feed, FACTS.key)))
+    assert "LeftSemi" in next(step for step in steps if "Join" in step or "Exchange" in step)
+
+
 def test_readings_are_read_from_scratch_space_not_parsed_again(spark, tiny_folder):
     plan = final_plan(parse_readings(Dataset(spark, tiny_folder).measurement_pages).passing)
     assert "from_json" not in plan and "Python" not in plan
