@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -12,34 +12,39 @@ from pyspark.sql import functions as F
 from hazemark.operators.joins import join_lookup
 from hazemark.session import materialize
 
-# A task contracts this many Arrow batches of links at a time, about a million links by default.
-_BATCHES_AT_ONCE = 100
+# The most links that a task holds in memory.
+LINKS_AT_ONCE = 500_000
 
 
-def connected_components(links: DataFrame, partitions: int | None = None) -> DataFrame:
+def connected_components(
+    links: DataFrame, partitions: int | None = None, links_at_once: int = LINKS_AT_ONCE
+) -> DataFrame:
     """Label every `node` of the undirected `links` (bigint `a`, `b`) with a node of its `component`.
 
     In a pass, each task merges the nodes that its own range of links connects. A node that several
     tasks saw links their merged nodes, and those links are the next pass's graph. Merged nodes are
     named by a fresh pseudo-random order each time, which shrinks even a long chain geometrically
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The last pass is
+    that in which no more than `links_at_once` are left.
     """
     renamings = []
     for seed in count():
+        links = materialize(links.distinct(), "links")
+        contract = partial(_contract, seed=seed, links_at_once=links_at_once)
+        if links.count() <= links_at_once:
+            last = links.coalesce(1).mapInPandas(contract, "node bigint, component bigint")
+            renamings.append(materialize(last, "renaming"))
+            break
         both_ways = links.selectExpr("stack(2, a, b, b, a) as (a, b)")
         ranges = both_ways.repartitionByRange(*([partitions] if partitions else []), "a", "b")
         merged = materialize(
-            ranges.sortWithinPartitions("a", "b").mapInPandas(
-                partial(_contract, seed=seed), "node bigint, merged_into bigint"
-            ),
+            ranges.sortWithinPartitions("a", "b").mapInPandas(contract, "node bigint, merged_into bigint"),
             "contracted",
         )
         renaming = materialize(merged.groupBy("node").agg(F.min("merged_into").alias("component")), "renaming")
         renamings.append(renaming)
-        links = merged.join(renaming, "node").where("merged_into != component")
-        if links.isEmpty():
-            break
-        links = materialize(links.selectExpr("merged_into as a", "component as b").distinct(), "links")
+        links = merged.join(renaming.hint("merge"), "node").where("merged_into != component")
+        links = links.selectExpr("merged_into as a", "component as b")
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
@@ -56,7 +61,7 @@ def connected_components(links: DataFrame, partitions: int | None = None) -> Dat
 def describe_components(nodes: DataFrame, links: DataFrame, weight: Column) -> DataFrame:
     """Add to each `node`, linked or not, the `lowest_node` of its component and its `total_weight`."""
     labelled = materialize(
-        nodes.join(connected_components(links), "node", "left").withColumn(
+        nodes.join(connected_components(links).hint("merge"), "node", "left").withColumn(
             "component", F.coalesce("component", "node")
         ),
         "components",
@@ -65,15 +70,25 @@ def describe_components(nodes: DataFrame, links: DataFrame, weight: Column) -> D
     return join_lookup(labelled, totals, ["component"], ["node"]).drop("component")
 
 
-def _contract(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        ends = pd.concat(chunk)[["a", "b"]].to_numpy()
-        nodes = np.unique(ends)
-        nodes = nodes[np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))]
-        a, b = pd.Index(nodes).get_indexer(ends.ravel()).reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "merged_into": nodes[root]})
+def merge_linked(ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """For links in memory, as rows of two nodes: one row per node, of it and the node that names its component."""
+    nodes = np.unique(ends)
+    nodes = nodes[np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))]
+    a, b = pd.Index(nodes).get_indexer(ends.ravel()).reshape(-1, 2).T
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return np.column_stack([nodes, nodes[root]])
+
+
+def _contract(batches: Iterator[pd.DataFrame], seed: int, links_at_once: int) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        if held and sum(map(len, held)) + len(batch) > links_at_once:
+            yield pd.DataFrame(merge_linked(np.concatenate(held), seed))
+            held = []
+        held.append(batch[["a", "b"]].to_numpy())
+    if held:
+        yield pd.DataFrame(merge_linked(np.concatenate(held), seed))

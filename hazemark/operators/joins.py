@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from hazemark.session import materialize
 
@@ -13,29 +14,56 @@ ROWS_PER_SALT = 250_000
 # salted, which bounds the list of them that is broadcast.
 _SALTED_KEYS = 10_000
 
+# What a row takes in a broadcast hash table besides its fields.
+_ROW_OVERHEAD_BYTES = 16
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether `rows` are cheap to compute twice, by Spark's estimate from the compressed size of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
+
+
+def _decoded_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the memory that `rows` take. A nested value takes at most eight bytes per byte of its JSON."""
+    widths = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))]
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            widths.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            widths.append(f"8L * coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)").alias("bytes")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of `rows` is within the session's broadcast limit.
+    """Whether `rows`, counted and measured as decoded, are within the session's broadcast limit.
 
-    The estimate ignores what an explode adds, so materialize exploded rows first.
+    The size of their files does not tell: millions of regular keys compress into a few megabytes.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _reads_little(rows) and rows.agg(_decoded_bytes(rows)).collect()[0]["bytes"] <= _broadcast_limit(rows)
+
+
+def measured(rows: DataFrame, label: str = "lookup") -> tuple[DataFrame, bool]:
+    """`rows` in a form that is cheap to read again, and whether they fit a broadcast.
+
+    Rows that take a large scan to compute are written out, and measured on their way.
+    """
+    if _reads_little(rows):
+        return rows, fits_broadcast(rows)
+    size = Observation()
+    written = materialize(rows.observe(size, _decoded_bytes(rows)), label)
+    return written, size.get["bytes"] <= _broadcast_limit(rows)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many `rows` with a `lookup` that has few rows per key: broadcast if it fits, else salted.
-
-    Spark takes a filtered or aggregated table to be as large as its input. So a lookup that seems
-    too large is first written out and measured, which costs far less than shuffling `rows` in vain.
-    """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
-        if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, on, spread_by, how)
-    return rows.join(F.broadcast(lookup), list(on), how)
+    """Join many `rows` with a `lookup` that has few rows per key: broadcast if it fits, else salted."""
+    lookup, fits = measured(lookup)
+    return rows.join(F.broadcast(lookup), list(on), how) if fits else salted_join(rows, lookup, on, spread_by, how)
 
 
 def salted_join(

@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings and JSON pages compress ten to twenty times, so a small file is still real work.
     "spark.sql.files.openCostInBytes": "256k",
+    # Keep Python workers small however wide the rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # No stream drops late rows, so streaming state is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -202,7 +202,8 @@ def test_components_join_long_chains_and_hubs_across_partitions(spark):
     chain, star, pair = nodes[:600], nodes[600:898], nodes[898:]
     links = [*pairwise(chain), *[(star[0], spoke) for spoke in star], tuple(pair), tuple(pair)]
     components: dict[int, set] = {}
-    for node, label in rows_of(connected_components(frame(spark, "a bigint, b bigint", links), partitions=4)):
+    labels = connected_components(frame(spark, "a bigint, b bigint", links), partitions=4, links_at_once=20)
+    for node, label in rows_of(labels):
         components.setdefault(label, set()).add(node)
     assert sorted(components.values(), key=len) == [set(pair), set(star), set(chain)]
     assert all(label in members for label, members in components.items())
