@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from hazemark.session import materialize
 
 ROWS_PER_SALT = 250_000
+TILE_ROWS = 500
 
 # A key is salted only if it holds more than one in this many rows. So fewer keys than this are
 # salted, which bounds the list of them that is broadcast.
@@ -66,6 +67,14 @@ def join_lookup(
     return rows.join(F.broadcast(lookup), list(on), how) if fits else salted_join(rows, lookup, on, spread_by, how)
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Large keys are listed by their hash, so that the list has a fixed width and can hold the null key.
+
+    Equal keys hash alike only if both sides give them the same type, so that of `rows` is imposed.
+    """
+    return F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -81,9 +90,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows cannot be joined as {how!r}")
-    # Keys are listed by their hash, so that the list has a fixed width and can hold the null key.
-    # Equal keys hash alike only if both sides give them the same type.
-    key_hash = F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
+    key_hash = _key_hash(rows, on)
     sizes = rows.groupBy(key_hash.alias("_key")).count()
     fair_share = sizes.agg(F.sum("count")).scalar() / _SALTED_KEYS
     large_keys = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(rows_per_salt))).select(
@@ -98,3 +105,30 @@ def salted_join(
     spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides, where the work is the product of their counts.
+
+    The pairs of such a key are cut into tiles of about `tile_rows` by `tile_rows`, which go to different
+    tasks. A row falls into one band of tiles by its hash, and is copied once per band of the other side.
+    """
+    key_hash = _key_hash(left, on)
+    sides = left.select(key_hash.alias("_key"), F.lit(True).alias("_is_left")).union(right.select(key_hash, F.lit(False)))
+    sizes = sides.groupBy("_key").agg(F.expr("count_if(_is_left) as _left"), F.expr("count_if(not _is_left) as _right"))
+    pairs = F.expr("double(_left) * _right")
+    fair_share = sizes.agg(F.sum(pairs)).scalar() / _SALTED_KEYS
+    large_keys = sizes.where(pairs > F.greatest(fair_share, F.lit(tile_rows**2)))
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_bands, other_bands = (F.expr(f"coalesce(ceil({size} / {tile_rows}), 1)") for size in (own, other))
+        sized = side.withColumn("_key", key_hash).join(F.broadcast(large_keys), "_key", "left")
+        return sized.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), own_bands).alias(f"{own}_band"),
+            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
+        )
+
+    bands = ["_left_band", "_right_band"]
+    tiles = in_tiles(right, "_right", "_left").hint("merge")
+    return in_tiles(left, "_left", "_right").join(tiles, [*on, *bands]).drop(*bands)
