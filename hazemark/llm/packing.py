@@ -4,13 +4,13 @@ The whole corpus is packed as one problem. Its plan needs only the count of each
 slot the n-th piece in order of length takes. So pieces are numbered in parallel and look their slots up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemark.llm.packing_plan import LARGE_SHARE, SIZE_GROUPS, Run, plan_packing
+from hazemark.llm.packing_plan import SCHEMES, Run, Scheme, plan_packing
 from hazemark.llm.tokens import SEQUENCE_TOKENS
 from hazemark.operators.keys import number_rows
 from hazemark.session import materialize
@@ -18,9 +18,7 @@ from hazemark.session import materialize
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "copies")
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, large_share: float = LARGE_SHARE, size_groups: int = SIZE_GROUPS
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, schemes: Sequence[Scheme] = SCHEMES) -> DataFrame:
     """Add to `pieces` (`doc_id`, `piece`, `length` and any more) their `sequence_id` and `offset` in it.
 
     Sequences are numbered from 0, and each is filled from offset 0 without gaps. Every row gets a place
@@ -34,7 +32,7 @@ def pack_pieces(
     if None in counts:
         raise ValueError(f"{counts[None]} pieces are not 1 to {capacity} tokens long")
 
-    slot_rows = [dict(zip(_SLOT_COLUMNS, slot)) for slot in _slots(plan_packing(counts, capacity, large_share, size_groups))]
+    slot_rows = [dict(zip(_SLOT_COLUMNS, slot)) for slot in _slots(plan_packing(counts, capacity, schemes))]
     slots = pa.Table.from_pylist(slot_rows, pa.schema({name: pa.int64() for name in _SLOT_COLUMNS}))
     places = (
         number_rows(lengths, lengths.columns, "rank", start=0)

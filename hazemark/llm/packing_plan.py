@@ -6,19 +6,28 @@ both are bounded by the number of different lengths, which is at most the capaci
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-LARGE_SHARE = 1 / 4
-SIZE_GROUPS = 256
+
+class Scheme(NamedTuple):
+    """Pieces longer than `large_share` of the capacity are rounded up within `size_groups` equally numerous groups."""
+
+    large_share: float
+    size_groups: int
+
+
+# Fine groups lose least to rounding, and suit a corpus with short texts to fill the gaps. Where those are
+# scarce, more of the pieces have to be optimised, which is affordable for coarser groups only.
+SCHEMES = (Scheme(1 / 3, 1024), Scheme(1 / 6, 256))
 
 _TOLERANCE = 1e-9
 # The optimisation stops once it is provably within this share, or half a sequence, of the best.
-_OPTIMALITY_GAP = 1e-5
-# Any stage of it is a valid packing, so a bound on its steps guards against cycling at no risk.
-_PRICING_STEPS = 400
+_OPTIMALITY_GAP = 1e-4
+# Every step ends on a valid packing and late ones gain less than rounding loses, so their number is bounded.
+_PRICING_STEPS = 30
 
 
 class Run(NamedTuple):
@@ -32,15 +41,14 @@ class Run(NamedTuple):
         return Run(self.free - length * copies, sequences, (*self.contents, (length, copies)))
 
 
-def plan_packing(
-    counts: Mapping[int, int], capacity: int, large_share: float = LARGE_SHARE, size_groups: int = SIZE_GROUPS
-) -> list[Run]:
-    """Runs of sequences that hold exactly `counts[length]` pieces of each length.
+def plan_packing(counts: Mapping[int, int], capacity: int, schemes: Sequence[Scheme] = SCHEMES) -> list[Run]:
+    """Runs of sequences that hold exactly `counts[length]` pieces of each length, by the scheme that needs fewest."""
+    plans = (_plan(counts, capacity, *scheme) for scheme in schemes)
+    return min(plans, key=lambda runs: sum(run.sequences for run in runs))
 
-    Pieces longer than `large_share` of the capacity are rounded up within `size_groups` equally
-    numerous groups. The best mix of ways to fill a sequence with those few sizes is found, and real
-    pieces take the places of the rounded ones. All others go, longest first, where they fit best.
-    """
+
+def _plan(counts: Mapping[int, int], capacity: int, large_share: float, size_groups: int) -> list[Run]:
+    """Optimise for the few rounded sizes, put real pieces in their places, and fit all others into the gaps."""
     large = {length: count for length, count in counts.items() if large_share * capacity < length < capacity}
     members = _linear_groups(large, size_groups)
     sizes = np.array(list(members), int)
@@ -48,7 +56,7 @@ def plan_packing(
     runs, unplaced = [], Counter(counts)
     for configuration, sequences in _best_configurations(sizes, demand, capacity) if large else ():
         filled = [Run(capacity, sequences)]
-        for size in np.repeat(sizes, configuration):
+        for size in configuration:
             filled = [part for run in filled for part in _substitute(run, members[size], unplaced)]
         runs += filled
     return _best_fit([run for run in runs if run.contents], unplaced, capacity)
@@ -69,39 +77,43 @@ def _linear_groups(counts: Mapping[int, int], groups: int) -> dict[int, Counter]
     return members
 
 
-def _best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Configurations, as pieces per size, and how many whole sequences the fractional optimum gives each.
+def _best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[list[int], int]]:
+    """Configurations, as the sizes in one sequence, and how many whole sequences the fractional optimum gives each.
 
     This is column generation (Gilmore and Gomory, 1961): the simplex method keeps one configuration per
     size, and its prices for the sizes tell which other configurations are worth more than a sequence.
     """
-    basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(basis)
-    used = inverse @ demand
+    basis = [[size] * (capacity // size) for size in sizes.tolist()]
+    prices = 1 / (capacity // sizes)
+    inverse, used = np.diag(prices), demand * prices
     for _ in range(_PRICING_STEPS):
-        offers = _dearest_configurations(sizes, inverse.sum(axis=0), capacity)
-        worth = offers @ inverse.sum(axis=0)
+        offers = _dearest_configurations(sizes, prices, capacity)
+        worth = np.append(prices, 0)[offers].sum(axis=1)
         if used.sum() * (1 - 1 / worth.max()) <= max(0.5, _OPTIMALITY_GAP * used.sum()):
             break
         for _ in sizes:
             if worth.max() <= 1 + _TOLERANCE:
                 break
-            entering = offers[worth.argmax()]
-            direction = inverse @ entering
+            entering = [place for place in offers[worth.argmax()] if place >= 0]
+            direction = inverse[:, entering].sum(axis=1)
             shrinking = np.flatnonzero(direction > _TOLERANCE**0.5)
             leaving = shrinking[(used[shrinking] / direction[shrinking]).argmin()]
-            pivot_row = inverse[leaving] / direction[leaving]
+            pivot_row, step = inverse[leaving] / direction[leaving], used[leaving] / direction[leaving]
             changed = np.flatnonzero(abs(direction) > _TOLERANCE)
             inverse[changed] -= np.outer(direction[changed], pivot_row)
-            inverse[leaving], basis[:, leaving] = pivot_row, entering
-            used = np.maximum(inverse @ demand, 0)
-            worth = offers @ inverse.sum(axis=0)
-    whole = np.floor(used + _TOLERANCE).astype(int)
-    return zip(basis.T[whole > 0].astype(int), whole[whole > 0].tolist())
+            used = np.maximum(used - step * direction, 0)
+            inverse[leaving], used[leaving], basis[leaving] = pivot_row, step, sizes[entering].tolist()
+            prices = prices - (worth.max() - 1) * pivot_row
+            worth = np.append(prices, 0)[offers].sum(axis=1)
+    whole = np.floor(used + _TOLERANCE).astype(int).tolist()
+    return ((configuration, sequences) for configuration, sequences in zip(basis, whole) if sequences)
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the most valuable configuration that holds it: a knapsack, solved for every room at once."""
+    """For each size, the most valuable configuration that holds it, as places in `sizes` padded with -1.
+
+    That is a knapsack problem, solved for every amount of room at once.
+    """
     value, last_added = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for first in range(sizes.min(), capacity - sizes.min() + 1, sizes.min()):
         rooms = np.arange(first, first + sizes.min())
@@ -110,12 +122,11 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
         value[rooms] = np.maximum(options.max(axis=1), 0)
         last_added[rooms] = np.where(value[rooms] > 0, options.argmax(axis=1), -1)
 
-    configurations, rooms = np.eye(len(sizes)), capacity - sizes
-    while (open_ones := np.flatnonzero(last_added[rooms] >= 0)).size:
-        added = last_added[rooms[open_ones]]
-        configurations[open_ones, added] += 1
-        rooms[open_ones] -= sizes[added]
-    return configurations
+    members, rooms = [np.arange(len(sizes))], capacity - sizes
+    while ((added := last_added[rooms]) >= 0).any():
+        members.append(added)
+        rooms = np.where(added >= 0, rooms - sizes[added], 0)
+    return np.column_stack(members)
 
 
 def _substitute(run: Run, group: Counter, unplaced: Counter) -> Iterator[Run]:
