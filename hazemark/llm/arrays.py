@@ -11,15 +11,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The sum of an array up to and including each element, in log n passes that double their reach."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sum or maximum of an array of non-negative numbers, in log n passes that double their reach."""
 
-    def add_earlier(totals: Column, step: Column) -> Column:
+    def reach_back(so_far: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - reach), F.lit(0)))
+        return F.transform(so_far, lambda own, place: combine(own, F.coalesce(F.get(so_far, place - reach), F.lit(0))))
 
     def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, add_earlier)
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, reach_back)
 
     return let(numbers, scan)
 

@@ -10,9 +10,14 @@ from hazemark.llm.language_id import fit_language_model, identify_languages
 from hazemark.llm.license_scan import scan_licenses
 from hazemark.llm.packing import pack_pieces
 from hazemark.llm.piece_sampling import decoded_text, sampled_ids
+from hazemark.llm.pii import find_personal_data, fit_span_model
+from hazemark.llm.pii_candidates import CERTAIN_KINDS
+from hazemark.llm.pii_examples import made_up_examples
 from hazemark.llm.secret_scan import FORMAT_KINDS, scan_secrets
 from hazemark.llm.simhash import near_duplicate_groups
+from hazemark.llm.spot_signatures import match_documents
 from hazemark.llm.tokens import cut_pieces
+from hazemark.operators.joins import join_lookup
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -41,6 +46,18 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicate_groups(docs, carry=["text_sha256"])
 
 
+def spot_signature_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of equal spot signatures, and how many other classes are at least 0.8 alike."""
+    members, links = match_documents(read_table(spark, sf_dir))
+    per_class = (
+        links.selectExpr("explode(array(class_id, other_class_id)) as class_id", "similarity")
+        .groupBy("class_id")
+        .agg(F.count("*").alias("links"), F.max("similarity").alias("best_similarity"))
+    )
+    linked = join_lookup(members, per_class, ["class_id"], ["doc_id"], "left")
+    return linked.selectExpr("doc_id", "class_id", "coalesce(links, 0) as links", "best_similarity")
+
+
 def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's sampled piece ids, and whether decoding them gives back its text."""
     model_file = tokenizer_file(PIECE_MODEL)
@@ -77,6 +94,13 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what its format proves, and the places of all."""
+    docs = read_table(spark, sf_dir)
+    found = find_personal_data(docs, fit_span_model(made_up_examples(spark)))
+    return _span_report(found, "spans", F.filter("spans", lambda span: span.certain), CERTAIN_KINDS)
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of 2,048 tokens, with a checksum instead of their ids."""
     pieces = cut_pieces(read_table(spark, sf_dir), tokenizer_file(BYTE_BPE))
