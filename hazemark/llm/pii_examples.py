@@ -4,7 +4,7 @@ Every value is made up from a shape and a hash, and belongs to nobody. A model t
 knows the listed formats and cues; annotated texts of one's own corpus will teach it more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from hazemark.llm.pii_candidates import COUNTER_CUES, CUES, passes_iban_check, p
 _EVIDENT = {
     "email": ("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~~~.org", "~~~~~## at ~~~~ dot net", "~~~~~~ @ ~~~~.de"),
     "ip": ("2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%", "2a0%:%%%%::%%%:%%%%", "fe80::%%%%:%%%%:%%%%"),
-    "card": ("4### #### #### ###?", "5###-####-####-###?", "37## ###### ####?", "34############?", "4###.####.####.###?"),
+    "card": (
+        "4### #### #### ###?", "5###-####-####-###?", "37## ###### ####?", "34############?", "4###.####.####.###?"
+    ),
     "phone": (
         "(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "0# ## ## ## ##", "0## #### ####",
         "(0##) #### ####", "+## ###/#######",
@@ -40,7 +42,9 @@ _DECOYS = (
 
 _OPENINGS = ("", "~~~~ ~~ ", "~~~~~.\n", "~~ ~~~~~~, ", "~~~ | ", "~~~~ (", "~~ #### ~~~ ", "~~~ 1##.1#.#.1# ")
 _AFTER_CUE = (" ", ": ", " is ", " no. ", " number ", " ~~ ~~ ")
-_CLOSINGS = ("", ".", " ~~~~ ~~~", ", ~~~~~", ".\n~~~~", " | ~~~", ") ~~", "!! ~~~", " ~~ ####", " ################")
+_CLOSINGS = (
+    "", ".", " ~~~~ ~~~", ", ~~~~~", ".\n~~~~", " | ~~~", ") ~~", "!! ~~~", " ~~ ####", " ##/##", " ################",
+)
 
 
 def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
@@ -56,8 +60,13 @@ def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
         "id", "choice[0] as kind", "boolean(choice[1]) as evident", "choice[2] as shape",
         "array('cue', 'counter-cue', 'none')[id % 3] as setting",
     )
-    fitting_cue = F.coalesce(*[F.when(F.col("kind") == kind, _one_of(cues, "cue")) for kind, cues in CUES.items()])
-    cue = F.when(F.expr("setting = 'cue'"), fitting_cue).when(F.expr("setting = 'counter-cue'"), _one_of(COUNTER_CUES, "cue"))
+    # A decoy gets the cue of any kind, so that no cue is learned to be proof by itself.
+    fitting_cue = F.coalesce(
+        *[F.when(F.col("kind") == kind, _one_of(cues, "cue")) for kind, cues in CUES.items()],
+        _one_of([cue for cues in CUES.values() for cue in cues], "cue"),
+    )
+    setting = F.col("setting")
+    cue = F.when(setting == "cue", fitting_cue).when(setting == "counter-cue", _one_of(COUNTER_CUES, "cue"))
     before = F.concat_ws("", _one_of(_OPENINGS, "opening"), F.concat(cue, _one_of(_AFTER_CUE, "link")))
     filled = chosen.withColumns(
         {"before": _fill(before), "value": _fill(F.col("shape")), "after": _fill(_one_of(_CLOSINGS, "closing"))}
@@ -92,10 +101,11 @@ def _fill(shape: Column) -> Column:
 
 
 def _with_check_digits(value: Column) -> Column:
-    def first_valid(gap: str, is_valid) -> Column:
-        numbers = F.sequence(F.lit(0), F.lit(10 ** len(gap) - 1))
-        tries = F.transform(numbers, lambda number: F.replace(value, F.lit(gap), F.lpad(number.cast("string"), len(gap), "0")))
-        return F.filter(tries, is_valid)[0]
+    def first_valid(gap: str, is_valid: Callable[[Column], Column]) -> Column:
+        def filled_with(number: Column) -> Column:
+            return F.replace(value, F.lit(gap), F.lpad(number.cast("string"), len(gap), "0"))
+
+        return F.filter(F.transform(F.sequence(F.lit(0), F.lit(10 ** len(gap) - 1)), filled_with), is_valid)[0]
 
     return (
         F.when(value.contains("??"), first_valid("??", passes_iban_check))
