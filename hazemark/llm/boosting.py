@@ -40,7 +40,8 @@ def _grow(features: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth:
     best_gain, best = _LEAST_GAIN, None
     for feature, values in enumerate(features.T if depth else ()):
         low_pull, low_curvature = np.bincount(values, pull).cumsum(), np.bincount(values, curvature).cumsum()
-        gains = low_pull**2 / (low_curvature + _RIDGE) + (total_pull - low_pull) ** 2 / (total_curvature - low_curvature)
+        high_pull, high_curvature = total_pull - low_pull, total_curvature - low_curvature
+        gains = low_pull**2 / (low_curvature + _RIDGE) + high_pull**2 / high_curvature
         if (gain := gains.max() - total_pull**2 / total_curvature) > best_gain:
             best_gain, best = gain, (feature, int(gains.argmax()))
     if best is None:
@@ -89,4 +90,5 @@ def best_threshold(chances: np.ndarray, labels: np.ndarray, weights: np.ndarray,
         at_stake = recall_weight**2 * weights[labels].sum() + weights[chosen].sum()
         return weights[chosen & labels].sum() / max(at_stake, 1)
 
-    return max((step / 20 for step in range(1, 20)), key=lambda threshold: (f_measure(threshold), -abs(threshold - 0.5)))
+    thresholds = [step / 20 for step in range(1, 20)]
+    return max(thresholds, key=lambda threshold: (f_measure(threshold), -abs(threshold - 0.5)))

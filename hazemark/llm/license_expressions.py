@@ -58,7 +58,8 @@ class Expression(NamedTuple):
 def license_of(identifier: str) -> Expression:
     """A single licence, in the family with the longest label that starts its identifier."""
     name = re.sub(r"v?[0-9.]*\+?$", "", identifier)
-    family = max((label for label in FAMILIES if f"{identifier}-".startswith(f"{label}-") or name == label), key=len, default=None)
+    fitting = [label for label in FAMILIES if label in (identifier, name) or identifier.startswith(f"{label}-")]
+    family = max(fitting, key=len, default=None)
     return Expression(identifier, FAMILIES.get(family, "unknown"), frozenset([family or "other"]))
 
 

@@ -66,7 +66,7 @@ TAG_PHRASE = "spdx license identifier"
 _CONFIDENCE = {"tag": 0.95, "notice": 0.75}
 
 # Words that may stand between two joined notices without changing their meaning, besides numbers.
-_FILLER_WORDS = frozenset("the a under terms of version v license licence either at your option any later only".split())
+_FILLER_WORDS = set(b"the a under terms of version v license licence either at your option any later only".split())
 
 _WORD = re.compile(rb"[^ ]+")
 _EXPRESSION_TOKEN = re.compile(rb"[ \t]*+([()]|[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?)", re.IGNORECASE)
@@ -75,7 +75,8 @@ _AFTER_TAG = re.compile(rb"""["']?[ \t]*[:=]?[ \t]*["']?""")
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 _SCAN_TYPE = (
-    "struct<n_words: bigint, mentions: array<struct<first_word: bigint, end_word: bigint, kind: string, label: string>>,"
+    "struct<n_words: bigint,"
+    " mentions: array<struct<first_word: bigint, end_word: bigint, kind: string, label: string>>,"
     " labels: array<string>, expression: string, terms: string, score: double>"
 )
 
@@ -126,37 +127,49 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
     return len(words), mentions, sorted(labels), whole.text, whole.terms, 1 - doubt
 
 
-def _statements(text: bytes, folded: bytes, words: list[bytes], mentions: list[Mention]) -> Iterator[tuple[Expression, str]]:
+def _statements(
+    text: bytes, folded: bytes, words: list[bytes], mentions: list[Mention]
+) -> Iterator[tuple[Expression, str]]:
     """The expression of each tag and of each chain of joined notices. A phrase inside another adds nothing."""
     has_tags = any(mention.kind == "tag" for mention in mentions)
     word_ends = [word.end() for word in _WORD.finditer(folded)] if has_tags else []
     chains: list[list[str]] = []
-    used_to, joinable = 0, False
+    used_to, after_notice = 0, False
     for mention in mentions:
         if mention.first_word < used_to:
             continue
         if mention.kind == "tag":
             start = word_ends[mention.end_word - 1]
-            ends = [start]
-            if expression := evaluate(_tag_tokens(text, ends)):
+            expression, end = _tagged_expression(text, start)
+            if expression:
                 yield expression, "tag"
-            used_to, joinable = mention.end_word + len(folded[start : ends[-1]].split()), False
+            used_to, after_notice = mention.end_word + len(folded[start:end].split()), False
             continue
-        between = [word.decode() for word in words[used_to : mention.first_word] if not word.isdigit()] if joinable else []
-        connectives = {word for word in between if word not in _FILLER_WORDS}
-        if connectives in ({"and"}, {"or"}) and between[-1] not in ("later", "version"):
-            chains[-1] += [*connectives, mention.label]
+        if after_notice and (operator := _connective(words[used_to : mention.first_word])):
+            chains[-1] += [operator, mention.label]
         else:
             chains.append([mention.label])
-        used_to, joinable = mention.end_word, True
+        used_to, after_notice = mention.end_word, True
     for chain in chains:
         yield evaluate(chain), "notice"
 
 
-def _tag_tokens(text: bytes, ends: list[int]) -> Iterator[str]:
-    """The tokens on the rest of the line from `ends[0]`. The end of each one that was accepted is added to `ends`."""
-    place = _AFTER_TAG.match(text, ends[0]).end()
-    while token := _EXPRESSION_TOKEN.match(text, place):
-        yield token[1].decode().lower()
-        place = token.end()
-        ends.append(place)
+def _connective(between: list[bytes]) -> str | None:
+    """The "and" or "or" that the words between two notices amount to. In "or later" it belongs to a version."""
+    telling = {word for word in between if word not in _FILLER_WORDS and not word.isdigit()}
+    joins = telling in ({b"and"}, {b"or"}) and between[-1] not in (b"later", b"version")
+    return telling.pop().decode() if joins else None
+
+
+def _tagged_expression(text: bytes, start: int) -> tuple[Expression | None, int]:
+    """The expression that follows a tag on its line, and where it ends."""
+    end = start
+
+    def tokens() -> Iterator[str]:
+        nonlocal end
+        place = _AFTER_TAG.match(text, start).end()
+        while token := _EXPRESSION_TOKEN.match(text, place):
+            yield token[1].decode().lower()
+            end = place = token.end()
+
+    return evaluate(tokens()), end

@@ -48,7 +48,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, schemes: Seq
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: `sequence_id`, its binary `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """One row per `sequence_id` of packed pieces: its binary `ids`, and its pieces' `doc_ids` and `offsets`."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

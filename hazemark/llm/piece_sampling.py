@@ -29,7 +29,9 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, seed: int = 0, smooth
     return docs.select("doc_id", sampled_ids(F.col("text"), F.col("doc_id"), model_file, seed, smoothing).alias("ids"))
 
 
-def sampled_ids(text: Column, key: Column, model_file: str | Path, seed: int = 0, smoothing: float = SMOOTHING) -> Column:
+def sampled_ids(
+    text: Column, key: Column, model_file: str | Path, seed: int = 0, smoothing: float = SMOOTHING
+) -> Column:
     """The piece ids of one segmentation, drawn in proportion to its probability raised to `smoothing`.
 
     Equal text, `key` and `seed` give equal ids, and a null key is a key like any other. Null gives

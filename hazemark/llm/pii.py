@@ -88,7 +88,9 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(reached), F.size(characters)))
 
-    rewritten = let(F.split(text, ""), lambda letters: let(running(spans.end, F.greatest), lambda ends: rewrite(letters, ends)))
+    # An array of characters is cut in constant time, where a substring is found by counting from the start.
+    furthest_ends = running(spans.end, F.greatest)
+    rewritten = let(F.split(text, ""), lambda characters: let(furthest_ends, lambda ends: rewrite(characters, ends)))
     redacted = F.col("given").withField("text", F.when(F.size(spans) > 0, rewritten).otherwise(text))
     return with_text(_with_spans(docs, model).select(redacted.alias("row")).select("row.*"), F.col("text"))
 
@@ -111,7 +113,10 @@ def _with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def not_inside_others(spans: Column) -> Column:
         def keep(reached: Column) -> Column:
-            return F.filter(spans, lambda span, place: span.certain | (place == 0) | (span.end > F.get(reached, place - 1)))
+            def reaches_further(span: Column, place: Column) -> Column:
+                return span.end > F.coalesce(F.get(reached, place - 1), F.lit(0))
+
+            return F.filter(spans, lambda span, place: span.certain | reaches_further(span, place))
 
         return let(running(spans.end, F.greatest), keep)
 

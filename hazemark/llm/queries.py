@@ -29,9 +29,11 @@ def is_held_out() -> Column:
 
 
 def _span_report(found: DataFrame, spans: str, certain: Column, kinds: tuple[str, ...]) -> DataFrame:
-    counts = [F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     digest = F.sha2(spans_as_text(certain), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, spans_as_text(F.col(spans)).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), digest, spans_as_text(F.col(spans)).alias("spans"))
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,7 +68,11 @@ def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoded = read_table(spark, sf_dir).select("doc_id", F.sha2("text", 256).alias("text_sha256"), ids.alias("ids"))
     decoded = encoded.withColumn("decoded_sha256", F.sha2(decoded_text(F.col("ids"), model_file), 256))
     return decoded.selectExpr(
-        "doc_id", "ids", "bigint(array_size(ids)) as n_pieces", "decoded_sha256", "decoded_sha256 <=> text_sha256 as lossless"
+        "doc_id",
+        "ids",
+        "bigint(array_size(ids)) as n_pieces",
+        "decoded_sha256",
+        "decoded_sha256 <=> text_sha256 as lossless",
     )
 
 

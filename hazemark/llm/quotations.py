@@ -35,11 +35,13 @@ def _stretches(text: Column) -> Column:
 
 def without_quotes(text: Column) -> Column:
     """What the author added: the text less its quoted lines and their attributions. Other texts stay as they are."""
-    own = F.transform(
-        _stretches(text), lambda part, place: F.when(place % 2 == 0, F.regexp_replace(part, _QUOTATION, "")).otherwise(part)
-    )
+
+    def unquoted(stretch: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, F.regexp_replace(stretch, _QUOTATION, "")).otherwise(stretch)
+
+    # The stretches start with an added line break, so a text that lost nothing has grown.
     return let(
-        F.array_join(own, ""),
+        F.array_join(F.transform(_stretches(text), unquoted), ""),
         lambda rest: F.when(F.length(rest) > F.length(text), text).otherwise(F.btrim(rest, F.lit("\r\n"))),
     )
 
@@ -153,7 +155,7 @@ def _reply_tree(numbered: DataFrame) -> DataFrame:
 
 
 def _reply_order(tree: DataFrame) -> DataFrame:
-    """Each `id` with its `position` and `depth`. Where every message answers the one before, both follow from the id."""
+    """Each `id` with its `position` and `depth`. In a conversation without branches, both follow from the id."""
     branched = tree.where("parent < id - 1").select("first_id").distinct().withColumn("branched", F.lit(True))
     marked = join_lookup(tree.select("id", "parent", "first_id", "size"), branched, ["first_id"], ["id"], "left")
     straight = marked.where("branched is null").selectExpr("id", "id - first_id as position", "id - first_id as depth")
@@ -161,7 +163,7 @@ def _reply_order(tree: DataFrame) -> DataFrame:
 
 
 def _tour_steps(tree: DataFrame) -> DataFrame:
-    """A walk around each tree as a linked list: `step` 2n enters message n, 2n + 1 leaves it, and each has one `before`."""
+    """A walk around each tree, linked by the step `before`: `step` 2n enters message n, and 2n + 1 leaves it."""
     replies = tree.where("parent is not null").selectExpr("id", "parent", f"id div {BLOCK_ROWS} as {BLOCK}")
     siblings = max_before(replies, ["parent"], ["id"], F.col("id"), "elder").select("id", "elder")
     youngest = replies.groupBy(F.col("parent").alias("id")).agg(F.max("id").alias("youngest"))

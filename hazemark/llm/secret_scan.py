@@ -31,8 +31,10 @@ _ASSIGNMENT = re.compile(
 # Templates and calls such as ${NAME}, <name> and read(name) refer to a secret without being one.
 _GIVEN_VALUE = (
     r"""["']?[ \t]*+(?:(?:=>|:=|[:=])[ \t]*+(?P<quote>["'])|=[ \t]*+(?![=>])|:[ \t]*+(?![a-z]++[.,;!?]?(?:\s|$)))"""
-    r"""(?![$%]?[<{(\[]|\$[a-z_]+\b)(?P<value>(?(quote)[^"'\n]{4,}+(?=["'])|[^\s"'`,;<>()\[\]{}]{4,}+(?![(\[])))"""
+    r"""(?![$%]?[<{(\[]|\$[a-z_]+\b)(?P<value>(?(quote)[^"'\n]{4,}+(?=["'])|[^\s"'`,;<>()\[\]{}]{4,}+))"""
+    r"""(?P<call>[(\[])?"""
 )
+# The kind of secret, a word that a text must have for the pattern to be worth trying, and the pattern.
 _CONTEXTS = [
     (kind, cue, re.compile(pattern))
     for kind, cue, pattern in (
@@ -83,8 +85,9 @@ def redact_secrets(docs: DataFrame, password_bits: float = PASSWORD_BITS, key_bi
     def redact(text: str | None) -> str | None:
         if text is None:
             return None
+        findings = find_secrets(text, password_bits, key_bits)
         kept, done = [], 0
-        for start, end in sorted((found.value_start, found.end) for found in find_secrets(text, password_bits, key_bits)):
+        for start, end in sorted((found.value_start, found.end) for found in findings):
             if start >= done:
                 kept.append(text[done:start])
             done = max(done, end)
@@ -103,14 +106,19 @@ def find_secrets(text: str, password_bits: float = PASSWORD_BITS, key_bits: floa
     findings = [priced(*match) for match in _format_matches(text, folded)]
     known = {(finding.value_start, finding.end) for finding in findings}
     least_bits = {"password": password_bits, "key": key_bits}
-    for kind, cue, context in _CONTEXTS:
-        for start, end in (match.span("value") for match in context.finditer(folded)) if cue in folded else ():
-            if (start, end) not in known and (finding := priced(kind, start, start, end)).guess_bits >= least_bits[kind]:
-                findings.append(finding)
-                known.add((start, end))
+    for kind, start, end in _context_values(folded):
+        if (start, end) not in known and (finding := priced(kind, start, start, end)).guess_bits >= least_bits[kind]:
+            findings.append(finding)
+            known.add((start, end))
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
 
+def _context_values(folded: str) -> Iterator[tuple[str, int, int]]:
+    for kind, cue, context in _CONTEXTS:
+        if cue in folded:
+            yield from ((kind, *match.span("value")) for match in context.finditer(folded) if match.lastgroup != "call")
+
+
 def _format_matches(text: str, folded: str) -> Iterator[tuple[str, int, int, int]]:
     for match in _ASSIGNMENT.finditer(folded) if ":" in text or "=" in text else ():
         if len(match["value"]) >= 12:

@@ -7,7 +7,7 @@ in some bucket, and the components are exactly those of comparing all pairs.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, repeat
+from itertools import count, cycle, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ def covering_masks(radius: int, agreed: int = 0) -> list[int]:
     vectors = range(1, 2 ** (radius + 1))
     free_bits = [bit for bit in range(64) if not agreed >> bit & 1]
     masks = {
-        agreed | sum((vectors[place % len(vectors)] & own).bit_count() % 2 << bit for place, bit in enumerate(free_bits))
+        agreed | sum(1 << bit for bit, vector in zip(free_bits, cycle(vectors)) if (vector & own).bit_count() % 2)
         for own in vectors
     }
     return sorted((mask + 2**63) % 2**64 - 2**63 for mask in masks)

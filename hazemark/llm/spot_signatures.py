@@ -77,8 +77,8 @@ def signatures(
         marks = F.transform(words, lambda word, place: F.when(word.isin(*anchors), place).otherwise(-1))
 
         def of_marks(marks: Column) -> Column:
-            content = F.filter(words, lambda _, place: marks[place] < 0)
-            return let(F.array_remove(marks, -1), lambda places: let(content, lambda rest: of_words(words, places, rest)))
+            anchor_places, others = F.array_remove(marks, -1), F.filter(words, lambda _, place: marks[place] < 0)
+            return let(anchor_places, lambda places: let(others, lambda content: of_words(words, places, content)))
 
         return let(marks, of_marks)
 
@@ -126,10 +126,12 @@ def compare_texts(rows: DataFrame, text: str, others: Sequence[str], threshold:
 
     def compared(name: str) -> Column:
         neighbouring = F.abs(partition(name) - partition(text)) <= 1
-        return let(
-            pruned_jaccard(F.col(text), F.col(name)),
-            lambda alike: described(name, alike.alias("similarity"), (neighbouring & (alike >= threshold)).alias("match")),
-        )
+
+        def judged(similarity: Column) -> Column:
+            is_match = neighbouring & (similarity >= threshold)
+            return described(name, similarity.alias("similarity"), is_match.alias("match"))
+
+        return let(pruned_jaccard(F.col(text), F.col(name)), judged)
 
     return signed.withColumns({name: compared(name) for name in others}).withColumn(text, described(text))
 
