@@ -4,6 +4,8 @@ A fetch is all pages with one requested id and one `fetched_at`. It has failed i
 error or a body that is not one JSON object, and then none of its records count.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,18 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# A field name that no body can know, and so cannot forge.
+_ENVELOPE = f"envelope_{uuid.uuid4().hex}"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# Everything up to a number that is nearly too long for the parser, and that number.
+_UP_TO_LONG_NUMBER = (
+    rf'\G((?:"{_STRING_CONTENT}"|[^"0-9-]++|[0-9.eE+-]{{1,900}}+(?![0-9.eE+-]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+# Any string, with its content captured only if it is a field name.
+_STRING = rf'"(?:({_STRING_CONTENT})"(?=\s*+:)|{_STRING_CONTENT}")'
+
 
 def fetch_key(pages: DataFrame) -> list[str]:
     """The columns that identify a fetch; in every page table they precede `page`."""
@@ -24,29 +38,37 @@ def fetch_key(pages: DataFrame) -> list[str]:
 
 def decode_pages(pages: DataFrame, record_type: str) -> DataFrame:
     """Turn `body` and `error` into a `failed` flag and an array of `records` of the given type."""
-    # Spark's parser stops at the end of the first object and forgives what follows. Inside an
-    # envelope, it reaches `closed` only if the body is exactly one well-formed value.
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
 
-    def parse(results_type: str) -> Column:
-        envelope_type = f"bodies array<struct<results: {results_type}>>, closed boolean, misfit string"
+    # Spark's parser stops at the end of the first object and forgives what follows. In an envelope,
+    # the closing mark comes second only if the body is exactly one well-formed value.
+    def parse(body: str, results_type: str) -> Column:
+        envelope = F.concat(F.lit(f'{{"{_ENVELOPE}":['), body, F.lit(f',{{"{_ENVELOPE}":true}}]}}'))
+        envelope_type = f"{_ENVELOPE} array<struct<results: {results_type}, {_ENVELOPE}: boolean>>, misfit string"
         return F.from_json(envelope, envelope_type, _STRICT_JSON)
 
     def is_one_object(parsed: str) -> Column:
-        return F.expr(
-            f"{parsed}.misfit is null and {parsed}.closed"
-            f" and size({parsed}.bodies) = 1 and get({parsed}.bodies, 0) is not null"
-        )
-
-    # One record of the wrong shape makes the parser drop the whole array. Such pages, and only
-    # they, are parsed again record by record.
-    parsed = pages.withColumn("_typed", parse(f"array<{record_type}>")).withColumn(
-        "_loose", F.when(F.isnotnull("_typed.misfit"), parse("string"))
+        values = f"{parsed}.{_ENVELOPE}"
+        return F.expr(f"{parsed}.misfit is null and get({values}, 0) is not null and get({values}, 1).{_ENVELOPE}")
+
+    def record_texts(body: Column) -> Column:
+        return F.from_json(body, "results array<string>", _STRICT_JSON)["results"]
+
+    # One record of the wrong shape, or one endless number, makes the parser drop the whole array. Such
+    # pages, and only they, are parsed again record by record, with those numbers in quotes.
+    mended = F.when(F.isnotnull("_typed.misfit"), F.regexp_replace("body", _UP_TO_LONG_NUMBER, '$1"$2"'))
+    parsed = (
+        pages.withColumn("_typed", parse("body", f"array<{record_type}>"))
+        .withColumn("_mended", mended)
+        .withColumn("_loose", parse("_mended", "string"))
+    )
+    # As text, a string that spells an object looks like one. With all strings emptied it no longer does.
+    one_by_one = F.zip_with(
+        record_texts(F.col("_mended")),
+        record_texts(F.regexp_replace("_mended", _STRING, '"$1"')),
+        lambda text, outline: F.when(outline.startswith("{"), F.from_json(text, record_type, _STRICT_JSON)),
     )
-    record_texts = F.from_json("body", "results array<string>", _STRICT_JSON)["results"]
-    one_by_one = F.transform(record_texts, lambda text: F.from_json(text, record_type, _STRICT_JSON))
     is_good = F.isnull("error") & (is_one_object("_typed") | is_one_object("_loose"))
-    records = F.when(F.isnull("_loose"), F.expr("get(_typed.bodies, 0).results")).otherwise(one_by_one)
+    records = F.when(F.isnull("_loose"), F.expr(f"get(_typed.{_ENVELOPE}, 0).results")).otherwise(one_by_one)
     return parsed.select(
         *fetch_key(pages), "page", (~is_good.eqNullSafe(True)).alias("failed"), records.alias("records")
     )

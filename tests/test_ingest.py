@@ -1,3 +1,4 @@
+import json
 from decimal import Decimal
 
 import pytest
@@ -41,6 +42,7 @@ class TestPages:
         # These bodies are corrupted on purpose, made up for the test.
         broken = [None, "", "null", "5", '"{}"', "[]", "[{}]", "{}{}", "{},{}", "{} x", "{}}", "<html></html>"]
         broken += ['{"results":[{"id":1}', '{"results":[{"id":NaN}]}', "{'results':[]}", '{"meta":oops,"results":[]}']
+        broken += ['{"results":[{"id":1}]}],"x":[1', '{"results":[]}],"closed":true}', '{"results":[5]}]}']
         whole = ["{}", ' {"results":null}\n', '{"results":"none"}', '{"results":{"id":1}}', '{"results":[]}']
         pages = frame(spark, MEASUREMENT_PAGES, [page(place, body) for place, body in enumerate(broken + whole)])
         decoded = decode_pages(pages, "struct<id: int>")
@@ -67,6 +69,22 @@ class TestPages:
             (5, None),
         ]
 
+    def test_a_string_that_spells_a_record_is_no_record(self, spark):
+        records = [json.dumps(reading_record(NOON, 1)), reading_record(NOON, 2) | {'odd": "name': 'a\\"b": {'}]
+        assert rows_of(
+            parse(spark, page(7, records)).records, "record_index", "reason"
+        ) == [(0, "value_missing"), (1, None)]
+
+    def test_an_endless_number_costs_only_its_own_record(self, spark):
+        body = json.dumps({"results": [reading_record(NOON, value) for value in ("huge", "fine", "7" * 1200, 3)]})
+        body = body.replace('"huge"', "9" * 1200).replace('"fine"', "-1.5" + "0" * 1200)
+        assert rows_of(parse(spark, page(7, body)).records, "record_index", "value", "reason") == [
+            (0, None, "value_out_of_range"),
+            (1, Decimal("-1.5"), None),
+            (2, None, "value_out_of_range"),
+            (3, 3, None),
+        ]
+
     def test_a_page_landed_twice_counts_once(self, spark):
         full = page(7, [{}] * 200)
         outcomes = fetch_outcomes(decode_pages(frame(spark, MEASUREMENT_PAGES, [full, full]), "struct<>"))
