@@ -8,7 +8,7 @@ series, as medians over its own days, so a minority of faulty days does not shif
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazemark.defaults import PLAUSIBLE_RANGE
@@ -26,11 +26,11 @@ _LIVELY_SHARE = 0.25
 # A healthy sensor reads a little below zero in clean air.
 _LOWEST_HEALTHY = -10
 
-# With fewer readings, a day says nothing about how much a sensor varies.
-_MIN_READINGS = 6
+# One value this many times in a row is as likely a frozen sensor as not, whatever the series usually does.
+_SUSPICIOUS_REPEATS = 5.5
 
-# From this many stations on, their median stands for a locality and one faulty member cannot move it.
-_MEDIAN_STATIONS = 3
+# A neighbour this far from its locality's median, on the log scale, has a quarter of the say of one at it.
+_NEIGHBOUR_TOLERANCE = 0.25
 
 # Evidence is even at this many robust standard deviations. Their floor is a tenth, on the log scale.
 _SUSPICIOUS_DEVIATIONS = 5
@@ -41,8 +41,9 @@ _MAD_TO_DEVIATION = 1.4826
 def fault_scores(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Score every series' days from 0 to 1 for being a fault, naming the `likely_fault` from 0.5 on.
 
-    The signs are 'error_code', 'stuck' (far less variation than usual), 'spike' and 'offset' (a peak,
-    or a whole day's level, that neither the series' history nor its neighbours explain).
+    The signs are 'error_code', 'stuck' (no variation, or far less than usual), 'spike' and 'offset'
+    (a peak, or a whole day's level, that neither the series' history nor its neighbours explain).
+    The same rules judge a series of any cadence, since runs and peaks are followed across days.
     """
     days = _with_neighbour_signs(materialize(_days_with_own_signs(facts, stations), "series-days"))
     score = 1 - reduce(mul, [1 - F.col(sign) for sign in _SIGNS])
@@ -72,26 +73,54 @@ def _days_with_own_signs(facts: DataFrame, stations: DataFrame) -> DataFrame:
     value = F.col("value").cast("double")
     healthy = value.between(_LOWEST_HEALTHY, PLAUSIBLE_RANGE[1])
     log_value = F.when(healthy, F.log1p(F.greatest(value, F.lit(0.0))))
-    is_full_day = F.count(log_value) >= _MIN_READINGS
     days = facts.groupBy(*SERIES, utc_date().alias("measurement_date")).agg(
         F.count("*").alias("reading_count"),
-        F.count_if(~healthy).alias("error_codes"),
+        F.count_if(healthy).alias("healthy_count"),
         F.avg(log_value).alias("level"),
-        F.when(is_full_day, F.stddev_pop(log_value)).alias("spread"),
-        F.when(is_full_day, F.max(log_value) - F.avg(log_value)).alias("peak"),
+        F.stddev_samp(log_value).alias("spread"),
+        F.max(log_value).alias("highest"),
+        F.when(F.min("value") == F.max("value"), F.min(F.when(healthy, value))).alias("only_value"),
     )
+    before, after = F.lag("level").over(_by_date()), F.lead("level").over(_by_date())
+    adjacent_level = F.coalesce((before + after) / 2, before, after, "level")
+    # The peak is held against the day's other readings, with the adjacent days standing in for itself.
+    background = F.col("level") + (adjacent_level - F.col("highest")) / F.nullifzero("healthy_count")
+    days = _with_stuck_sign(days).withColumn("peak", F.col("highest") - background)
     return scope.with_station(days, stations, "locality_sk").select(
         *SERIES,
         "measurement_date",
         "locality_sk",
         "reading_count",
-        (F.col("level") - _usual("level")).alias("anomaly"),
-        (F.col("peak") - _usual("peak")).alias("excess_peak"),
-        F.expr("1 - pow(0.2, error_codes) as error_code"),
-        (1 - F.least(F.try_divide("spread", _usual("spread") * _LIVELY_SHARE), F.lit(1.0))).alias("stuck"),
+        (_unless_stuck("level") - _usual(_unless_stuck("level"))).alias("anomaly"),
+        (_unless_stuck("peak") - _usual(_unless_stuck("peak"))).alias("excess_peak"),
+        F.expr("1 - pow(0.2, reading_count - healthy_count) as error_code"),
+        "stuck",
     )
 
 
+def _by_date() -> WindowSpec:
+    return Window.partitionBy(*SERIES).orderBy("measurement_date")
+
+
+def _unless_stuck(column: str) -> Column:
+    """A stuck day says nothing about the air, neither of its own series' normal nor to its neighbours."""
+    return F.when(F.col("stuck") < 0.5, F.col(column))
+
+
+def _with_stuck_sign(days: DataFrame) -> DataFrame:
+    """Weigh how long a day's only value has lasted, and how little it varies against the series' lively days."""
+    changes = F.coalesce(F.col("only_value") != F.lag("only_value").over(_by_date()), F.lit(True))
+    runs = days.withColumn("changes", changes).withColumn("run", F.count_if("changes").over(_by_date()))
+    repeats = F.when(F.isnotnull("only_value"), F.sum("reading_count").over(Window.partitionBy(*SERIES, "run")))
+    frozen = 1 / (1 + F.exp(2 * (_SUSPICIOUS_REPEATS - repeats)))
+
+    share = F.try_divide(F.col("spread"), _usual(F.when(F.isnull("only_value"), F.col("spread"))))
+    # A few readings lie close together by chance, so their number bounds what a small spread proves.
+    certainty = 1 / (1 + F.exp(2 * (_SUSPICIOUS_REPEATS - F.col("healthy_count"))))
+    sluggish = certainty * (1 - F.least(share / _LIVELY_SHARE, F.lit(1.0)))
+    return runs.withColumn("stuck", F.greatest(frozen, sluggish))
+
+
 def _with_neighbour_signs(days: DataFrame) -> DataFrame:
     """Weigh the parts of each day's peak and level that the locality's other stations do not share."""
     days = _with_shared(days, ["excess_peak", "anomaly"]).withColumn("residual", F.expr("anomaly - shared_anomaly"))
@@ -105,28 +134,30 @@ def _with_neighbour_signs(days: DataFrame) -> DataFrame:
 
 
 def _with_shared(days: DataFrame, columns: list[str]) -> DataFrame:
-    """Add `shared_<column>`, what the locality's other stations show on that day. Stuck ones do not count."""
-    place_day = ["locality_sk", "parameter", "measurement_date"]
+    """Add `shared_<column>`, the weighted mean of what the locality's other stations show on that day.
 
-    def own(column: str) -> Column:
-        return F.when(F.col("stuck") < 0.5, F.col(column))
-
-    def summary(column: str) -> Column:
-        value = own(column)
-        median = F.percentile_approx(value, 0.5, 1000)
-        return F.struct(F.count(value).alias("stations"), F.sum(value).alias("total"), median.alias("median"))
-
-    def others(column: str) -> Column:
-        return F.col(f"all_{column}.stations") - own(column).isNotNull().cast("int")
-
-    def shared(column: str) -> Column:
-        everyone = F.col(f"all_{column}")
-        mean_of_others = F.try_divide(everyone["total"] - F.zeroifnull(own(column)), others(column))
-        return F.when(everyone["stations"] >= _MEDIAN_STATIONS, everyone["median"]).otherwise(mean_of_others)
-
-    summaries = days.groupBy(place_day).agg(*[summary(column).alias(f"all_{column}") for column in columns])
-    return join_lookup(days, summaries, place_day, ["station_sk"]).select(
-        *days.columns,
-        others("anomaly").alias("neighbour_count"),
-        *[shared(column).alias(f"shared_{column}") for column in columns],
+    Stations far from the locality's median weigh little, so one faulty neighbour does not blame the rest.
+    """
+    place_day = ["locality_sk", "parameter", "measurement_date"]
+    medians = days.groupBy(place_day).agg(
+        *[F.percentile_approx(column, 0.5, 1000).alias(f"median_{column}") for column in columns]
+    )
+    weights = {
+        f"weight_{column}": F.expr(f"pow(1 + pow(({column} - median_{column}) / {_NEIGHBOUR_TOLERANCE}, 2), -2)")
+        for column in columns
+    }
+    weighted = join_lookup(days, medians, place_day, ["station_sk"]).withColumns(weights)
+    totals = weighted.groupBy(place_day).agg(
+        F.count("anomaly").alias("stations"),
+        *[F.expr(f"sum(weight_{column}) as weights_{column}") for column in columns],
+        *[F.expr(f"sum(weight_{column} * {column}) as total_{column}") for column in columns],
+    )
+    others = "stations - int(anomaly is not null)"
+    shared = [
+        f"""if({others} > 0, try_divide(total_{column} - zeroifnull(weight_{column} * {column}),
+                                        weights_{column} - zeroifnull(weight_{column})), null) as shared_{column}"""
+        for column in columns
+    ]
+    return join_lookup(weighted, totals, place_day, ["station_sk"]).selectExpr(
+        *days.columns, f"{others} as neighbour_count", *shared
     )

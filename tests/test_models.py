@@ -7,8 +7,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from hazemark.models import faults, forecasts, profiles, regressions
+from hazemark.models import faults, forecasts, profiles, queries, regressions
+from hazemark.sources.dataset import Dataset
 from tests.builders import at, facts_frame, rows_of, stations_frame
+from tests.comparison import connect
 
 START, SPLIT = "2024-01-01", date(2024, 1, 22)
 DAYS, LOCALITIES, STATIONS_EACH = 30, 25, 3
@@ -124,6 +126,54 @@ def test_faults_score_high_and_a_shared_smog_day_does_not(spark, climate, statio
     ]
 
 
+def test_dead_and_sparse_sensors_are_judged_by_the_same_signs(spark, climate, stations):
+    every_hours = {9: 6, 15: 24, 18: 24}
+    frozen_days = {3: range(DAYS), 6: range(12, DAYS), 9: range(10, 20), 15: range(5, 15)}
+    readings = {
+        (key, hour): 12 if hour // 24 in frozen_days.get(key, ()) else value
+        for (key, hour), value in climate.items()
+        if hour % every_hours.get(key, 3) == 0
+    }
+    readings[18, 20 * 24] = 950
+    scores = faults.fault_scores(as_facts(spark, readings), stations).where("station_sk > 0")
+    flagged = {
+        (key, day.day - 1): fault
+        for key, day, fault in rows_of(scores.dropna(), "station_sk", "measurement_date", "likely_fault")
+    }
+    assert flagged.pop((18, 20)) in ("spike", "offset")
+    assert flagged == {(key, day): "stuck" for key, days in frozen_days.items() for day in days}
+
+
+class TestQualityOnTheSampleTables:
+    def test_the_forecast_beats_persistence(self, spark, sample_folder):
+        result = queries.pm25_next_day_forecast(spark, sample_folder).toPandas()
+        errors = result[["predicted_mean", "previous_mean"]].sub(result.actual_mean, axis=0).abs().mean()
+        assert len(result) >= 500 and errors.predicted_mean <= 0.98 * errors.previous_mean
+
+    def test_the_risk_beats_the_share_of_training_days_that_exceeded(self, spark, sample_folder):
+        with connect(sample_folder) as connection:
+            (base_rate,) = connection.sql(
+                f"""WITH days AS (
+                        SELECT locality_sk, measurement_timestamp::DATE AS day, max(value) > 25 AS exceeded
+                        FROM fact_air_quality_measurement JOIN dim_station USING (station_sk)
+                        WHERE parameter = 'pm25' GROUP BY ALL)
+                    SELECT avg(exceeded::INT) FROM days
+                    SEMI JOIN (SELECT locality_sk, day + 1 AS day FROM days) USING (locality_sk, day)
+                    WHERE day < '{SPLIT}'"""
+            ).fetchall()[0]
+        result = queries.exceedance_risk(spark, sample_folder).toPandas()
+        assert len(result) >= 200
+        model, constant = (((chance - result.exceeded) ** 2).mean() for chance in (result.probability, base_rate))
+        assert model <= 0.85 * constant
+
+    def test_the_clusters_explain_much_of_the_spread(self, spark, sample_folder):
+        data = Dataset(spark, sample_folder)
+        shapes = np.array([profile for _, profile in rows_of(profiles.daily_profiles(data.facts, data.stations))])
+        result = queries.station_profile_clusters(spark, sample_folder).toPandas()
+        assert result.cluster_id.nunique() == 4
+        assert (result.centre_distance**2).sum() <= 0.6 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
+
+
 def test_a_trend_counts_missing_dates_as_time_and_ignores_error_codes(spark):
     rising = [(1, at(START, days=day), 10 + 2 * day) for day in (0, 1, 2, 3, 4, 5, 20)]
     level = [(2, at(START, days=day), "0.1") for day in range(7)]
