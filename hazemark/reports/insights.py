@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemark.defaults import NO2_PERIOD, PM25_LIMIT, PM25_PERIOD
@@ -113,20 +113,35 @@ def insights(
     )
 
 
-def headlines(report_rows: DataFrame) -> DataFrame:
-    """One line per target from its `insights`. Of a report's several rows, the first by name and unit is shown."""
-    order = ["country_name", "locality_name", "station_name", "unit"]
-
-    def from_report(report: str, column: str, name: str) -> Column:
-        return F.max(F.when(F.col("report") == report, F.col(column))).alias(name)
+def headlines(
+    targets: DataFrame, facts: DataFrame, stations: DataFrame, localities: DataFrame, run_time: datetime
+) -> DataFrame:
+    """The three reports as one line per target.
 
-    return (
-        first_per_key(report_rows, ["target_id", "report"], order)
-        .groupBy("target_id")
-        .agg(
-            from_report("pm25_trailing_mean", "mean_value", "pm25_mean"),
-            from_report("pm25_exceedance_summary", "day_count", "exceedance_days"),
-            from_report("no2_top_stations", "station_name", "top_no2_station"),
-            from_report("no2_top_stations", "mean_value", "top_no2_mean"),
-        )
+    Spellings of a place and of the unit split its PM2.5 into `pm25_groups`. The line shows the one with
+    the most recent readings, or without any the most exceedance days, and takes the mean, the unit and
+    the days all from it. The NO2 station is that with the highest mean, the first by name on a tie.
+    """
+    facts = scope.narrow_to_targets(facts, targets, stations, localities)
+    means = _pooled_means(scope.recent(facts, "pm25", run_time, PM25_PERIOD), stations, localities, _REPORT_KEY)
+    days = exceedance_days(facts, stations, localities).groupBy(_REPORT_KEY).agg(F.count("*").alias("day_count"))
+    groups = scope.with_place_key(means.join(days, _REPORT_KEY, "full").fillna(0, ["reading_count", "day_count"]))
+    largest_first = F.struct(-F.col("reading_count"), -F.col("day_count"), *NAMED_PLACE, "unit")
+    pm25 = groups.groupBy(PLACE_KEY).agg(
+        F.min_by(F.struct("mean_value", "unit", "reading_count", "day_count"), largest_first).alias("main"),
+        F.count("*").alias("groups"),
+    )
+    by_station = scope.with_place_key(station_means(facts, stations, localities, run_time))
+    no2 = first_per_key(by_station, PLACE_KEY, [-F.col("exact_mean"), "station_name", "unit"])
+    lines = pm25.join(no2, PLACE_KEY, "full")
+    return scope.target_places(targets).join(lines, PLACE_KEY, "left").selectExpr(
+        "target_id",
+        "main.mean_value as pm25_mean",
+        "main.unit as pm25_unit",
+        "coalesce(main.reading_count, 0) as pm25_readings",
+        "coalesce(groups, 0) as pm25_groups",
+        "main.day_count as exceedance_days",
+        "station_name as top_no2_station",
+        "mean_value as top_no2_mean",
+        "unit as no2_unit",
     )

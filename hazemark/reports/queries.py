@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemark.defaults import RUN_TIME
 from hazemark.functions.times import as_utc
-from hazemark.reports import extracts, insights, localities, sketches
+from hazemark.reports import bulletin, extracts, insights, localities, sketches
 from hazemark.sources.dataset import Dataset, Warehouse
 
 
@@ -33,7 +33,13 @@ def no2_top_stations(spark: SparkSession, folder: str, run_time: datetime = RUN_
 def target_headlines(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The three reports condensed to one line per target."""
     data = Dataset(spark, folder)
-    return insights.headlines(insights.insights(data.targets, data.facts, data.stations, data.localities, run_time))
+    return insights.headlines(data.targets, data.facts, data.stations, data.localities, run_time)
+
+
+def air_quality_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every locality's daily band from 1 to 6 across pollutants, with the pollutant and station behind it."""
+    data = Dataset(spark, folder)
+    return bulletin.daily_index(data.facts, data.stations)
 
 
 def exceedance_days(spark: SparkSession, folder: str) -> DataFrame:

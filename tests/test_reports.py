@@ -6,10 +6,10 @@ from decimal import Decimal
 import pytest
 
 from hazemark.defaults import RUN_TIME
-from hazemark.reports import insights, localities, sketches
+from hazemark.reports import bulletin, insights, localities, sketches
 from hazemark.schema import FACTS, LOCALITIES, STATIONS, TARGETS
 from hazemark.sources.dataset import Warehouse
-from tests.builders import at, dataset, fact, facts_frame, frame, rows_of, station, stations_frame
+from tests.builders import UNIT, at, dataset, fact, facts_frame, frame, rows_of, station, stations_frame
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +77,33 @@ def test_every_target_gets_all_three_reports_and_one_headline(spark, tables):
     targets = frame(spark, TARGETS, [(1, " AVALON", "newport\n"), (2, "Avalon", "Quiet"), (3, "Avalon", "Glen")])
     report = insights.insights(targets, *tables, RUN_TIME)
     assert rows_of(report, "target_id", "has_data") == [*[(1, True)] * 4, *[(2, False)] * 3, *[(3, False)] * 3]
-    assert rows_of(insights.headlines(report)) == [(1, 22, 3, "North", 50), (2, *[None] * 4), (3, *[None] * 4)]
+    nothing = (None, None, 0, 0, None, None, None, None)
+    lines = rows_of(insights.headlines(targets, *tables, RUN_TIME))
+    assert lines == [(1, 22, UNIT, 5, 1, 3, "North", 50, UNIT), (2, *nothing), (3, *nothing)]
+
+
+def test_a_headline_shows_the_unit_with_the_most_readings_and_its_own_days(spark, tables):
+    rare = [(1, f"2024-01-{day}", 90, "pm25", "ug/m3") for day in (25, 26)]
+    facts = facts_frame(spark, [*rare, (2, "2024-01-27", 10), (2, "2024-01-28", 20), (2, "2024-01-29", 30)])
+    line = insights.headlines(frame(spark, TARGETS, [(1, "Avalon", "Newport")]), facts, *tables[1:], RUN_TIME)
+    assert rows_of(line, "pm25_mean", "pm25_unit", "pm25_groups", "exceedance_days") == [(20, UNIT, 2, 1)]
+
+
+def test_the_index_pools_particles_over_a_day_and_names_the_first_listed_pollutant(spark, tables):
+    readings = [
+        (2, "2024-01-01T23:00", 50),
+        (1, "2024-01-01T23:30", 121, "no2"),
+        (2, "2024-01-02T22:59", 0),
+        (2, "2024-01-02T23:00", 20),
+        (1, "2024-01-02T05:00", 9999),
+        (4, "2024-01-03T05:00", "50.0001", "o3"),
+        (3, "2024-01-03T06:00", 100, "o3"),
+    ]
+    assert rows_of(bulletin.daily_index(facts_frame(spark, readings), tables[1])) == [
+        (1, date(2024, 1, 1), 4, "pm25", 2, 1, 1),
+        (1, date(2024, 1, 2), 3, "pm25", 2, 2, 0),
+        (1, date(2024, 1, 3), 2, "o3", 3, 2, 0),
+    ]
 
 
 def test_a_reading_at_midnight_counts_at_both_ends_of_a_period(spark, tables):
