@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hazemark.functions.times import utc_date
 from hazemark.operators.joins import join_lookup
-from hazemark.reports import scope
 from hazemark.schema import SERIES
 from hazemark.session import materialize
 
@@ -27,22 +26,21 @@ def audit_units(facts: DataFrame, parameters: DataFrame) -> DataFrame:
     return deviating.select(per_unit.columns)
 
 
-def duplicate_series(facts: DataFrame, min_readings: int = 24) -> DataFrame:
+def duplicate_series(facts: DataFrame) -> DataFrame:
     """The series that repeat, reading for reading, one of a station with a lower key, and so count twice in reports.
 
     Series are never compared with each other. Each is reduced to a 128-bit fingerprint that does not
-    depend on row order, and equal fingerprints are grouped.
+    depend on row order, and equal fingerprints are grouped. Very short series can agree by chance,
+    which their `reading_count` shows.
     """
     reading = ["measurement_timestamp", "value"]
     fingerprint = ["parameter", "reading_count", "forward", "backward"]
     series = materialize(
-        facts.groupBy(*SERIES)
-        .agg(
+        facts.groupBy(*SERIES).agg(
             F.count("*").alias("reading_count"),
             F.bit_xor(F.xxhash64(*reading)).alias("forward"),
             F.bit_xor(F.xxhash64(*reversed(reading))).alias("backward"),
-        )
-        .where(F.col("reading_count") >= min_readings),
+        ),
         "fingerprints",
     )
     originals = (
@@ -58,12 +56,14 @@ def duplicate_series(facts: DataFrame, min_readings: int = 24) -> DataFrame:
 
 
 def feed_latency(feed: DataFrame, stations: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Per provider and day of arrival, how many deliveries came late or were dated in the future."""
+    """Per provider and day of arrival, how many deliveries came late or were dated in the future.
+
+    Every delivery counts. Those of unknown stations, or of none, have no provider and `station_known` false.
+    """
     delay = F.col("received_at") - F.col("measurement_timestamp")
     counts = ["deliveries", "late_deliveries", "future_deliveries"]
     per_station = (
         feed.select("delivery_id", "station_sk", "received_at", "measurement_timestamp")
-        .dropna()
         .distinct()
         .groupBy("station_sk", utc_date("received_at").alias("received_date"))
         .agg(
@@ -74,7 +74,7 @@ def feed_latency(feed: DataFrame, stations: DataFrame, late_after: timedelta = t
         )
     )
     return (
-        scope.with_station(per_station, stations, "provider_name")
-        .groupBy("provider_name", "received_date")
+        per_station.join(stations.select("station_sk", "station_id", "provider_name"), "station_sk", "left")
+        .groupBy("provider_name", F.isnotnull("station_id").alias("station_known"), "received_date")
         .agg(*[F.sum(count).alias(count) for count in counts], F.max("longest_delay_s").alias("longest_delay_s"))
     )

@@ -4,6 +4,5 @@ FROM (
            string_agg(epoch_us(measurement_timestamp) || '=' || value, ' ' ORDER BY measurement_timestamp) AS readings
     FROM fact_air_quality_measurement
     GROUP BY ALL
-    HAVING count(*) >= 24
 )
 QUALIFY station_sk <> original_sk

@@ -99,8 +99,9 @@ def _kept_range(count: int, total: int, squares: int, deviations: int) -> tuple[
 
 def _clip_lists(batches: Iterator[pd.DataFrame], deviations: int, max_rounds: int) -> Iterator[pd.DataFrame]:
     def sum_of_squares(steps: np.ndarray) -> int:
-        unbounded = steps.astype(object)
-        return unbounded @ unbounded
+        # A square needs up to 68 bits, but the products of 17-bit halves can be summed in 64.
+        high, low = np.divmod(steps, 1 << 17)
+        return (int(high @ high) << 34) + (int(high @ low) << 18) + int(low @ low)
 
     def clip(steps: np.ndarray) -> tuple[int, int, int, int]:
         kept, squares, rounds = steps, sum_of_squares(steps), 0

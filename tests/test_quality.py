@@ -88,9 +88,20 @@ def test_a_series_is_a_duplicate_only_if_every_reading_is(spark, tmp_path):
     assert rows_of(duplicates) == [(5, "pm25", 3, 24), (8, "pm25", 3, 24)]
 
 
+def test_even_a_series_of_one_reading_can_be_a_copy(spark, tmp_path):
+    readings = [fact(1, NOON, 5), fact(2, NOON, 5), fact(3, NOON, 6)]
+    duplicates = queries.duplicate_series(spark, dataset(spark, tmp_path, {schema.FACTS: readings}).folder)
+    assert rows_of(duplicates) == [(2, "pm25", 1, 1)]
+
+
 def test_a_delivery_is_late_after_more_than_an_hour_and_counts_once(spark, tmp_path):
     delays = {1: 3600, 2: 3601, 3: -1}
     rows = [delivery(number, 1, NOON, 1, received_at=at(NOON, seconds=delay)) for number, delay in delays.items()]
-    contents = {schema.STATIONS: [station(1)], schema.FEED: [*rows, *rows, delivery(4, 1, None, 1)]}
+    incomplete = [delivery(4, 1, None, 1), delivery(5, 404, NOON, 1), delivery(6, None, NOON, 1)]
+    contents = {schema.STATIONS: [station(1)], schema.FEED: [*rows, *rows, *incomplete]}
     latency = queries.feed_latency(spark, dataset(spark, tmp_path, contents).folder)
-    assert rows_of(latency) == [(None, date(2024, 1, 29), 3, 1, 1, 3601)]
+    assert rows_of(latency) == [
+        (None, False, date(2024, 1, 30), 2, 2, 0, 43_200),
+        (None, True, date(2024, 1, 29), 3, 1, 1, 3601),
+        (None, True, date(2024, 1, 30), 1, 0, 0, None),
+    ]
