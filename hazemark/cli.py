@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from hazemark.catalogue import named_queries
 from hazemark.defaults import MICROGRAMS_PER_M3, Parameter
-from hazemark.plans import acquisition, feed_merges, measurements, runs
+from hazemark.plans import acquisition, feed_merges, intake, measurements, outcomes, quarantine, runs
 from hazemark.schema import FEED, MEASUREMENT_PAGES, PARAMETERS, STORED_TABLES, TARGETS
 from hazemark.session import build_session
 from hazemark.sources.database import Database
 from hazemark.sources.dataset import Dataset, RecentLanding, Warehouse
 from hazemark.sources.fetch import Fetcher, FetchPolicy
-from hazemark.sources.http import HttpTransport
+from hazemark.sources.http import HttpTransport, SourceError
+from hazemark.sources.sql_views import publish_views
 from hazemark.streaming import loads, monitors, views
 from hazemark.streaming.runner import Job, read_stream
 
@@ -36,6 +37,17 @@ _FEED_JOBS = {
     "alerts": lambda feed, tables, job: monitors.raise_alerts(feed, tables.stations, tables.localities, job),
     "series-state": lambda feed, tables, job: monitors.track_series(feed, job),
 }
+# What each job has found so far. The two that load the warehouse have no result of their own.
+_JOB_RESULTS = {
+    "archive": lambda job: job.state.read(views.ARCHIVE),
+    "hourly-means": lambda job: job.state.read(views.HOURLY_MEANS),
+    "sliding-means": lambda job: job.state.read(views.SLIDING_MEANS),
+    "spells": lambda job: views.spells(job.state.read(views.HIGH_HOURS)),
+    "pairs": lambda job: job.state.read(views.POLLUTANT_PAIRS),
+    "alerts": monitors.read_alerts,
+    "series-state": monitors.read_series_state,
+}
+_LOAD_RECORDS = (*quarantine.TABLES, intake.PARSED_READINGS, intake.PARSED_FETCHES, outcomes.RUN_OUTCOMES)
 
 
 def _targets(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -49,10 +61,15 @@ def _targets(spark: SparkSession, arguments: Arguments) -> DataFrame:
     )
 
 
-def _folders(spark: SparkSession, arguments: Arguments) -> tuple[Warehouse, Dataset]:
+def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     warehouse = Warehouse(spark, arguments.warehouse)
     if not warehouse.table(PARAMETERS).is_written():
         raise SystemExit(f"{arguments.warehouse} is no warehouse; create it with the init command")
+    return warehouse
+
+
+def _folders(spark: SparkSession, arguments: Arguments) -> tuple[Warehouse, Dataset]:
+    warehouse = _warehouse(spark, arguments)
     if arguments.fetched_since:
         return warehouse, RecentLanding(spark, arguments.landing, arguments.fetched_since)
     return warehouse, Dataset(spark, arguments.landing)
@@ -66,12 +83,23 @@ def init(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return warehouse.inventory()
 
 
+def _fetcher(landing: Dataset, arguments: Arguments) -> Fetcher:
+    transport = HttpTransport(arguments.source_url, os.environ.get("HAZEMARK_API_KEY"))
+    policy = FetchPolicy(attempts=arguments.attempts, connections=arguments.connections, pause_s=arguments.pause)
+    return Fetcher(transport, landing, policy)
+
+
+def update(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Fetch, load and report on the targets, and record how each station fared. The key is HAZEMARK_API_KEY."""
+    warehouse, landing = _folders(spark, arguments)
+    fetcher, targets = _fetcher(landing, arguments), _targets(spark, arguments)
+    return runs.fetch_load_report(fetcher, warehouse, targets, arguments.run_time).reports
+
+
 def fetch(spark: SparkSession, arguments: Arguments) -> None:
-    """Land the pages that the targets need. The key is read from HAZEMARK_API_KEY."""
+    """Only land the pages that the targets need. The key is read from HAZEMARK_API_KEY."""
     warehouse, landing = _folders(spark, arguments)
-    transport = HttpTransport(arguments.source_url, os.environ.get("HAZEMARK_API_KEY"))
-    fetcher = Fetcher(transport, landing, FetchPolicy(connections=arguments.connections, pause_s=arguments.pause))
-    acquisition.fetch_targets(fetcher, warehouse, _targets(spark, arguments), arguments.run_time)
+    acquisition.fetch_targets(_fetcher(landing, arguments), warehouse, _targets(spark, arguments), arguments.run_time)
 
 
 def run(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -106,16 +134,27 @@ def report(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return runs.report(Dataset(spark, arguments.warehouse), _targets(spark, arguments), arguments.run_time)
 
 
-def stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a streaming job on what has landed, or keep it running with an interval."""
+def stream(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    """Run a streaming job on what has landed and give its result, or keep it running with an interval."""
     warehouse, landing = _folders(spark, arguments)
     job = Job(Warehouse(spark, arguments.state), arguments.interval)
     if arguments.job == "pages":
-        pages = read_stream(landing, MEASUREMENT_PAGES)
+        pages = read_stream(landing, MEASUREMENT_PAGES, arguments.files_per_batch)
         running = loads.load_pages(pages, warehouse, landing, arguments.run_time, job)
     else:
         running = _FEED_JOBS[arguments.job](read_stream(landing, FEED, arguments.files_per_batch), warehouse, job)
     running.awaitTermination()
+    return peek(spark, arguments) if arguments.job in _JOB_RESULTS else None
+
+
+def peek(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Give what a streaming job has found so far. The job may be running."""
+    return _JOB_RESULTS[arguments.job](Job(Warehouse(spark, arguments.state)))
+
+
+def share(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish the current rows of the six tables as views in Spark's catalog, for plain SQL."""
+    publish_views(_warehouse(spark, arguments), arguments.database)
 
 
 def publish(spark: SparkSession, arguments: Arguments) -> None:
@@ -126,8 +165,8 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite each stored table as a whole, and print the folders that are no longer needed."""
-    for stored in map(Warehouse(spark, arguments.warehouse).table, STORED_TABLES):
+    """Rewrite each table and load record as a whole, and print the folders that are no longer needed."""
+    for stored in map(Warehouse(spark, arguments.warehouse).table, (*STORED_TABLES, *_LOAD_RECORDS)):
         if stored.is_written():
             stored.compact()
             print(*stored.superseded_folders(), sep="\n")
@@ -141,7 +180,7 @@ def query(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, warehouse, landing, recent, targets = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common, warehouse, landing, recent, targets, source = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument(
         "--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="ISO 8601; default: now"
     )
@@ -153,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     either = targets.add_mutually_exclusive_group(required=True)
     either.add_argument("--place", nargs=2, action="append", metavar=("COUNTRY", "LOCALITY"), help="may be repeated")
     either.add_argument("--targets", help="Parquet with target_id, country and locality")
+    source.add_argument("--source-url", required=True, help="base address of the paged source")
+    source.add_argument("--attempts", type=int, default=FetchPolicy.attempts, help="tries per request")
+    source.add_argument("--connections", type=int, help="requests at a time; default: one per core")
+    source.add_argument("--pause", type=float, default=0, help="seconds that a connection rests after each page")
 
     parser = argparse.ArgumentParser(prog="hazemark", description="Load and analyse air-quality readings with Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -164,10 +207,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(init, warehouse).add_argument("--copy-from", help="folder of tables to start from")
-    fetching = add(fetch, warehouse, landing, targets)
-    fetching.add_argument("--source-url", required=True, help="base address of the paged source")
-    fetching.add_argument("--connections", type=int, help="requests at a time; default: one per core")
-    fetching.add_argument("--pause", type=float, default=0, help="seconds that a connection rests after each page")
+    add(update, warehouse, landing, targets, source)
+    add(fetch, warehouse, landing, targets, source)
     add(run, warehouse, landing, recent, targets)
     add(load, warehouse, landing, recent)
     add(backfill, warehouse, landing, recent)
@@ -181,7 +222,11 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=["pages", *_FEED_JOBS])
     streaming.add_argument("--state", required=True, help="this job's own folder for its checkpoint and results")
     streaming.add_argument("--interval", help='such as "5 minutes"; default: stop when all is read')
-    streaming.add_argument("--files-per-batch", type=int, help="feed files per micro-batch; default: all")
+    streaming.add_argument("--files-per-batch", type=int, help="landed files per micro-batch; default: all")
+    peeking = add(peek)
+    peeking.add_argument("job", choices=list(_JOB_RESULTS))
+    peeking.add_argument("--state", required=True, help="the job's own folder")
+    add(share, warehouse).add_argument("--database", default="hazemark", help="default: %(default)s")
     add(publish, warehouse).add_argument("--jdbc-url", required=True)
     add(compact, warehouse)
     querying = add(query)
@@ -195,7 +240,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     if arguments.verbose:
         logging.getLogger("hazemark").setLevel(logging.INFO)
-    result = arguments.command(spark or build_session(), arguments)
+    try:
+        result = arguments.command(spark or build_session(), arguments)
+    except SourceError as refusal:
+        raise SystemExit(str(refusal)) from None
     if result is None:
         return
     if arguments.output:

@@ -2,14 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -22,12 +22,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below `folder` that match a glob `pattern`, relative to the folder and sorted."""
+def find(spark: SparkSession, folder: str, pattern: str, earlier: Sequence[str] = ()) -> list[str]:
+    """The sorted names in `folder` that match a glob `pattern`.
+
+    Names leave the JVM one by one. So if the listing has only grown since an `earlier` answer, that is reused.
+    """
     store, hadoop_path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
     matches = store.globStatus(hadoop_path) or []
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+    def name(place: int) -> str:
+        return matches[place].getPath().getName()
+
+    unchanged = earlier if 0 < len(earlier) <= len(matches) and name(len(earlier) - 1) == earlier[-1] else ()
+    return [*unchanged, *map(name, range(len(unchanged), len(matches)))]
 
 
 def _make_folder(spark: SparkSession, parent: str):

@@ -31,7 +31,8 @@ class ParsedReadings:
     """What a set of measurement pages holds.
 
     `records` has every record of the good fetches, typed; one that cannot be loaded has a `reason`
-    and keeps its texts. `pages` has at least one row per page, telling whether it `failed`.
+    and keeps its texts. `pages` has at least one row per page, telling whether it `failed`, and one
+    per `measurement_timestamp` in it.
     """
 
     records: DataFrame
@@ -71,7 +72,8 @@ def parse_readings(pages: DataFrame) -> ParsedReadings:
         )
     )
     stored = materialize(checked, "reading-records")
-    return ParsedReadings(of_good_fetches(stored), stored.select("sensor_id", "fetched_at", "page", "failed"))
+    outline = stored.select("sensor_id", "fetched_at", "page", "failed", "measurement_timestamp")
+    return ParsedReadings(of_good_fetches(stored), outline)
 
 
 def one_per_instant(passing: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _reads_little(rows) and rows.agg(_decoded_bytes(rows)).collect()[0]["bytes"] <= _broadcast_limit(rows)
 
 
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """`rows` as a side of a join: broadcast if measured to fit, and else shuffled however small its files are."""
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
+
+
 def measured(rows: DataFrame, label: str = "lookup") -> tuple[DataFrame, bool]:
     """`rows` in a form that is cheap to read again, and whether they fit a broadcast.
 
@@ -114,7 +119,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     tasks. A row falls into one band of tiles by its hash, and is copied once per band of the other side.
     """
     key_hash = _key_hash(left, on)
-    sides = left.select(key_hash.alias("_key"), F.lit(True).alias("_is_left")).union(right.select(key_hash, F.lit(False)))
+    sides = left.select(key_hash, F.lit(True)).union(right.select(key_hash, F.lit(False))).toDF("_key", "_is_left")
     sizes = sides.groupBy("_key").agg(F.expr("count_if(_is_left) as _left"), F.expr("count_if(not _is_left) as _right"))
     pairs = F.expr("double(_left) * _right")
     fair_share = sizes.agg(F.sum(pairs)).scalar() / _SALTED_KEYS

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemark.operators.joins import fits_broadcast
+from hazemark.operators.joins import broadcast_if_fits, fits_broadcast
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -80,7 +80,7 @@ def append_strictly(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
 
 def replace_matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert whole rows. The stored side needs no shuffle when the incoming keys can be broadcast."""
-    return incoming.unionByName(stored.join(incoming.select(*key), list(key), "left_anti"))
+    return incoming.unionByName(stored.join(broadcast_if_fits(incoming.select(*key)), list(key), "left_anti"))
 
 
 def update_matching(
@@ -91,7 +91,7 @@ def update_matching(
     A listed column that `incoming` lacks is skipped. `action` is 'updated' or 'kept'.
     """
     update = [column for column in update if column in incoming.columns]
-    return _merge(stored, incoming.select(*key, *update), key, update, "left")
+    return _merge(stored, broadcast_if_fits(incoming.select(*key, *update)), key, update, "left")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:

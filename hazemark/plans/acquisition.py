@@ -1,39 +1,67 @@
 """Fetching from the source everything that a load of some targets needs."""
 
-from datetime import datetime
+import logging
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazemark.ingest import countries, sensors, stations
 from hazemark.ingest.stations import PLACE
 from hazemark.operators.joins import join_lookup
-from hazemark.schema import COUNTRY_PAGES, LOCATION_PAGES, MEASUREMENT_PAGES, SENSOR_PAGES
+from hazemark.schema import COUNTRY_PAGES, LOCATION_PAGES, MEASUREMENT_PAGES, PAGE_TABLES, SENSOR_PAGES
 from hazemark.session import materialize
 from hazemark.sources import fetch
-from hazemark.sources.dataset import Dataset
+from hazemark.sources.dataset import Dataset, SingleLanding
 from hazemark.sources.fetch import Fetcher
+from hazemark.sources.http import SourceError
+from hazemark.sources.pages import decode_pages, fetch_key, fetch_outcomes
 
+log = logging.getLogger(__name__)
 
-def fetch_targets(fetcher: Fetcher, tables: Dataset, targets: DataFrame, run_time: datetime) -> None:
+
+def fetch_targets(fetcher: Fetcher, tables: Dataset, targets: DataFrame, run_time: datetime) -> SingleLanding:
     """Land the country list, the listings of the targets' countries, and their stations' sensors and readings.
 
-    Each step asks only for what the landed pages before it call for: no station outside the targets,
-    no unmonitored sensor, and no reading before a series' watermark in the stored `tables`. All pages
-    are stamped with `run_time`, which must differ from that of every earlier fetch.
+    Each step asks only for what the pages of the step before call for: no station outside the targets,
+    no unmonitored sensor, and no reading before a series' watermark in the stored `tables` or after
+    `run_time`. Pages are stamped by the clock, so an attempt that is repeated with the same run time is
+    a fetch of its own. Returns those pages. Raises `SourceError` if not even the country list arrives.
     """
-    landing = fetcher.landing
-    fetcher.land(fetch.country_requests(landing.spark), COUNTRY_PAGES, run_time)
+    landed = SingleLanding(fetcher.landing.spark, fetcher.landing.folder, datetime.now(timezone.utc))
+    fetcher.land(fetch.country_requests(landed.spark), COUNTRY_PAGES, landed.fetched_at)
+    if not decode_pages(landed.country_pages, "struct<>").where("failed").isEmpty():
+        cause = landed.country_pages.agg(F.max("error")).first()[0] or "its answer is no JSON object"
+        raise SourceError(f"The source did not deliver the country list: {cause}")
 
-    resolved = countries.resolve_targets(targets, tables.countries, countries.scan_countries(landing.country_pages))
+    resolved = countries.resolve_targets(targets, tables.countries, countries.scan_countries(landed.country_pages))
     places = materialize(resolved.select(PLACE).dropna().distinct(), "places")
-    fetcher.land(fetch.location_requests(places), LOCATION_PAGES, run_time)
+    fetcher.land(fetch.location_requests(places), LOCATION_PAGES, landed.fetched_at)
 
-    listed = stations.current_stations(stations.station_records(landing.location_pages)).where("valid")
+    listed = stations.current_stations(stations.station_records(landed.location_pages)).where("valid")
     in_places = join_lookup(listed, places, PLACE, ["station_id"], "left_semi")
     wanted = materialize(in_places.select("station_id"), "stations")
-    fetcher.land(fetch.sensor_requests(wanted), SENSOR_PAGES, run_time)
+    fetcher.land(fetch.sensor_requests(wanted), SENSOR_PAGES, landed.fetched_at)
 
     # A station that is not stored yet has no key and so no watermark: it gets the range of a first load.
     keyed = wanted.join(tables.stations, "station_id", "left")
-    ranges = sensors.plan_ranges(landing.sensor_pages, tables.parameters, keyed, tables.watermarks, run_time)
-    fetcher.land(fetch.measurement_requests(ranges), MEASUREMENT_PAGES, run_time)
+    ranges = sensors.plan_ranges(landed.sensor_pages, tables.parameters, keyed, tables.watermarks, run_time)
+    fetcher.land(fetch.measurement_requests(ranges), MEASUREMENT_PAGES, landed.fetched_at)
+
+    errors = [landed.read(table).select(F.lit(table.name).alias("kind"), "error") for table in PAGE_TABLES]
+    for kind, count in reduce(DataFrame.union, errors).dropna().groupBy("kind").count().collect():
+        log.warning("%d request(s) for %s kept failing", count, kind)
+    return landed
+
+
+def landed_fetches(landing: Dataset) -> DataFrame:
+    """One row per fetch in the four page tables: what was asked for, how much came, and whether it `failed`."""
+
+    def outcomes(name: str, pages: DataFrame) -> DataFrame:
+        requested_id = key[0] if len(key := fetch_key(pages)) > 1 else "bigint(null)"
+        return fetch_outcomes(decode_pages(pages, "struct<>")).selectExpr(
+            f"'{name}' as source_table", f"{requested_id} as requested_id", "page_count", "record_count", "failed"
+        )
+
+    return reduce(DataFrame.unionByName, [outcomes(table.name, landing.read(table)) for table in PAGE_TABLES])

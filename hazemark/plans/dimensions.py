@@ -42,9 +42,14 @@ class Listing:
 
 def add_parameters(warehouse: Warehouse, parameters: Sequence[Parameter]) -> None:
     """Start monitoring each pollutant whose id and name are both new."""
-    configured = watermarks.configured_parameters(warehouse.parameters)
-    ids, names = {row.parameter_id for row in configured}, {row.parameter_name for row in configured}
-    last_key = max((row.parameter_sk for row in configured), default=0)
+    ids = [parameter.parameter_id for parameter in parameters]
+    names = [parameter.parameter_name for parameter in parameters]
+    last_key, *taken = warehouse.parameters.agg(
+        F.zeroifnull(F.max("parameter_sk")),
+        F.collect_set(F.when(F.col("parameter_id").isin(ids), F.col("parameter_id"))),
+        F.collect_set(F.when(F.col("parameter_name").isin(names), F.col("parameter_name"))),
+    ).first()
+    ids, names = map(set, taken)
     rows = []
     for parameter in parameters:
         if len(parameter.parameter_name) > MAX_LENGTH["parameter"] or len(parameter.unit) > MAX_LENGTH["unit"]:
@@ -55,7 +60,8 @@ def add_parameters(warehouse: Warehouse, parameters: Sequence[Parameter]) -> Non
             rows.append(F.struct(*map(F.lit, (last_key + len(rows) + 1, *parameter))))
     if rows:
         added = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-        warehouse.table(PARAMETERS).append(added.toDF(*PARAMETERS.columns))
+        extended = merge.append_strictly(warehouse.parameters, added.toDF(*PARAMETERS.columns), PARAMETERS.key)
+        warehouse.table(PARAMETERS).replace(extended)
 
 
 def load_countries(warehouse: Warehouse, targets: DataFrame, landing: Dataset) -> DataFrame:
@@ -65,7 +71,8 @@ def load_countries(warehouse: Warehouse, targets: DataFrame, landing: Dataset) -
     new = resolved.where("status = 'inserted'").select(countries.COUNTRY_COLUMNS)
     if not new.isEmpty():
         keyed = assign_keys(new.distinct(), warehouse.countries, ["country_id"], "country_sk")
-        warehouse.table(COUNTRIES).append(keyed)
+        extended = merge.insert_if_absent(warehouse.countries, keyed.select(COUNTRIES.columns), ["country_id"])
+        warehouse.table(COUNTRIES).replace(extended)
     return resolved
 
 

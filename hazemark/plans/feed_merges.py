@@ -1,6 +1,6 @@
 """Merging a batch of flat readings into the fact table, under each rule for a key that is already stored.
 
-All of them read and rewrite only the dates on which the batch falls.
+All of them read only the dates on which the batch falls, and rewrite only those on which it changes a row.
 """
 
 from pyspark.sql import DataFrame
@@ -51,9 +51,9 @@ def upsert_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 def insert_absent_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Insert the first delivery of each new key and leave stored facts alone. Returns the inserted rows."""
     valid = valid_deliveries(feed, warehouse.stations).drop("received_at")
-    first = merge.first_per_key(valid, FACTS.key, ["delivery_id"]).select(FACTS.columns)
+    first = materialize(merge.first_per_key(valid, FACTS.key, ["delivery_id"]).select(FACTS.columns), "deliveries")
     facts = warehouse.table(FACTS)
-    inserted = materialize(merge.absent_rows(facts.read_alongside(feed), first, FACTS.key), "inserted")
+    inserted = materialize(merge.absent_rows(facts.read_alongside(first), first, FACTS.key), "inserted")
     facts.append(inserted)
     return inserted
 
@@ -62,9 +62,9 @@ def correct_values(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Overwrite the value, never the unit, of stored facts and insert nothing. Returns the corrections offered."""
     usable = feed.select("delivery_id", *FACTS.key, "value").dropna()
     corrections = materialize(latest_deliveries(usable), "corrections")
-    warehouse.table(FACTS).rewrite_alongside(
-        corrections, lambda stored: merge.update_matching(stored, corrections, FACTS.key, ["value"])
-    )
+    facts = warehouse.table(FACTS)
+    corrected = merge.update_matching(facts.read_alongside(corrections), corrections, FACTS.key, ["value"])
+    facts.upsert(materialize(corrected.where(F.col("action") == merge.UPDATED), "corrected"))
     return corrections
 
 

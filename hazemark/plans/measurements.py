@@ -17,6 +17,7 @@ from hazemark.ingest.readings import ParsedReadings
 from hazemark.operators import merge
 from hazemark.operators.joins import join_lookup
 from hazemark.plans import quarantine, watermarks
+from hazemark.plans.intake import Intake, take_in
 from hazemark.schema import FACTS, WATERMARKS
 from hazemark.session import concurrently, materialize
 from hazemark.sources.dataset import Dataset, Warehouse
@@ -25,14 +26,6 @@ from hazemark.sources.pages import latest_fetches
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Intake:
-    """The landed pages, parsed: the `monitored` sensors of all stations and all `readings`."""
-
-    monitored: DataFrame
-    readings: ParsedReadings
-
-
 @dataclass(frozen=True)
 class Batch:
     """The `readings` to store, one per fact key, and the `held` series whose watermark must not move."""
@@ -40,6 +33,11 @@ class Batch:
     readings: DataFrame
     held: DataFrame
 
+    @property
+    def progress(self) -> DataFrame:
+        """The `batch_statistics` of the series that are not held."""
+        return watermarks.batch_statistics(self.readings).join(self.held, list(WATERMARKS.key), "left_anti")
+
 
 def accept_pages(warehouse: Warehouse, pages: DataFrame) -> ParsedReadings:
     """Parse measurement pages, setting aside their failed fetches and rejected readings."""
@@ -48,18 +46,6 @@ def accept_pages(warehouse: Warehouse, pages: DataFrame) -> ParsedReadings:
     return parsed
 
 
-def take_in(warehouse: Warehouse, landing: Dataset, parameters: DataFrame) -> Intake:
-    """Parse the landed sensor and measurement pages. This needs no dimension, so it can run beside their load."""
-    monitored = sensors.monitored_sensors(sensors.scan_station_sensors(landing.sensor_pages), parameters)
-    return Intake(
-        *concurrently(
-            warehouse.spark,
-            lambda: materialize(monitored, "sensors"),
-            lambda: accept_pages(warehouse, landing.measurement_pages),
-        )
-    )
-
-
 def series_with_failures(ranges: DataFrame, latest: DataFrame) -> DataFrame:
     """The series with a sensor whose `latest` fetch failed. Moving on would skip that sensor's readings."""
     failing = join_lookup(ranges, latest.where("failed"), ["sensor_id"], ["station_sk"], "left_semi")
@@ -71,47 +57,24 @@ def prepare_batch(warehouse: Warehouse, intake: Intake, stations: DataFrame, run
     due = sensors.fetch_ranges(sensors.station_sensors(intake.monitored, stations), warehouse.watermarks, run_time)
     ranges = materialize(due, "ranges")
     return Batch(
-        materialize(readings.due_readings(intake.readings.passing, ranges), "readings"),
-        series_with_failures(ranges, latest_fetches(intake.readings.pages, "sensor_id")),
+        materialize(readings.due_readings(intake.passing(ranges), ranges), "readings"),
+        series_with_failures(ranges, latest_fetches(intake.fetches, "sensor_id")),
     )
 
 
 def write_facts(warehouse: Warehouse, batch: Batch) -> None:
-    facts = warehouse.table(FACTS)
-    facts.upsert(_without_repeats(warehouse, batch.readings) if facts.is_written() else batch.readings)
-
-
-def _without_repeats(warehouse: Warehouse, due: DataFrame) -> DataFrame:
-    """Leave out the reading at each watermark, which every load gets again, unless it was revised.
-
-    Otherwise each station that closed long ago would have its last date rewritten by every run.
-    """
-    marks = warehouse.watermarks.withColumnRenamed("last_updated_at", "measurement_timestamp")
-    at_marks = materialize(due.join(marks, marks.columns, "left_semi").select(FACTS.columns), "repeats")
-    if at_marks.isEmpty():
-        return due
-    stored = warehouse.table(FACTS).read_alongside(at_marks)
-    unchanged = stored.join(at_marks, FACTS.columns, "left_semi")
-    return materialize(merge.absent_rows(unchanged, due, FACTS.key), "readings")
-
-
-def write_watermarks(warehouse: Warehouse, batch: Batch) -> None:
-    loaded = watermarks.batch_statistics(batch.readings)
-    watermarks.advance_watermarks(warehouse, loaded.join(batch.held, list(WATERMARKS.key), "left_anti"))
+    warehouse.table(FACTS).upsert(batch.readings)
 
 
-def load_readings(warehouse: Warehouse, intake: Intake, stations: DataFrame, run_time: datetime) -> None:
+def load_readings(warehouse: Warehouse, intake: Intake, stations: DataFrame, run_time: datetime) -> Batch:
     """Upsert what is due for `stations`, then advance their watermarks."""
     batch = prepare_batch(warehouse, intake, stations, run_time)
     write_facts(warehouse, batch)
-    write_watermarks(warehouse, batch)
+    watermarks.advance_watermarks(warehouse, batch.progress)
     if log.isEnabledFor(logging.INFO):
-        log.info(
-            "Upserted %d readings and rejected %d; failed fetches hold back %d series",
-            batch.readings.count(),
-            intake.readings.rejected.count(),
-            batch.held.distinct().count(),
-        )
+        counts = batch.readings.count(), batch.held.distinct().count()
+        log.info("Upserted %d readings; failed fetches hold back %d series", *counts)
+    return batch
 
 
 def backfill_readings(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> DataFrame:
@@ -122,7 +85,7 @@ def backfill_readings(warehouse: Warehouse, landing: Dataset, run_time: datetime
     """
     intake = take_in(warehouse, landing, warehouse.parameters)
     stored_sensors = sensors.station_sensors(intake.monitored, warehouse.stations)
-    up_to_now = intake.readings.passing.where(F.col("measurement_timestamp") <= as_utc(run_time))
+    up_to_now = intake.passing().where(F.col("measurement_timestamp") <= as_utc(run_time))
     landed = readings.one_per_fact(readings.label_readings(up_to_now, stored_sensors))
     landed = materialize(landed.select(FACTS.columns), "readings")
     facts = warehouse.table(FACTS)

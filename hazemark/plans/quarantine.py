@@ -35,6 +35,7 @@ REJECTED_DELIVERIES = Table(
     dated_by="received_at",
     date_column="received_date",
 )
+TABLES = (REJECTED_TARGETS, REJECTED_STATIONS, REJECTED_READINGS, FAILED_FETCHES, REJECTED_DELIVERIES)
 
 
 def set_aside_targets(warehouse: Warehouse, resolved_targets: DataFrame, current_stations: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Named queries that run a job on a scratch copy of a folder's tables and show what it wrote."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,12 +12,14 @@ from hazemark.ingest.countries import COUNTRY_COLUMNS
 from hazemark.ingest.feed import latest_deliveries, valid_deliveries
 from hazemark.ingest.stations import STATION_DETAILS
 from hazemark.operators import merge
-from hazemark.operators.joins import join_lookup
+from hazemark.operators.joins import broadcast_if_fits, join_lookup
 from hazemark.plans import daily_summary, dimensions, feed_merges, measurements, quarantine, runs, watermarks
+from hazemark.plans.intake import take_in
 from hazemark.reports.scope import enrich, on_dates_of
 from hazemark.schema import FACTS, SERIES, VALUE_SUM, WATERMARKS
 from hazemark.session import materialize
 from hazemark.sources.dataset import Dataset, Warehouse
+from hazemark.sources.sql_views import publish_views, published_inventory
 
 SULPHUR_DIOXIDE = Parameter(6, "so2", MICROGRAMS_PER_M3)
 
@@ -28,7 +31,7 @@ def _working_copy(spark: SparkSession, folder: str) -> tuple[Dataset, Warehouse]
 
 def _marked(table: DataFrame, chosen: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """`table` with a `flag` that is true for the keys of `chosen`."""
-    joined = table.join(chosen.selectExpr(*key, f"true as {flag}"), list(key), "left")
+    joined = table.join(broadcast_if_fits(chosen.selectExpr(*key, f"true as {flag}")), list(key), "left")
     return joined.selectExpr(*table.columns, f"{flag} is not null as {flag}")
 
 
@@ -115,7 +118,7 @@ def incremental_load(spark: SparkSession, folder: str, run_time: datetime = RUN_
 def load_restart(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each series' state after a load stopped between facts and watermarks and was started again."""
     data, interrupted = _working_copy(spark, folder)
-    intake = measurements.take_in(interrupted, data, interrupted.parameters)
+    intake = take_in(interrupted, data, interrupted.parameters)
     batch = measurements.prepare_batch(interrupted, intake, interrupted.stations, run_time)
     measurements.write_facts(interrupted, batch)
 
@@ -133,7 +136,7 @@ def add_monitored_parameter(
     data, warehouse = _working_copy(spark, folder)
     configured = runs.start_monitoring(warehouse, data, parameter, run_time)
     marks = join_lookup(warehouse.watermarks, configured, ["parameter_sk"], ["station_sk"], "left_semi")
-    names = [row.parameter_name for row in watermarks.configured_parameters(configured)]
+    names = [row.parameter_name for row in configured.take(1)]
     loaded = _with_fact_totals(marks, configured, warehouse.facts.where(F.col("parameter").isin(names)))
     return (
         warehouse.stations.join(loaded, "station_sk", "left")
@@ -177,7 +180,7 @@ def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_watermarks(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every watermark before and after the load state is rebuilt from the stored facts."""
     data, warehouse = _working_copy(spark, folder)
-    watermarks.rebuild_watermarks(warehouse, run_time)
+    runs.repair_watermarks(warehouse, data, run_time)
     return _before_and_after(data, warehouse).select(*WATERMARKS.key, "previous_watermark", "last_updated_at")
 
 
@@ -222,6 +225,20 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feed_merges.append_clean_batches(warehouse, data.feed)
 
 
+def publish_sql_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What plain SQL finds in a warehouse that was published, had the feed merged in, and was published again."""
+    data, warehouse = _working_copy(spark, folder)
+    database = f"hazemark_{uuid.uuid4().hex[:12]}"
+    warehouse.create_tables()
+    try:
+        publish_views(warehouse, database)
+        feed_merges.upsert_feed(warehouse, data.feed)
+        publish_views(warehouse, database)
+        return materialize(published_inventory(spark, database), "inventory")
+    finally:
+        spark.sql(f"drop database if exists {database} cascade")
+
+
 def refresh_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary after the feed is merged, marking the rows that had to be refreshed."""
     data, warehouse = _working_copy(spark, folder)

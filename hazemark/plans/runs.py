@@ -2,19 +2,33 @@
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.defaults import DEFAULT_PARAMETERS, Parameter
-from hazemark.plans import dimensions, measurements, watermarks
+from hazemark.functions.times import as_utc
+from hazemark.ingest import sensors
+from hazemark.plans import acquisition, dimensions, measurements, watermarks
+from hazemark.plans.intake import take_in
+from hazemark.plans.outcomes import RUN_OUTCOMES, Load, station_outcomes
+from hazemark.quality.loads import latest_sensor_fetches
 from hazemark.reports.insights import insights
 from hazemark.session import concurrently, materialize
 from hazemark.sources.dataset import Dataset, Warehouse
+from hazemark.sources.fetch import Fetcher
 
 log = logging.getLogger(__name__)
 
 
+class Run(NamedTuple):
+    """The three `reports` of a run's targets, and its `outcomes` per target and station as stored."""
+
+    reports: DataFrame
+    outcomes: DataFrame
+
+
 def initialise(warehouse: Warehouse) -> None:
     """Create the six tables where they are absent, and monitor the default pollutants unless others are chosen."""
     warehouse.create_tables()
@@ -22,10 +36,10 @@ def initialise(warehouse: Warehouse) -> None:
         dimensions.add_parameters(warehouse, DEFAULT_PARAMETERS)
 
 
-def load_targets(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run_time: datetime) -> DataFrame:
+def load_targets(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run_time: datetime) -> Load:
     """Load the countries, localities, stations and new readings of all targets from landed pages.
 
-    Returns the targets for which a station was loaded. The others go to quarantine and stop no one.
+    Targets for which no station can be loaded go to quarantine and stop no one.
     """
 
     def load_dimensions() -> tuple[dimensions.Listing, DataFrame]:
@@ -33,10 +47,10 @@ def load_targets(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run
         return listing, dimensions.load_stations(warehouse, listing)
 
     (listing, loaded_stations), intake = concurrently(
-        warehouse.spark, load_dimensions, lambda: measurements.take_in(warehouse, landing, warehouse.parameters)
+        warehouse.spark, load_dimensions, lambda: take_in(warehouse, landing, warehouse.parameters)
     )
-    measurements.load_readings(warehouse, intake, loaded_stations, run_time)
-    return listing.targets_with_stations(valid_only=True).select(targets.columns)
+    batch = measurements.load_readings(warehouse, intake, loaded_stations, run_time)
+    return Load(listing, loaded_stations, intake, batch)
 
 
 def report(tables: Dataset, targets: DataFrame, run_time: datetime) -> DataFrame:
@@ -49,20 +63,47 @@ def report(tables: Dataset, targets: DataFrame, run_time: datetime) -> DataFrame
 
 def full_run(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run_time: datetime) -> DataFrame:
     """Load all targets, then report on those that have a station, from the tables as written."""
-    return report(warehouse, load_targets(warehouse, landing, targets, run_time), run_time)
+    load = load_targets(warehouse, landing, targets, run_time)
+    return report(warehouse, load.listing.targets_with_stations(valid_only=True), run_time)
+
+
+def fetch_load_report(fetcher: Fetcher, warehouse: Warehouse, targets: DataFrame, run_time: datetime) -> Run:
+    """Fetch what the targets need, load just those pages, report, and store how each station fared.
+
+    Raises `SourceError`, with the warehouse untouched, if the source does not answer at all. A sensor
+    that fails stops nothing else: its station is 'fetch_failed' and the next run asks for its range again.
+    """
+    landed = acquisition.fetch_targets(fetcher, warehouse, targets, run_time)
+    load = load_targets(warehouse, landed, targets, run_time)
+    reports = report(warehouse, load.listing.targets_with_stations(valid_only=True), run_time)
+
+    outcomes = station_outcomes(load, sensors.scan_station_sensors(landed.sensor_pages), warehouse.parameters, reports)
+    stored = warehouse.table(RUN_OUTCOMES)
+    stored.append(outcomes.withColumns({"fetched_at": F.lit(landed.fetched_at), "run_time": F.lit(as_utc(run_time))}))
+    of_this_run = stored.read([landed.fetched_at.date().isoformat()]).where(F.col("fetched_at") == landed.fetched_at)
+    return Run(reports, of_this_run.select(outcomes.columns))
 
 
 def incremental_load(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> None:
     """Load the new readings of every stored station."""
-    intake = measurements.take_in(warehouse, landing, warehouse.parameters)
+    intake = take_in(warehouse, landing, warehouse.parameters)
     measurements.load_readings(warehouse, intake, warehouse.stations, run_time)
 
 
+def repair_watermarks(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> None:
+    """Rebuild the watermarks from the facts, without raising those that a failed fetch holds."""
+    monitored = sensors.monitored_sensors(sensors.scan_station_sensors(landing.sensor_pages), warehouse.parameters)
+    held = measurements.series_with_failures(
+        sensors.station_sensors(monitored, warehouse.stations), latest_sensor_fetches(landing.measurement_pages)
+    )
+    watermarks.rebuild_watermarks(warehouse, held, run_time)
+
+
 def start_monitoring(warehouse: Warehouse, landing: Dataset, parameter: Parameter, run_time: datetime) -> DataFrame:
     """Configure one more pollutant and load its first week at every stored station. Returns its row."""
     dimensions.add_parameters(warehouse, [parameter])
     configured = warehouse.parameters.where(F.col("parameter_id") == parameter.parameter_id)
     watermarks.seed_watermarks(warehouse, warehouse.stations, configured)
-    intake = measurements.take_in(warehouse, landing, configured)
+    intake = take_in(warehouse, landing, configured)
     measurements.load_readings(warehouse, intake, warehouse.stations, run_time)
     return configured

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.functions.times import as_utc
@@ -11,21 +11,11 @@ from hazemark.schema import SERIES, WATERMARKS
 from hazemark.session import materialize
 from hazemark.sources.dataset import Warehouse
 
-MAX_PARAMETERS = 1_000
-
-
-def configured_parameters(parameters: DataFrame) -> list[Row]:
-    """The rows of the pollutant list. It is configuration, and refused if it is not short."""
-    rows = parameters.take(MAX_PARAMETERS + 1)
-    if len(rows) > MAX_PARAMETERS:
-        raise ValueError(f"More than {MAX_PARAMETERS} pollutants are configured")
-    return rows
-
 
 def series_grid(stations: DataFrame, parameters: DataFrame) -> DataFrame:
     """Every `station_sk` with every `parameter_sk`, whether or not the station has such a sensor."""
-    keys = F.lit([row.parameter_sk for row in configured_parameters(parameters)]).cast("array<bigint>")
-    return stations.select("station_sk", F.explode(keys).alias("parameter_sk"))
+    keys = parameters.agg(F.collect_list("parameter_sk")).scalar()
+    return stations.withColumn("keys", keys).select("station_sk", F.explode("keys").alias("parameter_sk"))
 
 
 def with_parameter_name(series: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -55,17 +45,35 @@ def advance_watermarks(warehouse: Warehouse, statistics: DataFrame) -> None:
     )
 
 
-def rebuild_watermarks(warehouse: Warehouse, run_time: datetime) -> None:
+def advance_few_watermarks(warehouse: Warehouse, statistics: DataFrame) -> None:
+    """`advance_watermarks` for a batch that moves a small share of them: only those are written."""
+    marks = warehouse.watermarks.join(statistics, list(WATERMARKS.key))
+    raised = marks.select(*WATERMARKS.key, F.greatest("last_updated_at", "batch_latest").alias("last_updated_at"))
+    warehouse.table(WATERMARKS).upsert(raised)
+
+
+def rebuild_watermarks(warehouse: Warehouse, held: DataFrame, run_time: datetime) -> None:
     """Set the watermark of every monitored series to its latest fact up to `run_time`, null without one.
 
     This repairs lost or wrong load state, and is the only step that may move a watermark back.
     Facts dated in the future are left out, since a mark there would stop a series from loading.
+    The mark of a `held` series never rises: a failed sensor still owes readings from there on.
     """
-    parameters = warehouse.parameters
+    parameters, key = warehouse.parameters, list(WATERMARKS.key)
     latest = (
         warehouse.facts.where(F.col("measurement_timestamp") <= as_utc(run_time))
         .groupBy(*SERIES)
-        .agg(F.max("measurement_timestamp").alias("last_updated_at"))
+        .agg(F.max("measurement_timestamp").alias("latest"))
+    )
+    rebuilt = (
+        with_parameter_name(series_grid(warehouse.stations, parameters), parameters)
+        .join(latest, list(SERIES), "left")
+        .join(warehouse.watermarks, key, "left")
+        .join(held.selectExpr(*key, "true as is_held").distinct(), key, "left")
+        .selectExpr(
+            *key,
+            """case when is_held is null or latest is null or latest < last_updated_at then latest
+                    else last_updated_at end as last_updated_at""",
+        )
     )
-    series = with_parameter_name(series_grid(warehouse.stations, parameters), parameters)
-    warehouse.table(WATERMARKS).upsert(materialize(series.join(latest, list(SERIES), "left"), "watermarks"))
+    warehouse.table(WATERMARKS).upsert(materialize(rebuilt, "watermarks"))

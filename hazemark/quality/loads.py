@@ -12,7 +12,7 @@ from hazemark.ingest import readings
 from hazemark.ingest.sensors import monitored_sensors
 from hazemark.ingest.stations import PLACE
 from hazemark.operators import merge
-from hazemark.operators.joins import join_lookup
+from hazemark.operators.joins import join_lookup, tiled_join
 from hazemark.reports.scope import on_dates_of
 from hazemark.schema import FACTS, PARAMETERS, SERIES
 from hazemark.session import materialize
@@ -24,6 +24,13 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return decode_pages(pages, "struct<>")
 
 
+def latest_sensor_fetches(measurement_pages: DataFrame) -> DataFrame:
+    """Each sensor's latest fetch, and whether it `failed`. No page of an earlier fetch is parsed."""
+    newest = measurement_pages.groupBy("sensor_id").agg(F.max("fetched_at").alias("fetched_at"))
+    pages = join_lookup(measurement_pages, newest, newest.columns, ["page"], "left_semi")
+    return latest_fetches(_outlines(pages), "sensor_id")
+
+
 def fetch_health(page_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per page table and day, how many fetches failed, stopped after a full page or came back empty."""
     outcomes = [
@@ -62,8 +69,12 @@ def station_load_status(
     stations: DataFrame, sensors: DataFrame, parameters: DataFrame, measurement_pages: DataFrame
 ) -> DataFrame:
     """Whether each stored station's readings could be loaded, and the first reason if not."""
+    return station_statuses(stations, sensors, parameters, latest_sensor_fetches(measurement_pages))
+
+
+def station_statuses(stations: DataFrame, sensors: DataFrame, parameters: DataFrame, latest: DataFrame) -> DataFrame:
+    """`station_load_status` where each sensor's `latest` fetch is known already."""
     counts = ["sensors_found", "sensors_relevant", "sensors_failed"]
-    latest = latest_fetches(_outlines(measurement_pages), "sensor_id")
     per_station = _sensor_counts(sensors, parameters, latest, F.count_if("failed").alias("sensors_failed"))
     status = (
         F.when(F.col("sensors_found") == 0, "no_sensors")
@@ -171,7 +182,7 @@ def sensor_agreement(monitored: DataFrame, measurement_pages: DataFrame) -> Data
     series, pair = ["station_id", "parameter_sk"], ["first_sensor_id", "second_sensor_id"]
     earlier = monitored.selectExpr(*series, "parameter", "sensor_id as first_sensor_id", "list_index as first_index")
     later = monitored.selectExpr(*series, "sensor_id as second_sensor_id", "list_index as second_index")
-    pairs = join_lookup(earlier, later, series, ["first_sensor_id"]).where("first_index < second_index")
+    pairs = tiled_join(earlier, later, series).where("first_index < second_index")
     pairs = materialize(pairs, "sensor-pairs")
 
     paired = pairs.selectExpr("first_sensor_id as sensor_id").union(pairs.select("second_sensor_id")).distinct()
@@ -183,7 +194,7 @@ def sensor_agreement(monitored: DataFrame, measurement_pages: DataFrame) -> Data
     )
     difference = F.col("second_value") - F.col("first_value")
     shared = (
-        join_lookup(first, pairs.select(pair).distinct(), ["first_sensor_id"], ["measurement_timestamp"])
+        tiled_join(first, pairs.select(pair).distinct(), ["first_sensor_id"])
         .join(second, ["second_sensor_id", "measurement_timestamp"])
         .groupBy(pair)
         .agg(

@@ -24,6 +24,9 @@ class Dataset:
     queries run on exported files and on a warehouse.
     """
 
+    # Loads take no readings from fetches made before this time.
+    fetched_since: datetime | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
@@ -55,18 +58,26 @@ class Dataset:
 
 
 class RecentLanding(Dataset):
-    """A landing folder without the measurement pages fetched before `start`, which earlier runs have loaded.
+    """A landing folder whose readings fetched before `start` are not loaded again.
 
-    All pages of a landed file share their fetch time, so older files are skipped by their statistics.
+    The older fetches still count where they failed, so a held watermark stays held.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: datetime):
         super().__init__(spark, folder)
-        self.start = as_utc(start)
+        self.fetched_since = as_utc(start)
+
+
+class SingleLanding(Dataset):
+    """The pages that one run put into a landing folder. A file has one fetch time, so others are skipped unread."""
+
+    def __init__(self, spark: SparkSession, folder: str, fetched_at: datetime):
+        super().__init__(spark, folder)
+        self.fetched_at = as_utc(fetched_at)
 
     def read(self, table: Table) -> DataFrame:
         rows = super().read(table)
-        return rows.where(F.col("fetched_at") >= self.start) if table is schema.MEASUREMENT_PAGES else rows
+        return rows.where(F.col("fetched_at") == self.fetched_at) if table in schema.PAGE_TABLES else rows
 
 
 class Warehouse(Dataset):
@@ -75,6 +86,7 @@ class Warehouse(Dataset):
     def __init__(self, spark: SparkSession, folder: str, origin: Dataset | None = None):
         super().__init__(spark, folder)
         self.origin = origin
+        self._opened: dict[str, StoredTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -87,8 +99,16 @@ class Warehouse(Dataset):
         return cls(origin.spark, scratch_folder(origin.spark, "warehouse"), origin)
 
     def table(self, table: Table) -> StoredTable:
-        copied = self.origin is not None and table in schema.STORED_TABLES
-        return StoredTable(self.spark, self.folder, table, self.origin.read(table) if copied else None)
+        if table.name not in self._opened:
+            copied = self.origin is not None and table in schema.STORED_TABLES
+            origin = self.origin.read(table) if copied else None
+            self._opened[table.name] = StoredTable(self.spark, self.folder, table, origin)
+        return self._opened[table.name]
+
+    def tidy(self) -> None:
+        """Gather what small writes have scattered, in every table that was used through this object."""
+        for stored in list(self._opened.values()):
+            stored.tidy()
 
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read()

@@ -94,11 +94,15 @@ class Fetcher:
     policy: FetchPolicy = FetchPolicy()
 
     def land(self, requests: DataFrame, table: Table, fetched_at: datetime) -> None:
-        """Append all pages of each request to `table`. A request that keeps failing gives an error page."""
+        """Append all pages of each request to `table`. A request that keeps failing gives an error page.
+
+        A fetch lands in one file, so no reader ever sees a part of it. `fetched_at` must be new to the table.
+        """
         pages = self._fetch(requests, paged=table is not SENSOR_PAGES)
         stamped = pages.withColumn("fetched_at", F.lit(as_utc(fetched_at)))
         columns = [name if name in stamped.columns else f"requested_id as {name}" for name in table.columns]
-        stamped.selectExpr(*columns).write.mode("append").parquet(self.landing.plain_path(table))
+        writer = stamped.selectExpr(*columns).write.option("maxRecordsPerFile", 0)
+        writer.mode("append").parquet(self.landing.plain_path(table))
 
     def _fetch(self, requests: DataFrame, paged: bool) -> DataFrame:
         """Follow every fetch to its first page that is not full.
@@ -117,13 +121,13 @@ class Fetcher:
             first_pages = F.sequence(F.lit(covered + 1), F.lit(covered * (1 + _WAVE_GROWTH)), F.lit(span))
             waves.append(self._fetch_spans(requests.withColumn("first_page", F.explode(first_pages)), paged))
             covered *= 1 + _WAVE_GROWTH
-        return reduce(DataFrame.unionByName, map(_without_overshoot, waves[1:]), waves[0])
+        return reduce(DataFrame.unionByName, map(_without_overshoot, waves[1:]), waves[0]).repartition("requested_id")
 
     def _fetch_spans(self, spans: DataFrame, paged: bool) -> DataFrame:
         tasks = self.policy.connections or spans.sparkSession.sparkContext.defaultParallelism
-        shared_out = spans.repartition(tasks, "requested_id", "first_page").sortWithinPartitions(
-            "requested_id", "first_page"
-        )
+        # Each task asks for neighbouring ids in turn, which a source that stores them in order serves best.
+        order = ["requested_id", "first_page"]
+        shared_out = spans.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         task = partial(_fetch_task, transport=self.transport, policy=self.policy, paged=paged)
         return materialize(shared_out.mapInPandas(task, _FETCHED), "pages")
 

@@ -5,12 +5,13 @@ Every write goes to a new numbered folder and counts once Spark has put `_SUCCES
     fact_air_quality_measurement/write=000001-all/measurement_date=2024-01-29/...
     fact_air_quality_measurement/write=000002-dates/measurement_date=2024-01-30/...
 
-An `all` write replaces the table, a `dates` write replaces the dates it holds, and an `append`
-write adds rows. So a job that dies half-way changes nothing, a merge may read the table that it
-replaces, and DataFrames read earlier stay valid. A table has one writer at a time.
+An `all` write replaces the table and an `append` write adds rows. A `dates` write replaces the dates
+it holds; in a table without dates, a `keys` write replaces the rows it holds. So a job that dies
+half-way spoils nothing, a merge may read the table that it replaces, and DataFrames read earlier stay
+valid. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,29 @@ from hazemark import filesystem
 from hazemark.functions.times import utc_date
 from hazemark.operators import merge
 from hazemark.schema import Table, as_ddl
+from hazemark.session import materialize
 
+# A date, or a table without dates, that lies in more folders than this is worth gathering into one.
+SCATTERED = 8
 
-def dates_in(rows: DataFrame, time: str) -> list[str]:
-    """The distinct UTC dates of a date or timestamp column; the calendar bounds their number.
+_LISTED_DATES = 1_000
+
+
+def dates_in(rows: DataFrame, time: str) -> list[str] | None:
+    """The distinct UTC dates of a date or timestamp column, or None, meaning all dates, if too many to list.
 
     They stay ISO text, as in folder names: a junk timestamp can lie outside the years that Python knows.
     """
     day = F.col(time) if dict(rows.dtypes)[time] == "date" else utc_date(time)
-    return rows.agg(F.sort_array(F.collect_set(day)).cast("array<string>")).first()[0]
+    days = rows.select(day.alias("day")).dropna().distinct().orderBy("day").limit(_LISTED_DATES + 1)
+    dates = [row.day for row in days.selectExpr("string(day)").collect()]
+    return dates if len(dates) <= _LISTED_DATES else None
 
 
-def on_dates(rows: DataFrame, table: Table, dates: Collection[str]) -> DataFrame:
+def on_dates(rows: DataFrame, table: Table, dates: Collection[str] | None) -> DataFrame:
     """The rows of a dated table on `dates`, in terms that prune date folders and plain files alike."""
+    if dates is None:
+        return rows
     day = F.col(table.date_column) if table.date_column in rows.columns else utc_date(table.dated_by)
     day_before = F.date_sub(F.array_min(F.lit(list(dates)).cast("array<date>")), 1)
     return rows.where(day.isin(list(dates)) & (F.col(table.dated_by) > day_before))
@@ -50,28 +61,35 @@ class StoredTable:
         self.folder = f"{root}/{table.name}"
         self._origin = origin
         self._types = table.types | ({table.date_column: "date"} if table.dated_by else {})
+        self._listing: list[str] = []
+        # A finished write never changes, so the dates that it holds are looked up once.
+        self._dates_by_write: dict[str, list[str]] = {}
 
     def is_written(self) -> bool:
-        return bool(self._finished_writes())
+        return bool(self._live_writes())
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some ISO `dates` only if given. A dated table includes its date column."""
-        writes = self._finished_writes()
+        writes = self._live_writes()
         if not writes and self._origin is not None:
             return self._origin_rows(dates)
-        paths = [f"{self.folder}/{part}" for part in self._current_parts(writes, dates)]
-        if not paths:
-            nulls = [f"cast(null as {kind}) as {column}" for column, kind in self.table.types.items()]
-            return self._conform(self.spark.sql(f"select {', '.join(nulls)} where false"))
-        reader = self.spark.read.schema(as_ddl(self._types)).option("basePath", self.folder)
-        return reader.parquet(*map(filesystem.escape_glob, paths)).select(*self._types)
+        first_keyed = next((place for place, write in enumerate(writes) if write.endswith("-keys")), len(writes))
+        rows = self._scan(self._current_parts(writes[:first_keyed], dates)).drop("write")
+        if keyed := writes[first_keyed:]:
+            latest = merge.last_per_key(self._scan(keyed), self.table.key, [F.expr("int(split_part(write, '-', 1))")])
+            return merge.replace_matching(rows, latest.drop("write"), self.table.key)
+        return rows
+
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with `rows`: those on the same dates."""
+        return self.read(dates_in(rows, self.table.dated_by) if self.table.dated_by else None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._write(rows, "all")
 
     def append(self, rows: DataFrame) -> None:
-        if self._shows_origin():
+        if self._origin is not None and not self.is_written():
             self.replace(self.read().unionByName(self._conform(rows)))
         else:
             self._write(rows, "append")
@@ -84,36 +102,67 @@ class StoredTable:
         return rows
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store `rows`, one per key, in place of the rows with their key."""
-        rows = self._conform(rows)
-        self.rewrite_alongside(rows, lambda stored: merge.replace_matching(stored, rows, self.table.key))
-
-    def rewrite_alongside(self, rows: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows on the dates of `rows` by their `rewrite`, which must not empty a date."""
-        dates = self._dates_of(rows)
-        rewritten = self._conform(rewrite(self.read(dates)))
-        if dates is None:
-            self.replace(rewritten)
-        elif self._shows_origin():
-            self.replace(self.read().where(~F.col(self.table.date_column).isin(dates)).unionByName(rewritten))
-        elif dates:
-            self._write(rewritten, "dates")
-
-    def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with `rows`: those on the same dates."""
-        return self.read(self._dates_of(rows))
+        """Store `rows`, one per key, in place of the rows with their key. Safe to repeat.
+
+        Rows that are stored already cost no write and new ones are appended. Only a date on which a
+        stored row really changes is written again.
+        """
+        rows, key = self._conform(rows), self.table.key
+        if not self.is_written():
+            self.replace(rows if self._origin is None else merge.replace_matching(self.read(), rows, key))
+            return
+        details = [column for column in self.table.columns if column not in key]
+        compared = merge.affected_rows(self.read_alongside(rows), rows, key, details)
+        changes = materialize(compared.where("changed").select(*rows.columns, "action"), "changes")
+        if self.table.dated_by:
+            self._apply_by_date(changes)
+        elif not changes.isEmpty():
+            self._write(changes, "keys")
+
+    def tidy(self) -> None:
+        """Gather into one folder each date, or a table without dates, that small writes have `SCATTERED`."""
+        writes = self._live_writes()
+        if not self.table.dated_by and len(writes) > SCATTERED:
+            self.compact()
+        elif dates := [day for day, holders in self._holders(writes).items() if len(holders) > SCATTERED]:
+            self._write(self.read(dates), "dates")
 
     def compact(self) -> None:
-        """Gather the current rows into one write, after many small ones have made reading slow."""
+        """Gather all current rows into one write, which supersedes every earlier one."""
         self.replace(self.read())
 
+    def plain_folders(self) -> list[str]:
+        """Folders below `folder` whose files hold each current row once, for readers of plain Parquet.
+
+        Rows replaced by key cannot be told apart by folder, so such a table is compacted first.
+        """
+        if not self.is_written() or any(write.endswith("-keys") for write in self._live_writes()):
+            self.compact()
+        writes = self._live_writes()
+        if not self.table.dated_by:
+            return writes
+        return [self._date_folder(write, day) for day, holders in self._holders(writes).items() for write in holders]
+
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows. The table's owner decides when they may go."""
-        writes = self._finished_writes()
+        writes = self._live_writes()
         current = set(self._current_parts(writes, None))
         partly_current = {part.split("/")[0] for part in current} - current
-        candidates = (set(writes) - partly_current) | set(self._date_folders(partly_current))
-        return [f"{self.folder}/{part}" for part in sorted(candidates - current)]
+        older = {write for write in self._started_writes() if writes and _number(write) <= _number(writes[-1])}
+        their_dates = {self._date_folder(write, day) for write in partly_current for day in self._dates_by_write[write]}
+        return [f"{self.folder}/{part}" for part in sorted((older - partly_current | their_dates) - current)]
+
+    def _apply_by_date(self, changes: DataFrame) -> None:
+        revised = dates_in(changes.where(F.col("action") == merge.UPDATED), self.table.dated_by)
+        changes = changes.drop("action")
+        if revised is None:
+            self.replace(merge.replace_matching(self.read(), changes, self.table.key))
+            return
+        is_revised = F.col(self.table.date_column).isin(revised)
+        if revised:
+            self._write(merge.replace_matching(self.read(revised), changes.where(is_revised), self.table.key), "dates")
+        if not changes.where(~is_revised).isEmpty():
+            self._write(changes.where(~is_revised), "append")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         table = self.table
@@ -122,20 +171,22 @@ class StoredTable:
             return rows.withColumn(table.date_column, utc_date(table.dated_by))
         return rows
 
-    def _dates_of(self, rows: DataFrame) -> list[str] | None:
-        return dates_in(rows, self.table.dated_by) if self.table.dated_by else None
-
-    def _shows_origin(self) -> bool:
-        return self._origin is not None and not self.is_written()
-
     def _origin_rows(self, dates: Collection[str] | None) -> DataFrame:
         has_all_columns = set(self._types) <= set(self._origin.columns)
         rows = self._origin.select(*self._types) if has_all_columns else self._conform(self._origin)
-        return rows if dates is None else on_dates(rows, self.table, dates)
+        return on_dates(rows, self.table, dates)
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        """The rows in some folders, each with the name of its `write`."""
+        types = self._types | {"write": "string"}
+        if not parts:
+            nulls = [f"cast(null as {kind}) as {column}" for column, kind in types.items()]
+            return self.spark.sql(f"select {', '.join(nulls)} where false")
+        reader = self.spark.read.schema(as_ddl(types)).option("basePath", self.folder)
+        return reader.parquet(*[filesystem.escape_glob(f"{self.folder}/{part}") for part in parts]).select(*types)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        started = filesystem.find(self.spark, self.folder, "write=*")
-        number = max(map(_write_number, started), default=0) + 1
+        number = max(map(_number, self._started_writes()), default=0) + 1
         rows = self._conform(rows)
         if self.table.dated_by:
             # Rebalancing spreads a large date over many tasks. Sorting lets scans skip row groups.
@@ -146,30 +197,47 @@ class StoredTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/write={number:06d}-{kind}")
 
-    def _finished_writes(self) -> list[str]:
-        markers = filesystem.find(self.spark, self.folder, "write=*/_SUCCESS")
-        return sorted((marker.split("/")[0] for marker in markers), key=_write_number)
-
-    def _date_folders(self, writes: Collection[str], dates: Collection[str] | None = None) -> list[str]:
-        days = ["*"] if dates is None else dates
-        if not writes or not days:
-            return []
-        pattern = f"{{{','.join(writes)}}}/{self.table.date_column}={{{','.join(days)}}}"
-        return sorted(filesystem.find(self.spark, self.folder, pattern), key=_write_number)
+    def _started_writes(self) -> list[str]:
+        self._listing = filesystem.find(self.spark, self.folder, "write=*", self._listing)
+        return sorted(self._listing, key=_number)
+
+    def _live_writes(self) -> list[str]:
+        """The finished writes from the last whole one on, oldest first. Earlier ones are not opened."""
+        live = []
+        for write in reversed(self._started_writes()):
+            if write not in self._dates_by_write:
+                if not filesystem.exists(self.spark, f"{self.folder}/{write}/_SUCCESS"):
+                    continue
+                names = filesystem.find(self.spark, f"{self.folder}/{write}", "*=*") if self.table.dated_by else []
+                self._dates_by_write[write] = [name.partition("=")[2] for name in names]
+            live.append(write)
+            if write.endswith("-all"):
+                break
+        return live[::-1]
+
+    def _date_folder(self, write: str, day: str) -> str:
+        return f"{write}/{self.table.date_column}={day}"
+
+    def _holders(self, writes: list[str]) -> dict[str, list[str]]:
+        """For each date, the writes that hold its current rows."""
+        holders: dict[str, list[str]] = {}
+        for write in writes:
+            for day in self._dates_by_write[write]:
+                holders[day] = [*holders.get(day, []), write] if write.endswith("-append") else [write]
+        return holders
 
     def _current_parts(self, writes: list[str], dates: Collection[str] | None) -> list[str]:
-        """The write folders, or date folders inside them, that hold the current rows."""
-        last_whole = max((place for place, write in enumerate(writes) if write.endswith("-all")), default=0)
-        writes = writes[last_whole:]
-        if dates is None and not any(write.endswith("-dates") for write in writes):
+        """The writes, or where only some of a write counts its date folders, that hold the current rows."""
+        if not self.table.dated_by:
             return writes
-        parts_by_date: dict[str, list[str]] = {}
-        for part in self._date_folders(writes, dates):
-            write, day = part.split("/")
-            kept = parts_by_date.get(day, []) if write.endswith("-append") else []
-            parts_by_date[day] = [*kept, part]
-        return [part for parts in parts_by_date.values() for part in parts]
+        holders, parts = self._holders(writes), []
+        wanted = holders.keys() if dates is None else set(dates)
+        for write in writes:
+            held = self._dates_by_write[write]
+            current = [day for day in held if day in wanted and write in holders[day]]
+            parts += [write] if current and current == held else [self._date_folder(write, day) for day in current]
+        return parts
 
 
-def _write_number(path: str) -> int:
-    return int(path.removeprefix("write=").partition("-")[0])
+def _number(write: str) -> int:
+    return int(write.removeprefix("write=").partition("-")[0])

@@ -14,12 +14,16 @@ def has_sql(name: str) -> bool:
     return name in _FILES
 
 
-def sql_for(name: str) -> str:
-    """The statement called `name`, with all that it builds on as common table expressions."""
+def sql_for(name: str, more: Path | None = None) -> str:
+    """The statement called `name`, with all that it builds on as common table expressions.
+
+    `more` is a folder of one's own statements, which may build on those of the library.
+    """
+    files = _FILES | {path.stem: path for path in (more.glob("*.sql") if more else ())}
     texts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = _FILES[part].read_text(encoding="utf-8")
+        text = files[part].read_text(encoding="utf-8")
         for used in ", ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE)).replace(",", " ").split():
             include(used)
         texts.setdefault(part, text)

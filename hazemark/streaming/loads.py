@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazemark.functions.times import as_utc
 from hazemark.ingest import readings, sensors
 from hazemark.ingest.feed import latest_deliveries
-from hazemark.plans import feed_merges, measurements
+from hazemark.operators import merge
+from hazemark.plans import feed_merges, measurements, watermarks
+from hazemark.plans.intake import PARSED_READINGS
 from hazemark.schema import FACTS, Table
-from hazemark.session import materialize
+from hazemark.session import materialize, scratch_scope
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.pages import latest_fetches
 from hazemark.sources.stored import StoredTable
@@ -47,6 +50,9 @@ _RANGES = Table(
 _LATEST_FETCHES = Table(
     "latest_fetches", {"sensor_id": "bigint", "fetched_at": "timestamp", "failed": "boolean"}, key=("sensor_id",)
 )
+_NOT_YET_DUE = Table("readings_not_yet_due", PARSED_READINGS.types, PARSED_READINGS.key)
+
+_END_OF_TIME = as_utc(datetime.max)
 
 
 def upsert_feed(feed: DataFrame, warehouse: Warehouse, job: Job) -> StreamingQuery:
@@ -57,11 +63,11 @@ def upsert_feed(feed: DataFrame, warehouse: Warehouse, job: Job) -> StreamingQue
         rivals = journal_batch(job.state.table(_DELIVERY_JOURNAL), staged, FACTS.key)
         warehouse.table(FACTS).upsert(materialize(latest_deliveries(rivals), "winners"))
 
-    return job.for_each_batch(feed, apply)
+    return job.for_each_batch(feed, apply, also_writes=[warehouse])
 
 
-def _widen_ranges(stored: StoredTable, planned: DataFrame) -> DataFrame:
-    """Store and return the `planned` ranges, each at least as wide as at any earlier start of the job."""
+def _widen_ranges(stored: StoredTable, planned: DataFrame) -> None:
+    """Store the `planned` ranges, each at least as wide as the job ever had it."""
     sensor = ["station_sk", "sensor_id", "parameter_sk"]
     earlier = stored.read().selectExpr(*sensor, "range_start as earlier_start", "range_end as earlier_end")
     widest = {
@@ -69,33 +75,51 @@ def _widen_ranges(stored: StoredTable, planned: DataFrame) -> DataFrame:
         "range_end": F.greatest("range_end", "earlier_end"),
     }
     stored.replace(planned.join(earlier, sensor, "left").withColumns(widest))
-    return stored.read()
 
 
 def load_pages(
     pages: DataFrame, warehouse: Warehouse, landing: Dataset, run_time: datetime, job: Job
 ) -> StreamingQuery:
-    """Load the readings up to `run_time` as their pages land. All pages of a fetch must arrive in one batch.
+    """Load readings as their pages land. All pages of a fetch must arrive in one batch.
 
-    Each sensor's range is fixed when the job starts and never shrinks, so pages that land after the
-    watermark has passed them still load. A start with a later run time extends the ranges.
+    A sensor's range never shrinks, so pages that land after the watermark has passed them still load.
+    A job that stops when all is read loads up to `run_time`, and keeps later readings for a later start.
+    A job with an interval outlives its start: its ranges have no end, it takes on sensors that it has
+    not met before, and only its watermarks wait for the clock.
     """
-    planned = sensors.plan_ranges(
-        landing.sensor_pages, warehouse.parameters, warehouse.stations, warehouse.watermarks, run_time
-    )
-    ranges = _widen_ranges(job.state.table(_RANGES), planned)
-    fetches = job.state.table(_LATEST_FETCHES)
+    ranges, fetches, waiting = map(job.state.table, (_RANGES, _LATEST_FETCHES, _NOT_YET_DUE))
+    end = _END_OF_TIME if job.interval else as_utc(run_time)
+    is_due = F.col("measurement_timestamp") <= end
 
-    def apply(batch: DataFrame) -> None:
-        parsed = measurements.accept_pages(warehouse, batch)
-        staged = materialize(readings.due_readings(parsed.passing, ranges), "readings")
-        rivals = journal_batch(job.state.table(_READING_JOURNAL), staged, FACTS.key)
-        fetches.replace(latest_fetches(parsed.pages.drop("page").unionByName(fetches.read()), "sensor_id"))
-        winners = measurements.Batch(
-            materialize(readings.one_per_fact(rivals), "winners"),
-            measurements.series_with_failures(ranges, fetches.read()),
+    def plan() -> None:
+        planned = sensors.plan_ranges(
+            landing.sensor_pages, warehouse.parameters, warehouse.stations, warehouse.watermarks, run_time
         )
-        measurements.write_facts(warehouse, winners)
-        measurements.write_watermarks(warehouse, winners)
+        _widen_ranges(ranges, planned.withColumn("range_end", F.lit(end)))
 
-    return job.for_each_batch(pages, apply)
+    def load(passing: DataFrame) -> None:
+        staged = materialize(readings.due_readings(passing, ranges.read()), "readings")
+        rivals = journal_batch(job.state.table(_READING_JOURNAL), staged, FACTS.key)
+        winners = materialize(readings.one_per_fact(rivals), "winners")
+        warehouse.table(FACTS).upsert(winners)
+        past = winners.where(F.col("measurement_timestamp") <= F.greatest(F.now(), F.lit(as_utc(run_time))))
+        held = measurements.series_with_failures(ranges.read(), fetches.read())
+        watermarks.advance_few_watermarks(warehouse, materialize(measurements.Batch(past, held).progress, "progress"))
+
+    def apply(batch: DataFrame) -> None:
+        parsed = measurements.accept_pages(warehouse, batch)
+        latest = latest_fetches(parsed.pages, "sensor_id")
+        compared = materialize(merge.affected_rows(fetches.read(), latest, ["sensor_id"], ["fetched_at"]), "fetches")
+        if job.interval and not compared.join(ranges.read(), "sensor_id", "left_anti").isEmpty():
+            plan()
+        fetches.upsert(compared.where("old_fetched_at is null or old_fetched_at < fetched_at"))
+        if not job.interval:
+            waiting.append(parsed.passing.where(~is_due))
+        load(parsed.passing)
+
+    with scratch_scope(warehouse.spark):
+        plan()
+        if waiting.is_written() and not waiting.read().where(is_due).isEmpty():
+            load(waiting.read())
+            waiting.replace(waiting.read().where(~is_due))
+    return job.for_each_batch(pages, apply, also_writes=[warehouse])

@@ -1,56 +1,46 @@
-"""Live monitors on Spark's state store. Nothing they record is ever taken back, so a batch costs only its own rows."""
+"""Live monitors. Nothing they record is ever taken back, so a batch writes only what its own rows change."""
 
-from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazemark.defaults import PM25_LIMIT
 from hazemark.functions.times import utc_date
+from hazemark.operators import merge
 from hazemark.reports import scope
 from hazemark.schema import SERIES, VALUE, Table
 from hazemark.session import materialize
-from hazemark.sources.dataset import Dataset
 from hazemark.streaming.runner import Job
 
 ALERTS = Table(
     "exceedance_alerts",
     {"locality_sk": "bigint", "exceedance_date": "date", "locality_name": "string", "country_name": "string"},
     key=("locality_sk", "exceedance_date"),
+    dated_by="exceedance_date",
+    date_column="exceedance_date",
 )
-SERIES_STATE = Table(
+_SERIES_STATE = Table(
     "series_state",
     {
         "station_sk": "bigint",
         "parameter": "string",
-        "latest_timestamp": "timestamp",
-        "latest_value": VALUE,
+        "latest": f"struct<measurement_timestamp: timestamp, delivery_id: bigint, value: {VALUE}>",
         "deliveries": "bigint",
         "late_deliveries": "bigint",
+        "batch_number": "bigint",
     },
     key=SERIES,
 )
-
-
-def thin_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies of a row that sit in one Arrow batch.
-
-    A stream's `dropDuplicates` shuffles every row, so a row repeated millions of times would all go to one task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema)
-
-
-def _first_of_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    return thin_copies(stream).dropDuplicates(list(key))
+# The batch in which each delivery first came. Copies share their `received_at`, and so their date folder.
+_FIRST_SEEN = Table(
+    "first_seen",
+    {"delivery_id": "bigint", "received_at": "timestamp", "batch_number": "bigint"},
+    key=("delivery_id",),
+    dated_by="received_at",
+    date_column="received_date",
+)
 
 
 def raise_alerts(
@@ -61,35 +51,60 @@ def raise_alerts(
     parameter: str = "pm25",
     limit: float = PM25_LIMIT,
 ) -> StreamingQuery:
-    """Append one alert per locality and date as soon as a reading above the limit arrives.
+    """Append one alert per locality and date as soon as a reading above the limit arrives; see `read_alerts`."""
 
-    The state is one key per alert, and Spark's file sink writes each exactly once; see `read_alerts`.
-    """
-    station_days = scope.exceedances(feed, parameter, limit).select("station_sk", utc_date().alias("exceedance_date"))
-    located = scope.with_station(thin_copies(station_days.dropna()), stations, "locality_sk").select(*ALERTS.key)
-    alerts = _first_of_each(located, ALERTS.key).join(localities, "locality_sk").select(ALERTS.columns)
-    return job.start(alerts.writeStream.format("parquet").option("path", job.state.plain_path(ALERTS)))
+    def apply(station_days: DataFrame) -> None:
+        located = scope.with_station(station_days.distinct(), stations, "locality_sk").select(*ALERTS.key)
+        job.state.table(ALERTS).append_absent(materialize(located.distinct().join(localities, "locality_sk"), "alerts"))
+
+    above = scope.exceedances(feed, parameter, limit)
+    return job.for_each_batch(above.select("station_sk", utc_date().alias("exceedance_date")).dropna(), apply)
 
 
 def read_alerts(job: Job) -> DataFrame:
-    return Dataset(job.state.spark, job.state.folder).read(ALERTS)
+    return job.state.read(ALERTS)
 
 
 def track_series(feed: DataFrame, job: Job, late_after: timedelta = timedelta(hours=1)) -> StreamingQuery:
-    """Keep the `SERIES_STATE` current: each series' latest reading and how many deliveries came late.
+    """Keep each series' latest reading and how many of its deliveries came late; see `read_series_state`.
 
-    Counting a delivery once however late its copy is takes one id per delivery in the state store.
+    A delivery counts in the batch that first brought it, and a series remembers the last batch that it
+    has counted. So neither a late copy nor a repeated batch counts twice.
     """
-    latest = F.max(F.struct("measurement_timestamp", "delivery_id", "value"))
-    changed_series = (
-        _first_of_each(feed.dropna().drop("unit"), ["delivery_id"])
-        .groupBy(*SERIES)
-        .agg(
-            latest["measurement_timestamp"].alias("latest_timestamp"),
-            latest["value"].alias("latest_value"),
+    first_seen, state = job.state.table(_FIRST_SEEN), job.state.table(_SERIES_STATE)
+
+    def apply(batch: DataFrame) -> None:
+        arrived = materialize(batch.distinct(), "arrived")
+        compared = merge.affected_rows(first_seen.read_alongside(arrived), arrived, _FIRST_SEEN.key, ["batch_number"])
+        own = materialize(compared.where("coalesce(old_batch_number, batch_number) = batch_number"), "first-deliveries")
+        first_seen.append(own.where("old_batch_number is null"))
+
+        added = own.groupBy(*SERIES, "batch_number").agg(
+            F.max(F.struct("measurement_timestamp", "delivery_id", "value")).alias("latest"),
             F.count("*").alias("deliveries"),
             F.count_if(F.col("received_at") - F.col("measurement_timestamp") > late_after).alias("late_deliveries"),
         )
+        counts = ["deliveries", "late_deliveries"]
+        totals = (
+            merge.affected_rows(state.read(), added, SERIES, ["latest", *counts, "batch_number"])
+            .where("old_batch_number is distinct from batch_number")
+            .selectExpr(
+                *SERIES,
+                "batch_number",
+                "greatest(latest, old_latest) as latest",
+                *[f"{count} + zeroifnull(old_{count}) as {count}" for count in counts],
+            )
+        )
+        state.upsert(materialize(totals, "series"))
+
+    return job.for_each_batch(feed.dropna().drop("unit"), apply, numbered=True)
+
+
+def read_series_state(job: Job) -> DataFrame:
+    return job.state.read(_SERIES_STATE).selectExpr(
+        *SERIES,
+        "latest.measurement_timestamp as latest_timestamp",
+        "latest.value as latest_value",
+        "deliveries",
+        "late_deliveries",
     )
-    result = job.state.table(SERIES_STATE)
-    return job.for_each_batch(changed_series, lambda batch: result.upsert(materialize(batch, "series")), "update")

@@ -81,4 +81,4 @@ def stream_series_state(spark: SparkSession, folder: str) -> DataFrame:
     """The live latest reading of every series, and how often its deliveries are late."""
     data, job = _new_job(spark, folder)
     monitors.track_series(read_stream(data, FEED), job).awaitTermination()
-    return _result(job.state, monitors.SERIES_STATE)
+    return monitors.read_series_state(job)

@@ -1,17 +1,18 @@
 """What the streaming jobs share: file sources, a state folder, and a journal of accepted rows."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hazemark import filesystem
 from hazemark.operators.joins import join_lookup
 from hazemark.schema import Table
 from hazemark.session import scratch_scope
 from hazemark.sources.dataset import Dataset, Warehouse
-from hazemark.sources.stored import StoredTable
+from hazemark.sources.stored import SCATTERED, StoredTable
 
 
 def read_stream(landing: Dataset, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -28,40 +29,50 @@ class Job:
     """Where one streaming job keeps its checkpoint and its tables, and how often it runs.
 
     Without an `interval` such as "5 minutes", the job works off what has landed and stops. Started
-    again with the same `state`, it resumes where it was.
+    again with the same `state`, it resumes where it was. After every `tidy_every` batches it gathers
+    what they have scattered, so the folders that a batch reads stay few however long the job runs.
     """
 
     state: Warehouse
     interval: str | None = None
-
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.state.folder}/checkpoint").trigger(**trigger).start()
+    tidy_every: int = 2 * SCATTERED
 
     def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame], None],
+        also_writes: Sequence[Warehouse] = (),
+        numbered: bool = False,
     ) -> StreamingQuery:
-        """Run `apply` on every micro-batch. Spark repeats a batch that was cut short, so it must be idempotent."""
+        """Run `apply` on every micro-batch. Spark repeats a batch that was cut short, so it must be idempotent.
 
-        def apply_in_scope(batch: DataFrame, _batch_id: int) -> None:
+        If `numbered`, rows get a `batch_number` that rises from batch to batch and is the same in a repeat.
+        """
+
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.state.spark):
-                apply(batch)
+                apply(batch.withColumn("batch_number", F.lit(number).cast("bigint")) if numbered else batch)
+                if (number + 1) % self.tidy_every == 0:
+                    for tables in (self.state, *also_writes):
+                        tables.tidy()
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(apply_in_scope))
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.state.folder}/checkpoint").start()
 
 
 def journal_batch(
-    journal: StoredTable, batch: DataFrame, group: Sequence[str], dates: Collection[str] | None = None
+    journal: StoredTable, batch: DataFrame, group: Sequence[str], reach: DataFrame | None = None
 ) -> DataFrame:
     """Append a materialized `batch` to a dated journal, and return all rows so far of the groups it touches.
 
-    Only the batch's own dates, or the given `dates`, are read. A repeated batch is appended twice,
-    which is harmless to callers because copies of a row never change their result.
+    Only the batch's own dates, or those of the rows of `reach`, are read. A repeated batch is appended
+    twice, which is harmless to callers because copies of a row never change their result.
     """
     if not journal.is_written():
         journal.append(batch)
         return batch
-    earlier = journal.read_alongside(batch) if dates is None else journal.read(dates)
+    earlier = journal.read_alongside(batch if reach is None else reach)
     journal.append(batch)
     touched = join_lookup(earlier, batch.select(*group).distinct(), group, journal.table.key, "left_semi")
     return touched.select(batch.columns).unionByName(batch)

@@ -15,11 +15,11 @@ from hazemark.defaults import NO2_PERIOD, PM25_LIMIT
 from hazemark.functions.numbers import exact_mean, rounded
 from hazemark.functions.times import hour_number, hour_start, utc_date
 from hazemark.ingest.feed import latest_deliveries
-from hazemark.operators.joins import join_lookup
+from hazemark.operators.joins import join_lookup, tiled_join
 from hazemark.reports import scope
 from hazemark.schema import FACTS, FEED, VALUE, Table
 from hazemark.session import materialize
-from hazemark.sources.stored import StoredTable, dates_in
+from hazemark.sources.stored import StoredTable
 from hazemark.streaming.runner import Job, journal_batch
 
 ARCHIVE = Table("feed_archive", FEED.types, FEED.key, dated_by="received_at", date_column="received_date")
@@ -126,7 +126,7 @@ def keep_sliding_means(
     def apply(batch: DataFrame) -> None:
         arrived = materialize(latest_deliveries(batch), "arrived")
         nearby_days = F.sequence(F.date_sub(utc_date(), days - 1), F.date_add(utc_date(), days - 1))
-        sharing_a_period = dates_in(arrived.select(F.explode(nearby_days).alias("day")), "day")
+        sharing_a_period = arrived.select(F.explode(nearby_days).alias(FACTS.dated_by))
         current = latest_deliveries(journal_batch(_journal(job, arrived), arrived, ["station_sk"], sharing_a_period))
         means = in_periods(current).groupBy(*SLIDING_MEANS.key, "period_end").agg(*_count_and_mean())
         touched = in_periods(arrived).select(*SLIDING_MEANS.key).distinct()
@@ -179,18 +179,28 @@ def spells(high_hours: DataFrame, pause: timedelta = timedelta(minutes=150)) ->
 
 
 def pair_pollutants(feed: DataFrame, job: Job) -> StreamingQuery:
-    """Append to `POLLUTANT_PAIRS`, once each, the PM2.5 and NO2 deliveries of one station and instant."""
+    """Append to `POLLUTANT_PAIRS`, once each, the PM2.5 and NO2 deliveries of one station and instant.
+
+    A batch forms only the pairs that hold one of its own deliveries.
+    """
     instant = ["station_sk", "measurement_timestamp"]
 
-    def apply(batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct(), "arrived")
-        deliveries = journal_batch(_journal(job, arrived), arrived, instant).distinct()
-        pm25, no2 = (
-            scope.of_parameter(deliveries, name).selectExpr(
+    def pairs(pm25: DataFrame, no2: DataFrame) -> DataFrame:
+        sides = [
+            scope.of_parameter(rows, name).selectExpr(
                 *instant, f"delivery_id as {name}_delivery_id", f"value as {name}_value"
             )
-            for name in ("pm25", "no2")
-        )
-        job.state.table(POLLUTANT_PAIRS).append_absent(join_lookup(pm25, no2, instant, ["pm25_delivery_id"]))
+            for name, rows in (("pm25", pm25), ("no2", no2))
+        ]
+        return tiled_join(*sides, instant)
+
+    def apply(batch: DataFrame) -> None:
+        arrived = materialize(batch.distinct(), "arrived")
+        known = journal_batch(_journal(job, arrived), arrived, instant)
+        new_pairs = pairs(arrived, arrived)
+        if known is not arrived:
+            earlier = materialize(known.distinct().join(arrived.hint("merge"), "delivery_id", "left_anti"), "partners")
+            new_pairs = pairs(arrived, arrived.unionByName(earlier)).unionByName(pairs(earlier, arrived))
+        job.state.table(POLLUTANT_PAIRS).append_absent(materialize(new_pairs, "pairs"))
 
     return job.for_each_batch(feed.dropna().where("parameter in ('pm25', 'no2')").select(_READING), apply)

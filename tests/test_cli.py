@@ -6,7 +6,7 @@ from hazemark import cli, schema
 from hazemark.catalogue import named_queries
 from hazemark.sources.dataset import Warehouse
 from hazemark.streaming import views
-from tests.builders import dataset, delivery, fact, rows_of, station
+from tests.builders import at, dataset, delivery, fact, rows_of, station
 
 
 def test_existing_tables_are_taken_over_merged_into_and_queried(spark, tmp_path, capsys):
@@ -14,7 +14,7 @@ def test_existing_tables_are_taken_over_merged_into_and_queried(spark, tmp_path,
         schema.LOCALITIES: [(1, "Newport", "AV", "Avalon")],
         schema.STATIONS: [station(1)],
         schema.FACTS: [fact(1, "2020-05-01", 10), fact(1, "2020-05-02", 99)],
-        schema.FEED: [delivery(1, 1, "2020-05-02", 21)],
+        schema.FEED: [delivery(1, 1, "2020-05-02", 21), delivery(2, 404, "2020-05-02", 60)],
     }
     source, warehouse, state = dataset(spark, tmp_path, contents).folder, f"{tmp_path}/new", f"{tmp_path}/state"
     folders = ["--warehouse", warehouse, "--landing", source]
@@ -22,13 +22,17 @@ def test_existing_tables_are_taken_over_merged_into_and_queried(spark, tmp_path,
     cli.main(["init", "--warehouse", warehouse, "--copy-from", source], spark)
     cli.main(["merge", *folders], spark)
     cli.main(["stream", "archive", *folders, "--state", state], spark)
+    cli.main(["stream", "spells", *folders, "--state", f"{tmp_path}/high", "--output", f"{tmp_path}/spells"], spark)
+    cli.main(["share", "--warehouse", warehouse, "--database", "from_the_command_line"], spark)
     cli.main(["compact", "--warehouse", warehouse], spark)
     cli.main(["query", "pm25_trailing_mean", "--folder", warehouse, "--run-time", "2020-05-08"], spark)
 
     shown = capsys.readouterr().out
     assert f"{warehouse}/fact_air_quality_measurement/write=000002-dates\n" in shown and "|15.50" in shown
     assert rows_of(Warehouse(spark, warehouse).parameters, "parameter_name") == [("no2",), ("pm25",)]
-    assert Warehouse(spark, state).read(views.ARCHIVE).count() == 1
+    assert Warehouse(spark, state).read(views.ARCHIVE).count() == 2
+    assert rows_of(spark.read.parquet(f"{tmp_path}/spells"), "spell_end", "peak_value") == [(at("2020-05-02"), 60)]
+    assert rows_of(spark.table(f"from_the_command_line.{schema.FACTS.name}"), "value") == [(10,), (21,)]
 
 
 def test_a_mistyped_warehouse_is_not_created_by_accident(spark, tmp_path):

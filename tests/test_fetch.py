@@ -4,6 +4,7 @@ import json
 import sys
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import partial
 
 import pytest
 import requests
@@ -11,9 +12,10 @@ from pyspark import TaskContext, cloudpickle
 
 from hazemark import cli
 from hazemark.defaults import RUN_TIME
+from hazemark.plans.outcomes import RUN_OUTCOMES
 from hazemark.schema import MEASUREMENT_PAGES, PAGE_TABLES
 from hazemark.sources import fetch
-from hazemark.sources.dataset import Dataset
+from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.fetch import Fetcher, FetchPolicy
 from hazemark.sources.http import HttpTransport, SourceError
 from tests.builders import at, frame, location_record, reading_record, rows_of, sensor_list
@@ -64,6 +66,19 @@ class SmallWorld:
         return json.dumps({"asked": dict(parameters), "results": results})
 
 
+class WorldInTrouble(SmallWorld):
+    """Refuses every path that starts with `down`."""
+
+    def __init__(self, base_url: str, api_key: str, down: str):
+        super().__init__(base_url, api_key)
+        self.down = down
+
+    def get(self, path, parameters, timeout_s):
+        if path.startswith(self.down):
+            raise SourceError("HTTP 401")
+        return super().get(path, parameters, timeout_s)
+
+
 def landed_pages(spark, folder, sensors: list[int], source=CountingSource, **policy) -> list[tuple]:
     ranges = [(sensor, "2024-01-24", RUN_TIME) for sensor in sensors] + [(5, "2024-02-05", RUN_TIME)]
     requested = fetch.measurement_requests(
@@ -95,6 +110,8 @@ def test_a_long_fetch_is_shared_out_among_tasks_with_the_same_pages(spark, tmp_p
     sensors = [0, 200, 777, 800, 1950]
     alone = landed_pages(spark, tmp_path / "alone", sensors)
     assert landed_pages(spark, tmp_path / "shared", sensors, pages_per_task=1) == alone
+    files = Dataset(spark, str(tmp_path / "shared")).measurement_pages.select("sensor_id", "_metadata.file_name")
+    assert files.distinct().count() == len(sensors)
 
 
 def test_a_task_that_is_run_again_lands_its_pages_once(spark, tmp_path):
@@ -169,3 +186,27 @@ def test_from_the_command_line_a_place_is_fetched_loaded_and_then_fetched_from_i
         (at("2024-01-30T06:00"), at("2024-02-01")),
     ]
     assert API_KEY not in str([rows_of(landing.read(table)) for table in PAGE_TABLES])
+
+
+def test_one_command_fails_visibly_and_catches_up_when_retried_with_the_same_run_time(spark, tmp_path, monkeypatch):
+    def update(down: str) -> None:
+        monkeypatch.setattr(cli, "HttpTransport", partial(WorldInTrouble, down=down))
+        source = ["--source-url", ADDRESS, "--attempts", "1", "--run-time", "2024-01-31"]
+        cli.main(
+            ["update", *folders, "--landing", f"{tmp_path}/landing", "--place", "Avalon", "Newport", *source], spark
+        )
+
+    monkeypatch.setenv("HAZEMARK_API_KEY", API_KEY)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    folders = ["--warehouse", warehouse.folder]
+    cli.main(["init", *folders], spark)
+    with pytest.raises(SystemExit, match="country list: HTTP 401$"):
+        update(down="/")
+    assert warehouse.countries.isEmpty()
+
+    update(down="/v3/sensors")
+    update(down="/nothing")
+    outcomes = rows_of(
+        warehouse.read(RUN_OUTCOMES), "fetched_at", "station_id", "status", "value_sum", "reports_with_data"
+    )
+    assert [outcome[1:] for outcome in outcomes] == [(31, "fetch_failed", None, 0), (31, "ok", 30, 2)]

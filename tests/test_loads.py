@@ -7,6 +7,7 @@ import pytest
 
 from hazemark import schema
 from hazemark.defaults import RUN_TIME, Parameter
+from hazemark.ingest import readings as ingest_readings
 from hazemark.plans import daily_summary, dimensions, feed_merges, measurements, quarantine, runs, watermarks
 from hazemark.schema import FACTS, FEED, LOCALITIES, MEASUREMENT_PAGES, PARAMETERS, SENSOR_PAGES, STATIONS, WATERMARKS
 from hazemark.sources.dataset import RecentLanding, Warehouse
@@ -141,10 +142,43 @@ class TestIncrementalLoad:
 
     def test_rebuilding_moves_a_mark_back_to_the_facts_but_not_into_the_future(self, one_station):
         stored = [fact(1, "2024-01-20", 1), fact(1, "2024-03-01", 2)]
-        _, warehouse = one_station([], [], facts=stored, marks=[(1, 1, "2024-03-01"), (9, 9, "2024-01-05")])
-        watermarks.rebuild_watermarks(warehouse, RUN_TIME)
+        landing, warehouse = one_station([], [], facts=stored, marks=[(1, 1, "2024-03-01"), (9, 9, "2024-01-05")])
+        runs.repair_watermarks(warehouse, landing, RUN_TIME)
         assert rows_of(warehouse.watermarks) == [(1, 1, at("2024-01-20")), (1, 2, None), (9, 9, at("2024-01-05"))]
 
+    def test_a_held_mark_survives_skipping_old_pages_and_a_rebuild(self, spark, one_station):
+        pages = [page(11, None, "2024-01-29", error="HTTP 503"), page(12, january({"30T00": 3}), "2024-01-31")]
+        landing, warehouse = one_station([(11, 2), (12, 2)], pages, marks=[(1, 1, "2024-01-25")])
+        runs.incremental_load(warehouse, RecentLanding(spark, landing.folder, RUN_TIME), RUN_TIME)
+        assert (loaded_values(warehouse), marks(warehouse)) == ({"30T00": 3}, [at("2024-01-25")])
+        runs.repair_watermarks(warehouse, landing, RUN_TIME)
+        assert marks(warehouse) == [at("2024-01-25"), None]
+
+    def test_each_fetch_is_parsed_once_and_only_when_its_sensor_is_monitored(self, one_station, monkeypatch):
+        parsed, parse = [], ingest_readings.parse_readings
+
+        def note_and_parse(pages):
+            parsed.append(rows_of(pages, "sensor_id", "page"))
+            return parse(pages)
+
+        monkeypatch.setattr(ingest_readings, "parse_readings", note_and_parse)
+        pages = [page(11, january({"28T00": 1, "30T12": 2})), page(16, january({"29T00": 3}))]
+        landing, warehouse = one_station([(11, 2), (16, 6)], pages)
+        runs.incremental_load(warehouse, landing, at("2024-01-30"))
+        runs.incremental_load(warehouse, landing, RUN_TIME)
+        assert (parsed, loaded_values(warehouse)) == ([[(11, 1)]], {"28T00": 1, "30T12": 2})
+
+        runs.start_monitoring(warehouse, landing, Parameter(6, "so2", UNIT), RUN_TIME)
+        land(landing.folder, MEASUREMENT_PAGES, [page(11, january({"30T18": 4}), number=2)])
+        runs.incremental_load(warehouse, landing, RUN_TIME)
+        assert parsed[1:] == [[(16, 1)], [(11, 1), (11, 2)]]
+        assert loaded_values(warehouse) == {"28T00": 1, "29T00": 3, "30T12": 2, "30T18": 4}
+
+    def test_any_number_of_pollutants_gets_watermarks(self, one_station):
+        landing, warehouse = one_station([], [])
+        land(landing.folder, PARAMETERS, [(key, key, f"gas {key}", UNIT) for key in range(10, 1010)])
+        assert watermarks.seed_watermarks(warehouse, warehouse.stations, warehouse.parameters).count() == 1001
+
 
 class TestFullRun:
     @pytest.fixture

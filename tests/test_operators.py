@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazemark.operators import merge, ordered
 from hazemark.operators.components import connected_components
 from hazemark.operators.constraints import orphan_keys
-from hazemark.operators.joins import join_lookup, salted_join
+from hazemark.operators.joins import join_lookup, salted_join, tiled_join
 from hazemark.operators.keys import assign_keys, number_rows
 from hazemark.operators.medians import lower_median
 from tests.builders import at, final_plan, frame, rows_of
@@ -123,6 +123,13 @@ class TestJoins:
         settings({"spark.sql.autoBroadcastJoinThreshold": 100})
         assert "_salt" in final_plan(join_lookup(skewed, lookup, ["key"], ["id"]))
 
+    def test_the_pairs_of_one_key_are_spread_over_the_tasks(self, spark, settings):
+        settings({"spark.sql.adaptive.enabled": False})
+        left, right = (spark.range(260).selectExpr("if(id < 200, 0, id) as key", f"id as {side}") for side in "ab")
+        pairs = tiled_join(left, right, ["key"], tile_rows=20)
+        assert rows_of(pairs) == rows_of(left.join(right, "key"))
+        assert max(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()) < 200 * 200 / 4
+
 
 class TestOrdered:
     @pytest.fixture

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from hazemark.ingest.readings import parse_readings
-from hazemark.operators.merge import absent_rows
+from hazemark.operators.joins import join_lookup
+from hazemark.operators.merge import absent_rows, replace_matching, update_matching
 from hazemark.reports import queries as reports
 from hazemark.schema import FACTS
+from hazemark.session import materialize
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sql import sql_for
 from tests.builders import final_plan
@@ -64,6 +66,19 @@ def test_a_small_batch_filters_the_stored_rows_before_any_shuffle(spark, tiny_fo
     assert "LeftSemi" in next(step for step in steps if "Join" in step or "Exchange" in step)
 
 
+def test_millions_of_keys_are_not_broadcast_however_well_they_compress(spark):
+    keys = materialize(spark.range(3_000_000).selectExpr("id div 1000 as series", "id % 1000 as hour"))
+    assert keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2_000_000
+    stored = spark.range(10).selectExpr("id as series", "id as hour")
+    for merged in (
+        absent_rows(stored, keys, keys.columns),
+        replace_matching(stored, keys, keys.columns),
+        update_matching(stored, keys, keys.columns, []),
+        join_lookup(stored, keys, keys.columns, ["hour"], "left"),
+    ):
+        assert not re.search(r"BroadcastHashJoin \[series", merged._jdf.queryExecution().executedPlan().toString())
+
+
 def test_readings_are_read_from_scratch_space_not_parsed_again(spark, tiny_folder):
     plan = final_plan(parse_readings(Dataset(spark, tiny_folder).measurement_pages).passing)
     assert "from_json" not in plan and "Python" not in plan

@@ -3,11 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hazemark.schema import FACTS, LOCALITIES, STATIONS, WATERMARKS
+from hazemark.schema import FACTS, LOCALITIES, STATIONS, STORED_TABLES, WATERMARKS
 from hazemark.session import concurrently, materialize, scratch_folder, scratch_scope
+from hazemark.sources import stored
 from hazemark.sources.database import embedded_database
 from hazemark.sources.dataset import Dataset, Warehouse
-from hazemark.sources.stored import StoredTable
+from hazemark.sources.sql_views import publish_views
+from hazemark.sources.stored import SCATTERED, StoredTable
 from tests.builders import dataset, fact, facts_frame, frame, rows_of
 
 TWO_DAYS = [(1, "2024-01-01T23:59:59.999999", 1), (1, "2024-01-02", 2), (2, "2024-01-02", 3)]
@@ -33,6 +35,34 @@ class TestStoredTable:
         assert values(before) == [1, 2, 3]
         assert table.superseded_folders() == [f"{table.folder}/write=000001-all/measurement_date=2024-01-02"]
 
+    def test_new_and_unchanged_rows_leave_every_stored_file_in_place(self, spark, table):
+        files = set(table.read().inputFiles())
+        table.upsert(facts_frame(spark, TWO_DAYS))
+        assert set(table.read().inputFiles()) == files
+        table.upsert(facts_frame(spark, [*TWO_DAYS, (3, "2024-01-02", 5)]))
+        (added,) = set(table.read().inputFiles()) ^ files
+        assert "append" in added and values(table.read()) == [1, 2, 3, 5]
+
+    def test_a_batch_on_too_many_dates_to_list_is_merged_all_the_same(self, spark, table, monkeypatch):
+        monkeypatch.setattr(stored, "_LISTED_DATES", 1)
+        table.upsert(facts_frame(spark, [(*row[:2], 9) for row in TWO_DAYS[:2]] + [(1, "2024-01-05", 4)]))
+        assert values(table.read()) == [3, 4, 9, 9]
+
+    def test_a_table_without_dates_writes_only_changed_keys_until_it_is_tidied(self, spark, tmp_path):
+        def names(*rows: tuple):
+            return frame(spark, LOCALITIES, [(*row, "AV", "Avalon") for row in rows])
+
+        table = StoredTable(spark, str(tmp_path), LOCALITIES)
+        table.replace(names((1, "kept"), (2, "first")))
+        for version in range(SCATTERED):
+            table.upsert(names((1, "kept"), (2, f"version {version}")))
+        expected = [(1, "kept"), (2, f"version {SCATTERED - 1}")]
+        assert rows_of(table.read(), "locality_sk", "locality_name") == expected
+        assert spark.read.parquet(table.folder).count() == 2 + SCATTERED
+        table.tidy()
+        assert rows_of(table.read(), "locality_sk", "locality_name") == expected
+        assert len(table.superseded_folders()) == 1 + SCATTERED
+
     def test_appends_add_to_a_date_until_it_is_replaced(self, spark, table):
         table.upsert(facts_frame(spark, [(1, "2024-01-02", 20)]))
         added = facts_frame(spark, [(1, "2024-01-02", 99), (3, "2024-01-02", 5)])
@@ -87,6 +117,20 @@ class TestWarehouse:
             assert rows_of(warehouse.read(table), *table.columns) == rows_of(source.read(table))
         assert [count for _, _, count, _ in rows_of(warehouse.inventory())] == [0, 0, 1, 0, 0, 1, 2]
 
+    def test_published_views_show_another_session_each_current_row_once(self, spark, tmp_path):
+        origin = dataset(spark, tmp_path, {FACTS: [fact(*row) for row in TWO_DAYS], WATERMARKS: [(1, 1, None)]})
+        warehouse, reader = Warehouse(spark, f"{tmp_path}/it's [new]", origin), spark.newSession()
+        publish_views(warehouse, "shared_air")
+        warehouse.table(FACTS).upsert(facts_frame(spark, [(1, "2024-01-02", 20), (2, "2024-01-01", 4)]))
+        warehouse.table(WATERMARKS).upsert(frame(spark, WATERMARKS, [(1, 1, "2024-01-02")]))
+        assert values(reader.table(f"shared_air.{FACTS.name}")) == [1, 2, 3]
+
+        publish_views(warehouse, "shared_air")
+        for table in STORED_TABLES:
+            published, current = reader.table(f"shared_air.{table.name}"), warehouse.read(table).select(table.columns)
+            assert (published.dtypes, rows_of(published)) == (current.dtypes, rows_of(current))
+        assert values(warehouse.facts) == [1, 3, 4, 20]
+
     def test_a_missing_input_table_is_an_error_not_an_empty_table(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="dim_station"):
             Dataset(spark, str(tmp_path)).read(STATIONS)

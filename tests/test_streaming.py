@@ -8,6 +8,7 @@ import pytest
 
 from hazemark.defaults import RUN_TIME
 from hazemark.schema import FACTS, FEED, LOCALITIES, MEASUREMENT_PAGES, PARAMETERS, SENSOR_PAGES, STATIONS, WATERMARKS
+from hazemark.sources import stored
 from hazemark.sources.dataset import Warehouse
 from hazemark.sql import sql_for
 from hazemark.streaming import loads, monitors, views
@@ -19,6 +20,7 @@ from tests.builders import (
     dataset,
     delivery,
     fact,
+    frame,
     land,
     page,
     reading_record,
@@ -54,19 +56,22 @@ FEED_JOBS = {
         lambda feed, tables, job: monitors.raise_alerts(feed, tables.stations, tables.localities, job),
         lambda _, job: monitors.read_alerts(job),
     ),
-    "stream_series_state": (lambda feed, _, job: monitors.track_series(feed, job), table_of(monitors.SERIES_STATE)),
+    "stream_series_state": (
+        lambda feed, _, job: monitors.track_series(feed, job),
+        lambda _, job: monitors.read_series_state(job),
+    ),
 }
 
 
 class CrashingJob(Job):
     """Dies once a batch has written all its tables, before Spark records the batch as done."""
 
-    def for_each_batch(self, stream, apply, mode="append"):
+    def for_each_batch(self, stream, apply, **options):
         def apply_and_crash(batch):
             apply(batch)
             raise ConnectionError("made-up crash")
 
-        return super().for_each_batch(stream, apply_and_crash, mode)
+        return super().for_each_batch(stream, apply_and_crash, **options)
 
 
 def messy_feed() -> list[tuple]:
@@ -109,11 +114,8 @@ def test_feed_jobs_do_not_depend_on_order_batches_or_crashes(spark, tmp_path: Pa
 
     run(Job(state))
     land(tmp_path, FEED, others[400:])
-    if name == "stream_exceedance_alerts":
-        run(Job(state))
-    else:
-        with pytest.raises(Exception, match="made-up crash"):
-            run(CrashingJob(state))
+    with pytest.raises(Exception, match="made-up crash"):
+        run(CrashingJob(state))
     land(tmp_path, FEED, last)
     run(Job(state))
     assert assert_matches_sql(read(warehouse, Job(state)), sql_for(name), tmp_path) > 0
@@ -152,3 +154,49 @@ def test_pages_that_land_late_still_load_but_lose_to_better_deliveries(spark, tm
     assert [value for (value,) in rows_of(warehouse.facts, "value")] == [1, 10, 11, 31, 32, 41, 50]
     assert_matches_sql(warehouse.facts.select(FACTS.columns), sql_for("incremental_load"), tmp_path)
     assert rows_of(warehouse.watermarks) == [(1, 1, RUN_TIME), (1, 2, None)]
+
+
+def one_sensor_with(spark, folder, times: list[str]):
+    contents = {
+        PARAMETERS: MONITORED,
+        STATIONS: [station(1)],
+        WATERMARKS: [(1, 1, None)],
+        SENSOR_PAGES: [page(101, sensor_list((11, 2)))],
+        MEASUREMENT_PAGES: [page(11, [reading_record(f"{time}T00:00:00Z", 1) for time in times])],
+    }
+    data = dataset(spark, folder, contents)
+    return data, Warehouse.copy_of(data)
+
+
+def test_a_running_page_stream_loads_readings_and_sensors_that_are_later_than_its_start(spark, tmp_path):
+    data, warehouse = one_sensor_with(spark, tmp_path, ["2024-02-02", "2999-01-01"])
+    job = Job(Warehouse.scratch(spark), interval="100 milliseconds")
+    running = loads.load_pages(read_stream(data, MEASUREMENT_PAGES), warehouse, data, RUN_TIME, job)
+    try:
+        running.processAllAvailable()
+        land(tmp_path, SENSOR_PAGES, [page(101, sensor_list((11, 2), (12, 5)), "2024-02-03")])
+        later = frame(spark, MEASUREMENT_PAGES, [page(12, [reading_record("2024-02-03T00:00:00Z", 2)], "2024-02-03")])
+        later.write.mode("append").parquet(data.plain_path(MEASUREMENT_PAGES))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(warehouse.facts, "parameter") == [("no2",), ("pm25",), ("pm25",)]
+    assert rows_of(warehouse.watermarks) == [(1, 1, at("2024-02-02"))]
+
+
+def test_readings_after_the_run_time_are_loaded_by_a_later_start(spark, tmp_path):
+    data, warehouse = one_sensor_with(spark, tmp_path, ["2024-01-30", "2024-02-02"])
+    job = Job(Warehouse.scratch(spark))
+    for run_time, loaded in ((RUN_TIME, 1), (at("2024-02-02"), 2)):
+        loads.load_pages(read_stream(data, MEASUREMENT_PAGES), warehouse, data, run_time, job).awaitTermination()
+        assert warehouse.facts.count() == loaded
+
+
+def test_the_folders_that_a_batch_reads_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "SCATTERED", 2)
+    data, job = dataset(spark, tmp_path, {}), Job(Warehouse.scratch(spark), tidy_every=3)
+    for number in range(10):
+        land(tmp_path, FEED, [delivery(number, 1, "2024-01-29", 1)])
+    views.archive_feed(read_stream(data, FEED, files_per_batch=1), job).awaitTermination()
+    archive = job.state.read(views.ARCHIVE)
+    assert archive.count() == 10 and len(archive.inputFiles()) <= 4
