@@ -28,7 +28,8 @@ def comparisons(request, spark, sample_folder, tmp_path_factory):
 
     def compare(name: str, tables: str) -> None:
         session, folder = inputs[tables]
-        assert_matches_sql(QUERIES[name](session, folder), sql_for(name), folder)
+        rows = assert_matches_sql(QUERIES[name](session, folder), sql_for(name), folder)
+        assert rows or tables == "messy", "Two empty results prove nothing"
 
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
     pool = ThreadPoolExecutor(5)
