@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from hazemark.operators.joins import measured
 from hazemark.session import configure
 
 Built = TypeVar("Built")
@@ -65,10 +64,10 @@ class PerWorker(Generic[Built]):
 def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The `docs` whose id is (`left_semi`) or is not (`left_anti`) among `ids`.
 
-    Texts stay where they are if the ids fit a broadcast, and are otherwise shuffled but never sorted.
+    The ids grow with the corpus, so they are never broadcast. They are tiny beside the texts of the
+    same partition, though, so a hash join spares sorting those.
     """
-    ids, fit = measured(ids.select("doc_id"), "ids")
-    return docs.join(ids.toDF("doc_id").hint("broadcast" if fit else "shuffle_hash"), "doc_id", how).select(docs["*"])
+    return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", how).select(docs["*"])
 
 
 def keep_representatives(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
