@@ -2,7 +2,7 @@
 
 Quoted passages are hashed and joined to the messages that first said them. That tells which message
 each one answers, so the quotes can go and the replies can be placed after what they reply to.
-No step gathers a whole conversation in one task.
+No step gathers a long conversation in one task.
 """
 
 from collections.abc import Iterator
@@ -21,10 +21,13 @@ from hazemark.session import materialize
 MESSAGE_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 MESSAGES_PER_PART = 256
 
+# A conversation of at most this many messages is put in order inside one row. The order is the same either way.
+SHORT_CONVERSATION = 512
+
 _CODE_FENCE = r"(?dm)^(?=```)"
 _QUOTED_LINE = r"[ \t]*+>.*+"
 # "On Monday, Ada wrote:" in English, German, French and Spanish.
-_ATTRIBUTION = r"(?=.{1,300}:[ \t\r]*+\n).*?(?:wrote|writes|said|schrieb|a écrit|escribió).*+\n\s*+"
+_ATTRIBUTION = r"(?=.{1,300}+(?<=:[ \t\r]{0,8})\n).*?(?:wrote|writes|said|schrieb|a écrit|escribió).*+\n\s*+"
 _QUOTATION = rf"(?dm)^(?:{_ATTRIBUTION})?(?:{_QUOTED_LINE}\n?)++(?:[ \t\r]*+\n)*+"
 
 
@@ -54,10 +57,14 @@ def passages(text: Column) -> Column:
     """
 
     def of_level(block: Column, level: Column) -> Column:
-        units = F.array_union(F.split(block, r"\n"), F.split(block, r"(?<=[.!?])\s++|\n[ \t\r]*+\n"))
-        plain = F.transform(units, lambda unit: F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", ""))
+        def units(bare: Column) -> Column:
+            unwrapped = F.replace(F.replace(bare, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+            return F.array_union(F.split(F.replace(bare, F.lit(".")), "\n"), F.split(unwrapped, r"\."))
+
+        # Plain replacements do most of the work, since a pattern pays for every match.
+        unspaced = F.replace(F.replace(F.replace(block, F.lit(" ")), F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
         return F.transform(
-            F.array_remove(F.array_distinct(plain), ""),
+            F.array_remove(let(F.regexp_replace(F.lower(unspaced), r"[^\p{L}\p{N}.\n]+", ""), units), ""),
             lambda unit: F.struct(level.alias("level"), F.xxhash64(unit).alias("hash"), F.length(unit).alias("weight")),
         )
 
@@ -67,17 +74,16 @@ def passages(text: Column) -> Column:
 
     def of_quotes(lines: Column) -> Column:
         def of_lines_at(level: Column) -> Column:
-            block = F.array_join(F.filter(lines, lambda line: line.level == level).words, "\n")
-            return let(block, lambda joined: of_level(joined, level))
+            return of_level(F.array_join(F.filter(lines, lambda line: line.level == level).words, "\n"), level)
 
         return F.flatten(F.transform(F.array_distinct(lines.level), of_lines_at))
 
     prose = F.array_join(F.filter(_stretches(text), lambda _, place: place % 2 == 0), "")
     quoted = F.transform(F.regexp_extract_all(prose, F.lit(f"(?dm)^{_QUOTED_LINE}"), 0), parse)
-    return F.concat(let(without_quotes(text), lambda own: of_level(own, F.lit(0))), let(quoted, of_quotes))
+    return F.concat(of_level(without_quotes(text), F.lit(0)), let(quoted, of_quotes))
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, short_conversation: int = SHORT_CONVERSATION) -> DataFrame:
     """Thread `messages` (`conv_id`, `turn`, `role`, `text`) and take the quotes out of their `text`.
 
     A passage belongs to the first message of the conversation that has it as its own. A message answers
@@ -98,10 +104,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
         materialize(outlines.dropDuplicates(["message"]), "outlines"), ["conversation", "turn", "message"], "id"
     )
     tree = materialize(_reply_tree(numbered), "reply-tree")
-    answered = tree.selectExpr("id as parent", "turn as reply_to")
-    placed = join_lookup(tree, answered, ["parent"], ["id"], "left").join(_reply_order(tree).hint("merge"), "id")
-    texts = given.dropDuplicates(["message"]).withColumn("text", without_quotes(F.col("text")))
-    return texts.join(placed.drop("turn").hint("merge"), "message").select(
+    is_short = F.col("size") <= short_conversation
+    placed = _place_by_paths(tree.where(is_short))
+    if not tree.where(~is_short).isEmpty():
+        placed = placed.unionByName(_place_by_tours(tree.where(~is_short)))
+    texts = given.withColumn("text", without_quotes(F.col("text"))).dropDuplicates(["message"])
+    return texts.join(placed.hint("merge"), "message").select(
         "conv_id", "position", "turn", "role", "reply_to", "linked", "depth", "text"
     )
 
@@ -154,12 +162,36 @@ def _reply_tree(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _reply_order(tree: DataFrame) -> DataFrame:
-    """Each `id` with its `position` and `depth`. In a conversation without branches, both follow from the id."""
-    branched = tree.where("parent < id - 1").select("first_id").distinct().withColumn("branched", F.lit(True))
-    marked = join_lookup(tree.select("id", "parent", "first_id", "size"), branched, ["first_id"], ["id"], "left")
-    straight = marked.where("branched is null").selectExpr("id", "id - first_id as position", "id - first_id as depth")
-    return reduce(DataFrame.unionByName, _walk_tours(_tour_steps(marked.where("branched"))), straight)
+def _place_by_paths(tree: DataFrame) -> DataFrame:
+    """Each `message` with its `position`, `depth` and `reply_to`, by sorting their paths from the first."""
+    return (
+        tree.groupBy("first_id")
+        .agg(F.expr("sort_array(collect_list(struct(id, parent, message, turn, linked))) as nodes"))
+        .selectExpr(
+            "first_id",
+            "nodes",
+            """sort_array(aggregate(nodes, cast(array() as array<array<int>>), (paths, node) -> concat(
+                paths, array(concat(coalesce(paths[int(node.parent - first_id)], array()), array(size(paths))))
+            ))) as paths""",
+        )
+        .selectExpr(
+            """inline(transform(paths, (path, position) -> named_struct(
+                'message', nodes[array_max(path)].message,
+                'linked', nodes[array_max(path)].linked,
+                'reply_to', nodes[get(path, size(path) - 2)].turn,
+                'position', bigint(position),
+                'depth', size(path) - 1L
+            )))"""
+        )
+    )
+
+
+def _place_by_tours(tree: DataFrame) -> DataFrame:
+    """The same as `_place_by_paths`, for conversations of any size."""
+    answered = tree.selectExpr("id as parent", "turn as reply_to")
+    walked = reduce(DataFrame.unionByName, _walk_tours(_tour_steps(tree.select("id", "parent", "size"))))
+    placed = join_lookup(tree, answered, ["parent"], ["id"], "left").join(walked.hint("merge"), "id")
+    return placed.select("message", "linked", "reply_to", "position", "depth")
 
 
 def _tour_steps(tree: DataFrame) -> DataFrame:

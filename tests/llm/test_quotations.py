@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazemark.llm.quotations import format_chats, link_replies, without_quotes
@@ -52,7 +53,8 @@ def test_replies_follow_what_they_quote_however_it_was_wrapped(spark):
     assert "Python" not in final_plan(chats)
 
 
-def test_order_and_depth_equal_a_recursive_walk_of_random_trees(spark, without_broadcasts):
+@pytest.mark.parametrize("short_conversation", [1, 100])
+def test_order_and_depth_equal_a_recursive_walk_of_random_trees(spark, without_broadcasts, short_conversation):
     generator, rows, expected = random.Random(8), [], []
     for conversation, size in enumerate([1, 2, 4, 5, 8, 9, 60]):
         parents = [None] + [generator.choice([0, turn - 1, generator.randrange(turn)]) for turn in range(1, size)]
@@ -66,7 +68,7 @@ def test_order_and_depth_equal_a_recursive_walk_of_random_trees(spark, without_b
             waiting += [(reply, depth + 1) for reply in reversed(range(size)) if parents[reply] == turn]
             position += 1
     generator.shuffle(rows)
-    threaded = link_replies(frame(spark, MESSAGES, rows))
+    threaded = link_replies(frame(spark, MESSAGES, rows), short_conversation)
     assert rows_of(threaded, "conv_id", "position", "turn", "reply_to", "depth") == expected
 
 
