@@ -25,13 +25,16 @@ _LONGEST_NGRAM = 3
 # The odd number nearest to 2^32 divided by the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint32(0x9E3779B9)
 
+# Every frequency is raised by one text, and at least by this, so that an unseen word cannot outweigh its text.
+_LEAST_FREQUENCY = 0.001
+
 _CLUSTERING_PASSES = 12
 # A smaller cluster is more likely a few odd texts than a variety of the language.
 _LEAST_CLUSTER_SHARE = 0.05
 
 # A text is rejected only if its similarity is below both this share of the usual one and this many
 # standard deviations under it.
-_REJECTED_SHARE, _REJECTED_DEVIATIONS = 0.5, 3.0
+_REJECTED_SHARE, _REJECTED_DEVIATIONS = 0.5, 4.0
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -103,12 +106,16 @@ def fit_language_model(
     commonest labels, which also bounds the model: 128 KB per centroid.
     """
     labelled = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts"))
+    commonest = materialize(sizes.orderBy(F.desc("texts"), "lang").limit(max_languages), "languages")
+    labelled = labelled.join(F.broadcast(commonest), "lang", "left")
     idf = _inverse_document_frequencies(labelled)
 
     def cluster(sample: pd.DataFrame) -> pd.DataFrame:
         return _cluster(sample.nsmallest(sample_per_language, "draw"), idf, centroids_per_language)
 
-    sample = _sample(labelled, sample_per_language, max_languages)
+    sample = _sample(labelled, sample_per_language)
     fitted = sorted(sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary").collect())
     vectors = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32).reshape(-1, _FEATURES)
     return _calibrate(Centroids(idf, np.ascontiguousarray(vectors.T)), [row.lang for row in fitted], labelled)
@@ -130,32 +137,31 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
+    """Every language has the same say, shared among its `rows`. Else the commonest would lose all mixed texts."""
+
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One feature more, which every text has, counts the texts themselves.
-        texts = np.zeros(_FEATURES + 1, np.int64)
+        # Two places after the features hold the total say and the number of texts.
+        say = np.zeros(_FEATURES + 2, np.int64)
         for batch in batches:
-            texts[_FEATURES] += batch.num_rows
-            for text in batch["text"]:
-                texts[ngram_counts(text.as_py())[0]] += 1
-        yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
-
-    counted = labelled.select("text").mapInArrow(count_in_task, "feature bigint, texts bigint")
-    totals = np.zeros(_FEATURES + 1)
-    for feature, total in counted.groupBy("feature").sum("texts").collect():
+            for text, share in zip(batch["text"], batch["share"].to_pylist()):
+                say[ngram_counts(text.as_py())[0]] += share
+                say[_FEATURES:] += share, 1
+        yield pa.record_batch({"feature": np.flatnonzero(say), "say": say[say > 0]})
+
+    # Shares are whole numbers, so that their sums do not depend on the order of the rows.
+    shares = labelled.selectExpr("text", f"coalesce({1 << 40} div rows, 1) as share")
+    counted = shares.mapInArrow(count_in_task, "feature bigint, say bigint")
+    totals = np.zeros(_FEATURES + 2)
+    for feature, total in counted.groupBy("feature").sum("say").collect():
         totals[feature] = total
-    return (1 + np.log((1 + totals[_FEATURES]) / (1 + totals[:_FEATURES]))).astype(np.float32)
+    all_say, texts = totals[_FEATURES:]
+    frequencies = totals[:_FEATURES] / max(all_say, 1) + max(1 / (1 + texts), _LEAST_FREQUENCY)
+    return (1 - np.log(frequencies)).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """The n-grams of a few more than `size` texts per language, drawn by their hash so that copies count once."""
-    hashed = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    commonest = (
-        hashed.groupBy("lang")
-        .agg(F.approx_count_distinct("draw").alias("texts"))
-        .orderBy(F.desc("texts"), "lang")
-        .limit(max_languages)
-    )
-    drawn = hashed.join(F.broadcast(commonest), "lang").where(F.col("draw") * F.col("texts") <= 1.2 * size)
+    drawn = labelled.where(F.col("draw") * F.col("texts") <= 1.2 * size)
     ngrams = per_value(ngram_counts, F.col("text"), "struct<features: array<bigint>, counts: array<bigint>>")
     counted = drawn.select("lang", "draw", ngrams.alias("ngrams")).dropDuplicates(["lang", "draw"])
     return counted.select("lang", "draw", "ngrams.*")
