@@ -17,7 +17,8 @@ _EVIDENT = {
     "email": ("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~~~.org", "~~~~~## at ~~~~ dot net", "~~~~~~ @ ~~~~.de"),
     "ip": ("2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%", "2a0%:%%%%::%%%:%%%%", "fe80::%%%%:%%%%:%%%%"),
     "card": (
-        "4### #### #### ###?", "5###-####-####-###?", "37## ###### ####?", "34############?", "4###.####.####.###?"
+        "4### #### #### ###?", "5###-####-####-###?", "37## ###### ####?", "34############?", "4###.####.####.###?",
+        "4##############?", "5##############?",
     ),
     "phone": (
         "(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "0# ## ## ## ##", "0## #### ####",

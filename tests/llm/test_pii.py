@@ -9,6 +9,7 @@ import pytest
 from hazemark.llm import boosting, queries
 from hazemark.llm.corpus import read_table
 from hazemark.llm.pii import find_personal_data, fit_span_model, redact_personal_data
+from hazemark.llm.pii_candidates import KINDS
 from hazemark.llm.pii_examples import made_up_examples
 from tests.builders import final_plan, frame, rows_of
 from tests.llm.corpora import corpus, empty_corpus, odd_corpus
@@ -79,6 +80,7 @@ def test_the_model_tells_unseen_personal_data_from_lookalikes(spark, model):
         "Write to jo.doe [at] example [dot] org soon": "Write to <EMAIL> soon",
         "Paid with 3782 822463 10005 yesterday": "Paid with <CARD> yesterday",
         "Visa 4111 1111 1111 1111 12/29": "Visa <CARD> 12/29",
+        "Seen: +1 (202) 555-0143 4012888888881881": "Seen: <PHONE> <CARD>",
         "Send it to GB82 WEST 1234 5698 7654 32 please": "Send it to <IBAN> please",
         "SSN: 219-09-9999; born 1984-03-27.": "SSN: <SSN>; born <BIRTHDATE>.",
         "🌿 from 2001:db8::8a2e:370:7334 and 192.0.2.7": "🌿 from <IP> and <IP>",
@@ -106,8 +108,12 @@ def test_odd_rows(spark, model):
 def test_the_report_finds_what_was_planted_and_nothing_else_without_python_or_a_shuffle(spark, sample_folder):
     report = queries.personal_data(spark, sample_folder)
     assert not re.search("Python|Exchange", final_plan(report))
-    expected = {
-        doc_id: ",".join(":".join(map(str, span)) for span in slow_certain_spans(text))
-        for doc_id, text in rows_of(read_table(spark, sample_folder), "doc_id", "text")
-    }
+
+    def planted(text: str) -> str:
+        """What the formats prove, and the valid cards that they miss because another number adjoins."""
+        cards = [("card", *card.span()) for card in re.finditer(r"\b[0-9]{16}\b", text) if slow_certain_spans(card[0])]
+        spans = sorted({*slow_certain_spans(text), *cards}, key=lambda span: (KINDS.index(span[0]), span[1]))
+        return ",".join(":".join(map(str, span)) for span in spans)
+
+    expected = {doc_id: planted(text) for doc_id, text in rows_of(read_table(spark, sample_folder), "doc_id", "text")}
     assert {row.doc_id: row.spans for row in report.collect()} == expected and any(expected.values())
