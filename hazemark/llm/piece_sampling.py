@@ -23,6 +23,9 @@ SMOOTHING = 0.5
 
 _NONE = -1
 
+# Stepping through fewer words than this side by side costs more than taking them one at a time.
+_FEW_WORDS = 8
+
 
 def encode_pieces(docs: DataFrame, model_file: str | Path, seed: int = 0, smoothing: float = SMOOTHING) -> DataFrame:
     """One row per input row: `doc_id` and the `ids` of `sampled_ids`, seeded by that id."""
@@ -121,6 +124,7 @@ class PieceLattice:
             for byte in reversed(text):
                 node = edges.setdefault(node * 256 + byte, len(edges) + 1)
             piece_at[node] = piece
+        self._chains: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self._edges = pd.Index(list(edges))
         self._piece_at = np.array([piece_at.get(node, _NONE) for node in range(len(edges) + 1)])
 
@@ -188,15 +192,28 @@ class PieceLattice:
         start_cells = limits + np.arange(len(limits))
         log_total = np.zeros(len(longest))
         front = start_cells[:-1] + 1
-        while front.size:
+        while front.size >= _FEW_WORDS:
             cells, pieces = front, longest[front]
             log_total[cells] = self._log_paths(cells, pieces, log_total)
             while (more := np.flatnonzero((pieces := self._shorter[pieces]) != _NONE)).size:
                 cells, pieces = cells[more], pieces[more]
                 log_total[cells] = np.logaddexp(log_total[cells], self._log_paths(cells, pieces, log_total))
             front = front[longest[front + 1] != _NONE] + 1
+        for first, end in zip(front, start_cells[np.searchsorted(start_cells, front)]):
+            for cell, piece in enumerate(longest[first:end].tolist(), first):
+                lengths, log_weights = self._chain(piece)
+                log_total[cell] = np.logaddexp.reduce(log_total[cell - lengths] + log_weights)
         return longest, log_total, start_cells[1:] - 1
 
+    def _chain(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lengths and log weights of a piece and its suffixes."""
+        if longest not in self._chains:
+            pieces = [longest]
+            while (shorter := self._shorter[pieces[-1]]) != _NONE:
+                pieces.append(shorter)
+            self._chains[longest] = self.length[pieces], self.log_weight[pieces]
+        return self._chains[longest]
+
     def _log_paths(self, cells: np.ndarray, pieces: np.ndarray, log_total: np.ndarray) -> np.ndarray:
         """The log of the weight of all paths that reach `cells` with `pieces` as their last."""
         return log_total[cells - self.length[pieces]] + self.log_weight[pieces]

@@ -46,6 +46,13 @@ def test_segmentations_are_drawn_as_often_as_their_weights_say(model_file, vocab
         assert abs(drawn[ids] - expected) < 4.5 * math.sqrt(expected)
 
 
+def test_an_endless_word_is_sampled_alike_alone_and_among_others(model_file):
+    lattice = PieceLattice(model_file.read_bytes(), smoothing=0.5)
+    words = pa.array([b" " * length for length in range(2000, 2020)])
+    alone, among_others = (lattice.sample(words[:count], np.arange(count))[0] for count in (1, 20))
+    assert alone == among_others
+
+
 def test_ids_depend_on_key_and_seed_but_not_on_partitions_or_batches(spark, settings, model_file):
     docs = corpus(spark, [PLAIN] * 12)
     first = rows_of(encode_pieces(docs.coalesce(1), model_file))
