@@ -28,18 +28,19 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def _span_report(found: DataFrame, spans: str, certain: Column, kinds: tuple[str, ...]) -> DataFrame:
+def _span_report(found: DataFrame, spans: str, certain: Column, kinds: tuple[str, ...], *more: Column) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
     digest = F.sha2(spans_as_text(certain), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, kinds), digest, spans_as_text(F.col(spans)).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), digest, spans_as_text(F.col(spans)).alias("spans"), *more)
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those in a fixed format, and the places of all."""
+    """Each document's secrets: counts and a digest of those in a fixed format, all places, and the highest cost."""
     in_fixed_format = F.filter("secrets", lambda secret: secret.kind.isin(*FORMAT_KINDS))
-    return _span_report(scan_secrets(read_table(spark, sf_dir)), "secrets", in_fixed_format, FORMAT_KINDS)
+    hardest = F.array_max("secrets.guess_bits").alias("max_guess_bits")
+    return _span_report(scan_secrets(read_table(spark, sf_dir)), "secrets", in_fixed_format, FORMAT_KINDS, hardest)
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
