@@ -19,7 +19,7 @@ from hazemark.llm.queries import BYTE_BPE, is_held_out
 from hazemark.llm.secret_scan import redact_secrets
 from hazemark.llm.simhash import drop_near_duplicates
 from hazemark.llm.tokens import cut_pieces
-from hazemark.session import build_session, configure, materialize
+from hazemark.session import build_session, configure, scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a folder, writing each one's result to shared storage for the next."""
+    """Apply the stages to the `documents` of a folder.
+
+    Each result is written to shared storage for the next stage, and the stage's own working files are then freed.
+    """
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
