@@ -43,8 +43,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, counted and measured as decoded, are within the session's broadcast limit.
 
     The size of their files does not tell: millions of regular keys compress into a few megabytes.
+    One task measures, and stops as soon as it has seen more rows than could fit.
     """
-    return _reads_little(rows) and rows.agg(_decoded_bytes(rows)).collect()[0]["bytes"] <= _broadcast_limit(rows)
+    if not _reads_little(rows):
+        return False
+    limit = _broadcast_limit(rows)
+    enough = rows.coalesce(1).limit(limit // _ROW_OVERHEAD_BYTES + 1)
+    return enough.agg(_decoded_bytes(rows)).collect()[0]["bytes"] <= limit
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:

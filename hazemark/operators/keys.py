@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazemark.session import concurrently, materialize
@@ -10,6 +10,9 @@ from hazemark.session import concurrently, materialize
 # `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
+# Up to this many new members are numbered by one task, which takes no job of its own.
+FEW_MEMBERS = 100_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], into: str, start: int = 1) -> DataFrame:
     """Number `rows` start, start + 1, ... by `order`, which must be unique.
@@ -36,18 +39,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], into: str, start: int = 1
     return ranged.selectExpr(*rows.columns, f"array({first_numbers})[_range] + _position as {into}")
 
 
-def assign_keys(members: DataFrame, stored: DataFrame, identity: Sequence[str], key: str) -> DataFrame:
+def assign_keys(
+    members: DataFrame, stored: DataFrame, identity: Sequence[str], key: str, few_members: int = FEW_MEMBERS
+) -> DataFrame:
     """Give dimension `members`, one per `identity`, their lasting surrogate `key` and an `is_new` flag.
 
     A stored member keeps its key, the lowest if it is stored twice. The others, in the order of
     their identity, continue after the greatest stored key; gaps are never refilled.
     """
     known = stored.groupBy(*identity).agg(F.min(key).alias(key))
+    counts = Observation()
+    looked_up = members.join(known, list(identity), "left").observe(counts, F.count_if(F.isnull(key)).alias("new"))
     matched, greatest = concurrently(
         members.sparkSession,
-        lambda: materialize(members.join(known, list(identity), "left"), "members"),
+        lambda: materialize(looked_up, "members"),
         lambda: stored.agg(F.max(key)).first()[0],
     )
-    new = number_rows(matched.where(F.isnull(key)).drop(key), identity, key, start=(greatest or 0) + 1)
+    new, start = matched.where(F.isnull(key)).drop(key), (greatest or 0) + 1
+    if counts.get["new"] <= few_members:
+        new = new.coalesce(1).sortWithinPartitions(*identity).withColumn(key, F.monotonically_increasing_id() + start)
+    else:
+        new = number_rows(new, identity, key, start)
     old = matched.where(F.isnotnull(key))
     return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

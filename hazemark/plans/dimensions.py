@@ -19,7 +19,7 @@ from hazemark.operators.joins import join_lookup
 from hazemark.operators.keys import assign_keys
 from hazemark.plans import quarantine, watermarks
 from hazemark.schema import COUNTRIES, LOCALITIES, MAX_LENGTH, PARAMETERS, STATIONS
-from hazemark.session import concurrently, materialize
+from hazemark.session import concurrently, materialize, on_the_side
 from hazemark.sources.dataset import Dataset, Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,10 +69,14 @@ def load_countries(warehouse: Warehouse, targets: DataFrame, landing: Dataset) -
     listed = countries.scan_countries(landing.country_pages)
     resolved = materialize(countries.resolve_targets(targets, warehouse.countries, listed), "targets")
     new = resolved.where("status = 'inserted'").select(countries.COUNTRY_COLUMNS)
-    if not new.isEmpty():
-        keyed = assign_keys(new.distinct(), warehouse.countries, ["country_id"], "country_sk")
-        extended = merge.insert_if_absent(warehouse.countries, keyed.select(COUNTRIES.columns), ["country_id"])
-        warehouse.table(COUNTRIES).replace(extended)
+
+    def store() -> None:
+        if not new.isEmpty():
+            keyed = assign_keys(new.distinct(), warehouse.countries, ["country_id"], "country_sk")
+            extended = merge.insert_if_absent(warehouse.countries, keyed.select(COUNTRIES.columns), ["country_id"])
+            warehouse.table(COUNTRIES).replace(extended)
+
+    on_the_side(store)
     return resolved
 
 
@@ -82,11 +86,11 @@ def prepare_listing(warehouse: Warehouse, targets: DataFrame, landing: Dataset)
 
     def list_stations() -> DataFrame:
         records = stations.station_records(landing.location_pages)
-        quarantine.set_aside_stations(warehouse, records)
+        on_the_side(lambda: quarantine.set_aside_stations(warehouse, records))
         return materialize(stations.current_stations(records), "listed-stations")
 
     listing = Listing(*concurrently(spark, lambda: load_countries(warehouse, targets, landing), list_stations))
-    quarantine.set_aside_targets(warehouse, listing.targets, listing.stations)
+    on_the_side(lambda: quarantine.set_aside_targets(warehouse, listing.targets, listing.stations))
     return listing
 
 

@@ -15,7 +15,7 @@ from hazemark.ingest.readings import DELIVERY_ORDER
 from hazemark.operators.joins import join_lookup
 from hazemark.plans import quarantine
 from hazemark.schema import VALUE, Table
-from hazemark.session import concurrently, materialize
+from hazemark.session import concurrently, materialize, on_the_side
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.stored import StoredTable
 
@@ -107,11 +107,14 @@ def _parse_and_log(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame, D
         F.bool_or("failed").alias("failed"),
         F.max("measurement_timestamp").alias("last_reading"),
     )
-    fetches, *_ = concurrently(
-        warehouse.spark,
-        lambda: materialize(fetches, "fetches"),
-        lambda: warehouse.table(PARSED_READINGS).append(parsed.passing),
-        lambda: quarantine.set_aside_readings(warehouse, parsed),
-    )
-    warehouse.table(PARSED_FETCHES).append(fetches)
+
+    def store() -> None:
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.table(PARSED_READINGS).append(parsed.passing),
+            lambda: quarantine.set_aside_readings(warehouse, parsed),
+        )
+        warehouse.table(PARSED_FETCHES).append(fetches)
+
+    on_the_side(store)
     return fetches, parsed.passing

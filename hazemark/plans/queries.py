@@ -17,7 +17,7 @@ from hazemark.plans import daily_summary, dimensions, feed_merges, measurements,
 from hazemark.plans.intake import take_in
 from hazemark.reports.scope import enrich, on_dates_of
 from hazemark.schema import FACTS, SERIES, VALUE_SUM, WATERMARKS
-from hazemark.session import materialize
+from hazemark.session import materialize, side_steps
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.sql_views import publish_views, published_inventory
 
@@ -118,9 +118,10 @@ def incremental_load(spark: SparkSession, folder: str, run_time: datetime = RUN_
 def load_restart(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each series' state after a load stopped between facts and watermarks and was started again."""
     data, interrupted = _working_copy(spark, folder)
-    intake = take_in(interrupted, data, interrupted.parameters)
-    batch = measurements.prepare_batch(interrupted, intake, interrupted.stations, run_time)
-    measurements.write_facts(interrupted, batch)
+    with side_steps(spark):
+        intake = take_in(interrupted, data, interrupted.parameters)
+        batch = measurements.prepare_batch(interrupted, intake, interrupted.stations, run_time)
+        measurements.write_facts(interrupted, batch)
 
     warehouse = Warehouse(spark, interrupted.folder, origin=data)
     runs.incremental_load(warehouse, data, run_time)

@@ -15,7 +15,7 @@ from hazemark.plans.intake import take_in
 from hazemark.plans.outcomes import RUN_OUTCOMES, Load, station_outcomes
 from hazemark.quality.loads import latest_sensor_fetches
 from hazemark.reports.insights import insights
-from hazemark.session import concurrently, materialize
+from hazemark.session import concurrently, materialize, scratch_scope, side_steps
 from hazemark.sources.dataset import Dataset, Warehouse
 from hazemark.sources.fetch import Fetcher
 
@@ -43,13 +43,15 @@ def load_targets(warehouse: Warehouse, landing: Dataset, targets: DataFrame, run
     """
 
     def load_dimensions() -> tuple[dimensions.Listing, DataFrame]:
-        listing = dimensions.prepare_listing(warehouse, targets, landing)
-        return listing, dimensions.load_stations(warehouse, listing)
-
-    (listing, loaded_stations), intake = concurrently(
-        warehouse.spark, load_dimensions, lambda: take_in(warehouse, landing, warehouse.parameters)
-    )
-    batch = measurements.load_readings(warehouse, intake, loaded_stations, run_time)
+        with side_steps(warehouse.spark):
+            listing = dimensions.prepare_listing(warehouse, targets, landing)
+            return listing, dimensions.load_stations(warehouse, listing)
+
+    with side_steps(warehouse.spark):
+        (listing, loaded_stations), intake = concurrently(
+            warehouse.spark, load_dimensions, lambda: take_in(warehouse, landing, warehouse.parameters)
+        )
+        batch = measurements.load_readings(warehouse, intake, loaded_stations, run_time)
     return Load(listing, loaded_stations, intake, batch)
 
 
@@ -86,8 +88,9 @@ def fetch_load_report(fetcher: Fetcher, warehouse: Warehouse, targets: DataFrame
 
 def incremental_load(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> None:
     """Load the new readings of every stored station."""
-    intake = take_in(warehouse, landing, warehouse.parameters)
-    measurements.load_readings(warehouse, intake, warehouse.stations, run_time)
+    with scratch_scope(warehouse.spark), side_steps(warehouse.spark):
+        intake = take_in(warehouse, landing, warehouse.parameters)
+        measurements.load_readings(warehouse, intake, warehouse.stations, run_time)
 
 
 def repair_watermarks(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> None:
@@ -103,7 +106,7 @@ def start_monitoring(warehouse: Warehouse, landing: Dataset, parameter: Paramete
     """Configure one more pollutant and load its first week at every stored station. Returns its row."""
     dimensions.add_parameters(warehouse, [parameter])
     configured = warehouse.parameters.where(F.col("parameter_id") == parameter.parameter_id)
-    watermarks.seed_watermarks(warehouse, warehouse.stations, configured)
-    intake = take_in(warehouse, landing, configured)
-    measurements.load_readings(warehouse, intake, warehouse.stations, run_time)
+    with scratch_scope(warehouse.spark), side_steps(warehouse.spark):
+        watermarks.seed_watermarks(warehouse, warehouse.stations, configured)
+        measurements.load_readings(warehouse, take_in(warehouse, landing, configured), warehouse.stations, run_time)
     return configured

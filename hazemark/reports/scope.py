@@ -91,7 +91,7 @@ def with_place_key(rows: DataFrame) -> DataFrame:
 
 def target_stations(targets: DataFrame, stations: DataFrame, localities: DataFrame) -> DataFrame:
     """One row per `target_id` and stored station of its place."""
-    asked = target_places(targets).join(with_place_key(localities), PLACE_KEY)
+    asked = join_lookup(target_places(targets), with_place_key(localities), PLACE_KEY, ["target_id"])
     return join_lookup(stations, asked.select("target_id", "locality_sk"), ["locality_sk"], ["station_sk"])
 
 

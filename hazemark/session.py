@@ -3,10 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ STARTUP_SETTINGS = {
 }
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_start_side_step: ContextVar[Callable[[Callable[[], object]], object]] = ContextVar("side_steps", default=call)
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -105,8 +107,30 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _start(pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], object]) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return [running.result() for running in [_start(pool, spark, step) for step in steps]]
+
+
+def on_the_side(step: Callable[[], object]) -> None:
+    """Run a write that no later step reads: in the background inside `side_steps`, and else at once."""
+    _start_side_step.get()(step)
+
+
+@contextmanager
+def side_steps(spark: SparkSession) -> Iterator[None]:
+    """Let the block go on while its `on_the_side` steps run. It ends when they have, and fails if one does."""
+    started: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+        outer = _start_side_step.set(lambda step: started.append(_start(pool, spark, step)))
+        try:
+            yield
+        finally:
+            _start_side_step.reset(outer)
+        for running in started:
+            running.result()

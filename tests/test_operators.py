@@ -83,10 +83,11 @@ class TestKeys:
         assert len(numbered.inputFiles()) > 1
         assert rows_of(numbered) == [(value, 2**40 + place) for place, value in enumerate(sorted(ids))]
 
-    def test_stored_members_keep_their_lowest_key_and_gaps_stay(self, spark):
+    @pytest.mark.parametrize("few_members", [0, 100])
+    def test_stored_members_keep_their_lowest_key_and_gaps_stay(self, spark, few_members):
         stored = frame(spark, "sk bigint, name string", [(3, "b"), (9, "b"), (5, "gone")])
         members = frame(spark, "name string", [("c",), ("b",), ("a",)])
-        keyed = assign_keys(members, stored, ["name"], "sk")
+        keyed = assign_keys(members, stored, ["name"], "sk", few_members)
         assert rows_of(keyed) == [("a", 10, True), ("b", 3, False), ("c", 11, True)]
         assert rows_of(assign_keys(members, stored.limit(0), ["name"], "sk"), "sk") == [(1,), (2,), (3,)]
 

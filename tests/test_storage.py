@@ -1,10 +1,11 @@
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazemark.schema import FACTS, LOCALITIES, STATIONS, STORED_TABLES, WATERMARKS
-from hazemark.session import concurrently, materialize, scratch_folder, scratch_scope
+from hazemark.session import concurrently, materialize, on_the_side, scratch_folder, scratch_scope, side_steps
 from hazemark.sources import stored
 from hazemark.sources.database import embedded_database
 from hazemark.sources.dataset import Dataset, Warehouse
@@ -154,6 +155,18 @@ class TestScratchSpace:
         assert all(path.exists() for path in outside)
 
 
+def test_a_block_runs_beside_its_side_steps_and_fails_with_them(spark):
+    block_went_on = Event()
+
+    def fail_later() -> None:
+        assert block_went_on.wait(30)
+        raise ConnectionError("made-up failure")
+
+    with pytest.raises(ConnectionError), side_steps(spark):
+        on_the_side(fail_later)
+        block_went_on.set()
+
+
 class TestDatabase:
     def test_an_upsert_overwrites_with_nulls_and_returns_every_value_as_it_went_in(self, spark):
         first = [(1, 1, "old", "provider", 1.5, 2.5, 1), (2**62, -5, " O'Neil \"🌿\"  ", "", -0.1, 179.999999, 7)]
