@@ -1,6 +1,6 @@
 """Merging a batch of flat readings into the fact table, under each rule for a key that is already stored.
 
-All of them read only the dates on which the batch falls, and rewrite only those on which it changes a row.
+All of them read only the dates on which the batch falls, and write only what it changes.
 """
 
 from pyspark.sql import DataFrame

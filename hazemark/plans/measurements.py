@@ -80,8 +80,8 @@ def load_readings(warehouse: Warehouse, intake: Intake, stations: DataFrame, run
 def backfill_readings(warehouse: Warehouse, landing: Dataset, run_time: datetime) -> DataFrame:
     """Upsert all landed readings up to the run time, whatever the watermarks say, and return the changes.
 
-    This picks up the late and revised readings that incremental loads skip. Only dates with a real
-    change are rewritten.
+    This picks up the late and revised readings that incremental loads skip. Only real changes
+    are written.
     """
     intake = take_in(warehouse, landing, warehouse.parameters)
     stored_sensors = sensors.station_sensors(intake.monitored, warehouse.stations)

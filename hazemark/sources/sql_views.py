@@ -14,8 +14,8 @@ def _quoted(name: str) -> str:
 def publish_views(warehouse: Warehouse, database: str) -> None:
     """Create or replace a view of each of the six tables in the catalog's `database`.
 
-    A view names the folders that hold the current rows, so nothing is copied and its readers need no
-    code of this library. It shows the table as it is now until it is published again.
+    A view names the folders that hold the current rows, so its readers need no code of this
+    library. It shows the table as it is now until it is published again.
     """
     spark = warehouse.spark
     location = f"{warehouse.folder}/catalog".replace("\\", "\\\\").replace("'", "\\'")

@@ -5,13 +5,12 @@ Every write goes to a new numbered folder and counts once Spark has put `_SUCCES
     fact_air_quality_measurement/write=000001-all/measurement_date=2024-01-29/...
     fact_air_quality_measurement/write=000002-dates/measurement_date=2024-01-30/...
 
-An `all` write replaces the table and an `append` write adds rows. A `dates` write replaces the dates
-it holds; in a table without dates, a `keys` write replaces the rows it holds. So a job that dies
-half-way spoils nothing, a merge may read the table that it replaces, and DataFrames read earlier stay
-valid. A table has one writer at a time.
+An `append` write adds rows. An `all` write replaces the table, a `dates` write the dates it holds, and
+a `keys` write the single rows it holds. So a job that dies half-way spoils nothing, a merge may read
+the table that it replaces, and DataFrames read earlier stay valid. A table has one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from hazemark import filesystem
 from hazemark.functions.times import utc_date
 from hazemark.operators import merge
+from hazemark.operators.joins import fits_broadcast
 from hazemark.schema import Table, as_ddl
 from hazemark.session import materialize
 
@@ -73,16 +73,16 @@ class StoredTable:
         writes = self._live_writes()
         if not writes and self._origin is not None:
             return self._origin_rows(dates)
-        first_keyed = next((place for place, write in enumerate(writes) if write.endswith("-keys")), len(writes))
-        rows = self._scan(self._current_parts(writes[:first_keyed], dates)).drop("write")
-        if keyed := writes[first_keyed:]:
+        parts = self._current_parts(writes, dates)
+        rows = self._scan([part for part in parts if not _is_keyed(part)]).drop("write")
+        if keyed := list(filter(_is_keyed, parts)):
             latest = merge.last_per_key(self._scan(keyed), self.table.key, [F.expr("int(split_part(write, '-', 1))")])
             return merge.replace_matching(rows, latest.drop("write"), self.table.key)
         return rows
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with `rows`: those on the same dates."""
-        return self.read(dates_in(rows, self.table.dated_by) if self.table.dated_by else None)
+        return self.read(self._dates_of(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -104,8 +104,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, one per key, in place of the rows with their key. Safe to repeat.
 
-        Rows that are stored already cost no write and new ones are appended. Only a date on which a
-        stored row really changes is written again.
+        Rows that are stored already cost no write, and new ones are appended.
         """
         rows, key = self._conform(rows), self.table.key
         if not self.is_written():
@@ -114,18 +113,15 @@ class StoredTable:
         details = [column for column in self.table.columns if column not in key]
         compared = merge.affected_rows(self.read_alongside(rows), rows, key, details)
         changes = materialize(compared.where("changed").select(*rows.columns, "action"), "changes")
-        if self.table.dated_by:
-            self._apply_by_date(changes)
-        elif not changes.isEmpty():
-            self._write(changes, "keys")
+        actions = {row.action for row in changes.select("action").distinct().collect()}
+        if merge.UPDATED in actions:
+            self._revise(materialize(changes.where(F.col("action") == merge.UPDATED).drop("action"), "revised"))
+        if merge.INSERTED in actions:
+            self.append(changes.where(F.col("action") == merge.INSERTED))
 
     def tidy(self) -> None:
         """Gather into one folder each date, or a table without dates, that small writes have `SCATTERED`."""
-        writes = self._live_writes()
-        if not self.table.dated_by and len(writes) > SCATTERED:
-            self.compact()
-        elif dates := [day for day, holders in self._holders(writes).items() if len(holders) > SCATTERED]:
-            self._write(self.read(dates), "dates")
+        self._gather(lambda writes: len(writes) > SCATTERED)
 
     def compact(self) -> None:
         """Gather all current rows into one write, which supersedes every earlier one."""
@@ -134,10 +130,11 @@ class StoredTable:
     def plain_folders(self) -> list[str]:
         """Folders below `folder` whose files hold each current row once, for readers of plain Parquet.
 
-        Rows replaced by key cannot be told apart by folder, so such a table is compacted first.
+        Such readers cannot apply a `keys` write, so the dates that have one are gathered first.
         """
-        if not self.is_written() or any(write.endswith("-keys") for write in self._live_writes()):
+        if not self.is_written():
             self.compact()
+        self._gather(lambda writes: any(map(_is_keyed, writes)))
         writes = self._live_writes()
         if not self.table.dated_by:
             return writes
@@ -152,17 +149,26 @@ class StoredTable:
         their_dates = {self._date_folder(write, day) for write in partly_current for day in self._dates_by_write[write]}
         return [f"{self.folder}/{part}" for part in sorted((older - partly_current | their_dates) - current)]
 
-    def _apply_by_date(self, changes: DataFrame) -> None:
-        revised = dates_in(changes.where(F.col("action") == merge.UPDATED), self.table.dated_by)
-        changes = changes.drop("action")
-        if revised is None:
-            self.replace(merge.replace_matching(self.read(), changes, self.table.key))
-            return
-        is_revised = F.col(self.table.date_column).isin(revised)
-        if revised:
-            self._write(merge.replace_matching(self.read(revised), changes.where(is_revised), self.table.key), "dates")
-        if not changes.where(~is_revised).isEmpty():
-            self._write(changes.where(~is_revised), "append")
+    def _revise(self, revised: DataFrame) -> None:
+        """Write revised rows beside the old ones while readers can skip those without a shuffle, else their dates."""
+        key = self.table.key
+        earlier = self._scan(list(filter(_is_keyed, self._current_parts(self._live_writes(), None))))
+        if not self.table.dated_by or fits_broadcast(revised.select(*key).union(earlier.select(*key))):
+            self._write(revised, "keys")
+        else:
+            dates = self._dates_of(revised)
+            self._write(merge.replace_matching(self.read(dates), revised, key), "all" if dates is None else "dates")
+
+    def _gather(self, is_due: Callable[[list[str]], bool]) -> None:
+        """Write anew each date, or a table without dates, that `is_due` by the writes that hold it."""
+        writes = self._live_writes()
+        if not self.table.dated_by and is_due(writes):
+            self.compact()
+        elif dates := [day for day, holders in self._holders(writes).items() if is_due(holders)]:
+            self._write(self.read(dates), "dates")
+
+    def _dates_of(self, rows: DataFrame) -> list[str] | None:
+        return dates_in(rows, self.table.dated_by) if self.table.dated_by else None
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         table = self.table
@@ -223,7 +229,7 @@ class StoredTable:
         holders: dict[str, list[str]] = {}
         for write in writes:
             for day in self._dates_by_write[write]:
-                holders[day] = [*holders.get(day, []), write] if write.endswith("-append") else [write]
+                holders[day] = [write] if write.endswith("-dates") else [*holders.get(day, []), write]
         return holders
 
     def _current_parts(self, writes: list[str], dates: Collection[str] | None) -> list[str]:
@@ -239,5 +245,9 @@ class StoredTable:
         return parts
 
 
+def _is_keyed(part: str) -> bool:
+    return part.partition("/")[0].endswith("-keys")
+
+
 def _number(write: str) -> int:
     return int(write.removeprefix("write=").partition("-")[0])

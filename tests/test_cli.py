@@ -28,7 +28,7 @@ def test_existing_tables_are_taken_over_merged_into_and_queried(spark, tmp_path,
     cli.main(["query", "pm25_trailing_mean", "--folder", warehouse, "--run-time", "2020-05-08"], spark)
 
     shown = capsys.readouterr().out
-    assert f"{warehouse}/fact_air_quality_measurement/write=000002-dates\n" in shown and "|15.50" in shown
+    assert f"{warehouse}/fact_air_quality_measurement/write=000002-keys\n" in shown and "|15.50" in shown
     assert rows_of(Warehouse(spark, warehouse).parameters, "parameter_name") == [("no2",), ("pm25",)]
     assert Warehouse(spark, state).read(views.ARCHIVE).count() == 2
     assert rows_of(spark.read.parquet(f"{tmp_path}/spells"), "spell_end", "peak_value") == [(at("2020-05-02"), 60)]

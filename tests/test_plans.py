@@ -7,6 +7,7 @@ import pytest
 from hazemark.ingest.readings import parse_readings
 from hazemark.operators.joins import join_lookup
 from hazemark.operators.merge import absent_rows, replace_matching, update_matching
+from hazemark.plans import feed_merges
 from hazemark.reports import queries as reports
 from hazemark.schema import FACTS
 from hazemark.session import materialize
@@ -41,6 +42,16 @@ def test_a_report_on_a_warehouse_reads_only_its_dates_and_pollutant(spark, tiny_
     assert_matches_sql(report, sql_for("pm25_trailing_mean"), tiny_folder)
 
 
+def test_revised_rows_cost_a_report_neither_its_pruning_nor_a_shuffle(spark, tiny_folder):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.import_tables(Dataset(spark, tiny_folder))
+    feed_merges.upsert_feed(warehouse, Dataset(spark, tiny_folder).feed)
+    plan = final_plan(reports.pm25_trailing_mean(spark, warehouse.folder))
+    scan = next(line for line in plan.splitlines() if f"{FACTS.name}/write=000001-all" in line)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-24", scan) and "EqualTo(parameter,pm25)" in scan
+    assert re.search("BroadcastHashJoin .* LeftAnti", plan) and "SortMergeJoin" not in plan
+
+
 def test_a_report_on_a_few_stations_asks_the_scan_for_them_alone(spark, tiny_folder):
     assert "In(station_sk" in fact_scan(final_plan(reports.target_headlines(spark, tiny_folder)))
 

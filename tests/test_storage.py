@@ -4,6 +4,7 @@ from threading import Event
 import pytest
 from pyspark.sql import functions as F
 
+from hazemark.filesystem import escape_glob
 from hazemark.schema import FACTS, LOCALITIES, STATIONS, STORED_TABLES, WATERMARKS
 from hazemark.session import concurrently, materialize, on_the_side, scratch_folder, scratch_scope, side_steps
 from hazemark.sources import stored
@@ -27,7 +28,7 @@ class TestStoredTable:
         table.replace(facts_frame(spark, TWO_DAYS))
         return table
 
-    def test_an_upsert_rewrites_only_the_dates_it_touches(self, spark, table):
+    def test_revisions_too_many_to_broadcast_rewrite_only_their_dates(self, spark, table, without_broadcasts):
         first_day = table.read(["2024-01-01"]).inputFiles()
         before = table.read()
         table.upsert(facts_frame(spark, [(1, "2024-01-02", 20), (1, "2024-01-03", 40)]))
@@ -44,7 +45,17 @@ class TestStoredTable:
         (added,) = set(table.read().inputFiles()) ^ files
         assert "append" in added and values(table.read()) == [1, 2, 3, 5]
 
-    def test_a_batch_on_too_many_dates_to_list_is_merged_all_the_same(self, spark, table, monkeypatch):
+    def test_a_few_revisions_are_all_that_is_written_until_they_become_many(self, spark, table, settings):
+        for value in (20, 21):
+            table.upsert(facts_frame(spark, [(1, "2024-01-02", value), (1, "2024-01-01T23:59:59.999999", 10)]))
+        assert values(table.read()) == [3, 10, 21] and values(table.read(["2024-01-02"])) == [3, 21]
+        assert spark.read.parquet(escape_glob(table.folder)).count() == 3 + 3
+
+        settings({"spark.sql.autoBroadcastJoinThreshold": 100})
+        table.upsert(facts_frame(spark, [(2, "2024-01-02", 30)]))
+        assert values(table.read()) == [10, 21, 30] and len(table.read(["2024-01-02"]).inputFiles()) == 1
+
+    def test_a_batch_on_too_many_dates_to_list_is_merged_too(self, spark, table, monkeypatch, without_broadcasts):
         monkeypatch.setattr(stored, "_LISTED_DATES", 1)
         table.upsert(facts_frame(spark, [(*row[:2], 9) for row in TWO_DAYS[:2]] + [(1, "2024-01-05", 4)]))
         assert values(table.read()) == [3, 4, 9, 9]
@@ -86,7 +97,7 @@ class TestStoredTable:
         table.upsert(facts_frame(spark, [(1, "2024-01-02", 20)]))
         table.compact()
         assert values(table.read()) == [1, 3, 20]
-        assert [Path(path).name for path in table.superseded_folders()] == ["write=000001-all", "write=000002-dates"]
+        assert [Path(path).name for path in table.superseded_folders()] == ["write=000001-all", "write=000002-keys"]
 
     def test_a_write_that_fails_changes_nothing(self, spark, table):
         failing = table.read().withColumn("value", F.expr("if(station_sk = 2, raise_error('made-up failure'), 0)"))
