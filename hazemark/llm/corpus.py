@@ -81,9 +81,11 @@ def keep_representatives(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and bring `n_chars` up to date if the corpus has that column."""
-    rewritten = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return rewritten
-    return rewritten.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """The documents in the struct `given` with a new text. Where that differs, any `n_chars` is brought up to date."""
+    given, fields = F.col("given"), rows.schema["given"].dataType
+    rewritten = given.withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        rewritten = rewritten.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
+    row = F.when(given.text.eqNullSafe(F.col("text")), given).otherwise(rewritten)
+    return rows.select(given, text.alias("text")).select(F.inline(F.array(row)))

@@ -91,8 +91,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     # An array of characters is cut in constant time, where a substring is found by counting from the start.
     furthest_ends = running(spans.end, F.greatest)
     rewritten = let(F.split(text, ""), lambda characters: let(furthest_ends, lambda ends: rewrite(characters, ends)))
-    redacted = F.col("given").withField("text", F.when(F.size(spans) > 0, rewritten).otherwise(text))
-    return with_text(_with_spans(docs, model).select(redacted.alias("row")).select("row.*"), F.col("text"))
+    return with_text(_with_spans(docs, model), F.when(F.size(spans) > 0, rewritten).otherwise(text))
 
 
 def _with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -93,7 +93,7 @@ def redact_secrets(docs: DataFrame, password_bits: float = PASSWORD_BITS, key_bi
             done = max(done, end)
         return PLACEHOLDER.join([*kept, text[done:]])
 
-    return with_text(docs, per_value(redact, F.col("text"), "string"))
+    return with_text(docs.select(F.struct("*").alias("given")), per_value(redact, F.col("given.text"), "string"))
 
 
 def find_secrets(text: str, password_bits: float = PASSWORD_BITS, key_bits: float = KEY_BITS) -> list[Finding]:

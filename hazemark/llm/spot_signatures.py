@@ -175,7 +175,9 @@ def _candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
         .select("signature", length_partition(F.col("size"), threshold).alias("partition"), "set", "size", "remaining"),
         "rarest-signatures",
     )
-    smaller = rarest.withColumn("partition", F.expr("explode(array(partition, partition + 1))"))
+    # The smaller set of a pair has to share more of itself, so still fewer of its signatures are looked up.
+    smaller = rarest.where(F.col("remaining") >= 2 * bound / (1 + bound) * F.col("size"))
+    smaller = smaller.withColumn("partition", F.expr("explode(array(partition, partition + 1))"))
     larger = rarest.toDF("signature", "partition", "other_set", "other_size", "other_remaining")
     most_shared = F.least("remaining", "other_remaining")
     return (

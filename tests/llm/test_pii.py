@@ -99,7 +99,7 @@ def test_the_model_tells_unseen_personal_data_from_lookalikes(spark, model):
 def test_odd_rows(spark, model):
     docs = odd_corpus(spark)
     assert rows_of(find_personal_data(docs, model)) == [(doc_id, []) for doc_id in (None, 1, 1, 2, 3, 4, 5)]
-    assert rows_of(redact_personal_data(docs.drop("n_chars"), model)) == rows_of(docs.drop("n_chars"))
+    assert rows_of(redact_personal_data(docs, model)) == rows_of(docs)
     assert find_personal_data(empty_corpus(spark), model).isEmpty()
     with pytest.raises(ValueError, match="no candidate"):
         fit_span_model(made_up_examples(spark, count=0))

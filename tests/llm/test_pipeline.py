@@ -40,8 +40,8 @@ def test_filters_take_odd_rows_and_return_the_columns_they_were_given(spark, nam
     docs = odd_corpus(spark)
     result = STAGES[name](spark, docs, "")
     assert result.dtypes == docs.dtypes
-    rows = rows_of(result.drop("n_chars"))
-    assert [row[0] for row in rows] == kept and set(rows) <= set(rows_of(docs.drop("n_chars")))
+    rows = rows_of(result)
+    assert [row[0] for row in rows] == kept and set(rows) <= set(rows_of(docs))
 
 
 def test_packing_takes_odd_rows(spark):
