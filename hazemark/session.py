@@ -28,11 +28,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Keep Python workers small however wide the rows are.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # No stream drops late rows, so streaming state is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These can be chosen only when a session starts.
