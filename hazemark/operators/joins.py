@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -43,10 +43,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, counted and measured as decoded, are within the session's broadcast limit.
 
     The size of their files does not tell: millions of regular keys compress into a few megabytes.
-    One task measures, and stops as soon as it has seen more rows than could fit.
     """
-    if not _reads_little(rows):
-        return False
+    return _reads_little(rows) and _decodes_small(rows)
+
+
+def _decodes_small(rows: DataFrame) -> bool:
+    """One task measures, and stops as soon as it has seen more rows than could fit."""
     limit = _broadcast_limit(rows)
     enough = rows.coalesce(1).limit(limit // _ROW_OVERHEAD_BYTES + 1)
     return enough.agg(_decoded_bytes(rows)).collect()[0]["bytes"] <= limit
@@ -60,13 +62,12 @@ def broadcast_if_fits(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame, label: str = "lookup") -> tuple[DataFrame, bool]:
     """`rows` in a form that is cheap to read again, and whether they fit a broadcast.
 
-    Rows that take a large scan to compute are written out, and measured on their way.
+    Rows that take a large scan to compute are written out first.
     """
     if _reads_little(rows):
         return rows, fits_broadcast(rows)
-    size = Observation()
-    written = materialize(rows.observe(size, _decoded_bytes(rows)), label)
-    return written, size.get["bytes"] <= _broadcast_limit(rows)
+    written = materialize(rows, label)
+    return written, fits_broadcast(written)
 
 
 def join_lookup(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.session import concurrently, materialize
@@ -10,7 +10,7 @@ from hazemark.session import concurrently, materialize
 # `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
-# Up to this many new members are numbered by one task, which takes no job of its own.
+# Up to this many new members are numbered by one task, which spares sorting them in ranges.
 FEW_MEMBERS = 100_000
 
 
@@ -48,15 +48,13 @@ def assign_keys(
     their identity, continue after the greatest stored key; gaps are never refilled.
     """
     known = stored.groupBy(*identity).agg(F.min(key).alias(key))
-    counts = Observation()
-    looked_up = members.join(known, list(identity), "left").observe(counts, F.count_if(F.isnull(key)).alias("new"))
     matched, greatest = concurrently(
         members.sparkSession,
-        lambda: materialize(looked_up, "members"),
+        lambda: materialize(members.join(known, list(identity), "left"), "members"),
         lambda: stored.agg(F.max(key)).first()[0],
     )
     new, start = matched.where(F.isnull(key)).drop(key), (greatest or 0) + 1
-    if counts.get["new"] <= few_members:
+    if new.count() <= few_members:
         new = new.coalesce(1).sortWithinPartitions(*identity).withColumn(key, F.monotonically_increasing_id() + start)
     else:
         new = number_rows(new, identity, key, start)
