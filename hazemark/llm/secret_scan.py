@@ -29,23 +29,38 @@ _ASSIGNMENT = re.compile(
 )
 # A quoted value may hold anything. A bare one needs more than letters after a colon, which prose has too.
 # Templates and calls such as ${NAME}, <name> and read(name) refer to a secret without being one.
+_NO_PLAIN_WORD = r"(?![a-z]++[.,;!?]?(?:\s|$))"
+_BARE_VALUE = r"""[^\s"'`,;<>()\[\]{}]{4,}+"""
 _GIVEN_VALUE = (
-    r"""["']?[ \t]*+(?:(?:=>|:=|[:=])[ \t]*+(?P<quote>["'])|=[ \t]*+(?![=>])|:[ \t]*+(?![a-z]++[.,;!?]?(?:\s|$)))"""
-    r"""(?![$%]?[<{(\[]|\$[a-z_]+\b)(?P<value>(?(quote)[^"'\n]{4,}+(?=["'])|[^\s"'`,;<>()\[\]{}]{4,}+))"""
-    r"""(?P<call>[(\[])?"""
+    rf"""["']?[ \t]*+(?:(?:=>|:=|[:=])[ \t]*+(?P<quote>["'])|=[ \t]*+(?![=>])|:[ \t]*+{_NO_PLAIN_WORD})"""
+    r"""(?![$%]?[<{(\[]|\$[a-z_]+\b)"""
+    rf"""(?P<value>(?(quote)[^"'\n]{{4,}}+(?=["'])|{_BARE_VALUE}))(?P<call>[(\[])?"""
 )
+# The lines of an armoured private key, after any headers. Inside a JSON string their breaks are escaped.
+_BREAK = r"(?:\s|\\[nr])"
+_KEY_BLOCK = (
+    rf"-----begin [a-z ]{{0,20}}private key(?: block)?-----{_BREAK}*+(?:[a-z-]++: .{{0,200}}+\n\s*+)*+"
+    rf"(?P<value>[a-z0-9+/=]{{24,}}+(?:{_BREAK}++(?:[a-z0-9+/=]{{24,}}+|[a-z0-9+/=]++(?={_BREAK}*+[-=])))*+)"
+)
+# How the access tokens of well-known services begin.
+_TOKEN_PREFIXES = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_")
 # The kind of secret, a word that a text must have for the pattern to be worth trying, and the pattern.
 _CONTEXTS = [
     (kind, cue, re.compile(pattern))
     for kind, cue, pattern in (
         ("password", "pass", rf"pass(?:word|wd|wort|phrase|code|(?<![a-z]pass)){_GIVEN_VALUE}"),
         ("password", "pwd", rf"pwd{_GIVEN_VALUE}"),
+        ("password", "--pass", rf"--pass(?:word|phrase) ++(?![-$]){_NO_PLAIN_WORD}(?P<value>{_BARE_VALUE})"),
+        ("password", "</pass", r"<pass(?:word|wd|phrase)>(?![$%]?[{(\[])(?P<value>[^\n<>]++)</"),
         ("password", "://", r"://[^\s:/@]++:(?![$<{])(?P<value>[^\s/@]++)@"),
         ("key", "secret", rf"secret{_GIVEN_VALUE}"),
         ("key", "token", rf"token{_GIVEN_VALUE}"),
         ("key", "credential", rf"credentials?{_GIVEN_VALUE}"),
         ("key", "key", rf"(?:api|access|private|secret|auth|signing|encryption)[ _-]?key{_GIVEN_VALUE}"),
         ("key", "authorization", r"""authorization["']?: *+["']?(?:bearer|basic) ++(?P<value>[a-z0-9+/_.~=-]++)"""),
+        ("key", "-----begin", _KEY_BLOCK),
+        ("key", ".eyj", r"(?<![\w-])(?P<value>eyj[\w-]++\.eyj[\w-]++\.[\w-]++)"),
+        *(("key", prefix, rf"(?<![\w-]){prefix}(?P<value>[\w-]{{16,}}+)") for prefix in _TOKEN_PREFIXES),
     )
 ]
 # These two depend on case, and see the text as it is.
