@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazemark.defaults import NO2_PERIOD, PM25_LIMIT, PM25_PERIOD
 from hazemark.functions.numbers import exact_mean, pooled_sum_and_count, rounded, sum_and_count
 from hazemark.functions.times import utc_date
+from hazemark.operators.joins import salted_join
 from hazemark.operators.merge import first_per_key
 from hazemark.operators.ordered import rank_descending
 from hazemark.reports import scope
@@ -108,7 +109,7 @@ def insights(
     labelled = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
     found = scope.with_place_key(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled))
     wanted = scope.target_places(targets).withColumn("report", F.explode(F.lit(list(reports))))
-    return wanted.join(found, [*PLACE_KEY, "report"], "left").selectExpr(
+    return salted_join(wanted, found, [*PLACE_KEY, "report"], ["target_id"], "left").selectExpr(
         "target_id", "report", "parameter is not null as has_data", *_REPORT_COLUMNS
     )
 
@@ -134,7 +135,7 @@ def headlines(
     by_station = scope.with_place_key(station_means(facts, stations, localities, run_time))
     no2 = first_per_key(by_station, PLACE_KEY, [-F.col("exact_mean"), "station_name", "unit"])
     lines = pm25.join(no2, PLACE_KEY, "full")
-    return scope.target_places(targets).join(lines, PLACE_KEY, "left").selectExpr(
+    return salted_join(scope.target_places(targets), lines, PLACE_KEY, ["target_id"], "left").selectExpr(
         "target_id",
         "main.mean_value as pm25_mean",
         "main.unit as pm25_unit",

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from hazemark.defaults import RUN_TIME
 from hazemark.ingest.readings import parse_readings
 from hazemark.operators.joins import join_lookup
 from hazemark.operators.merge import absent_rows, replace_matching, update_matching
 from hazemark.plans import feed_merges
 from hazemark.reports import queries as reports
+from hazemark.reports.insights import headlines, insights
 from hazemark.schema import FACTS
 from hazemark.session import materialize
 from hazemark.sources.dataset import Dataset, Warehouse
@@ -56,6 +58,13 @@ def test_a_report_on_a_few_stations_asks_the_scan_for_them_alone(spark, tiny_fol
     assert "In(station_sk" in fact_scan(final_plan(reports.target_headlines(spark, tiny_folder)))
 
 
+@pytest.mark.parametrize("report", [insights, headlines])
+def test_the_targets_of_a_much_requested_place_are_salted(spark, tiny_folder, report):
+    data = Dataset(spark, tiny_folder)
+    plan = final_plan(report(data.targets, data.facts, data.stations, data.localities, RUN_TIME))
+    assert re.search(r"Join \[country_key[^]]*_salt", plan)
+
+
 def test_the_limit_reaches_the_scan_and_unused_columns_are_not_read(spark, tiny_folder):
     scan = fact_scan(final_plan(reports.exceedance_episodes(spark, tiny_folder)))
     assert "GreaterThan(value,25.0000)" in scan and "unit:string" not in scan
