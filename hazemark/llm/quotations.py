@@ -49,11 +49,12 @@ def without_quotes(text: Column) -> Column:
     )
 
 
-def passages(text: Column) -> Column:
+def passages(text: Column, own: Column | None = None) -> Column:
     """The text's `(level, hash, weight)` passages. Level 0 is the author's own, 1 quoted, 2 quoted within a quote.
 
     Both lines and sentences are passages, so a quote is found whether it was trimmed or wrapped anew.
-    Case, spacing and punctuation are ignored, and a passage weighs as much as it is long.
+    Case, spacing and punctuation are ignored, and a passage weighs as much as it is long. `own` is the
+    text `without_quotes`, if the caller has it already.
     """
 
     def of_level(block: Column, level: Column) -> Column:
@@ -80,7 +81,7 @@ def passages(text: Column) -> Column:
 
     prose = F.array_join(F.filter(_stretches(text), lambda _, place: place % 2 == 0), "")
     quoted = F.transform(F.regexp_extract_all(prose, F.lit(f"(?dm)^{_QUOTED_LINE}"), 0), parse)
-    return F.concat(of_level(without_quotes(text), F.lit(0)), let(quoted, of_quotes))
+    return F.concat(of_level(without_quotes(text) if own is None else own, F.lit(0)), let(quoted, of_quotes))
 
 
 def link_replies(messages: DataFrame, short_conversation: int = SHORT_CONVERSATION) -> DataFrame:
@@ -94,23 +95,16 @@ def link_replies(messages: DataFrame, short_conversation: int = SHORT_CONVERSATI
     Repeated rows are one message. Different messages with one turn all stay, in a fixed order. Null text
     is empty, a null turn comes first, and the rows without a conversation form one.
     """
-    given = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
-    given = given.withColumn("message", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-    # Inside a struct, a null id joins like any other.
-    outlines = given.select(
-        F.struct("conv_id").alias("conversation"), "turn", "message", passages(F.col("text")).alias("passages")
-    )
-    numbered = number_rows(
-        materialize(outlines.dropDuplicates(["message"]), "outlines"), ["conversation", "turn", "message"], "id"
-    )
-    tree = materialize(_reply_tree(numbered), "reply-tree")
+    parsed = materialize(_parse(messages), "messages")
+    identity = ["conversation", "turn", "digest"]
+    numbered = number_rows(parsed.groupBy(identity).agg(F.min("message").alias("message")), identity, "id")
+    tree = materialize(_reply_tree(numbered, _quoted_messages(numbered, parsed)), "reply-tree")
     is_short = F.col("size") <= short_conversation
     placed = _place_by_paths(tree.where(is_short))
     if not tree.where(~is_short).isEmpty():
         placed = placed.unionByName(_place_by_tours(tree.where(~is_short)))
-    texts = given.withColumn("text", without_quotes(F.col("text"))).dropDuplicates(["message"])
-    return texts.join(placed.hint("merge"), "message").select(
-        "conv_id", "position", "turn", "role", "reply_to", "linked", "depth", "text"
+    return parsed.join(placed.hint("merge"), "message").select(
+        "conversation.conv_id", "position", "turn", "role", "reply_to", "linked", "depth", "text"
     )
 
 
@@ -138,21 +132,55 @@ def format_chats(
     )
 
 
-def _reply_tree(numbered: DataFrame) -> DataFrame:
-    """Each message's `parent`, and its conversation's `first_id` and `size`. Ids count up through a conversation."""
-    said = numbered.selectExpr("conversation", "id", "inline(passages)")
-    originals = said.where("level = 0").groupBy("conversation", "hash").agg(F.min("id").alias("original"))
-    quoted = (
-        join_lookup(said.where("level > 0"), originals, ["conversation", "hash"], ["id"])
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each row with a `message` number, a `digest` that its copies share, its own `text` and its passages."""
+    given = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*given.columns)), 256))
+    return (
+        given.withColumns({"digest": digest, "own": without_quotes(F.col("text"))})
+        .withColumn("passages", passages(F.col("text"), F.col("own")))
+        .selectExpr(
+            "monotonically_increasing_id() as message",
+            # Inside a struct, a null id joins like any other.
+            "struct(conv_id) as conversation",
+            "turn", "role", "digest", "own as text",
+            "filter(passages, passage -> passage.level = 0) as own_passages",
+            "filter(passages, passage -> passage.level > 0) as quoted_passages",
+        )
+    )
+
+
+def _quoted_messages(numbered: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For each `id` that quotes earlier messages, the one that it answers as `quoted`."""
+
+    def one_per_row(column: str) -> DataFrame:
+        held = parsed.select("message", column).where(F.size(column) > 0)
+        return numbered.join(held.hint("merge"), "message").select("conversation", "id", F.inline(column))
+
+    quotes = materialize(one_per_row("quoted_passages"), "quotes")
+    # Most passages are never quoted, and go no further than this aggregation.
+    originals = (
+        one_per_row("own_passages")
+        .unionByName(quotes)
+        .groupBy("conversation", "hash")
+        .agg(F.expr("min(id) filter (where level = 0) as original"), F.expr("bool_or(level > 0) as is_quoted"))
+        .where("is_quoted and original is not null")
+    )
+    return (
+        join_lookup(quotes, originals, ["conversation", "hash"], ["id"])
         .where("original < id")
         .groupBy("id", "level", "original")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("id")
         .agg(F.expr("max_by(original, (-level, weight, original)) as quoted"))
     )
+
+
+def _reply_tree(numbered: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Each message's `parent`, and its conversation's `first_id` and `size`. Ids count up through a conversation."""
     extents = numbered.groupBy("conversation").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
     return (
-        join_lookup(numbered.drop("passages"), extents, ["conversation"], ["id"])
+        join_lookup(numbered, extents, ["conversation"], ["id"])
         .join(quoted.hint("merge"), "id", "left")
         .selectExpr(
             "id", "message", "turn", "first_id", "size",

@@ -72,6 +72,20 @@ def test_order_and_depth_equal_a_recursive_walk_of_random_trees(spark, without_b
     assert rows_of(threaded, "conv_id", "position", "turn", "reply_to", "depth") == expected
 
 
+def test_the_messages_are_computed_only_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        computed.add(1)
+        return text
+
+    messages = frame(spark, MESSAGES, [(1, 0, "user", "Tea?"), (1, 1, "assistant", "> Tea?\nYes.")])
+    threaded = link_replies(messages.withColumn("text", counted("text")))
+    assert rows_of(threaded, "position", "linked", "text") == [(0, False, "Tea?"), (1, True, "Yes.")]
+    assert computed.value == 2
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", LONG)] * 2 + [(1, 1, "user", "tie"), (1, 1, "assistant", "tie"), (1, None, None, None)]
     rows += [(None, 0, "user", ""), (None, 1, "user", "> later\nearly"), (None, 2, "user", "later")]
