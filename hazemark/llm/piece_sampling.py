@@ -5,6 +5,7 @@ sampling then draws the pieces from the end, so a segmentation is as likely as t
 pieces' weights. Each draw depends on the row's key and the place alone, and not on batches or retries.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -25,6 +26,8 @@ _NONE = -1
 
 # Stepping through fewer words than this side by side costs more than taking them one at a time.
 _FEW_WORDS = 8
+# A word that is sampled on its own is taken in stretches of this many bytes.
+_STRETCH = 1 << 15
 
 
 def encode_pieces(docs: DataFrame, model_file: str | Path, seed: int = 0, smoothing: float = SMOOTHING) -> DataFrame:
@@ -157,12 +160,15 @@ class PieceLattice:
         streams = np.repeat(seeds - text_limits[:-1], np.diff(np.searchsorted(limits, text_limits)))
         ending_at = np.full(len(data), _NONE, np.int32)
         cells, places = last_cells[words.indices.to_numpy()], limits[1:] - 1
-        while cells.size:
+        while cells.size >= _FEW_WORDS:
             ending_at[places] = drawn = self._draw(cells, longest, log_total, _uniform(streams + places))
             lengths = self.length[drawn]
             cells, places = cells - lengths, places - lengths
             unfinished = np.flatnonzero(longest[cells] != _NONE)
             cells, places, streams = cells[unfinished], places[unfinished], streams[unfinished]
+        for cell, place, stream in zip(cells, places, streams):
+            for distances, drawn in self._draw_alone(cell, place, stream, longest, log_total):
+                ending_at[place - distances] = drawn
 
         ends = np.flatnonzero(ending_at != _NONE)
         offsets = np.searchsorted(ends, text_limits).astype(np.int32)
@@ -229,3 +235,22 @@ class PieceLattice:
             rows, cells, pieces, chance = rows[passed], cells[passed], pieces[passed], chance[passed]
             drawn[rows] = pieces
         return drawn
+
+    def _draw_alone(
+        self, cell: int, place: int, stream: np.int64, longest: np.ndarray, log_total: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """One word's pieces from `cell` back to its start, stretch by stretch, with how far before it they end.
+
+        A draw depends on its place alone, so those of a whole stretch are made at once and the path picks its own.
+        """
+        done = 0
+        while longest[cell - done] != _NONE:
+            distances = np.arange(done, min(done + _STRETCH, cell))
+            distances = distances[np.logical_and.accumulate(longest[cell - distances] != _NONE)]
+            drawn = self._draw(cell - distances, longest, log_total, _uniform(stream + (place - distances)))
+            lengths, path, step = self.length[drawn].tolist(), [], 0
+            while step < len(lengths):
+                path.append(step)
+                step += lengths[step]
+            yield distances[path], drawn[path]
+            done += step

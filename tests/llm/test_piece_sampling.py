@@ -53,6 +53,15 @@ def test_an_endless_word_is_sampled_alike_alone_and_among_others(model_file):
     assert alone == among_others
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 1000])
+def test_the_stretches_of_a_lone_word_do_not_show_in_its_pieces(model_file, monkeypatch, stretch):
+    monkeypatch.setattr("hazemark.llm.piece_sampling._STRETCH", stretch)
+    lattice = PieceLattice(model_file.read_bytes(), smoothing=0.5)
+    texts = pa.array([f"{' ' * 300}🌿{'é' * 100} {'=' * 500}".encode()] * 20)
+    seeds = np.full(20, np.iinfo(np.int64).max)
+    assert lattice.sample(texts[:1], seeds[:1])[0] == lattice.sample(texts, seeds)[0]
+
+
 def test_ids_depend_on_key_and_seed_but_not_on_partitions_or_batches(spark, settings, model_file):
     docs = corpus(spark, [PLAIN] * 12)
     first = rows_of(encode_pieces(docs.coalesce(1), model_file))
