@@ -5,6 +5,7 @@ bits, the base-2 logarithm of a number of guesses, so the costs of consecutive s
 """
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby
@@ -79,26 +80,32 @@ def cheapest_segmentation(value: str) -> list[Segment]:
 
     `cost[end]` is the least cost of the first `end` characters. The best start of a brute-force span
     is carried along instead of searched, so the work grows only with the length and the matches.
+    A value may be a dump of many megabytes, so a character takes only two plain numbers of memory.
     """
     ending_at = defaultdict(list)
     for match in pattern_matches(value):
         ending_at[match.end].append(match)
     per_character = brute_force_bits(value)
 
-    cost, last_segment = [0.0], [None]
+    cost, span_starts, last_match = array("d", [0.0]), array("q", [0]), {}
+
+    def cost_after(match: Segment) -> float:
+        return cost[match.start] + match.bits
+
     span_start, span_cost = 0, inf
     for end in range(1, len(value) + 1):
-        if cost[end - 1] < span_cost:
-            span_start, span_cost = end - 1, cost[end - 1]
-        span_cost += per_character
-        brute_force = Segment("brute_force", span_start, end, (end - span_start) * per_character)
-        best = min([*ending_at.pop(end, ()), brute_force], key=lambda segment: cost[segment.start] + segment.bits)
-        cost.append(cost[best.start] + best.bits + _SEGMENT_BITS)
-        last_segment.append(best)
+        if cost[-1] < span_cost:
+            span_start = end - 1
+        least = span_cost = cost[span_start] + (end - span_start) * per_character
+        if end in ending_at and cost_after(best := min(ending_at.pop(end), key=cost_after)) <= span_cost:
+            least, last_match[end] = cost_after(best), best
+        cost.append(least + _SEGMENT_BITS)
+        span_starts.append(span_start)
 
     segments, end = [], len(value)
     while end:
-        segments.append(last_segment[end])
+        start = span_starts[end]
+        segments.append(last_match.get(end) or Segment("brute_force", start, end, (end - start) * per_character))
         end = segments[-1].start
     return segments[::-1]
 
