@@ -63,15 +63,18 @@ def license_of(identifier: str) -> Expression:
     return Expression(identifier, FAMILIES.get(family, "unknown"), frozenset([family or "other"]))
 
 
-def combine(operator: str, left: Expression, right: Expression) -> Expression:
-    precedence = _PRECEDENCE[operator]
-    sides = [side.text if side.precedence >= precedence else f"({side.text})" for side in (left, right)]
-    text = f" {operator.upper()} ".join(sides)
+def combine(operator: str, first: Expression, *others: Expression) -> Expression:
+    """Join a whole run of one operator at once; pair by pair, a long list would be copied again for each entry."""
+    if not others:
+        return first
+    precedence, sides = _PRECEDENCE[operator], (first, *others)
+    texts = (side.text if side.precedence >= precedence else f"({side.text})" for side in sides)
+    text = f" {operator.upper()} ".join(texts)
     if operator == "with":
-        relaxed = left.terms == "copyleft" and right.text.startswith(_LINKING_EXCEPTIONS)
-        return Expression(text, "weak-copyleft" if relaxed else left.terms, left.labels, precedence)
-    terms = (min if operator == "or" else max)(left.terms, right.terms, key=TERMS.index)
-    return Expression(text, terms, left.labels | right.labels, precedence)
+        relaxed = first.terms == "copyleft" and any(other.text.startswith(_LINKING_EXCEPTIONS) for other in others)
+        return Expression(text, "weak-copyleft" if relaxed else first.terms, first.labels, precedence)
+    terms = (min if operator == "or" else max)((side.terms for side in sides), key=TERMS.index)
+    return Expression(text, terms, first.labels.union(*(other.labels for other in others)), precedence)
 
 
 def evaluate(tokens: Iterable[str]) -> Expression | None:
@@ -83,10 +86,13 @@ def evaluate(tokens: Iterable[str]) -> Expression | None:
     values: list[Expression] = []
     waiting: list[str] = []
 
-    def apply_down_to(precedence: int) -> None:
-        while waiting and _PRECEDENCE.get(waiting[-1], 0) >= precedence:
-            right, left = values.pop(), values.pop()
-            values.append(combine(waiting.pop(), left, right))
+    def apply_above(precedence: int) -> None:
+        while waiting and _PRECEDENCE.get(operator := waiting[-1], 0) > precedence:
+            sides = [values.pop()]
+            while waiting and waiting[-1] == operator:
+                waiting.pop()
+                sides.append(values.pop())
+            values.append(combine(operator, *reversed(sides)))
 
     wants_operand, open_brackets = True, 0
     for token in tokens:
@@ -97,11 +103,11 @@ def evaluate(tokens: Iterable[str]) -> Expression | None:
             values.append(license_of(token))
             wants_operand = False
         elif not wants_operand and token in _PRECEDENCE:
-            apply_down_to(_PRECEDENCE[token])
+            apply_above(_PRECEDENCE[token])
             waiting.append(token)
             wants_operand = True
         elif not wants_operand and token == ")" and open_brackets:
-            apply_down_to(1)
+            apply_above(0)
             waiting.pop()
             open_brackets -= 1
         else:
@@ -110,5 +116,5 @@ def evaluate(tokens: Iterable[str]) -> Expression | None:
     while wants_operand and waiting:
         wants_operand = waiting.pop() == "("
     waiting[:] = [token for token in waiting if token != "("]
-    apply_down_to(1)
+    apply_above(0)
     return values[0] if values else None

@@ -6,7 +6,7 @@ The expression after a tag, and notices that "and" or "or" join, are evaluated b
 
 import re
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from math import prod
 from typing import NamedTuple
 
@@ -121,7 +121,7 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
     statements = dict(_statements(text, folded, words, mentions)) if mentions else {}
     if not statements:
         return len(words), mentions, [], None, None, 0.0
-    whole = reduce(partial(combine, "and"), statements)
+    whole = combine("and", *statements)
     labels = whole.labels | {mention.label for mention in mentions if mention.label}
     doubt = prod(1 - _CONFIDENCE[kind] for kind in statements.values())
     return len(words), mentions, sorted(labels), whole.text, whole.terms, 1 - doubt

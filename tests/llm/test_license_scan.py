@@ -36,6 +36,13 @@ def test_without_a_licence_there_is_no_expression(tokens):
     assert evaluate(tokens.split()) is None
 
 
+def test_an_endless_list_of_licences_is_evaluated_whole():
+    names = [f"licenseref-{number}" for number in range(100_000)]
+    expression = evaluate(f"( {' or '.join(names)} or mit ) and gpl with own with gcc-exception".split())
+    assert expression.text == f"({' OR '.join(names)} OR mit) AND gpl WITH own WITH gcc-exception"
+    assert (expression.terms, expression.labels) == ("weak-copyleft", {"other", "mit", "gpl"})
+
+
 def test_random_expressions_evaluate_as_python_does_with_sets():
     generator = random.Random(3)
     names = dict(zip(("unlicense", "mit", "mpl", "gpl", "proprietary", "own"), TERMS))
