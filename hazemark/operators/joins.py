@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, TimestampType
 
+from hazemark.functions.times import day_number
 from hazemark.session import materialize
 
 ROWS_PER_SALT = 250_000
@@ -18,6 +19,10 @@ _SALTED_KEYS = 10_000
 # What a row takes in a broadcast hash table besides its fields.
 _ROW_OVERHEAD_BYTES = 16
 
+# A sieve has at most this many rows of this many 64-bit words: 8 MB of bits, however many keys there are.
+_SIEVE_ROWS = 1 << 16
+_SIEVE_WORDS = 16
+
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -86,6 +91,28 @@ def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(column).try_cast(rows.schema[column].dataType) for column in on])
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those that may have one of the `keys` and those that cannot.
+
+    The keys are broadcast as a Bloom filter of bounded size, so only the first part needs a shuffled join.
+    Times count by their day, which lets a series' readings share their bits. The fuller the filter, the
+    more rows without a match join the first part; no match is ever in the second. Each part reads `rows`.
+    """
+    types = {column: rows.schema[column].dataType for column in on}
+    typed = {column: F.col(column).try_cast(kind) for column, kind in types.items()}
+    code = F.xxhash64(*[day_number(typed[name]) if types[name] == TimestampType() else typed[name] for name in on])
+    row = F.expr(f"pmod(shiftright(_code, 32), {_SIEVE_ROWS})")
+    word = F.expr(f"int(pmod(shiftright(_code, 12), {_SIEVE_WORDS}))")
+    bits = F.expr("shiftleft(1L, int(_code & 63)) | shiftleft(1L, int(shiftright(_code, 6) & 63))")
+
+    marks = keys.select(code.alias("_code")).select(row.alias("_row"), word.alias("word"), bits.alias("bits"))
+    words = [F.expr(f"bit_or(if(word = {place}, bits, 0L))") for place in range(_SIEVE_WORDS)]
+    sieve = marks.groupBy("_row").agg(F.array(*words).alias("_words"))
+    tested = rows.withColumn("_code", code).withColumn("_row", row).join(F.broadcast(sieve), "_row", "left")
+    may_match = F.col("_words")[word].bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(may_match).select(*rows.columns), tested.where(~may_match).select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

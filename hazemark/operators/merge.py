@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemark.operators.joins import broadcast_if_fits, fits_broadcast
+from hazemark.operators.joins import broadcast_if_fits, fits_broadcast, sift
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -79,8 +79,12 @@ def append_strictly(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
 
 
 def replace_matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert whole rows. The stored side needs no shuffle when the incoming keys can be broadcast."""
-    return incoming.unionByName(stored.join(broadcast_if_fits(incoming.select(*key)), list(key), "left_anti"))
+    """Upsert whole rows. Stored rows are shuffled only if they may match and the incoming keys cannot be broadcast."""
+    keys = incoming.select(*key)
+    if fits_broadcast(keys):
+        return incoming.unionByName(stored.join(F.broadcast(keys), list(key), "left_anti"))
+    near, apart = sift(stored, keys, key)
+    return incoming.unionByName(near.join(keys.hint("merge"), list(key), "left_anti")).unionByName(apart)
 
 
 def update_matching(
