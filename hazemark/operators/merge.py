@@ -44,11 +44,14 @@ def _pick(choose: Callable, rows: DataFrame, key: Sequence[str], order: Sequence
 def _join_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Look up incoming rows among the stored ones, which grow with all history and so are never broadcast.
 
-    The keys of a small batch filter the stored rows where they are read, and only matches are shuffled.
+    The keys of a batch filter the stored rows where they are read, so only matches are shuffled, or for a
+    large batch the rows that may match.
     """
     keys = incoming.select(*key)
     if fits_broadcast(keys):
         stored = stored.join(F.broadcast(keys), list(key), "left_semi")
+    else:
+        stored, _ = sift(stored, keys, key)
     return incoming.join(stored.hint("merge"), list(key), how)
 
 

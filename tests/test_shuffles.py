@@ -92,3 +92,10 @@ def test_an_overfull_sieve_changes_no_result(spark, stored, without_broadcasts,
 def test_an_upsert_of_the_feed_shuffles_the_facts_only_to_write_them(run_on_history):
     facts, shuffles = run_on_history("upsert_measurements")
     assert shuffles < 1.5 and facts.count() == HISTORY + 1
+
+
+def test_a_large_batch_is_compared_only_with_stored_rows_that_may_match(stored, batch, without_broadcasts):
+    touched = merge.affected_rows(stored, batch, KEY, ["value"])
+    assert shuffled_rows(touched) < HISTORY / 10
+    expected = batch.join(stored.withColumnRenamed("value", "old_value"), KEY, "left")
+    assert rows_of(touched, *expected.columns) == rows_of(expected)
