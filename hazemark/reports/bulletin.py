@@ -1,6 +1,6 @@
 """The daily bulletin: one six-band air-quality index per locality, across pollutants."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from hazemark.functions.numbers import to_steps
 from hazemark.functions.times import hour_number
+from hazemark.operators.joins import join_lookup
 from hazemark.reports import scope
 from hazemark.schema import SERIES
+from hazemark.session import materialize
 
 
 class Scale(NamedTuple):
@@ -28,24 +30,64 @@ SCALES = {
 }
 POOR_BAND = 4
 
+# A series with more readings than this is summed by the hour before one task gets it.
+LONG_SERIES = 20_000
 
-def hourly_bands(facts: DataFrame, scales: Mapping[str, Scale] = SCALES) -> DataFrame:
-    """The `band` of each series in every `hour` with a plausible reading. Levels are compared in whole numbers."""
-    hours = (
-        scope.plausible(facts.where(F.col("parameter").isin(list(scales))))
-        .groupBy(*SERIES, hour_number().alias("hour"))
-        .agg(F.sum(to_steps(F.col("value"))).alias("total"), F.count("*").alias("readings"))
+# Earlier than the hour of any timestamp.
+_NO_HOUR = -(2**62)
+
+
+def _partial_sums(facts: DataFrame, long_series: int) -> DataFrame:
+    """The `total` and number of plausible `readings` of each series and `hour`, possibly in several rows.
+
+    Most series have about one reading an hour, so summing them first would cost a shuffle and save nothing.
+    """
+    singles = scope.plausible(facts).select(
+        *SERIES, hour_number().alias("hour"), to_steps(F.col("value")).alias("total"), F.expr("1L as readings")
     )
+    long = materialize(facts.groupBy(*SERIES).count().where(F.col("count") > long_series), "long-series")
+    if long.isEmpty():
+        return singles
+    summed = (
+        join_lookup(singles, long, SERIES, ["hour"], "left_semi")
+        .groupBy(*SERIES, "hour")
+        .agg(F.sum("total").alias("total"), F.count("*").alias("readings"))
+    )
+    return join_lookup(singles, long, SERIES, ["hour"], "left_anti").unionByName(summed)
+
+
+def hourly_bands(facts: DataFrame, scales: Mapping[str, Scale] = SCALES, long_series: int = LONG_SERIES) -> DataFrame:
+    """The `band` of each series in every `hour` with a plausible reading. Levels are compared in whole numbers.
+
+    A sum over some hours is the difference of two running sums, so a reading is not added anew for each of them.
+    """
+    sums = _partial_sums(facts.where(F.col("parameter").isin(list(scales))), long_series)
+    in_order = Window.partitionBy(*SERIES).orderBy("hour")
+    running = {
+        f"{column}_{back}": F.sum(column).over(in_order.rangeBetween(Window.unboundedPreceding, -back))
+        for back in sorted({0, *(scale.hours for scale in scales.values())})
+        for column in ("total", "readings")
+    }
+    hours = sums.withColumns(running | {"previous": F.lag("hour", default=_NO_HOUR).over(in_order)})
+
+    def by_pollutant(of_scale: Callable[[Scale], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("parameter") == name, of_scale(scale)) for name, scale in scales.items()])
+
+    def pooled(column: str) -> Column:
+        earlier = by_pollutant(lambda scale: F.col(f"{column}_{scale.hours}"))
+        return (F.col(f"{column}_0") - F.coalesce(F.when(F.isnotnull("hour"), earlier), F.lit(0))).alias(column)
 
     def band(scale: Scale) -> Column:
-        total, readings = F.col("total"), F.col("readings")
-        if scale.hours > 1:
-            pooled = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(1 - scale.hours, 0)
-            total, readings = F.sum(total).over(pooled), F.sum(readings).over(pooled)
-        return sum(((total > to_steps(F.lit(limit)) * readings).cast("int") for limit in scale.limits), F.lit(1))
-
-    bands = [F.when(F.col("parameter") == parameter, band(scale)) for parameter, scale in scales.items()]
-    return hours.select(*SERIES, "hour", F.coalesce(*bands).alias("band"))
+        bands = [F.when(F.col("level") <= to_steps(F.lit(top)), n) for n, top in enumerate(sorted(scale.limits), 1)]
+        return F.coalesce(*bands, F.lit(len(bands) + 1))
+
+    # A mean is above a whole number of steps exactly if its ceiling is.
+    return (
+        hours.where("not (previous <=> hour)")
+        .select(*SERIES, "hour", pooled("total"), pooled("readings"))
+        .selectExpr("*", "(total + readings - 1) div readings as level")
+        .select(*SERIES, "hour", by_pollutant(band).alias("band"))
+    )
 
 
 def daily_index(facts: DataFrame, stations: DataFrame, scales: Mapping[str, Scale] = SCALES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from hazemark import schema
 from hazemark.catalogue import named_queries
 from hazemark.operators import joins, merge
+from hazemark.reports import bulletin
 from tests import builders
 from tests.builders import at, dataset, delivery, fact, page, rows_of, station
 
@@ -99,3 +100,16 @@ def test_a_large_batch_is_compared_only_with_stored_rows_that_may_match(stored,
     assert shuffled_rows(touched) < HISTORY / 10
     expected = batch.join(stored.withColumnRenamed("value", "old_value"), KEY, "left")
     assert rows_of(touched, *expected.columns) == rows_of(expected)
+
+
+def test_hourly_readings_get_their_bands_after_one_shuffle(spark):
+    facts = builders.facts_frame(spark, [(1, at("2024-01-01", hours=hour), hour % 90) for hour in range(1000)])
+    assert shuffled_rows(bulletin.hourly_bands(facts)) <= 1000
+
+
+@pytest.mark.parametrize("long_series", [0, 100])
+def test_long_and_short_series_pool_the_same_hours(spark, long_series):
+    values = {0: 5, 0.5: 15, 23: "10.0001", 24: "29.9999", 47: 20, 48: 200}
+    facts = builders.facts_frame(spark, [(1, at("1970-01-01", hours=hour), value) for hour, value in values.items()])
+    bands = bulletin.hourly_bands(facts, long_series=long_series)
+    assert rows_of(bands, "hour", "band") == [(0, 1), (23, 2), (24, 2), (47, 3), (48, 6)]
