@@ -59,11 +59,6 @@ def _decodes_small(rows: DataFrame) -> bool:
     return enough.agg(_decoded_bytes(rows)).collect()[0]["bytes"] <= limit
 
 
-def broadcast_if_fits(rows: DataFrame) -> DataFrame:
-    """`rows` as a side of a join: broadcast if measured to fit, and else shuffled however small its files are."""
-    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
-
-
 def measured(rows: DataFrame, label: str = "lookup") -> tuple[DataFrame, bool]:
     """`rows` in a form that is cheap to read again, and whether they fit a broadcast.
 
@@ -113,6 +108,14 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame
     return tested.where(may_match).select(*rows.columns), tested.where(~may_match).select(*rows.columns)
 
 
+def join_batch(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join of many `rows` with a `batch` that few of them match. Those that cannot are not shuffled."""
+    if fits_broadcast(batch):
+        return rows.join(F.broadcast(batch), list(on), "left")
+    near, apart = sift(rows, batch, on)
+    return near.join(batch.hint("merge"), list(on), "left").unionByName(apart, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

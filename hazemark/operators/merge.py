@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemark.operators.joins import broadcast_if_fits, fits_broadcast, sift
+from hazemark.operators.joins import fits_broadcast, join_batch, sift
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -98,7 +98,7 @@ def update_matching(
     A listed column that `incoming` lacks is skipped. `action` is 'updated' or 'kept'.
     """
     update = [column for column in update if column in incoming.columns]
-    return _merge(stored, broadcast_if_fits(incoming.select(*key, *update)), key, update, "left")
+    return _merge(stored, incoming.select(*key, *update), key, update, join_batch)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:
@@ -110,15 +110,14 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: S
     is_single = F.assert_true(F.count("*") == 1, "An upsert got several rows for one key").isNull()
     checked = incoming.groupBy(*key).agg(F.when(is_single, F.first(F.struct(*incoming.columns))).alias("_only"))
     others = [f"_only.{column}" for column in incoming.columns if column not in key]
-    return _merge(stored, checked.select(*key, *others), key, update, "full")
+    return _merge(stored, checked.select(*key, *others), key, update, lambda old, new, on: old.join(new, on, "full"))
 
 
 def _merge(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str], how: str
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str], join: Callable[..., DataFrame]
 ) -> DataFrame:
-    joined = stored.withColumn("_stored", F.lit(True)).join(
-        incoming.select(*key, F.struct(*incoming.columns).alias("_new")), list(key), how
-    )
+    new = incoming.select(*key, F.struct(*incoming.columns).alias("_new"))
+    joined = join(stored.withColumn("_stored", F.lit(True)), new, list(key))
     is_new, has_incoming = F.col("_stored").isNull(), F.col("_new").isNotNull()
 
     def merged(column: str) -> Column:

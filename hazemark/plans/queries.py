@@ -12,7 +12,7 @@ from hazemark.ingest.countries import COUNTRY_COLUMNS
 from hazemark.ingest.feed import latest_deliveries, valid_deliveries
 from hazemark.ingest.stations import STATION_DETAILS
 from hazemark.operators import merge
-from hazemark.operators.joins import broadcast_if_fits, join_lookup
+from hazemark.operators.joins import join_batch, join_lookup
 from hazemark.plans import daily_summary, dimensions, feed_merges, measurements, quarantine, runs, watermarks
 from hazemark.plans.intake import take_in
 from hazemark.reports.scope import enrich, on_dates_of
@@ -31,7 +31,7 @@ def _working_copy(spark: SparkSession, folder: str) -> tuple[Dataset, Warehouse]
 
 def _marked(table: DataFrame, chosen: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """`table` with a `flag` that is true for the keys of `chosen`."""
-    joined = table.join(broadcast_if_fits(chosen.selectExpr(*key, f"true as {flag}")), list(key), "left")
+    joined = join_batch(table, chosen.selectExpr(*key, f"true as {flag}"), key)
     return joined.selectExpr(*table.columns, f"{flag} is not null as {flag}")
 
 

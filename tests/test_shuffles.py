@@ -113,3 +113,9 @@ def test_long_and_short_series_pool_the_same_hours(spark, long_series):
     facts = builders.facts_frame(spark, [(1, at("1970-01-01", hours=hour), value) for hour, value in values.items()])
     bands = bulletin.hourly_bands(facts, long_series=long_series)
     assert rows_of(bands, "hour", "band") == [(0, 1), (23, 2), (24, 2), (47, 3), (48, 6)]
+
+
+def test_corrections_shuffle_the_facts_only_to_write_them(run_on_history):
+    facts, shuffles = run_on_history("update_matching")
+    assert shuffles < 1.5 and facts.count() == HISTORY
+    assert rows_of(facts.where("matched or value != 1"), "value", "matched") == [(70, True)]
