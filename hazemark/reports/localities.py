@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemark.defaults import PM25_LIMIT, PM25_PERIOD
-from hazemark.functions.numbers import exact_mean, pooled_sum_and_count, rounded, sum_and_count
+from hazemark.functions.numbers import exact_mean, pooled_sum_and_count, rounded, sum_and_count, to_steps
 from hazemark.functions.times import DAY_US, day_number, hour_number, is_weekend, midnight, utc_date
 from hazemark.reports import scope
 from hazemark.reports.scope import NAMED_PLACE
@@ -122,18 +122,32 @@ def exceedance_episodes(
 
 
 def diurnal_profile(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """The mean of each pollutant per locality and UTC hour of the day, for working days and weekends."""
-    slot = ["parameter", "is_weekend", "hour_of_day"]
-    per_station = facts.groupBy(
+    """The mean of each pollutant per locality and UTC hour of the day, for working days and weekends.
+
+    The hours travel side by side until the end, so tasks hold two rows per series instead of 48.
+    """
+    kind, hours = ["parameter", "is_weekend"], range(24)
+    # Readings without a time have a row of their own, that of a null `is_weekend`, and use its first hour.
+    readings = facts.select(
         *SERIES,
         is_weekend(day_number()).alias("is_weekend"),
-        F.pmod(hour_number(), F.lit(24)).cast("int").alias("hour_of_day"),
-    ).agg(*sum_and_count())
+        F.coalesce(F.pmod(hour_number(), F.lit(24)), F.lit(0)).alias("hour"),
+        to_steps(F.col("value")).alias("steps"),
+    )
+    sums = {f"steps_{hour}": f"sum(if(hour = {hour}, steps, null))" for hour in hours}
+    sums |= {f"count_{hour}": f"count_if(hour = {hour})" for hour in hours}
+    per_station = readings.groupBy("station_sk", *kind).agg(*[F.expr(sql).alias(name) for name, sql in sums.items()])
+    by_hour = ", ".join(f"{hour}, steps_{hour}, count_{hour}" for hour in hours)
     return (
         scope.with_station(per_station, stations, "locality_sk")
-        .groupBy("locality_sk", *slot)
-        .agg(*pooled_sum_and_count())
-        .select("locality_sk", *slot, "reading_count", _mean_value())
+        .groupBy("locality_sk", *kind)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .selectExpr("locality_sk", *kind, f"stack({len(hours)}, {by_hour}) as (hour, steps, reading_count)")
+        .where("reading_count > 0")
+        .selectExpr(
+            "*", "nvl2(is_weekend, hour, null) as hour_of_day", "cast(steps as decimal(19,0)) * 0.0001 as value_sum"
+        )
+        .select("locality_sk", *kind, "hour_of_day", "reading_count", _mean_value())
     )
 
 

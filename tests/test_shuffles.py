@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from hazemark import schema
 from hazemark.catalogue import named_queries
 from hazemark.operators import joins, merge
-from hazemark.reports import bulletin
+from hazemark.reports import bulletin, localities
 from tests import builders
 from tests.builders import at, dataset, delivery, fact, page, rows_of, station
 
@@ -119,3 +119,13 @@ def test_corrections_shuffle_the_facts_only_to_write_them(run_on_history):
     facts, shuffles = run_on_history("update_matching")
     assert shuffles < 1.5 and facts.count() == HISTORY
     assert rows_of(facts.where("matched or value != 1"), "value", "matched") == [(70, True)]
+
+
+def test_a_diurnal_profile_holds_two_rows_per_series(spark):
+    week = [(key, at("2024-01-01", hours=hour), hour % 24 + key) for key in range(10) for hour in range(7 * 24)]
+    stations = builders.stations_frame(spark, [(key,) for key in range(10)])
+    profile = localities.diurnal_profile(builders.facts_frame(spark, week), stations)
+    assert shuffled_rows(profile) < 10 * 48 / 2
+    assert rows_of(profile, "is_weekend", "hour_of_day", "reading_count", "mean_value") == [
+        (weekend, hour, 20 if weekend else 50, hour + 4.5) for weekend in (False, True) for hour in range(24)
+    ]
