@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.functions.numbers import from_steps, rounded_quotient, to_steps
@@ -26,6 +26,14 @@ SHORT_SERIES = 100_000
 _SERIES_DDL = "station_sk bigint, parameter string"
 
 
+def _long_series(facts: DataFrame, short_series: int) -> DataFrame:
+    return materialize(facts.groupBy(*SERIES).count().where(F.col("count") > short_series), "long-series")
+
+
+def _histogram(values: DataFrame) -> DataFrame:
+    return materialize(values.groupBy(*SERIES, "steps").agg(F.count("*").alias("readings")), "histogram")
+
+
 def _by_series_length(
     facts: DataFrame,
     short_series: int,
@@ -34,35 +42,50 @@ def _by_series_length(
 ) -> DataFrame:
     """Summarise short series from a list of their `steps`, and long ones from rows of `steps` and `readings`."""
     values = facts.select(*SERIES, to_steps(F.col("value")).alias("steps"))
-    long_series = materialize(facts.groupBy(*SERIES).count().where(F.col("count") > short_series), "long-series")
+    long_series = _long_series(facts, short_series)
     short_values = join_lookup(values, long_series, SERIES, ["steps"], "left_anti")
     summaries = from_lists(short_values.groupBy(*SERIES).agg(F.collect_list("steps").alias("steps")))
     if long_series.isEmpty():
         return summaries
     long_values = join_lookup(values, long_series, SERIES, ["steps"], "left_semi")
-    histogram = materialize(long_values.groupBy(*SERIES, "steps").agg(F.count("*").alias("readings")), "histogram")
-    return summaries.unionByName(from_histogram(histogram))
+    return summaries.unionByName(from_histogram(_histogram(long_values)))
 
 
 def spikes(facts: DataFrame, factor: int = 10, short_series: int = SHORT_SERIES) -> DataFrame:
-    """The readings that lie more than `factor` median absolute deviations from their series' median."""
-    levels = _by_series_length(facts, short_series, _levels_from_lists, _levels_from_histogram)
-    return (
-        join_lookup(facts, materialize(levels, "levels").where("deviation > 0"), SERIES, ["measurement_timestamp"])
-        .where(F.abs(to_steps(F.col("value")) - F.col("median")) > F.col("deviation") * factor)
-        .select(
-            *FACTS.key,
-            "value",
-            from_steps(F.col("median")).alias("median_value"),
-            from_steps(F.col("deviation"), "decimal(12,4)").alias("median_deviation"),
-        )
+    """The readings that lie more than `factor` median absolute deviations from their series' median.
+
+    The task that finds a short series' median also picks its spikes. Only the few long series are joined with theirs.
+    """
+
+    def is_spike(steps: Column) -> Column:
+        return (F.col("deviation") > 0) & (F.abs(steps - F.col("median")) > F.col("deviation") * factor)
+
+    values = facts.dropna(subset=[*SERIES, "value"]).select(*FACTS.key, to_steps(F.col("value")).alias("steps"))
+    long_series = _long_series(facts, short_series)
+    short_values = join_lookup(values, long_series, SERIES, ["steps"], "left_anti")
+    # Lists are no smaller than their rows, so they are built after the shuffle, which spares a sort before it.
+    by_series = short_values.repartition(*SERIES).groupBy(*SERIES)
+    lists = by_series.agg(F.collect_list(F.struct("measurement_timestamp", "steps")).alias("readings"))
+    found = _with_levels(lists.withColumn("steps", F.col("readings.steps"))).select(
+        *SERIES, "median", "deviation", F.inline(F.filter("readings", lambda reading: is_spike(reading.steps)))
+    )
+    if not long_series.isEmpty():
+        long_values = join_lookup(values, long_series, SERIES, ["steps"], "left_semi")
+        levels = materialize(_levels_from_histogram(_histogram(long_values)), "levels")
+        compared = join_lookup(long_values, levels, SERIES, ["measurement_timestamp"])
+        found = found.unionByName(compared.where(is_spike(F.col("steps"))))
+    return found.select(
+        *FACTS.key,
+        from_steps(F.col("steps")).alias("value"),
+        from_steps(F.col("median")).alias("median_value"),
+        from_steps(F.col("deviation"), "decimal(12,4)").alias("median_deviation"),
     )
 
 
-def _levels_from_lists(lists: DataFrame) -> DataFrame:
+def _with_levels(lists: DataFrame) -> DataFrame:
     middle = "int((size(steps) - 1) / 2)"
     return lists.selectExpr("*", f"sort_array(steps)[{middle}] as median").selectExpr(
-        *SERIES, "median", f"sort_array(transform(steps, step -> abs(step - median)))[{middle}] as deviation"
+        "*", f"sort_array(transform(steps, step -> abs(step - median)))[{middle}] as deviation"
     )
 
 

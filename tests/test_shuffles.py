@@ -7,6 +7,7 @@ from hazemark import schema
 from hazemark.catalogue import named_queries
 from hazemark.operators import joins, merge
 from hazemark.reports import bulletin, localities
+from hazemark.series import outliers
 from tests import builders
 from tests.builders import at, dataset, delivery, fact, page, rows_of, station
 
@@ -129,3 +130,12 @@ def test_a_diurnal_profile_holds_two_rows_per_series(spark):
     assert rows_of(profile, "is_weekend", "hour_of_day", "reading_count", "mean_value") == [
         (weekend, hour, 20 if weekend else 50, hour + 4.5) for weekend in (False, True) for hour in range(24)
     ]
+
+
+def test_the_spikes_of_more_series_than_fit_a_broadcast_need_no_shuffled_join(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 4000})
+    values = [1, 2, 3, 4, 900]
+    rows = [(key, at("2024-01-01", hours=hour), value) for key in range(200) for hour, value in enumerate(values)]
+    found = outliers.spikes(builders.facts_frame(spark, rows))
+    assert "SortMergeJoin" not in builders.final_plan(found)
+    assert rows_of(found, "value", "median_value", "median_deviation") == [(900, 3, 1)] * 200
