@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazemark.functions.numbers import sum_and_count
 from hazemark.functions.times import utc_date
-from hazemark.operators.joins import join_lookup
+from hazemark.operators.joins import join_lookup, sift
 from hazemark.schema import FACTS, SERIES, VALUE, VALUE_SUM, Table
 from hazemark.session import materialize
 from hazemark.sources.dataset import Warehouse
@@ -41,8 +41,8 @@ def refresh_summary(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
 
     Each is summarised again from its facts, since a correction can lower a maximum.
     """
-    days = merged.select(*SERIES, utc_date().alias("measurement_date")).distinct()
-    facts = warehouse.table(FACTS).read_alongside(merged)
+    days = materialize(merged.select(*SERIES, utc_date().alias("measurement_date")).distinct(), "merged-days")
+    facts, _ = sift(warehouse.table(FACTS).read_alongside(merged), days, DAILY_SUMMARY.key)
     affected = join_lookup(facts, days, DAILY_SUMMARY.key, ["measurement_timestamp"], "left_semi")
     refreshed = materialize(summarise_days(affected), "refreshed-days")
     warehouse.table(DAILY_SUMMARY).upsert(refreshed)

@@ -139,3 +139,9 @@ def test_the_spikes_of_more_series_than_fit_a_broadcast_need_no_shuffled_join(sp
     found = outliers.spikes(builders.facts_frame(spark, rows))
     assert "SortMergeJoin" not in builders.final_plan(found)
     assert rows_of(found, "value", "median_value", "median_deviation") == [(900, 3, 1)] * 200
+
+
+def test_refreshing_a_summary_shuffles_the_facts_only_to_write_them(run_on_history):
+    summary, shuffles = run_on_history("refresh_daily_summary")
+    assert shuffles < 1.5
+    assert rows_of(summary.where("refreshed"), "station_sk", "reading_count", "value_sum") == [(1, 1001, 1149)]
