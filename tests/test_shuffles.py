@@ -145,3 +145,9 @@ def test_refreshing_a_summary_shuffles_the_facts_only_to_write_them(run_on_histo
     summary, shuffles = run_on_history("refresh_daily_summary")
     assert shuffles < 1.5
     assert rows_of(summary.where("refreshed"), "station_sk", "reading_count", "value_sum") == [(1, 1001, 1149)]
+
+
+def test_a_restarted_load_shuffles_the_facts_only_to_write_them(run_on_history):
+    series, shuffles = run_on_history("load_restart")
+    assert shuffles < 1.5
+    assert rows_of(series, "last_updated_at", "fact_count", "value_sum") == [(at("2024-01-30T23:00"), 1001, 1149)]
