@@ -151,3 +151,8 @@ def test_a_restarted_load_shuffles_the_facts_only_to_write_them(run_on_history):
     series, shuffles = run_on_history("load_restart")
     assert shuffles < 1.5
     assert rows_of(series, "last_updated_at", "fact_count", "value_sum") == [(at("2024-01-30T23:00"), 1001, 1149)]
+
+
+def test_a_streamed_load_shuffles_the_facts_only_to_write_them(run_on_history):
+    facts, shuffles = run_on_history("incremental_load_stream")
+    assert shuffles < 1.5 and rows_of(facts, "value") == [(1,)] * (HISTORY - 1) + [(70,), (80,)]
