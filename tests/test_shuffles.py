@@ -156,3 +156,9 @@ def test_a_restarted_load_shuffles_the_facts_only_to_write_them(run_on_history):
 def test_a_streamed_load_shuffles_the_facts_only_to_write_them(run_on_history):
     facts, shuffles = run_on_history("incremental_load_stream")
     assert shuffles < 1.5 and rows_of(facts, "value") == [(1,)] * (HISTORY - 1) + [(70,), (80,)]
+
+
+def test_a_full_run_shuffles_the_facts_only_to_write_them(run_on_history):
+    reports, shuffles = run_on_history("full_run")
+    assert shuffles < 1.5
+    assert rows_of(reports.where("report = 'pm25_exceedance_summary'"), "day_count") == [(1,)]
