@@ -162,3 +162,8 @@ def test_a_full_run_shuffles_the_facts_only_to_write_them(run_on_history):
     reports, shuffles = run_on_history("full_run")
     assert shuffles < 1.5
     assert rows_of(reports.where("report = 'pm25_exceedance_summary'"), "day_count") == [(1,)]
+
+
+def test_a_backfill_shuffles_the_facts_only_to_write_them(run_on_history):
+    changes, shuffles = run_on_history("backfill_load")
+    assert shuffles < 1.5 and rows_of(changes, "value", "action") == [(70, "revised"), (80, "inserted")]
