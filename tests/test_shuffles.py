@@ -167,3 +167,8 @@ def test_a_full_run_shuffles_the_facts_only_to_write_them(run_on_history):
 def test_a_backfill_shuffles_the_facts_only_to_write_them(run_on_history):
     changes, shuffles = run_on_history("backfill_load")
     assert shuffles < 1.5 and rows_of(changes, "value", "action") == [(70, "revised"), (80, "inserted")]
+
+
+def test_an_incremental_load_shuffles_the_facts_only_to_write_them(run_on_history):
+    facts, shuffles = run_on_history("incremental_load")
+    assert shuffles < 1.5 and rows_of(facts, "value") == [(1,)] * (HISTORY - 1) + [(70,), (80,)]
