@@ -40,7 +40,9 @@ def stored(spark):
 @pytest.fixture
 def batch(spark):
     """Stored and new keys, whose series are of a narrower type."""
-    return spark.range(90, 110).selectExpr("3 as series", "timestamp_seconds(id * 3600) as time", "-id as value")
+    # Spark would turn a constant series into a filter on the stored rows.
+    series = "int(id % 2) + 3 as series"
+    return spark.range(90, 110).selectExpr(series, "timestamp_seconds(id * 3600) as time", "-id as value")
 
 
 @pytest.fixture
