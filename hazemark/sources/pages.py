@@ -110,5 +110,7 @@ def fetch_outcomes(decoded: DataFrame) -> DataFrame:
 
 def latest_fetches(decoded: DataFrame, requested_id: str) -> DataFrame:
     """Per `requested_id`, the `fetched_at` of its latest fetch and whether that one `failed`."""
-    latest = decoded.groupBy(requested_id).agg(F.max(F.struct("fetched_at", "failed")).alias("latest"))
+    # Spark sorts all rows to find the greatest struct, so each fetch is first reduced to one.
+    fetches = decoded.groupBy(requested_id, "fetched_at").agg(F.bool_or("failed").alias("failed"))
+    latest = fetches.groupBy(requested_id).agg(F.max(F.struct("fetched_at", "failed")).alias("latest"))
     return latest.select(requested_id, "latest.*")
