@@ -116,6 +116,29 @@ def join_batch(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFram
     return near.join(batch.hint("merge"), list(on), "left").unionByName(apart, allowMissingColumns=True)
 
 
+def drop_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An anti join of many `rows` with `keys` that few of them have. Those that cannot match are not shuffled."""
+    keys, fits = measured(keys)
+    if fits:
+        return rows.join(F.broadcast(keys), list(on), "left_anti")
+    near, apart = sift(rows, keys, on)
+    return salted_join(near, keys, on, spread_by, "left_anti").unionByName(apart)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A semi join that shuffles keys instead of `rows`, for rows that are wide or many per key.
+
+    If the `keys` are too many to broadcast, the rows are sifted. An exact join of their keys alone then
+    finds the few that got through by mistake.
+    """
+    keys, fits = measured(keys)
+    if fits:
+        return rows.join(F.broadcast(keys), list(on), "left_semi")
+    near, _ = sift(rows.where(" and ".join(f"`{column}` is not null" for column in on)), keys, on)
+    strays = near.select(*on).distinct().join(keys.hint("merge"), list(on), "left_anti")
+    return drop_matching(near, materialize(strays, "strays"), on, spread_by)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -81,13 +81,21 @@ def append_strictly(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
     return stored.unionByName(incoming)
 
 
-def replace_matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert whole rows. Stored rows are shuffled only if they may match and the incoming keys cannot be broadcast."""
+def replace_matching(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Upsert whole rows. Stored rows are shuffled only if they may match and the incoming keys cannot be broadcast.
+
+    `arrange` lays out the incoming and the shuffled rows. All others stay in the task that reads them.
+    """
     keys = incoming.select(*key)
     if fits_broadcast(keys):
-        return incoming.unionByName(stored.join(F.broadcast(keys), list(key), "left_anti"))
+        return arrange(incoming).unionByName(stored.join(F.broadcast(keys), list(key), "left_anti"))
     near, apart = sift(stored, keys, key)
-    return incoming.unionByName(near.join(keys.hint("merge"), list(key), "left_anti")).unionByName(apart)
+    return arrange(incoming.unionByName(near.join(keys.hint("merge"), list(key), "left_anti"))).unionByName(apart)
 
 
 def update_matching(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazemark.ingest import readings, sensors
 from hazemark.ingest.readings import DELIVERY_ORDER
-from hazemark.operators.joins import join_lookup
+from hazemark.operators.joins import join_lookup, keep_matching
 from hazemark.plans import quarantine
 from hazemark.schema import VALUE, Table
 from hazemark.session import concurrently, materialize, on_the_side
@@ -67,8 +67,8 @@ class Intake:
         if ranges is not None:
             starts = ranges.groupBy("sensor_id").agg(F.min("range_start").alias("start"))
             wanted = join_lookup(wanted, starts, ["sensor_id"], ["fetched_at"]).where("last_reading >= start")
-        wanted = wanted.select(FETCH)
-        earlier = join_lookup(self.archive.read_alongside(wanted), wanted, FETCH, DELIVERY_ORDER, "left_semi")
+        wanted = materialize(wanted.select(FETCH), "wanted-fetches")
+        earlier = keep_matching(self.archive.read_alongside(wanted), wanted, FETCH, DELIVERY_ORDER)
         return self.new_readings.where(is_recent).unionByName(earlier.select(self.new_readings.columns))
 
 

@@ -12,7 +12,7 @@ class Table:
     """A table's name, column types and key.
 
     A table with `dated_by` is stored in one folder per UTC date of that column; the date is named
-    `date_column`. Its files are in the order of `sorted_by`, or else of the key.
+    `date_column`. Rows that are gathered by date are written in the order of `sorted_by`, or else of the key.
     """
 
     name: str

@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings and JSON pages compress ten to twenty times, so a small file is still real work.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task that meets fewer dates than this writes their files side by side, without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Keep Python workers small however wide the rows are.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }

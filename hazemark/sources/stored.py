@@ -108,7 +108,7 @@ class StoredTable:
         """
         rows, key = self._conform(rows), self.table.key
         if not self.is_written():
-            self.replace(rows if self._origin is None else merge.replace_matching(self.read(), rows, key))
+            self._write_first(rows)
             return
         details = [column for column in self.table.columns if column not in key]
         compared = merge.affected_rows(self.read_alongside(rows), rows, key, details)
@@ -149,6 +149,15 @@ class StoredTable:
         their_dates = {self._date_folder(write, day) for write in partly_current for day in self._dates_by_write[write]}
         return [f"{self.folder}/{part}" for part in sorted((older - partly_current | their_dates) - current)]
 
+    def _write_first(self, rows: DataFrame) -> None:
+        """Store `rows` together with the rows of the origin that they do not replace."""
+        if self._origin is None:
+            self.replace(rows)
+        elif self._has_few_dates_per_task(copied := self.read()):
+            self._save(merge.replace_matching(copied, rows, self.table.key, self._by_date), "all")
+        else:
+            self.replace(merge.replace_matching(copied, rows, self.table.key))
+
     def _revise(self, revised: DataFrame) -> None:
         """Write revised rows beside the old ones while readers can skip those without a shuffle, else their dates."""
         key = self.table.key
@@ -191,15 +200,28 @@ class StoredTable:
         reader = self.spark.read.schema(as_ddl(types)).option("basePath", self.folder)
         return reader.parquet(*[filesystem.escape_glob(f"{self.folder}/{part}") for part in parts]).select(*types)
 
+    def _has_few_dates_per_task(self, rows: DataFrame) -> bool:
+        """Whether each task can keep a file open for all its dates, so that `rows` need neither shuffle nor sort.
+
+        Rows that mix more dates are better gathered by date: they would be scattered over many tiny files.
+        """
+        if not self.table.dated_by:
+            return False
+        open_files = int(self.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        files = rows.select(F.spark_partition_id().alias("task"), self.table.date_column).distinct()
+        return files.groupBy("task").count().where(F.col("count") >= open_files).isEmpty()
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing spreads a large date over many tasks. Sorting lets scans skip row groups."""
+        day, order = self.table.date_column, self.table.sorted_by or self.table.key
+        return rows.hint("rebalance", day).sortWithinPartitions(day, *order) if self.table.dated_by else rows
+
     def _write(self, rows: DataFrame, kind: str) -> None:
+        self._save(self._by_date(self._conform(rows)), kind)
+
+    def _save(self, rows: DataFrame, kind: str) -> None:
         number = max(map(_number, self._started_writes()), default=0) + 1
-        rows = self._conform(rows)
-        if self.table.dated_by:
-            # Rebalancing spreads a large date over many tasks. Sorting lets scans skip row groups.
-            day, order = self.table.date_column, self.table.sorted_by or self.table.key
-            writer = rows.hint("rebalance", day).sortWithinPartitions(day, *order).write.partitionBy(day)
-        else:
-            writer = rows.write
+        writer = rows.write.partitionBy(self.table.date_column) if self.table.dated_by else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/write={number:06d}-{kind}")
 

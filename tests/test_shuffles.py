@@ -8,6 +8,7 @@ from hazemark.catalogue import named_queries
 from hazemark.operators import joins, merge
 from hazemark.reports import bulletin, localities
 from hazemark.series import outliers
+from hazemark.sources.stored import StoredTable
 from tests import builders
 from tests.builders import at, dataset, delivery, fact, page, rows_of, station
 
@@ -174,3 +175,24 @@ def test_a_backfill_shuffles_the_facts_only_to_write_them(run_on_history):
 def test_an_incremental_load_shuffles_the_facts_only_to_write_them(run_on_history):
     facts, shuffles = run_on_history("incremental_load")
     assert shuffles < 1.5 and rows_of(facts, "value") == [(1,)] * (HISTORY - 1) + [(70,), (80,)]
+
+
+def test_a_restarted_load_writes_untouched_facts_without_a_shuffle(run_on_history):
+    series, shuffles = run_on_history("load_restart")
+    assert shuffles < 0.5 and rows_of(series, "fact_count", "value_sum") == [(1001, 1149)]
+
+
+def test_a_history_whose_tasks_mix_many_dates_is_gathered_by_date(spark, tmp_path):
+    history = [(key, at("2023-01-01", hours=24 * day), 1) for key in range(20) for day in range(70)]
+    table = StoredTable(spark, str(tmp_path), schema.FACTS, builders.facts_frame(spark, history).repartition(3))
+    table.upsert(builders.facts_frame(spark, [(1, "2023-01-01", 2)]))
+    assert len(table.read().inputFiles()) == 70
+    assert rows_of(table.read(), "value") == [(1,)] * 1399 + [(2,)]
+
+
+@pytest.mark.parametrize("join, how", [(joins.keep_matching, "left_semi"), (joins.drop_matching, "left_anti")])
+def test_many_keys_pick_rows_exactly_without_shuffling_the_others(stored, batch, without_broadcasts, join, how):
+    keys = batch.select(KEY).unionByName(stored.where("time is null and series < 2").select(KEY))
+    picked = join(stored, keys, KEY, ["value"])
+    assert shuffled_rows(picked) < HISTORY / 10
+    assert rows_of(picked, "value") == rows_of(stored.join(keys, KEY, how), "value")
