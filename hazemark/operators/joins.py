@@ -71,11 +71,18 @@ def measured(rows: DataFrame, label: str = "lookup") -> tuple[DataFrame, bool]:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many `rows` with a `lookup` that has few rows per key: broadcast if it fits, else salted."""
     lookup, fits = measured(lookup)
-    return rows.join(F.broadcast(lookup), list(on), how) if fits else salted_join(rows, lookup, on, spread_by, how)
+    if fits:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how, tasks=tasks)
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
@@ -146,11 +153,13 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A shuffled join in which each large key of `rows` is spread over as many tasks as its size needs.
 
     The rows of such a key are salted by their `spread_by` columns, and only its lookup rows are
-    copied, once per salt. `how` is inner, left, left_semi or left_anti.
+    copied, once per salt. `how` is inner, left, left_semi or left_anti. Without a number of `tasks`, Spark
+    sizes them by shuffled bytes, which gives each a lot to sort if the rows compress well.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows cannot be joined as {how!r}")
@@ -168,6 +177,8 @@ def salted_join(
     salts = F.expr("coalesce(_salts, 1)")
     spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if tasks:
+        spread, copies = (side.repartition(tasks, *on, "_salt") for side in (spread, copies))
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
