@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.functions.numbers import parse_number, to_stored_value
-from hazemark.functions.times import parse_instant
+from hazemark.functions.times import day_number, parse_instant
 from hazemark.operators.joins import join_lookup
 from hazemark.operators.merge import last_per_key
-from hazemark.schema import FACTS
+from hazemark.schema import FACTS, SERIES
 from hazemark.session import materialize
 from hazemark.sources.pages import decode_pages, of_good_fetches, page_records
 
@@ -88,9 +88,13 @@ def label_readings(passing: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def one_per_fact(labelled: DataFrame) -> DataFrame:
-    """One labelled reading per fact key: from the first-listed sensor, as it was last delivered."""
+    """One labelled reading per fact key: from the first-listed sensor, as it was last delivered.
+
+    A series' readings of one day are shuffled together, so that what they have in common compresses.
+    """
     columns = [*FACTS.columns, "parameter_sk", "list_index", *DELIVERY_ORDER]
-    return last_per_key(labelled.select(columns), FACTS.key, [-F.col("list_index"), *DELIVERY_ORDER])
+    by_day = labelled.select(*columns, day_number().alias("_day")).repartition(*SERIES, "_day")
+    return last_per_key(by_day, [*FACTS.key, "_day"], [-F.col("list_index"), *DELIVERY_ORDER]).drop("_day")
 
 
 def due_readings(passing: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from hazemark import schema
 from hazemark.catalogue import named_queries
+from hazemark.ingest.readings import one_per_fact
 from hazemark.operators import joins, merge
 from hazemark.reports import bulletin, localities
 from hazemark.series import outliers
@@ -196,3 +197,14 @@ def test_many_keys_pick_rows_exactly_without_shuffling_the_others(stored, batch,
     picked = join(stored, keys, KEY, ["value"])
     assert shuffled_rows(picked) < HISTORY / 10
     assert rows_of(picked, "value") == rows_of(stored.join(keys, KEY, how), "value")
+
+
+def test_the_readings_of_a_series_and_day_stay_together_while_one_per_fact_is_chosen(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    facts = builders.facts_frame(spark, [(1, at("2024-01-01", hours=hour), 1) for hour in range(240)])
+    delivery_columns = "1L as parameter_sk", "timestamp'2024-02-01' as fetched_at", "1 as page", "0 as record_index"
+    labelled = facts.selectExpr("*", *delivery_columns, "explode(array(1, 0)) as list_index")
+    chosen = one_per_fact(labelled).selectExpr("date(measurement_timestamp)", "spark_partition_id()", "list_index")
+    rows = rows_of(chosen)
+    assert [index for *_, index in rows] == [0] * 240
+    assert len(set(rows)) == 10 and len({task for _, task, _ in rows}) > 1
