@@ -80,7 +80,7 @@ def take_in(warehouse: Warehouse, landing: Dataset, parameters: DataFrame) -> In
     listed = sensors.scan_station_sensors(landing.sensor_pages)
     monitored = materialize(sensors.monitored_sensors(listed, parameters), "sensors")
     pages = landing.measurement_pages
-    pages = join_lookup(pages, monitored.select("sensor_id"), ["sensor_id"], ["fetched_at", "page"], "left_semi")
+    pages = keep_matching(pages, monitored.select("sensor_id"), ["sensor_id"], ["fetched_at", "page"])
     log, archive = warehouse.table(PARSED_FETCHES), warehouse.table(PARSED_READINGS)
     if not log.is_written():
         return Intake(monitored, *_parse_and_log(warehouse, pages), None, archive, landing.fetched_since)
@@ -95,7 +95,7 @@ def take_in(warehouse: Warehouse, landing: Dataset, parameters: DataFrame) -> In
         new = log.read([]).select(PARSED_FETCHES.columns), archive.read([]).select(PARSED_READINGS.columns)
     else:
         recent = pages.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest)))
-        new = _parse_and_log(warehouse, join_lookup(recent, unparsed, FETCH, ["page"], "left_semi"))
+        new = _parse_and_log(warehouse, keep_matching(recent, unparsed, FETCH, ["page"]))
     return Intake(monitored, *new, landed.where("failed is not null"), archive, landing.fetched_since)
 
 

@@ -7,8 +7,10 @@ from hazemark import schema
 from hazemark.catalogue import named_queries
 from hazemark.ingest.readings import one_per_fact
 from hazemark.operators import joins, merge
+from hazemark.plans.intake import take_in
 from hazemark.reports import bulletin, localities
 from hazemark.series import outliers
+from hazemark.sources.dataset import Warehouse
 from hazemark.sources.stored import StoredTable
 from tests import builders
 from tests.builders import at, dataset, delivery, fact, page, rows_of, station
@@ -82,6 +84,34 @@ def run_on_history(spark, tmp_path, monkeypatch, without_broadcasts):
     return run
 
 
+@pytest.fixture
+def intake_shuffles(spark, tmp_path, monkeypatch, without_broadcasts):
+    """Take in 300 one-reading pages each of a monitored and an unmonitored sensor, and a fetch that failed.
+
+    Returns the passing readings, and how many rows were shuffled by the write with a `label` in its path.
+    """
+    records = [builders.reading_record("2024-01-30T00:00:00Z", 1)]
+    pages = [page(sensor, records, number=number) for sensor in (11, 13) for number in range(1, 301)]
+    contents = {
+        schema.PARAMETERS: builders.MONITORED,
+        schema.SENSOR_PAGES: [page(101, builders.sensor_list((11, 2), (12, 2), (13, 99)))],
+        schema.MEASUREMENT_PAGES: [*pages, page(12, records), page(12, None, number=2, error="HTTP 500")],
+    }
+    data, written, write = dataset(spark, tmp_path, contents), {}, DataFrameWriter.parquet
+
+    def note(writer: DataFrameWriter, path: str) -> None:
+        written[path] = writer._df
+        write(writer, path)
+
+    def run(label: str) -> tuple[DataFrame, int]:
+        passing = take_in(Warehouse.copy_of(data), data, data.parameters).passing()
+        (rows,) = [rows for path, rows in written.items() if label in path]
+        return passing, shuffled_rows(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    return run
+
+
 def test_a_large_batch_replaces_rows_without_shuffling_the_others(stored, batch, without_broadcasts):
     merged = merge.replace_matching(stored, batch, KEY)
     assert shuffled_rows(merged) < HISTORY / 10
@@ -208,3 +238,8 @@ def test_the_readings_of_a_series_and_day_stay_together_while_one_per_fact_is_ch
     rows = rows_of(chosen)
     assert [index for *_, index in rows] == [0] * 240
     assert len(set(rows)) == 10 and len({task for _, task, _ in rows}) > 1
+
+
+def test_the_pages_of_monitored_sensors_are_parsed_where_they_are_read(intake_shuffles):
+    passing, shuffled = intake_shuffles("reading-records")
+    assert shuffled < 30 and rows_of(passing, "sensor_id") == [(11,)] * 300
