@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemark.defaults import PAGE_SIZE
-from hazemark.operators.joins import join_lookup
+from hazemark.operators.joins import drop_matching
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -88,12 +88,12 @@ def page_records(decoded: DataFrame) -> DataFrame:
 def of_good_fetches(records: DataFrame) -> DataFrame:
     """The real records among `page_records` whose fetch did not fail.
 
-    This reads `records` twice, so they should be materialized: parsing is the dearest step of a load.
+    This reads `records` repeatedly, so they should be materialized: parsing is the dearest step of a load.
     """
     fetch = fetch_key(records)
     failed_fetches = records.where("failed").select(fetch).distinct()
     real = records.where("record_index is not null").drop("failed")
-    return join_lookup(real, failed_fetches, fetch, ["page", "record_index"], "left_anti")
+    return drop_matching(real, failed_fetches, fetch, ["page", "record_index"])
 
 
 def fetch_outcomes(decoded: DataFrame) -> DataFrame:

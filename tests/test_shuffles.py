@@ -243,3 +243,8 @@ def test_the_readings_of_a_series_and_day_stay_together_while_one_per_fact_is_ch
 def test_the_pages_of_monitored_sensors_are_parsed_where_they_are_read(intake_shuffles):
     passing, shuffled = intake_shuffles("reading-records")
     assert shuffled < 30 and rows_of(passing, "sensor_id") == [(11,)] * 300
+
+
+def test_failed_fetches_are_discarded_without_shuffling_the_good_ones(intake_shuffles):
+    passing, _ = intake_shuffles("reading-records")
+    assert shuffled_rows(passing) < 30 and rows_of(passing, "sensor_id") == [(11,)] * 300
