@@ -111,7 +111,7 @@ def _parse_and_log(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame, D
     def store() -> None:
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(PARSED_READINGS).append(parsed.passing),
+            lambda: warehouse.table(PARSED_READINGS).append_as_read(parsed.passing),
             lambda: quarantine.set_aside_readings(warehouse, parsed),
         )
         warehouse.table(PARSED_FETCHES).append(fetches)

@@ -94,6 +94,14 @@ class StoredTable:
         else:
             self._write(rows, "append")
 
+    def append_as_read(self, rows: DataFrame) -> None:
+        """`append` for rows that are cheap to read twice. If their dates allow it, they are not shuffled."""
+        rows = self._conform(rows)
+        if (self._origin is None or self.is_written()) and self._has_few_dates_per_task(rows):
+            self._save(rows, "append")
+        else:
+            self.append(rows)
+
     def append_absent(self, rows: DataFrame) -> DataFrame:
         """Append and return those `rows`, one per key, whose key is not stored. Safe to repeat."""
         if self._origin is not None or self.is_written():

@@ -248,3 +248,8 @@ def test_the_pages_of_monitored_sensors_are_parsed_where_they_are_read(intake_sh
 def test_failed_fetches_are_discarded_without_shuffling_the_good_ones(intake_shuffles):
     passing, _ = intake_shuffles("reading-records")
     assert shuffled_rows(passing) < 30 and rows_of(passing, "sensor_id") == [(11,)] * 300
+
+
+def test_parsed_readings_are_archived_without_a_shuffle(intake_shuffles):
+    passing, shuffled = intake_shuffles("parsed_readings/write=")
+    assert shuffled < 30 and passing.count() == 300
